@@ -1,0 +1,71 @@
+"""Looking back a limited time along a symbol's rows, without a range join.
+
+Time is cut into blocks. A row is copied into the following block if it is still in reach there,
+so each (symbol, block) can be sorted and scanned on its own.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from tickladder.functions.times import HOUR_S, floor_seconds, plus_seconds
+from tickladder.functions.windows import slide_of
+from tickladder.ladder import Ladder
+
+
+def with_reach(rows: DataFrame, reach_s: Column | int, block_s: int) -> DataFrame:
+    """Each row once per `block` within `reach_s` after its `ts`; `at_home` marks its own."""
+    home = floor_seconds("ts", block_s)
+    farthest = floor_seconds(plus_seconds("ts", reach_s), block_s)
+    blocks = F.sequence(home, farthest, F.lit(block_s).cast("long"))
+    return rows.withColumn("block", F.explode(blocks)).withColumn("at_home", F.col("block") == home)
+
+
+def along_block(*tie_breaks: Column) -> WindowSpec:
+    """The time order of one symbol's rows in a block made by `with_reach`."""
+    return Window.partitionBy("symbol", "block").orderBy(F.unix_micros("ts"), *tie_breaks)
+
+
+def standing_spans(instants: DataFrame, max_age_s: int, block_s: int) -> DataFrame:
+    """How long each row is its symbol's newest, at most `max_age_s`: `since` and `until`.
+
+    `instants` has one row per symbol and `ts`. A span that crosses blocks is cut at their edge.
+    """
+    block_start = F.timestamp_seconds("block")
+    spans = with_reach(instants, max_age_s, block_s).withColumns(
+        {
+            "since": F.greatest("ts", block_start),
+            "until": F.least(
+                F.lead("ts").over(along_block()),
+                plus_seconds("ts", max_age_s),
+                plus_seconds(block_start, block_s),
+            ),
+        }
+    )
+    return spans.where(F.col("since") < F.col("until"))
+
+
+def current_per_rung(instants: DataFrame, values: DataFrame, ladder: Ladder) -> DataFrame:
+    """Give each distinct (symbol, ts) of `instants` the array `current`, one element per rung.
+
+    An element is the newest `value` that `values` holds for the symbol and the rung's
+    `window_label` at or before the instant, or null if that is a whole slide old or more.
+    """
+    slide = slide_of(F.col("window_label"), ladder)
+    rows = values.where(slide.isNotNull()).select("symbol", "ts", "window_label", "value")
+    rows = rows.unionByName(instants.select("symbol", "ts").distinct(), allowMissingColumns=True)
+    is_instant = F.col("window_label").isNull()
+    so_far = along_block(is_instant).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def current(label: str, slide_s: int) -> Column:
+        ts, value = (
+            F.last(F.when(F.col("window_label") == label, F.col(name)), True).over(so_far)
+            for name in ("ts", "value")
+        )
+        return F.when(plus_seconds(ts, slide_s) > F.col("ts"), value)
+
+    return (
+        with_reach(rows, F.coalesce(slide, F.lit(0)), HOUR_S)
+        .withColumn("current", F.array(*(current(rung.label, rung.slide_s) for rung in ladder)))
+        .where(is_instant)
+        .select("symbol", "ts", "current")
+    )
