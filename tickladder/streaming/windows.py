@@ -1,0 +1,87 @@
+"""All windows of a ladder in one stateful aggregation.
+
+Like `pyspark.sql.functions.window`, these functions replace a tick's time by the end of each of
+its windows, and hand its watermark on to that end. Unlike one `window` per rung and a union, they
+read the source once and keep one state store. A window is closed, and its state dropped, when the
+watermark passes its end; a late tick misses the closed windows and still enters the open ones.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tickladder.functions import moments
+from tickladder.functions.windows import containing_ends, each_rung, last_end, latest_end
+from tickladder.ladder import Ladder
+from tickladder.operators.messages import STATS_FIGURES
+from tickladder.operators.moving_stats import WINDOW_KEY
+from tickladder.operators.scores import range_zscore
+
+
+def running_stats(ticks: DataFrame, ladder: Ladder) -> DataFrame:
+    """`ticks`, `avg_price` and `std_price` per window."""
+    windows = _per_window(ticks, ladder, containing_ends(F.unix_seconds("ts"))).groupBy(*WINDOW_KEY)
+    return windows.agg(*moments.summarize("price")).select(*WINDOW_KEY, "ticks", *moments.price_stats())
+
+
+def running_nested_stats(
+    ticks: DataFrame, ladder: Ladder, figures: Sequence[str] = STATS_FIGURES
+) -> DataFrame:
+    """Per symbol and window end, `windows`: the figures of each label that ends there.
+
+    The labels of one end share a state row, so every revision is complete and has no stale entry.
+    """
+
+    def summary(label: str) -> Column:
+        return F.struct(*moments.summarize("price", F.col("window_label") == label))
+
+    def entry(label: str, found: Column) -> Column:
+        known = {
+            "ticks": found["ticks"],
+            "avg_price": moments.average(found.getField),
+            "std_price": moments.deviation(found.getField),
+        }
+        fields = (known[name].alias(name) for name in figures)
+        return F.when(found["ticks"] > 0, F.struct(F.lit(label).alias("window"), *fields))
+
+    labels = sorted(rung.label for rung in ladder)
+    ends = _per_window(ticks, ladder, containing_ends(F.unix_seconds("ts"))).groupBy("symbol", "ts")
+    summaries = ends.agg(*(summary(label).alias(f"rung_{i}") for i, label in enumerate(labels)))
+    entries = F.array(*(entry(label, F.col(f"rung_{i}")) for i, label in enumerate(labels)))
+    return summaries.select("symbol", "ts", F.array_compact(entries).alias("windows"))
+
+
+def running_scores(ticks: DataFrame, ladder: Ladder) -> DataFrame:
+    """The greatest score per window end that has a tick of its own.
+
+    A tick is also sent to the windows that end at its instant, there not as history but to be
+    scored. That needs no join, and no second reading of the stream.
+    """
+    second = F.unix_seconds("ts")
+    ended = latest_end(second)
+    first = F.when(F.timestamp_seconds(ended) == F.col("ts"), ended).otherwise(ended + F.col("slide_s"))
+    rows = _per_window(ticks, ladder, F.sequence(first, last_end(second), F.col("slide_s")))
+    quoted = F.when(~F.col("inside"), F.col("price"))
+    return (
+        rows.groupBy(*WINDOW_KEY)
+        .agg(
+            *moments.summarize("price", F.col("inside")),
+            F.min(quoted).alias("low_price"),
+            F.max(quoted).alias("high_price"),
+        )
+        .where((F.col("ticks") > 0) & F.col("high_price").isNotNull())
+        .select("*", *moments.price_stats())
+        .select(*WINDOW_KEY, range_zscore().alias("zscore_price"))
+    )
+
+
+def _per_window(ticks: DataFrame, ladder: Ladder, ends: Column) -> DataFrame:
+    rows = ticks.select("symbol", "ts", "price", each_rung(ladder)).withColumn("end", F.explode(ends))
+    return rows.select(
+        "symbol",
+        F.timestamp_seconds("end").alias("ts", metadata=ticks.schema["ts"].metadata),
+        "window_label",
+        "price",
+        (F.unix_seconds("ts") < F.col("end")).alias("inside"),
+    )
