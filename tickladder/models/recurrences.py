@@ -1,0 +1,42 @@
+"""The few steps that depend on their own previous result, which Spark SQL can't express.
+
+Each runs inside a task, on one block of a series or on the summaries of its blocks.
+"""
+
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+# The functions travel with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def smooth(values: np.ndarray, weight: float, start: float) -> np.ndarray:
+    """`start`, followed by the state after each step of `state += weight * (value - state)`."""
+    series = pd.Series(np.concatenate([[start], values]))
+    return series.ewm(alpha=weight, adjust=False).mean().to_numpy()
+
+
+def decayed_sums(values: np.ndarray, decays: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The state before each step of `state = decay * state + value`, for a vector of states."""
+    states = np.empty((len(values), len(start)))
+    state = start
+    for i, (value, decay) in enumerate(zip(values, np.broadcast_to(decays, states.shape))):
+        states[i] = state
+        state = decay * state + value
+    return states
+
+
+def restarting_sums(
+    scores: np.ndarray, up: float, down: float, slack: float, threshold: float
+) -> list[tuple[int, float, float]]:
+    """Two-sided cumulative sums as (index, up, down): at each alarm and after the last score."""
+    states = []
+    for index, score in enumerate(scores.tolist()):
+        up, down = max(0.0, up + score - slack), max(0.0, down - score - slack)
+        if up > threshold or down > threshold:
+            states.append((index, up, down))
+            up = down = 0.0
+    return [*states, (len(scores) - 1, up, down)]
