@@ -8,9 +8,15 @@ from tickladder.functions.times import utc_date
 from tickladder.functions.windows import each_rung
 from tickladder.ladder import STANDARD_LADDER, Ladder
 from tickladder.operators.messages import ENTRY_ORDER
-from tickladder.operators.moving_stats import SERIES_KEY, WINDOW_KEY, last_published, moving_stats
+from tickladder.operators.moving_stats import (
+    SERIES_KEY,
+    WINDOW_KEY,
+    last_published,
+    moving_stats,
+    quoted_windows,
+)
 from tickladder.operators.routing import Routes, is_routed
-from tickladder.operators.scores import due_instants, price_ranges, range_zscore
+from tickladder.operators.scores import price_ranges, range_zscore
 from tickladder.operators.ticks import priced, timed
 
 
@@ -19,8 +25,7 @@ def coverage(ticks: DataFrame, ladder: Ladder = STANDARD_LADDER) -> DataFrame:
     ticks = priced(ticks)
     deviation = F.col("std_price")
     on_grid = (
-        due_instants(ticks, ladder)
-        .join(moving_stats(ticks, ladder), WINDOW_KEY, "left")
+        quoted_windows(ticks, ladder)
         .groupBy(*SERIES_KEY)
         .agg(
             sum_if(deviation.isNull(), "quotes").alias("no_history"),

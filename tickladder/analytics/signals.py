@@ -11,9 +11,9 @@ from tickladder.analytics.tick_scores import asof_zscores
 from tickladder.functions.numbers import FLAT_DEVIATION, sum_if
 from tickladder.functions.times import DAY_S, floor_seconds, floor_time, plus_seconds
 from tickladder.ladder import STANDARD_LADDER, Ladder, Rung, common_pane_s
-from tickladder.operators.moving_stats import WINDOW_KEY, moving_stats
+from tickladder.operators.moving_stats import moving_stats, quoted_windows
 from tickladder.operators.ordering import neighbour_pairs
-from tickladder.operators.scores import due_instants, range_zscore
+from tickladder.operators.scores import window_scores
 from tickladder.operators.ticks import first_per_key, last_verdicts, positive, priced
 
 
@@ -29,8 +29,8 @@ def returns_by_score_band(
     later = forward_fill(ticks, gcd(common_pane_s(ladder), horizon_s), max_age_s).select(
         "symbol", plus_seconds("grid_ts", -horizon_s).alias("ts"), F.col("price").alias("later")
     )
-    scored = due_instants(ticks, ladder).join(moving_stats(ticks, ladder), WINDOW_KEY)
-    band = F.greatest(F.least(range_zscore(), F.lit(3.0)), F.lit(-3.0)).cast("int")
+    scored = window_scores(quoted_windows(ticks, ladder), "high_price")
+    band = F.greatest(F.least("zscore_price", F.lit(3.0)), F.lit(-3.0)).cast("int")
     price = F.col("high_price")
     return (
         scored.join(later, ["symbol", "ts"])

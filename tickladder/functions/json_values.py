@@ -1,54 +1,86 @@
-"""Typed readings of JSON values that were parsed as VARIANT. An unusable value reads as null."""
+"""Reading JSON texts that may be broken. Whatever is unusable reads as null.
+
+For a field declared as a string, `from_json` gives the text of any value, so `true` and `"true"`
+look alike. A VARIANT knows its type but is several times as costly to read. Callers therefore read
+plain types first, and read a text again, as variants, only where a field `may_be_no_string`.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d{1,6})?)?"
-_ZONED_TIME = _DATE_TIME + r"(Z|[+-]\d\d(:?\d\d)?)\z"
+_DATE_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d{1,6}+)?+)?+"
+_ZONED_TIME = _DATE_TIME + r"(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 _ZONELESS_TIME = _DATE_TIME + r"\z"
-_DECIMAL_NUMERAL = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
-# JSON has no literals for these numbers, so writers put them in quotes.
-_QUOTED_NUMBERS = ("NaN", "Infinity", "-Infinity")
+_DECIMAL_NUMERAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_OTHER_VALUE = r'\A(?:[\[{"]|(?:true|false|[-+.\dE]++)\z)'
+# The years 1 to 9999 in epoch seconds. Milliseconds that were sent by mistake land outside them.
+_PLAUSIBLE_SECONDS = (-62_135_596_800, 253_402_300_799)
+
+
+def whole_object(text: Column, fields: str, then: Callable[[Column], Column]) -> Column:
+    """`then` applied to the struct of `fields`; null unless `text` is one whole JSON object.
+
+    On its own, `from_json` ignores whatever follows an object, and reads a broken text like an
+    empty object. Inside an envelope, either fault spoils the array or the closing field.
+    """
+    envelope = F.from_json(
+        F.concat(F.lit('{"objects":['), text, F.lit('],"closed":true}')),
+        f"objects array<struct<{fields}>>, closed boolean",
+        {"allowSingleQuotes": "false"},
+    )
 
+    def unwrap(parsed: Column) -> Column:
+        found = F.get(parsed["objects"], 0)
+        is_whole = parsed["closed"] & (F.size(parsed["objects"]) == 1) & found.isNotNull()
+        return F.when(is_whole, then(found))
 
-def member(value: Column, key: str) -> Column:
-    """The value under `key`, null unless `value` is an object that has it."""
-    return F.try_variant_get(value, f"$.{key}", "variant")
+    # Passing through an array parses the text once, however often `unwrap` uses the result.
+    return F.transform(F.array(envelope), unwrap)[0]
 
 
-def as_string(value: Column) -> Column:
-    """A JSON string, unchanged."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def member(text: Column, key: str, kind: str = "variant") -> Column:
+    """The value under a top-level `key` of a JSON object."""
+    return F.from_json(text, f"{key} {kind}")[key]
 
 
-def as_text(value: Column) -> Column:
-    """A JSON string unchanged, or the text of a JSON number."""
-    kind = F.schema_of_variant(value)
-    return F.when(kind.rlike(r"\A(STRING|BIGINT|DOUBLE|DECIMAL)"), value.cast("string"))
+def may_be_no_string(field: Column) -> Column:
+    """Whether a field that was read as a string looks like another kind of JSON value."""
+    return field.rlike(_OTHER_VALUE)
 
 
-def as_number(value: Column) -> Column:
-    """A JSON number, or NaN or an infinity, bare or quoted. Quoted numerals don't count."""
-    numeric = F.schema_of_variant(value).rlike(r"\A(BIGINT|DOUBLE|DECIMAL)")
-    return F.when(numeric | value.cast("string").isin(*_QUOTED_NUMBERS), value.try_cast("double"))
+def as_string(field: Column, variant: Column) -> Column:
+    """The `field` if it was a JSON string."""
+    return _text_of_kinds(field, variant, "STRING")
 
 
-def as_numeral(value: Column) -> Column:
-    """A JSON number or a quoted decimal numeral, with optional sign and exponent."""
-    text = value.cast("string")
-    return F.when(text.rlike(_DECIMAL_NUMERAL), text.try_cast("double"))
+def as_text(field: Column, variant: Column) -> Column:
+    """The `field` if it was a JSON string or number."""
+    return _text_of_kinds(field, variant, "STRING|BIGINT|DOUBLE|DECIMAL")
+
 
+def as_stamp(field: Column, variant: Column) -> Column:
+    """The `field`, fit for `to_instant`: digits count only if they were a JSON integer."""
+    return _text_of_kinds(field, variant, "BIGINT")
 
-def as_instant(value: Column) -> Column:
+
+def to_instant(stamp: Column) -> Column:
     """An ISO-8601 date and time, in UTC unless it has an offset, or whole epoch seconds."""
-    text = value.cast("string")
+    seconds = stamp.try_cast("long")
     return (
-        F.when(text.rlike(_ZONED_TIME), text.try_cast("timestamp"))
-        .when(text.rlike(_ZONELESS_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
-        .when(F.schema_of_variant(value) == "BIGINT", _from_epoch(value.try_cast("long")))
+        F.when(stamp.rlike(_ZONED_TIME), stamp.try_cast("timestamp"))
+        .when(stamp.rlike(_ZONELESS_TIME), F.concat(stamp, F.lit("Z")).try_cast("timestamp"))
+        .when(seconds.between(*_PLAUSIBLE_SECONDS), F.timestamp_seconds(seconds))
     )
 
 
-def _from_epoch(seconds: Column) -> Column:
-    """Null outside the years 1 to 9999, where milliseconds sent by mistake would land."""
-    return F.when(seconds.between(-62_135_596_800, 253_402_300_799), F.timestamp_seconds(seconds))
+def to_number(field: Column) -> Column:
+    """A JSON number or a quoted decimal numeral, with optional sign and exponent."""
+    return F.when(field.rlike(_DECIMAL_NUMERAL), field.try_cast("double"))
+
+
+def _text_of_kinds(field: Column, variant: Column, kinds: str) -> Column:
+    is_wanted = F.schema_of_variant(variant).rlike(rf"\A(?:{kinds})")
+    checked = F.when(is_wanted, variant.cast("string"))
+    return F.when(may_be_no_string(field), checked).otherwise(field)

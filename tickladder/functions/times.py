@@ -8,8 +8,6 @@ MINUTE_S = 60
 HOUR_S = 3_600
 DAY_S = 86_400
 
-_ISO_MICROS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
-
 
 def floor_to(value: Column, step: Column | int) -> Column:
     """The greatest multiple of `step` that is at most `value`, also below zero."""
@@ -64,4 +62,9 @@ def utc_hour(ts: Column | str) -> Column:
 
 def iso_text(ts: Column | str) -> Column:
     """UTC text like 2025-03-01T00:00:05.100Z, with six decimals if three would lose digits."""
-    return F.replace(F.to_csv(F.struct(ts), _ISO_MICROS), F.lit("000Z"), F.lit("Z"))
+    # `date_format` would use the session's time zone; a time without a zone prints as it is.
+    clock = F.timestamp_add("SECOND", F.unix_seconds(ts), F.lit("1970-01-01").cast("timestamp_ntz"))
+    micros = F.pmod(F.unix_micros(ts), MICROS)
+    digits = F.when(micros % 1000 == 0, 3).otherwise(6)
+    fraction = F.left(F.lpad(micros.cast("string"), 6, "0"), digits)
+    return F.concat(F.overlay(clock.cast("string"), F.lit("T"), 11), F.lit("."), fraction, F.lit("Z"))

@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 
 from tickladder.ladder import Ladder
 
-_RUNG = "window_label string, length_s bigint, slide_s bigint, offset_s bigint, pane_s bigint"
+MEASURES = ("length_s", "slide_s", "offset_s", "pane_s")
 
 
 def each_rung(ladder: Ladder) -> Column:
-    """Generates one row per rung, with its `window_label` and its measures."""
-    rungs = [(r.label, r.length_s, r.slide_s, r.offset_s, r.pane_s) for r in ladder]
-    literals = [F.struct(*map(F.lit, rung)) for rung in rungs]
-    return F.inline(F.array(*literals).cast(f"array<struct<{_RUNG}>>"))
+    """Generates one row per rung, with its number `rung`, its `window_label` and its `MEASURES`."""
+    return F.inline(_rungs(ladder))
+
+
+def rung_columns(ladder: Ladder, *names: str) -> list[Column]:
+    """Columns of `each_rung`, found again from the number `rung`, which is cheaper to group by."""
+    rungs = _rungs(ladder)
+    return [F.get(rungs[name], "rung").alias(name) for name in names]
 
 
 def slide_of(label: Column, ladder: Ladder) -> Column:
@@ -41,3 +45,15 @@ def last_end(second: Column) -> Column:
 def containing_ends(second: Column) -> Column:
     """The ends of all windows that contain `second`, as an array."""
     return F.sequence(first_end(second), last_end(second), F.col("slide_s"))
+
+
+def touching_ends(second: Column, is_quoted: Column) -> Column:
+    """`containing_ends`, and `second` itself if it `is_quoted` and a window ends there."""
+    first = first_end(second - is_quoted.cast("long"))
+    return F.sequence(first, last_end(second), F.col("slide_s"))
+
+
+def _rungs(ladder: Ladder) -> Column:
+    fields = ", ".join(["rung int", "window_label string", *(f"{m} bigint" for m in MEASURES)])
+    rows = [(i, rung.label, *(getattr(rung, m) for m in MEASURES)) for i, rung in enumerate(ladder)]
+    return F.array(*(F.struct(*map(F.lit, row)) for row in rows)).cast(f"array<struct<{fields}>>")

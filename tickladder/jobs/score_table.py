@@ -6,11 +6,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickladder.functions import moments
 from tickladder.functions.times import floor_seconds, plus_seconds
 from tickladder.ladder import STANDARD_LADDER, Ladder
-from tickladder.operators.moving_stats import WINDOW_KEY, window_summaries
-from tickladder.operators.scores import SCORE_COLUMNS, due_instants, range_zscore, score_ticks
+from tickladder.operators.moving_stats import WINDOW_KEY, quoted_windows
+from tickladder.operators.scores import SCORE_COLUMNS, score_ticks, window_scores
 from tickladder.operators.ticks import is_timed, timed
 from tickladder.sinks.tables import BY_LABEL_AND_DATE, Table, replace_by_key
 from tickladder.sources.tables import read_table
@@ -61,7 +60,8 @@ def update_scores(
         known = rows.where(received <= F.timestamp_micros(F.lit(newest))).withColumn("is_new", is_new)
         if read_through is not None:
             known = _within_reach(known, first_s, last_s, max(rung.length_s for rung in ladder))
-        changes = _touched_scores(known, ladder).withColumn("last_run", F.lit(run))
+        touched = quoted_windows(known, ladder, mark=F.col("is_new")).where("marked")
+        changes = window_scores(touched).withColumn("last_run", F.lit(run))
         table.upsert(changes, replace_by_key(WINDOW_KEY))
     position = F.timestamp_micros(F.lit(newest).cast("long")).alias("read_through")
     runs.append(spark.range(1, numPartitions=1).select(F.lit(run).alias("run"), position))
@@ -83,15 +83,3 @@ def _within_reach(ticks: DataFrame, first_s: int, last_s: int, reach_s: int) ->
     touched = nearby.where("is_new").select("symbol", F.explode(F.array(*around)).alias("block"))
     blocks = nearby.withColumn("block", floor_seconds("ts", reach_s))
     return blocks.join(touched.distinct(), ["symbol", "block"], "left_semi")
-
-
-def _touched_scores(ticks: DataFrame, ladder: Ladder) -> DataFrame:
-    """The scores with a new tick in their window or at their instant."""
-    is_new = F.col("is_new")
-    windows = window_summaries(ticks, ladder, new_inside=is_new)
-    return (
-        due_instants(ticks, ladder, new_at_end=is_new)
-        .join(windows.select(*WINDOW_KEY, "new_inside", *moments.price_stats()), WINDOW_KEY)
-        .where(F.col("new_inside") + F.col("new_at_end") > 0)
-        .select(*WINDOW_KEY, range_zscore().alias("zscore_price"))
-    )

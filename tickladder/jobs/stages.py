@@ -58,7 +58,7 @@ def extract_ticks(
     """
     folders = StageFolders(output)
     topic = topic or folders.ticks
-    polls = read_table(spark, responses, "poll_responses")
+    polls = read_table(spark, responses, "poll_responses", spread=True)
     checked = check_polls(polls)
     rejected = checked.where(F.col("reason").isNotNull()).select(*polls.columns, "reason")
     rejected.write.mode("overwrite").parquet(folders.quarantine("polls"))

@@ -1,18 +1,19 @@
 """The JSON messages that the jobs exchange: ticks, moving statistics and z-scores.
 
     {"symbol": "A", "price": 100.5, "timestamp": "2025-03-01T00:00:05.100Z"}
-    {"timestamp": ..., "symbol": "A", "windows": [{"window": "30s", "avg_price": 1, "std_price": 2}]}
-    {"timestamp": ..., "symbol": "A", "zscores": [{"window": "30s", "zscore_price": 1.2}]}
+    {"timestamp": ..., "symbol": "A", "windows": [{"window": "1m", "avg_price": 9, "std_price": 2}]}
+    {"timestamp": ..., "symbol": "A", "zscores": [{"window": "1m", "zscore_price": 1.2}]}
 
 Decoding never fails and keeps whatever is readable. It works alike on tables and streams.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickladder.functions.json_values import as_instant, as_number, as_text, member
+from tickladder.functions import json_values
+from tickladder.functions.json_values import as_stamp, as_text, member, to_instant
 from tickladder.functions.numbers import is_finite
 from tickladder.functions.times import iso_text
 
@@ -22,48 +23,22 @@ ENTRY_ORDER = (*RECORD_ORDER, "entry_no")
 STATS_FIGURES = ("avg_price", "std_price")
 
 
-def with_json_object(rows: DataFrame, text: Column, fields: str) -> DataFrame:
-    """Add `message`, a struct of `fields`, which is null unless `text` is one whole JSON object.
-
-    On its own, `from_json` accepts the readable start of a broken text and ignores whatever
-    follows an object. Inside an envelope, either fault keeps the closing field from being read.
-    """
-    envelope = F.from_json(
-        F.concat(F.lit('{"objects":['), text, F.lit('],"closed":true}')),
-        f"objects array<struct<{fields}>>, closed boolean",
-        {"allowSingleQuotes": "false"},
-    )
-    is_whole = F.col("closed") & (F.size("objects") == 1)
-    return rows.select("*", _evaluated_once(envelope)).select(
-        *rows.columns, F.when(is_whole, F.get("objects", 0)).alias("message")
-    )
-
-
 def with_fields(rows: DataFrame, **fields: Column) -> DataFrame:
-    """Add columns that are costly to compute and are likely to be filtered on."""
-    named = [value.alias(name) for name, value in fields.items()]
-    return rows.select("*", _evaluated_once(F.struct(*named)))
+    """Add costly columns through a generator, so that later filters don't each recompute them."""
+    return rows.select("*", F.inline_outer(F.array(_struct(**fields))))
 
 
 def decode_ticks(records: DataFrame) -> DataFrame:
     """Add `symbol`, `price` and `ts` to log records, and a `reason` to those not fit for use."""
-    message = F.col("message")
-    parsed = _with_message(records, "symbol variant, price variant, timestamp variant")
-    ticks = with_fields(
-        parsed,
-        symbol=as_text(message["symbol"]),
-        price=as_number(message["price"]),
-        ts=as_instant(message["timestamp"]),
-    )
     reason = (
         F.when(payload_bytes() == 0, "empty")
-        .when(message.isNull(), "malformed")
+        .when(~F.col("readable"), "malformed")
         .when(F.col("ts").isNull(), "no_time")
         .when(F.col("symbol").isNull(), "no_symbol")
         .when(F.col("price").isNull(), "no_price")
         .when(~is_finite("price"), "not_finite")
     )
-    return ticks.withColumn("reason", reason).drop("message")
+    return _decode(records, "price", "double").withColumn("reason", reason).drop("readable")
 
 
 def rejected_records(decoded: DataFrame) -> DataFrame:
@@ -84,7 +59,12 @@ def stats_entries(
     records: DataFrame, keep_empty: bool = False, figures: Sequence[str] = STATS_FIGURES
 ) -> DataFrame:
     """One row per window entry of statistics messages. See `score_entries`."""
-    return _entries(records, "windows", figures, keep_empty)
+    return _unnest(_decode_nested(records, "windows", figures), "windows", figures, keep_empty)
+
+
+def decode_scores(records: DataFrame) -> DataFrame:
+    """Add `symbol`, `ts` and the array `zscores` to log records."""
+    return _decode_nested(records, "zscores", ["zscore_price"])
 
 
 def score_entries(records: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -93,7 +73,7 @@ def score_entries(records: DataFrame, keep_empty: bool = False) -> DataFrame:
     With `keep_empty`, a record without entries gives one row with number 0; `readable` tells
     whether it held a JSON object at all.
     """
-    return _entries(records, "zscores", ["zscore_price"], keep_empty)
+    return _unnest(decode_scores(records), "zscores", ["zscore_price"], keep_empty)
 
 
 def encode_ticks(ticks: DataFrame) -> DataFrame:
@@ -122,32 +102,65 @@ def _nest(rows: DataFrame, array: str, numbers: Sequence[str]) -> DataFrame:
     """`rows` holds each label once per symbol and instant. Rows without a label are left out."""
     label = F.col("window_label")
     entry = F.when(label.isNotNull(), F.struct(label.alias("window"), *numbers))
-    nested = rows.groupBy("symbol", "ts").agg(F.sort_array(F.collect_list(entry)).alias(array))
+    nested = rows.groupBy("ts", "symbol").agg(F.sort_array(F.collect_list(entry)).alias(array))
     return nested.where(F.size(array) > 0)
 
 
-def _entries(records: DataFrame, array: str, numbers: Sequence[str], keep_empty: bool) -> DataFrame:
-    message, entry = F.col("message"), F.col("entry")
-    parsed = _with_message(records, f"timestamp variant, symbol variant, {array} array<variant>")
-    heads = with_fields(
-        parsed,
-        readable=message.isNotNull(),
-        entries=F.array_size(message[array]),
-        ts=as_instant(message["timestamp"]),
-        symbol=as_text(message["symbol"]),
+def _unnest(nested: DataFrame, array: str, numbers: Sequence[str], keep_empty: bool) -> DataFrame:
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    sized = nested.withColumn("entries", F.array_size(array))
+    return sized.select("*", explode(array).alias("index", "entry")).select(
+        *(name for name in sized.columns if name != array),
+        F.coalesce(F.col("index") + 1, F.lit(0)).alias("entry_no"),
+        F.col("entry.window").alias("window_label"),
+        *(f"entry.{name}" for name in numbers),
     )
-    unnest = F.posexplode_outer if keep_empty else F.posexplode
-    entries = with_fields(
-        heads.select("*", unnest(message[array]).alias("index", "entry")),
-        entry_no=F.coalesce(F.col("index") + 1, F.lit(0)),
-        window_label=as_text(member(entry, "window")),
-        **{name: as_number(member(entry, name)) for name in numbers},
+
+
+def _decode(
+    records: DataFrame, key: str, kind: str, mend: Callable[[Column], Column] = lambda body: body
+) -> DataFrame:
+    """Add `readable`, `symbol`, `ts` and the body of the message, which stands under `key`."""
+    text = _payload_text()
+
+    def checked(found: Column) -> Column:
+        return _struct(
+            symbol=as_text(found["symbol"], member(text, "symbol")),
+            stamp=as_stamp(found["timestamp"], member(text, "timestamp")),
+            body=mend(found[key]),
+        )
+
+    fields = f"symbol string, timestamp string, {key} {kind}"
+    parsed = with_fields(records, message=json_values.whole_object(text, fields, checked))
+    message = F.col("message")
+    return with_fields(parsed, ts=to_instant(message["stamp"])).select(
+        *records.columns,
+        message.isNotNull().alias("readable"),
+        "message.symbol",
+        "ts",
+        message["body"].alias(key),
     )
-    return entries.drop("message", "index", "entry")
 
 
-def _with_message(records: DataFrame, fields: str) -> DataFrame:
-    return with_json_object(records, F.try_validate_utf8(F.col("payload").cast("string")), fields)
+def _decode_nested(records: DataFrame, array: str, numbers: Sequence[str]) -> DataFrame:
+    entry_type = f"struct<window string, {', '.join(f'{name} double' for name in numbers)}>"
+
+    def read_alone(element: Column) -> Column:
+        entry = F.from_json(F.to_json(element), entry_type)
+        label = as_text(entry["window"], F.try_variant_get(element, "$.window", "variant"))
+        return entry.withField("window", label)
+
+    def mend(entries: Column) -> Column:
+        # Spark gives up a whole array if one of its elements is no object.
+        has_odd_label = F.exists(entries, lambda e: json_values.may_be_no_string(e["window"]))
+        one_by_one = F.transform(member(_payload_text(), array, "array<variant>"), read_alone)
+        return F.when(entries.isNull() | has_odd_label, one_by_one).otherwise(entries)
+
+    return _decode(records, array, f"array<{entry_type}>", mend)
+
+
+def _payload_text() -> Column:
+    return F.try_validate_utf8(F.col("payload").cast("string"))
 
 
 def _with_payload(rows: DataFrame, *fields: Column | str) -> DataFrame:
@@ -156,6 +169,5 @@ def _with_payload(rows: DataFrame, *fields: Column | str) -> DataFrame:
     return rows.withColumn("payload", text.cast("binary"))
 
 
-def _evaluated_once(fields: Column) -> Column:
-    """Expand a struct through a generator, so that later filters don't each recompute it."""
-    return F.inline_outer(F.array(fields))
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))

@@ -6,7 +6,7 @@ few rows are spread over the windows. The input is scanned once, whatever the nu
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from tickladder.functions import moments
 from tickladder.functions.times import DAY_S, HOUR_S, MINUTE_S, floor_seconds, floor_to
-from tickladder.functions.windows import containing_ends, each_rung
+from tickladder.functions.windows import (
+    MEASURES,
+    containing_ends,
+    each_rung,
+    rung_columns,
+    touching_ends,
+)
 from tickladder.ladder import DEFAULT_SLIDE_S, STANDARD_LADDER, Ladder, Rung, common_pane_s
 from tickladder.operators.messages import ENTRY_ORDER
 from tickladder.operators.ticks import priced, timed
@@ -40,31 +46,32 @@ def read_ladder(rungs: DataFrame) -> Ladder:
     return tuple(ladder)
 
 
-def window_summaries(
-    ticks: DataFrame, ladder: Ladder = STANDARD_LADDER, **counted: Column
+def window_summaries(ticks: DataFrame, ladder: Ladder = STANDARD_LADDER) -> DataFrame:
+    """A mergeable summary of every window that holds a tick, stamped with the window's end."""
+    panes = _rung_panes(ticks, ladder, F.lit(False))
+    return _merge_per_window(panes, ladder, containing_ends(F.col("pane")), moments.merge())
+
+
+def quoted_windows(
+    ticks: DataFrame, ladder: Ladder = STANDARD_LADDER, mark: Column | None = None
 ) -> DataFrame:
-    """A mergeable summary of every window that holds a tick, stamped with the window's end.
+    """The windows that end exactly at a tick, beside the ticks of that instant.
 
-    Each keyword adds a column that counts the window's ticks that meet its condition.
+    A row has the window's `avg_price` and `std_price`, its `ticks` (null if it is empty), and the
+    instant's number of `quotes` with their `low_price` and `high_price`. `marked` tells whether a
+    tick of either kind meets `mark`. The quotes travel with the panes, so no join is needed.
     """
-    merged = [*moments.merge(), *(F.sum(name).alias(name) for name in counted)]
-    panes = (
-        timed(ticks)
-        .groupBy("symbol", floor_seconds("ts", common_pane_s(ladder)).alias("pane"))
-        .agg(*moments.summarize("price"), *(F.count_if(c).alias(n) for n, c in counted.items()))
-    )
-    # With an hour of neighbouring panes in one task, the copies below are merged before they are
-    # shuffled. An hour has a fixed number of panes, however many ticks it has.
-    hours = panes.withColumn("hour", floor_to(F.col("pane"), HOUR_S)).repartition("symbol", "hour")
-    per_rung = hours.select("*", each_rung(ladder))
-    rung = [name for name in per_rung.columns if name not in hours.columns]
-    return (
-        per_rung.withColumn("pane", floor_to(F.col("pane"), F.col("pane_s")))
-        .groupBy("symbol", "hour", "pane", *rung)
-        .agg(*merged)
-        .withColumn("end", F.explode_outer(containing_ends(F.col("pane"))))
-        .groupBy("symbol", F.timestamp_seconds("end").alias("ts"), "window_label")
-        .agg(*merged)
+    panes = _rung_panes(ticks, ladder, F.lit(False) if mark is None else mark)
+    inside = F.col("pane") < F.col("end")
+    aggregates = [
+        *moments.merge(lambda name: F.when(inside, F.col(name))),
+        *_merge_quotes(~inside),
+        F.max(F.when(inside, F.col("marked")).otherwise(F.col("marked_quote"))).alias("marked"),
+    ]
+    ends = touching_ends(F.col("pane"), F.col("quotes").isNotNull())
+    quoted = _merge_per_window(panes, ladder, ends, aggregates).where(F.col("quotes").isNotNull())
+    return quoted.select(
+        *WINDOW_KEY, "ticks", *moments.price_stats(), "quotes", "low_price", "high_price", "marked"
     )
 
 
@@ -115,3 +122,47 @@ def last_published(entries: DataFrame) -> DataFrame:
             "entries",
         )
     )
+
+
+def _rung_panes(ticks: DataFrame, ladder: Ladder, mark: Column) -> DataFrame:
+    """Each rung's panes with their summaries, and the quotes at the instant that each starts.
+
+    Spark leaves out the aggregates that a caller doesn't use.
+    """
+    price, pane, marked = F.col("price"), F.col("pane"), F.max("marked").alias("marked")
+    single = {"quotes": F.lit(1), "low_price": price, "high_price": price, "marked_quote": mark}
+    panes = (
+        timed(ticks)
+        .withColumns({"pane": floor_seconds("ts", common_pane_s(ladder)), "marked": mark, **single})
+        .groupBy("pane", "symbol")
+        .agg(
+            *moments.summarize("price"),
+            *_merge_quotes(F.col("ts") == F.timestamp_seconds(pane)),
+            marked,
+        )
+    )
+    # With an hour of neighbouring panes in one task, their copies are merged before the next
+    # shuffle. An hour has a fixed number of panes, however many ticks it has.
+    hours = panes.withColumn("hour", floor_to(pane, HOUR_S)).repartition("hour", "symbol")
+    wider = floor_to(pane, F.col("pane_s"))
+    return (
+        hours.sortWithinPartitions("pane")
+        .select("*", each_rung(ladder))
+        .withColumns({"pane": wider, "opens": pane == wider})
+        .groupBy("pane", "rung", "hour", "symbol")
+        .agg(*moments.merge(), *_merge_quotes(F.col("opens")), marked)
+        .select("*", *rung_columns(ladder, *MEASURES))
+    )
+
+
+def _merge_quotes(only: Column) -> list[Column]:
+    totals = {"quotes": F.sum, "low_price": F.min, "high_price": F.max, "marked_quote": F.max}
+    return [total(F.when(only, F.col(name))).alias(name) for name, total in totals.items()]
+
+
+def _merge_per_window(
+    panes: DataFrame, ladder: Ladder, ends: Column, aggregates: Sequence[Column]
+) -> DataFrame:
+    windows = panes.withColumn("end", F.explode_outer(ends)).groupBy("end", "rung", "symbol")
+    names = [F.timestamp_seconds("end").alias("ts"), *rung_columns(ladder, "window_label")]
+    return windows.agg(*aggregates).select(*names, "*").drop("end", "rung")

@@ -3,23 +3,25 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickladder.functions.json_values import as_numeral, as_string
+from tickladder.functions.json_values import as_string, member, to_number, whole_object
 from tickladder.functions.numbers import is_finite
 from tickladder.functions.times import floor_within_second
-from tickladder.operators.messages import with_fields, with_json_object
+from tickladder.operators.messages import with_fields
 from tickladder.operators.ordering import collapse_runs, id_block
 
 
 def check_polls(polls: DataFrame) -> DataFrame:
     """Add each poll's `symbol`, `price` and stamp `ts`, and a `reason` if it is no valid tick."""
-    message = F.col("message")
-    answers = with_fields(
-        with_json_object(polls, F.col("body"), "symbol variant, price variant"),
-        symbol=as_string(message["symbol"]),
-        price=as_numeral(message["price"]),
-        ts=floor_within_second("fetched_at", F.col("poll_ms")),
-    )
-    return answers.withColumn("reason", _reject_reason()).drop("message")
+    body = F.col("body")
+
+    def quote(found: Column) -> Column:
+        symbol = as_string(found["symbol"], member(body, "symbol"))
+        return F.struct(symbol.alias("symbol"), to_number(found["price"]).alias("price"))
+
+    answers = with_fields(polls, message=whole_object(body, "symbol string, price string", quote))
+    stamp = floor_within_second("fetched_at", F.col("poll_ms"))
+    stamped = answers.select("*", "message.*", stamp.alias("ts"))
+    return stamped.withColumn("reason", _reject_reason()).drop("message")
 
 
 def sent_ticks(checked: DataFrame) -> DataFrame:

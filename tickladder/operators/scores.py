@@ -7,28 +7,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickladder.functions.numbers import is_finite, zscore
-from tickladder.functions.times import floor_time
-from tickladder.functions.windows import each_rung, latest_end
-from tickladder.ladder import STANDARD_LADDER, Ladder, common_pane_s
-from tickladder.operators.moving_stats import WINDOW_KEY, moving_stats
+from tickladder.ladder import STANDARD_LADDER, Ladder
+from tickladder.operators.moving_stats import WINDOW_KEY, quoted_windows
 from tickladder.operators.ticks import timed
 
 SCORE_COLUMNS = "symbol string, ts timestamp, window_label string, zscore_price double"
 
 
-def price_ranges(ticks: DataFrame, **counted: Column) -> DataFrame:
-    """One row per symbol and instant: its lowest and highest price and number of `quotes`.
+def price_ranges(ticks: DataFrame) -> DataFrame:
+    """One row per symbol and instant, with its lowest and highest price.
 
     The greatest score of an instant belongs to one of those two prices, so joining this to the
-    statistics gives the same scores as pairing every tick with every entry. Each keyword adds a
-    column that counts the ticks that meet its condition.
+    statistics gives the same scores as pairing every tick with every entry.
     """
-    return ticks.groupBy("symbol", "ts").agg(
-        F.min("price").alias("low_price"),
-        F.max("price").alias("high_price"),
-        F.count("*").alias("quotes"),
-        *(F.count_if(condition).alias(name) for name, condition in counted.items()),
-    )
+    instants = ticks.groupBy("ts", "symbol")
+    return instants.agg(F.min("price").alias("low_price"), F.max("price").alias("high_price"))
 
 
 def range_zscore() -> Column:
@@ -37,19 +30,15 @@ def range_zscore() -> Column:
     return F.greatest(*(zscore(price, F.col("avg_price"), F.col("std_price")) for price in ends))
 
 
-def due_instants(ticks: DataFrame, ladder: Ladder, **counted: Column) -> DataFrame:
-    """`price_ranges`, once for each `window_label` with a window that ends at the instant."""
-    on_grid = timed(ticks).where(F.col("ts") == floor_time("ts", common_pane_s(ladder)))
-    instants = price_ranges(on_grid, **counted)
-    second = F.unix_seconds("ts")
-    per_rung = instants.select("*", each_rung(ladder))
-    return per_rung.where(latest_end(second) == second).select(*instants.columns, "window_label")
-
-
 def score_ticks(ticks: DataFrame, ladder: Ladder = STANDARD_LADDER) -> DataFrame:
     """Score ticks against their own history: the greatest z per symbol, instant and label."""
-    matched = due_instants(ticks, ladder).join(moving_stats(ticks, ladder), WINDOW_KEY)
-    return matched.select(*WINDOW_KEY, range_zscore().alias("zscore_price"))
+    return window_scores(quoted_windows(ticks, ladder))
+
+
+def window_scores(quoted: DataFrame, *kept: str) -> DataFrame:
+    """The score of each row of `quoted_windows` that has a history, with the columns `kept`."""
+    score = range_zscore().alias("zscore_price")
+    return quoted.where(F.col("ticks").isNotNull()).select(*WINDOW_KEY, score, *kept)
 
 
 def score_against(ticks: DataFrame, entries: DataFrame) -> DataFrame:
@@ -59,7 +48,8 @@ def score_against(ticks: DataFrame, entries: DataFrame) -> DataFrame:
     so repeats on either side don't multiply. Takes tables or watermarked streams.
     """
     versions = entries.groupBy(*WINDOW_KEY, "avg_price", "std_price").count()
-    matched = price_ranges(ticks).join(versions, ["symbol", "ts"])
+    # Ticks go on the right: there, a stream join only looks finished rows up and doesn't store them.
+    matched = versions.join(price_ranges(ticks), ["ts", "symbol"])
     return matched.groupBy(*WINDOW_KEY).agg(F.max(range_zscore()).alias("zscore_price"))
 
 

@@ -19,7 +19,8 @@ def extract_ticks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = inputs.path(data_dir, "poll_responses")
     records = extract_ticks(spark, responses, new_workspace(spark, "extract")).read(spark)
     fields = "symbol string, price double, timestamp string"
-    return messages.with_json_object(records, F.col("payload").cast("string"), fields).select(
+    message = F.from_json(F.col("payload").cast("string"), fields)
+    return records.withColumn("message", message).select(
         F.col("msg_offset").alias("poll_id"),
         F.col("shard_id").alias("collector_id"),
         "message.symbol",

@@ -101,8 +101,8 @@ def republish_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The z-score messages rebuilt from the store, as a consumer reads them."""
     store = inputs.path(data_dir, "stored_scores")
     topic = store_upkeep.republish_store(spark, store, new_workspace(spark, "republish"))
-    nested = messages.nest_scores(messages.score_entries(topic.read(spark)))
-    return nested.withColumn("entries", F.size("zscores"))
+    nested = messages.decode_scores(topic.read(spark))
+    return nested.select("symbol", "ts", "zscores", F.size("zscores").alias("entries"))
 
 
 def expire_old_scores(

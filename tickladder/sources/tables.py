@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tickladder import storage
 
@@ -26,6 +27,8 @@ SCHEMAS = {
 }
 
 MAX_SETTINGS_ROWS = 1_000
+# By default Spark cuts no file into smaller pieces than this.
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -36,8 +39,10 @@ class ParquetSource:
     kind: str
     tolerate_loss: bool = False
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(SCHEMAS[self.kind]).parquet(self.path)
+    def read(self, spark: SparkSession, spread: bool = False) -> DataFrame:
+        """Its rows. Ask to `spread` them if each will take much work, such as decoding JSON."""
+        rows = spark.read.schema(SCHEMAS[self.kind]).parquet(self.path)
+        return _spread(rows, storage.file_size(spark, self.path)) if spread else rows
 
     def stream(self, spark: SparkSession, checkpoint: str, batch_limit: int | None) -> DataFrame:
         """Its rows as they appear, at most `batch_limit` files per micro-batch."""
@@ -45,15 +50,16 @@ class ParquetSource:
         reader = reader.option("ignoreMissingFiles", self.tolerate_loss)
         if batch_limit:
             reader = reader.option("maxFilesPerTrigger", batch_limit)
-        if not storage.is_file(spark, self.path):
+        size = storage.file_size(spark, self.path)
+        if size is None:
             return reader.parquet(self.path)
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         folder, slash, name = self.path.rpartition("/")
-        return reader.parquet(f"{folder}{slash}{{{name}}}")
+        return _spread(reader.parquet(f"{folder}{slash}{{{name}}}"), size)
 
 
-def read_table(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    return ParquetSource(path, kind).read(spark)
+def read_table(spark: SparkSession, path: str, kind: str, spread: bool = False) -> DataFrame:
+    return ParquetSource(path, kind).read(spark, spread)
 
 
 def settings_rows(table: DataFrame) -> list[Row]:
@@ -62,3 +68,11 @@ def settings_rows(table: DataFrame) -> list[Row]:
     if len(rows) > MAX_SETTINGS_ROWS:
         raise ValueError(f"a table of settings may hold at most {MAX_SETTINGS_ROWS} rows")
     return rows
+
+
+def _spread(rows: DataFrame, file_size: int | None) -> DataFrame:
+    """Deal out, in stretches of neighbours, a lone file that is too small to occupy all cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if file_size is None or file_size > cores * _SMALLEST_SPLIT_BYTES // 2:
+        return rows
+    return rows.repartition(cores, F.shiftright("_metadata.row_index", 10))

@@ -36,7 +36,7 @@ class FolderTopic:
             raise ValueError(f"start_at must be 'earliest' or 'latest', not {self.start_at!r}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return _with_file_positions(self._files().read(spark))
+        return _with_file_positions(self._files().read(spark, spread=True))
 
     def stream(self, spark: SparkSession, checkpoint: str, batch_limit: int | None) -> DataFrame:
         records = _with_file_positions(self._files().stream(spark, checkpoint, batch_limit))

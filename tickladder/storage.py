@@ -55,9 +55,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The length in bytes, or None if `path` is no single file."""
     file_system, location = hadoop_path(spark, path)
-    return file_system.isFile(location)
+    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:

@@ -67,7 +67,10 @@ def start_direct_scoring(
     """Score a growing tick archive in one stream, against final statistics, each tick once."""
 
     def build(events: DataFrame) -> DataStreamWriter:
-        return streamed_scores_table(output).stream_writer(running_scores(each_once(events), ladder))
+        # Deduplication scatters a symbol's ticks. Gathered again, in groups that their distinct ids
+        # keep small, they are merged per window before the next shuffle.
+        gathered = each_once(events).repartition("symbol", F.shiftright("tick_id", 18))
+        return streamed_scores_table(output).stream_writer(running_scores(gathered, ladder))
 
     return runner.start_final(spark, [tick_feed(ticks, priced)], build, settings)
 

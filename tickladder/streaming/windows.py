@@ -12,17 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickladder.functions import moments
-from tickladder.functions.windows import containing_ends, each_rung, last_end, latest_end
+from tickladder.functions.windows import containing_ends, each_rung, rung_columns, touching_ends
 from tickladder.ladder import Ladder
 from tickladder.operators.messages import STATS_FIGURES
 from tickladder.operators.moving_stats import WINDOW_KEY
-from tickladder.operators.scores import range_zscore
+from tickladder.operators.scores import window_scores
 
 
 def running_stats(ticks: DataFrame, ladder: Ladder) -> DataFrame:
     """`ticks`, `avg_price` and `std_price` per window."""
-    windows = _per_window(ticks, ladder, containing_ends(F.unix_seconds("ts"))).groupBy(*WINDOW_KEY)
-    return windows.agg(*moments.summarize("price")).select(*WINDOW_KEY, "ticks", *moments.price_stats())
+    rows = _per_window(ticks, ladder, containing_ends(F.unix_seconds("ts")))
+    windows = _per_label(rows, ladder, moments.summarize("price"))
+    return windows.select(*WINDOW_KEY, "ticks", *moments.price_stats())
 
 
 def running_nested_stats(
@@ -33,8 +34,9 @@ def running_nested_stats(
     The labels of one end share a state row, so every revision is complete and has no stale entry.
     """
 
-    def summary(label: str) -> Column:
-        return F.struct(*moments.summarize("price", F.col("window_label") == label))
+    def summary(number: int) -> Column:
+        fields = moments.summarize("price", F.col("rung") == number)
+        return F.struct(*fields).alias(f"rung_{number}")
 
     def entry(label: str, found: Column) -> Column:
         known = {
@@ -45,11 +47,11 @@ def running_nested_stats(
         fields = (known[name].alias(name) for name in figures)
         return F.when(found["ticks"] > 0, F.struct(F.lit(label).alias("window"), *fields))
 
-    labels = sorted(rung.label for rung in ladder)
-    ends = _per_window(ticks, ladder, containing_ends(F.unix_seconds("ts"))).groupBy("symbol", "ts")
-    summaries = ends.agg(*(summary(label).alias(f"rung_{i}") for i, label in enumerate(labels)))
-    entries = F.array(*(entry(label, F.col(f"rung_{i}")) for i, label in enumerate(labels)))
-    return summaries.select("symbol", "ts", F.array_compact(entries).alias("windows"))
+    by_label = sorted(ladder, key=lambda rung: rung.label)
+    rows = _per_window(ticks, by_label, containing_ends(F.unix_seconds("ts")))
+    summaries = rows.groupBy("ts", "symbol").agg(*map(summary, range(len(by_label))))
+    entries = (entry(rung.label, F.col(f"rung_{i}")) for i, rung in enumerate(by_label))
+    return summaries.select("symbol", "ts", F.array_compact(F.array(*entries)).alias("windows"))
 
 
 def running_scores(ticks: DataFrame, ladder: Ladder) -> DataFrame:
@@ -59,29 +61,29 @@ def running_scores(ticks: DataFrame, ladder: Ladder) -> DataFrame:
     scored. That needs no join, and no second reading of the stream.
     """
     second = F.unix_seconds("ts")
-    ended = latest_end(second)
-    first = F.when(F.timestamp_seconds(ended) == F.col("ts"), ended).otherwise(ended + F.col("slide_s"))
-    rows = _per_window(ticks, ladder, F.sequence(first, last_end(second), F.col("slide_s")))
+    ends = touching_ends(second, F.timestamp_seconds(second) == F.col("ts"))
     quoted = F.when(~F.col("inside"), F.col("price"))
-    return (
-        rows.groupBy(*WINDOW_KEY)
-        .agg(
-            *moments.summarize("price", F.col("inside")),
-            F.min(quoted).alias("low_price"),
-            F.max(quoted).alias("high_price"),
-        )
-        .where((F.col("ticks") > 0) & F.col("high_price").isNotNull())
-        .select("*", *moments.price_stats())
-        .select(*WINDOW_KEY, range_zscore().alias("zscore_price"))
-    )
+    aggregates = [
+        *moments.summarize("price", F.col("inside")),
+        F.min(quoted).alias("low_price"),
+        F.max(quoted).alias("high_price"),
+    ]
+    windows = _per_label(_per_window(ticks, ladder, ends), ladder, aggregates)
+    is_scored = (F.col("ticks") > 0) & F.col("high_price").isNotNull()
+    return window_scores(windows.where(is_scored).select("*", *moments.price_stats()))
 
 
 def _per_window(ticks: DataFrame, ladder: Ladder, ends: Column) -> DataFrame:
-    rows = ticks.select("symbol", "ts", "price", each_rung(ladder)).withColumn("end", F.explode(ends))
-    return rows.select(
+    per_rung = ticks.select("symbol", "ts", "price", each_rung(ladder))
+    return per_rung.withColumn("end", F.explode_outer(ends)).select(
         "symbol",
         F.timestamp_seconds("end").alias("ts", metadata=ticks.schema["ts"].metadata),
-        "window_label",
+        "rung",
         "price",
         (F.unix_seconds("ts") < F.col("end")).alias("inside"),
     )
+
+
+def _per_label(rows: DataFrame, ladder: Ladder, aggregates: Sequence[Column]) -> DataFrame:
+    windows = rows.groupBy("ts", "rung", "symbol").agg(*aggregates)
+    return windows.select("*", *rung_columns(ladder, "window_label"))
