@@ -10,8 +10,9 @@ from tickladder.ladder import STANDARD_LADDER, Ladder
 from tickladder.operators.asof import current_per_rung
 from tickladder.operators.medians import medians
 from tickladder.operators.moving_stats import SERIES_KEY
-from tickladder.operators.ordering import collapse_runs
+from tickladder.operators.ordering import neighbour_pairs, with_running
 from tickladder.operators.scores import finite_scores
+from tickladder.storage import checkpointed
 
 # Quantiles of score size are off by at most one 4,000th of the scores.
 _THRESHOLD_ACCURACY = 4_000
@@ -51,32 +52,37 @@ def side_by_side(stored: DataFrame, ladder: Ladder = STANDARD_LADDER) -> DataFra
 
 def episodes(stored: DataFrame, ladder: Ladder = STANDARD_LADDER) -> DataFrame:
     """Runs of extreme scores with one sign, each at most a slide after the one before."""
-    score = F.col("zscore_price")
-    scores = finite_scores(_of_ladder(stored, ladder)).withColumns(
-        {
-            "block": floor_seconds("ts", HOUR_S),
-            "direction": F.when(score >= EXTREME_SCORE, "up").when(score <= -EXTREME_SCORE, "down"),
-            "peak": _most_extreme_first(),
-        }
-    )
-    slide = slide_of(F.col("window_label"), ladder)
-    runs = collapse_runs(
-        scores,
-        keys=SERIES_KEY,
-        order=["ts"],
-        values=["direction"],
-        continues=lambda before, after: before["direction"].eqNullSafe(after["direction"])
-        & (seconds_between(before["ts"], after["ts"]) <= slide),
-        totals={"peak": F.min},
+
+    def direction(row: str) -> Column:
+        score = F.col(f"{row}.zscore_price")
+        return F.when(score >= EXTREME_SCORE, "up").when(score <= -EXTREME_SCORE, "down")
+
+    block = floor_seconds("ts", HOUR_S)
+    scores = finite_scores(_of_ladder(stored, ladder)).withColumn("block", block)
+    is_close = seconds_between("before.ts", "after.ts") <= slide_of(F.col("window_label"), ladder)
+    goes_on = is_close & (direction("before") == direction("after"))
+    extremes = (
+        neighbour_pairs(scores, SERIES_KEY, ["ts"], ["zscore_price"])
+        .select(
+            *SERIES_KEY,
+            "after.*",
+            direction("after").alias("direction"),
+            F.when(goes_on, None).otherwise(F.col("after.ts")).alias("start"),
+        )
+        .where(F.col("direction").isNotNull())
+        .withColumn("block", block)
     )
-    return runs.where(F.col("first.direction").isNotNull()).select(
-        *SERIES_KEY,
-        F.col("first.ts").alias("first_ts"),
-        F.col("last.ts").alias("last_ts"),
-        "first.direction",
-        F.col("length").alias("scores"),
-        F.col("peak.zscore_price").alias("peak_zscore"),
-        F.col("peak.ts").alias("peak_ts"),
+    peak = F.min(_most_extreme_first())
+    return (
+        with_running(checkpointed(extremes), SERIES_KEY, ["ts"], {"start": F.max})
+        .groupBy(*SERIES_KEY, F.col("running_start").alias("first_ts"))
+        .agg(
+            F.max("ts").alias("last_ts"),
+            F.max("direction").alias("direction"),
+            F.count("*").alias("scores"),
+            peak["zscore_price"].alias("peak_zscore"),
+            peak["ts"].alias("peak_ts"),
+        )
     )
 
 

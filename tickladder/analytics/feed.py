@@ -41,40 +41,35 @@ def poll_outcomes(polls: DataFrame) -> DataFrame:
             *("poll_id", "symbol", "price", "ts", "reason"),
         )
     )
+    failed = reason.isNotNull()
+    hours = checked.groupBy(*keys).agg(
+        F.count("*").alias("polls"),
+        F.count_if(reason == "timeout").alias("timeouts"),
+        F.count_if(reason == "http_error").alias("http_errors"),
+        F.count_if(~reason.isin("timeout", "http_error")).alias("invalid"),
+        F.count_if(~failed).alias("valid"),
+    )
     streaks = collapse_runs(
-        checked.withColumns(
-            {
-                "block": id_block("poll_id"),
-                "failed": reason.isNotNull(),
-                "timeouts": reason.eqNullSafe("timeout").cast("int"),
-                "http_errors": reason.eqNullSafe("http_error").cast("int"),
-            }
-        ),
+        checked.withColumns({"block": id_block("poll_id"), "failed": failed}),
         keys=keys,
         order=["poll_id"],
         values=["failed"],
         continues=lambda before, after: before["failed"] == after["failed"],
-        totals={"timeouts": F.sum, "http_errors": F.sum},
-    )
-    failed = F.col("first.failed")
-    hours = streaks.groupBy(*keys).agg(
-        F.sum("length").alias("polls"),
-        F.sum("timeouts").alias("timeouts"),
-        F.sum("http_errors").alias("http_errors"),
-        sum_if(failed, "length").alias("failed"),
-        F.max(F.when(failed, F.col("length")).otherwise(0)).alias("longest_failure_run"),
     )
-    ticks = sent_ticks(checked).groupBy("collector_id", floor_time("ts", HOUR_S).alias("hour_start"))
-    sent = F.coalesce("count", F.lit(0))
-    return hours.join(ticks.count(), keys, "left").select(
-        *keys,
-        "polls",
-        "timeouts",
-        "http_errors",
-        (F.col("failed") - F.col("timeouts") - F.col("http_errors")).alias("invalid"),
-        (F.col("polls") - F.col("failed") - sent).alias("skipped"),
-        sent.alias("sent"),
-        "longest_failure_run",
+    longest = streaks.where("first.failed").groupBy(*keys).agg(F.max("length").alias("longest"))
+    ticks = sent_ticks(checked).withColumn("hour_start", floor_time("ts", HOUR_S))
+    sent = ticks.groupBy(*keys).agg(F.count("*").alias("sent"))
+    return (
+        hours.join(sent, keys, "left")
+        .join(longest, keys, "left")
+        .fillna(0, ["sent", "longest"])
+        .select(
+            *keys,
+            *("polls", "timeouts", "http_errors", "invalid"),
+            (F.col("valid") - F.col("sent")).alias("skipped"),
+            "sent",
+            F.col("longest").alias("longest_failure_run"),
+        )
     )
 
 

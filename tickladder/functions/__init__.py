@@ -1 +1 @@
-"""Column expressions. All are built from Spark SQL functions and run in the JVM."""
+"""Column expressions built from Spark SQL functions, and the few recurrences that need numpy."""

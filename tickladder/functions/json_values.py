@@ -3,6 +3,9 @@
 For a field declared as a string, `from_json` gives the text of any value, so `true` and `"true"`
 look alike. A VARIANT knows its type but is several times as costly to read. Callers therefore read
 plain types first, and read a text again, as variants, only where a field `may_be_no_string`.
+
+Nearly all flat messages come in one layout. A pattern that proves this costs a third of a JSON
+parser, and `plain_value` then cuts the values straight out of the text.
 """
 
 from collections.abc import Callable
@@ -10,6 +13,11 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns for `plain_layout`: values without escapes, in their usual spelling.
+PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+PLAIN_NUMBER = r"(?:0|[1-9]\d{0,30}+)(?:\.\d{1,30}+)?+(?:[eE][+-]?\d{1,3}+)?+"
+PLAIN_INSTANT = r'"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6}+)?+Z"'
+
 _DATE_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d{1,6}+)?+)?+"
 _ZONED_TIME = _DATE_TIME + r"(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 _ZONELESS_TIME = _DATE_TIME + r"\z"
@@ -19,6 +27,17 @@ _OTHER_VALUE = r'\A(?:[\[{"]|(?:true|false|[-+.\dE]++)\z)'
 _PLAUSIBLE_SECONDS = (-62_135_596_800, 253_402_300_799)
 
 
+def plain_layout(text: Column, **patterns: str) -> Column:
+    """Whether `text` is an object with just these keys, in this order, and such values."""
+    members = ", ?".join(f'"{key}": ?{pattern}' for key, pattern in patterns.items())
+    return text.rlike(rf"\A\{{{members}\}}\z")
+
+
+def plain_value(text: Column, quote_marks: int) -> Column:
+    """What stands in a `plain_layout` after that many quote marks, up to the next."""
+    return F.substring_index(F.substring_index(text, '"', quote_marks + 1), '"', -1)
+
+
 def whole_object(text: Column, fields: str, then: Callable[[Column], Column]) -> Column:
     """`then` applied to the struct of `fields`; null unless `text` is one whole JSON object.
 
@@ -36,8 +55,12 @@ def whole_object(text: Column, fields: str, then: Callable[[Column], Column]) ->
         is_whole = parsed["closed"] & (F.size(parsed["objects"]) == 1) & found.isNotNull()
         return F.when(is_whole, then(found))
 
-    # Passing through an array parses the text once, however often `unwrap` uses the result.
-    return F.transform(F.array(envelope), unwrap)[0]
+    return computed_once(envelope, unwrap)
+
+
+def computed_once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """`then(value)`, computing the value only once, however often `then` uses it."""
+    return F.transform(F.array(value), then)[0]
 
 
 def member(text: Column, key: str, kind: str = "variant") -> Column:

@@ -19,11 +19,10 @@ SCHEMA = "struct<ticks bigint, weight bigint, mean double, m2 double, low double
 Fields = Callable[[str], Column]
 
 
-def summarize(column: str, only: Column | None = None) -> list[Column]:
-    """Aggregates that summarise a group's prices, or those of the rows that meet `only`."""
-    price = F.col(column) if only is None else F.when(only, F.col(column))
+def summarize(price: str) -> list[Column]:
+    """Aggregates that summarise the prices of a group."""
     return [
-        (F.count("*") if only is None else F.count_if(only)).alias("ticks"),
+        F.count("*").alias("ticks"),
         F.count(price).alias("weight"),
         F.avg(price).alias("mean"),
         (F.var_pop(price) * F.count(price)).alias("m2"),
@@ -53,27 +52,31 @@ def of_array(prices: Column) -> Column:
 
 
 def merge(
-    field: Fields = F.col, over: Callable[[Column], Column] = lambda aggregate: aggregate
+    only: Column | None = None, over: Callable[[Column], Column] = lambda aggregate: aggregate
 ) -> list[Column]:
-    """Aggregates that merge a group of summaries; `over` can turn them into window functions.
+    """Aggregates that merge a group's summaries, or those that meet `only`.
+
+    `over` can turn the aggregates into window functions.
 
     The spread between k parts with weights w and means m around their overall mean M is
     sum(w * (m - M)^2) = k * (cov(w * m, m) - M * cov(w, m)). Spark updates covariances from
     centred values, so this is as accurate as its own `stddev`, takes one pass and still
     combines on the map side.
     """
-    weight, mean = field("weight"), field("mean")
-    overall = over(F.sum(weight * mean)) / over(F.sum(weight))
+    fields = (F.col(name) if only is None else F.when(only, F.col(name)) for name in FIELDS)
+    ticks, weight, mean, m2, low, high = fields
+    weighted, total_weight = weight * mean, over(F.sum(weight))
+    overall = over(F.sum(weighted)) / total_weight
     between = over(F.count(mean)) * (
-        over(F.covar_pop(weight * mean, mean)) - overall * over(F.covar_pop(weight, mean))
+        over(F.covar_pop(weighted, mean)) - overall * over(F.covar_pop(weight, mean))
     )
     return [
-        over(F.sum(field("ticks"))).alias("ticks"),
-        over(F.sum(weight)).alias("weight"),
+        over(F.sum(ticks)).alias("ticks"),
+        total_weight.alias("weight"),
         overall.alias("mean"),
-        (over(F.sum(field("m2"))) + F.greatest(between, F.lit(0.0))).alias("m2"),
-        over(F.min(field("low"))).alias("low"),
-        over(F.max(field("high"))).alias("high"),
+        (over(F.sum(m2)) + F.greatest(between, F.lit(0.0))).alias("m2"),
+        over(F.min(low)).alias("low"),
+        over(F.max(high)).alias("high"),
     ]
 
 

@@ -40,3 +40,32 @@ def restarting_sums(
             states.append((index, up, down))
             up = down = 0.0
     return [*states, (len(scores) - 1, up, down)]
+
+
+def range_statistics(
+    prices: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and sample deviation of each `prices[start:end]`; the mean of none is NaN.
+
+    A range is merged from stretches of 1, 2, 4, ... prices, as the binary digits of its length
+    say. Differences of running sums would be quicker, but one spike would ruin all later ones.
+    """
+    lengths = ends - starts
+    flat_lengths, flat_starts = lengths.ravel(), starts.ravel()
+    mean, m2 = np.zeros(lengths.size), np.zeros(lengths.size)
+    stretch_mean, stretch_m2 = prices, np.zeros_like(prices)
+    for size in 1 << np.arange(int(lengths.max(initial=0)).bit_length()):
+        taking = np.flatnonzero((flat_lengths & size) != 0)
+        merged = flat_lengths[taking] & (size - 1)
+        stretch = flat_starts[taking] + merged
+        step = stretch_mean[stretch] - mean[taking]
+        shift = step * (size / (merged + size))
+        mean[taking] += shift
+        m2[taking] += stretch_m2[stretch] + merged * step * shift
+
+        half_step = (stretch_mean[size:] - stretch_mean[:-size]) / 2
+        stretch_mean = stretch_mean[:-size] + half_step
+        stretch_m2 = stretch_m2[:-size] + stretch_m2[size:] + 2 * size * half_step**2
+    mean[flat_lengths == 0] = np.nan
+    deviation = np.sqrt(m2 / np.maximum(flat_lengths - 1, 1))
+    return mean.reshape(lengths.shape), deviation.reshape(lengths.shape)

@@ -3,6 +3,8 @@
 `each_rung` adds the rung's columns to a row; the other functions read those columns.
 """
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,18 +44,11 @@ def last_end(second: Column) -> Column:
     return second - F.pmod(second - F.col("offset_s"), F.col("slide_s")) + F.col("length_s")
 
 
-def containing_ends(second: Column) -> Column:
-    """The ends of all windows that contain `second`, as an array."""
-    return F.sequence(first_end(second), last_end(second), F.col("slide_s"))
-
-
-def touching_ends(second: Column, is_quoted: Column) -> Column:
-    """`containing_ends`, and `second` itself if it `is_quoted` and a window ends there."""
-    first = first_end(second - is_quoted.cast("long"))
-    return F.sequence(first, last_end(second), F.col("slide_s"))
-
-
 def _rungs(ladder: Ladder) -> Column:
+    """The ladder as an array of structs, which Spark folds into one constant."""
+    rows = [
+        {"rung": number, "window_label": rung.label, **{m: getattr(rung, m) for m in MEASURES}}
+        for number, rung in enumerate(ladder)
+    ]
     fields = ", ".join(["rung int", "window_label string", *(f"{m} bigint" for m in MEASURES)])
-    rows = [(i, rung.label, *(getattr(rung, m) for m in MEASURES)) for i, rung in enumerate(ladder)]
-    return F.array(*(F.struct(*map(F.lit, row)) for row in rows)).cast(f"array<struct<{fields}>>")
+    return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")

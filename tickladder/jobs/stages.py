@@ -59,11 +59,14 @@ def extract_ticks(
     folders = StageFolders(output)
     topic = topic or folders.ticks
     polls = read_table(spark, responses, "poll_responses", spread=True)
-    checked = check_polls(polls)
-    rejected = checked.where(F.col("reason").isNotNull()).select(*polls.columns, "reason")
-    rejected.write.mode("overwrite").parquet(folders.quarantine("polls"))
+    is_rejected = F.col("reason").isNotNull()
     positions = {"collector_id": "shard_id", "poll_id": "msg_offset"}
-    topic.publish(messages.encode_ticks(sent_ticks(checked).withColumnsRenamed(positions)))
+    # Only rejected polls keep their bodies, which makes the rest cheap to cache.
+    lean = check_polls(polls).withColumn("body", F.when(is_rejected, F.col("body")))
+    with storage.cached(lean) as checked:
+        rejected = checked.where(is_rejected).select(*polls.columns, "reason")
+        rejected.write.mode("overwrite").parquet(folders.quarantine("polls"))
+        topic.publish(messages.encode_ticks(sent_ticks(checked).withColumnsRenamed(positions)))
     return topic
 
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickladder.models.recurrences import restarting_sums
+from tickladder.functions.recurrences import restarting_sums
 from tickladder.operators.moving_stats import SERIES_KEY
 from tickladder.operators.scores import finite_scores
 from tickladder.operators.skew import measure_groups, range_blocks

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickladder.functions.numbers import zscore
 from tickladder.functions.times import HOUR_S, floor_seconds
-from tickladder.models.recurrences import smooth
+from tickladder.functions.recurrences import smooth
 from tickladder.operators.skew import ordered_blocks
 from tickladder.operators.ticks import EVENT_ORDER, priced
 
@@ -21,7 +21,8 @@ _BLOCK = ["symbol", "block"]
 def ewma_zscores(ticks: DataFrame, weight: float = 0.05) -> DataFrame:
     """Each tick's score against the state before it, and the smoothed price after it."""
     rows = priced(ticks).select("symbol", *EVENT_ORDER, "price")
-    blocks = ordered_blocks(rows, ["symbol"], EVENT_ORDER, floor_seconds("ts", HOUR_S)).drop("copies")
+    blocks = ordered_blocks(rows, ["symbol"], EVENT_ORDER, floor_seconds("ts", HOUR_S))
+    blocks = blocks.drop("copies").repartition(*_BLOCK).distinct()
 
     def follow(block: pa.Table) -> pa.Table:
         block = block.sort_by([(name, "ascending") for name in EVENT_ORDER])

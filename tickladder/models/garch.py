@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickladder.functions.times import DAY_S, floor_seconds
-from tickladder.models.recurrences import decayed_sums
+from tickladder.functions.recurrences import decayed_sums
 from tickladder.operators.bars import minute_returns
 from tickladder.storage import checkpointed
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickladder.functions import json_values
-from tickladder.functions.json_values import as_stamp, as_text, member, to_instant
+from tickladder.functions.json_values import as_stamp, as_text, member, plain_value, to_instant
 from tickladder.functions.numbers import is_finite
 from tickladder.functions.times import iso_text
 
@@ -38,7 +38,9 @@ def decode_ticks(records: DataFrame) -> DataFrame:
         .when(F.col("price").isNull(), "no_price")
         .when(~is_finite("price"), "not_finite")
     )
-    return _decode(records, "price", "double").withColumn("reason", reason).drop("readable")
+    text = _payload_text()
+    message = F.coalesce(_plain_tick(text), _any_message(text, "price", "double"))
+    return _with_message(records, message, "price").withColumn("reason", reason).drop("readable")
 
 
 def rejected_records(decoded: DataFrame) -> DataFrame:
@@ -117,32 +119,48 @@ def _unnest(nested: DataFrame, array: str, numbers: Sequence[str], keep_empty: b
     )
 
 
-def _decode(
-    records: DataFrame, key: str, kind: str, mend: Callable[[Column], Column] = lambda body: body
-) -> DataFrame:
-    """Add `readable`, `symbol`, `ts` and the body of the message, which stands under `key`."""
-    text = _payload_text()
+def _plain_tick(text: Column) -> Column:
+    """The message, if it is a tick in the layout that collectors write."""
+    is_plain = json_values.plain_layout(
+        text,
+        symbol=json_values.PLAIN_STRING,
+        price=json_values.PLAIN_NUMBER,
+        timestamp=json_values.PLAIN_INSTANT,
+    )
+    checked = F.col("payload").cast("string")
+    symbol, price, stamp = (plain_value(checked, quote_marks) for quote_marks in (3, 6, 9))
+    body = F.btrim(price, F.lit(":, ")).try_cast("double")
+    return F.when(is_plain, _struct(symbol=symbol, ts=stamp.try_cast("timestamp"), body=body))
+
+
+def _any_message(
+    text: Column, key: str, kind: str, mend: Callable[[Column], Column] = lambda body: body
+) -> Column:
+    """The `symbol`, `ts` and `body` of any whole JSON object; the body stands under `key`."""
 
     def checked(found: Column) -> Column:
+        stamp = as_stamp(found["timestamp"], member(text, "timestamp"))
         return _struct(
             symbol=as_text(found["symbol"], member(text, "symbol")),
-            stamp=as_stamp(found["timestamp"], member(text, "timestamp")),
+            ts=json_values.computed_once(stamp, to_instant),
             body=mend(found[key]),
         )
 
-    fields = f"symbol string, timestamp string, {key} {kind}"
-    parsed = with_fields(records, message=json_values.whole_object(text, fields, checked))
-    message = F.col("message")
-    return with_fields(parsed, ts=to_instant(message["stamp"])).select(
+    return json_values.whole_object(text, f"symbol string, timestamp string, {key} {kind}", checked)
+
+
+def _with_message(records: DataFrame, message: Column, body_name: str) -> DataFrame:
+    return with_fields(records, message=message).select(
         *records.columns,
-        message.isNotNull().alias("readable"),
+        F.col("message").isNotNull().alias("readable"),
         "message.symbol",
-        "ts",
-        message["body"].alias(key),
+        "message.ts",
+        F.col("message.body").alias(body_name),
     )
 
 
 def _decode_nested(records: DataFrame, array: str, numbers: Sequence[str]) -> DataFrame:
+    text = _payload_text()
     entry_type = f"struct<window string, {', '.join(f'{name} double' for name in numbers)}>"
 
     def read_alone(element: Column) -> Column:
@@ -153,10 +171,10 @@ def _decode_nested(records: DataFrame, array: str, numbers: Sequence[str]) -> Da
     def mend(entries: Column) -> Column:
         # Spark gives up a whole array if one of its elements is no object.
         has_odd_label = F.exists(entries, lambda e: json_values.may_be_no_string(e["window"]))
-        one_by_one = F.transform(member(_payload_text(), array, "array<variant>"), read_alone)
+        one_by_one = F.transform(member(text, array, "array<variant>"), read_alone)
         return F.when(entries.isNull() | has_odd_label, one_by_one).otherwise(entries)
 
-    return _decode(records, array, f"array<{entry_type}>", mend)
+    return _with_message(records, _any_message(text, array, f"array<{entry_type}>", mend), array)
 
 
 def _payload_text() -> Column:

@@ -1,8 +1,7 @@
-"""Moving means and deviations over a ladder of sliding windows.
+"""Moving means and deviations over a ladder of sliding windows, of tables and streams alike.
 
-A tick lies in about 37 windows of the standard ladder. Instead of copying it that often, ticks
-are summarised once in short panes, those are merged into each rung's own panes, and only these
-few rows are spread over the windows. The input is scanned once, whatever the number of rungs.
+On a stream, all rungs share one stateful aggregation. A window is closed, and its state dropped,
+when the watermark passes its end; a late tick misses the closed windows and enters the open ones.
 """
 
 import logging
@@ -13,17 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickladder.functions import moments
-from tickladder.functions.times import DAY_S, HOUR_S, MINUTE_S, floor_seconds, floor_to
-from tickladder.functions.windows import (
-    MEASURES,
-    containing_ends,
-    each_rung,
-    rung_columns,
-    touching_ends,
-)
-from tickladder.ladder import DEFAULT_SLIDE_S, STANDARD_LADDER, Ladder, Rung, common_pane_s
-from tickladder.operators.messages import ENTRY_ORDER
-from tickladder.operators.ticks import priced, timed
+from tickladder.functions.times import DAY_S, HOUR_S, MINUTE_S, floor_to
+from tickladder.functions.windows import rung_columns
+from tickladder.ladder import DEFAULT_SLIDE_S, STANDARD_LADDER, Ladder, Rung
+from tickladder.operators.messages import ENTRY_ORDER, STATS_FIGURES
+from tickladder.operators.panes import merge_quotes, panes_per_window
+from tickladder.operators.ticks import priced
 from tickladder.sources.tables import settings_rows
 
 logger = logging.getLogger(__name__)
@@ -48,8 +42,7 @@ def read_ladder(rungs: DataFrame) -> Ladder:
 
 def window_summaries(ticks: DataFrame, ladder: Ladder = STANDARD_LADDER) -> DataFrame:
     """A mergeable summary of every window that holds a tick, stamped with the window's end."""
-    panes = _rung_panes(ticks, ladder, F.lit(False))
-    return _merge_per_window(panes, ladder, containing_ends(F.col("pane")), moments.merge())
+    return _merge_per_window(panes_per_window(ticks, ladder), ladder, moments.merge())
 
 
 def quoted_windows(
@@ -61,15 +54,14 @@ def quoted_windows(
     instant's number of `quotes` with their `low_price` and `high_price`. `marked` tells whether a
     tick of either kind meets `mark`. The quotes travel with the panes, so no join is needed.
     """
-    panes = _rung_panes(ticks, ladder, F.lit(False) if mark is None else mark)
-    inside = F.col("pane") < F.col("end")
+    inside = F.col("inside")
     aggregates = [
-        *moments.merge(lambda name: F.when(inside, F.col(name))),
-        *_merge_quotes(~inside),
+        *moments.merge(only=inside),
+        *merge_quotes(~inside),
         F.max(F.when(inside, F.col("marked")).otherwise(F.col("marked_quote"))).alias("marked"),
     ]
-    ends = touching_ends(F.col("pane"), F.col("quotes").isNotNull())
-    quoted = _merge_per_window(panes, ladder, ends, aggregates).where(F.col("quotes").isNotNull())
+    panes = panes_per_window(ticks, ladder, with_quotes=True, mark=mark)
+    quoted = _merge_per_window(panes, ladder, aggregates).where(F.col("quotes").isNotNull())
     return quoted.select(
         *WINDOW_KEY, "ticks", *moments.price_stats(), "quotes", "low_price", "high_price", "marked"
     )
@@ -80,6 +72,37 @@ def moving_stats(ticks: DataFrame, ladder: Ladder = STANDARD_LADDER) -> DataFram
     return window_summaries(ticks, ladder).select(*WINDOW_KEY, "ticks", *moments.price_stats())
 
 
+def nested_moving_stats(
+    ticks: DataFrame, ladder: Ladder = STANDARD_LADDER, figures: Sequence[str] = STATS_FIGURES
+) -> DataFrame:
+    """Per symbol and window end, `windows`: the `figures` of each label that ends there.
+
+    In a stream the labels of one end share a state row, so every revision of it is complete and
+    has no stale entry.
+    """
+    by_label = sorted(ladder, key=lambda rung: rung.label)
+    summaries = [
+        F.struct(F.lit(rung.label).alias("window"), *moments.merge(only=F.col("rung") == number))
+        for number, rung in enumerate(by_label)
+    ]
+
+    def entry(summary: Column) -> Column:
+        known = {
+            "ticks": summary["ticks"],
+            "avg_price": moments.average(summary.getField),
+            "std_price": moments.deviation(summary.getField),
+        }
+        return F.struct(summary["window"].alias("window"), *(known[n].alias(n) for n in figures))
+
+    filled = F.filter("summaries", lambda summary: summary["ticks"].isNotNull())
+    return (
+        panes_per_window(ticks, by_label)
+        .groupBy("ts", "symbol")
+        .agg(F.array(*summaries).alias("summaries"))
+        .select("symbol", "ts", F.transform(filled, entry).alias("windows"))
+    )
+
+
 def rollups(ticks: DataFrame, resolutions: Mapping[str, int] = ROLLUP_RESOLUTIONS) -> DataFrame:
     """Tumbling summaries at several resolutions, each of which divides the next.
 
@@ -124,45 +147,6 @@ def last_published(entries: DataFrame) -> DataFrame:
     )
 
 
-def _rung_panes(ticks: DataFrame, ladder: Ladder, mark: Column) -> DataFrame:
-    """Each rung's panes with their summaries, and the quotes at the instant that each starts.
-
-    Spark leaves out the aggregates that a caller doesn't use.
-    """
-    price, pane, marked = F.col("price"), F.col("pane"), F.max("marked").alias("marked")
-    single = {"quotes": F.lit(1), "low_price": price, "high_price": price, "marked_quote": mark}
-    panes = (
-        timed(ticks)
-        .withColumns({"pane": floor_seconds("ts", common_pane_s(ladder)), "marked": mark, **single})
-        .groupBy("pane", "symbol")
-        .agg(
-            *moments.summarize("price"),
-            *_merge_quotes(F.col("ts") == F.timestamp_seconds(pane)),
-            marked,
-        )
-    )
-    # With an hour of neighbouring panes in one task, their copies are merged before the next
-    # shuffle. An hour has a fixed number of panes, however many ticks it has.
-    hours = panes.withColumn("hour", floor_to(pane, HOUR_S)).repartition("hour", "symbol")
-    wider = floor_to(pane, F.col("pane_s"))
-    return (
-        hours.sortWithinPartitions("pane")
-        .select("*", each_rung(ladder))
-        .withColumns({"pane": wider, "opens": pane == wider})
-        .groupBy("pane", "rung", "hour", "symbol")
-        .agg(*moments.merge(), *_merge_quotes(F.col("opens")), marked)
-        .select("*", *rung_columns(ladder, *MEASURES))
-    )
-
-
-def _merge_quotes(only: Column) -> list[Column]:
-    totals = {"quotes": F.sum, "low_price": F.min, "high_price": F.max, "marked_quote": F.max}
-    return [total(F.when(only, F.col(name))).alias(name) for name, total in totals.items()]
-
-
-def _merge_per_window(
-    panes: DataFrame, ladder: Ladder, ends: Column, aggregates: Sequence[Column]
-) -> DataFrame:
-    windows = panes.withColumn("end", F.explode_outer(ends)).groupBy("end", "rung", "symbol")
-    names = [F.timestamp_seconds("end").alias("ts"), *rung_columns(ladder, "window_label")]
-    return windows.agg(*aggregates).select(*names, "*").drop("end", "rung")
+def _merge_per_window(panes: DataFrame, ladder: Ladder, aggregates: Sequence[Column]) -> DataFrame:
+    windows = panes.groupBy("ts", "rung", "symbol").agg(*aggregates)
+    return windows.select("*", *rung_columns(ladder, "window_label")).drop("rung")

@@ -3,7 +3,7 @@
 `Window.partitionBy("symbol")` would send the busiest symbol's entire history to one task. The
 operators here take rows with a `block` column that cuts each key's ordered rows into consecutive
 stretches. They work inside all blocks in parallel, then join the blocks up by looking at only
-one or two rows of each. `order` must be unique within a key, and keys are never null.
+one or two rows of each. Only equal rows may tie in `order`, and keys are never null.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # An aggregate that may be applied to its own results: F.sum, F.min or F.max.
 Reducer = Callable[[str], Column]
+# Whether the second of two neighbouring rows belongs to the run of the first; null if one is.
+Continues = Callable[[Column, Column], Column]
 
 
 def id_block(unique_id: str) -> Column:
@@ -23,14 +25,14 @@ def id_block(unique_id: str) -> Column:
 def neighbour_pairs(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
-    """Every two consecutive rows of a key, as the structs `before` and `after`."""
+    """Every row as the struct `after`, with the one `before` it: null for a key's first row."""
     row = F.struct(*order, *values)
     in_block = Window.partitionBy(*keys, "block").orderBy(*order)
     inside = rows.select(*keys, F.lag(row).over(in_block).alias("before"), row.alias("after"))
     ends = rows.groupBy(*keys, "block").agg(F.min(row).alias("after"), F.max(row).alias("last"))
     over_blocks = Window.partitionBy(*keys).orderBy("block")
     across = ends.select(*keys, F.lag("last").over(over_blocks).alias("before"), "after")
-    return inside.unionByName(across).where(F.col("before").isNotNull())
+    return inside.where(F.col("before").isNotNull()).unionByName(across)
 
 
 def with_running(
@@ -42,8 +44,7 @@ def with_running(
     carried = summaries.select(
         *keys, "block", *(total(n).over(earlier).alias(f"running_{n}") for n, total in totals.items())
     )
-    so_far = Window.partitionBy(*keys, "block").orderBy(*order)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = _so_far(Window.partitionBy(*keys, "block").orderBy(*order))
     combine = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.min: F.least, F.max: F.greatest}
     return rows.join(carried, [*keys, "block"]).withColumns(
         {
@@ -58,49 +59,73 @@ def collapse_runs(
     keys: Sequence[str],
     order: Sequence[str],
     values: Sequence[str],
-    continues: Callable[[Column, Column], Column],
-    totals: Mapping[str, Reducer] | None = None,
+    continues: Continues,
+    copies: Column | None = None,
 ) -> DataFrame:
     """One row per maximal run of neighbours for which `continues(before, after)` holds.
 
-    A run has its `first` and `last` row as structs of `order` and `values`, its `length` in
-    rows, and the `totals` of other columns.
+    A run has its `first` and `last` row as structs of `order` and `values`, and a `length`: the
+    number of its distinct rows or, if given, the sum of their `copies`.
     """
-    totals = {"first": F.min, "last": F.max, "length": F.sum, **(totals or {})}
-    in_block = Window.partitionBy(*keys, "block").orderBy(*order)
-    row = F.struct(*order, *values)
-    before = F.lag(row).over(in_block)
-    single = rows.withColumns(
-        {
-            "first": row,
-            "last": row,
-            "length": F.lit(1),
-            "before": before,
-            "closes_block": F.lead(F.lit(1)).over(in_block).isNull(),
-        }
-    ).withColumn("opens_block", F.col("before").isNull())
-    pieces = (
-        single.withColumn("piece", _count_breaks(continues(F.col("before"), row), in_block))
-        .groupBy(*keys, "block", "piece")
-        .agg(*_reduce({**totals, "opens_block": F.max, "closes_block": F.max}))
-    )
-
+    pieces = _runs_in_blocks(rows, keys, order, values, continues, copies)
+    totals = {"first": F.min, "last": F.max, "length": F.sum}
     at_edge = F.col("opens_block") | F.col("closes_block")
-    over_blocks = Window.partitionBy(*keys).orderBy("block", "piece")
+    over_blocks = Window.partitionBy(*keys).orderBy("first")
     goes_on = F.col("opens_block") & continues(F.col("before"), F.col("first"))
     stitched = (
         pieces.where(at_edge)
         .withColumn("before", F.lag("last").over(over_blocks))
-        .withColumn("run", _count_breaks(goes_on, over_blocks))
+        .withColumn("run", F.count_if(_fails(goes_on)).over(_so_far(over_blocks)))
         .groupBy(*keys, "run")
         .agg(*_reduce(totals))
     )
     return pieces.where(~at_edge).select(*keys, *totals).unionByName(stitched.drop("run"))
 
 
-def _count_breaks(goes_on: Column, ordered: WindowSpec) -> Column:
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum(F.when(goes_on, 0).otherwise(1)).over(so_far)
+def _runs_in_blocks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    continues: Continues,
+    copies: Column | None,
+) -> DataFrame:
+    """The runs within each block, found by pairing the rows that start and end one."""
+    in_block = Window.partitionBy(*keys, "block").orderBy(*order)
+    row, before, after, ends = map(F.col, ("row", "before", "after", "ends"))
+    own, so_far = (F.lit(1), F.dense_rank()) if copies is None else (copies, F.sum(copies))
+    end = F.struct(row, F.col("through"), after.isNull().alias("closes_block"))
+    return (
+        rows.withColumn("row", F.struct(*order, *values))
+        .withColumns(
+            {
+                "before": F.lag(row).over(in_block),
+                "after": F.lead(row).over(in_block),
+                "through": so_far.over(_so_far(in_block)).cast("long"),
+            }
+        )
+        .withColumns({"starts": _fails(continues(before, row)), "ends": _fails(continues(row, after))})
+        .where(F.col("starts") | ends)
+        .withColumns({"opens_block": before.isNull(), "passed": F.col("through") - own, "end": end})
+        .withColumn("end", F.when(ends, F.col("end")).otherwise(F.lead("end").over(in_block)))
+        .where("starts")
+        .select(
+            *keys,
+            row.alias("first"),
+            F.col("end.row").alias("last"),
+            (F.col("end.through") - F.col("passed")).alias("length"),
+            "opens_block",
+            "end.closes_block",
+        )
+    )
+
+
+def _fails(condition: Column) -> Column:
+    return ~condition.eqNullSafe(True)
+
+
+def _so_far(ordered: WindowSpec) -> WindowSpec:
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def _reduce(totals: Mapping[str, Reducer]) -> list[Column]:

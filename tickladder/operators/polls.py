@@ -3,22 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickladder.functions.json_values import as_string, member, to_number, whole_object
+from tickladder.functions import json_values
+from tickladder.functions.json_values import PLAIN_NUMBER, PLAIN_STRING, plain_value
 from tickladder.functions.numbers import is_finite
 from tickladder.functions.times import floor_within_second
 from tickladder.operators.messages import with_fields
-from tickladder.operators.ordering import collapse_runs, id_block
+from tickladder.operators.ordering import id_block, neighbour_pairs
 
 
 def check_polls(polls: DataFrame) -> DataFrame:
     """Add each poll's `symbol`, `price` and stamp `ts`, and a `reason` if it is no valid tick."""
-    body = F.col("body")
-
-    def quote(found: Column) -> Column:
-        symbol = as_string(found["symbol"], member(body, "symbol"))
-        return F.struct(symbol.alias("symbol"), to_number(found["price"]).alias("price"))
-
-    answers = with_fields(polls, message=whole_object(body, "symbol string, price string", quote))
+    answers = with_fields(polls, message=_quote(F.col("body")))
     stamp = floor_within_second("fetched_at", F.col("poll_ms"))
     stamped = answers.select("*", "message.*", stamp.alias("ts"))
     return stamped.withColumn("reason", _reject_reason()).drop("message")
@@ -27,17 +22,28 @@ def check_polls(polls: DataFrame) -> DataFrame:
 def sent_ticks(checked: DataFrame) -> DataFrame:
     """The valid polls, less those stamped like their collector's previous valid poll.
 
-    `skipped` counts the polls passed over after each tick. A stamp that returns after another
-    one is sent again.
+    A stamp that returns after another one is sent again.
     """
-    runs = collapse_runs(
-        checked.where(F.col("reason").isNull()).withColumn("block", id_block("poll_id")),
-        keys=["collector_id"],
-        order=["poll_id"],
-        values=["symbol", "price", "ts"],
-        continues=lambda before, after: before["ts"] == after["ts"],
-    )
-    return runs.select("collector_id", "first.*", (F.col("length") - 1).alias("skipped"))
+    valid = checked.where(F.col("reason").isNull()).withColumn("block", id_block("poll_id"))
+    pairs = neighbour_pairs(valid, ["collector_id"], ["poll_id"], ["symbol", "price", "ts"])
+    is_repeat = F.col("after.ts").eqNullSafe(F.col("before.ts"))
+    return pairs.where(~is_repeat).select("collector_id", "after.*")
+
+
+def _quote(body: Column) -> Column:
+    """The `symbol` and `price` of an answer; null unless it is one whole JSON object."""
+
+    def quote(symbol: Column, price: Column) -> Column:
+        return F.struct(symbol.alias("symbol"), price.alias("price"))
+
+    def checked(found: Column) -> Column:
+        symbol = json_values.as_string(found["symbol"], json_values.member(body, "symbol"))
+        return quote(symbol, json_values.to_number(found["price"]))
+
+    is_plain = json_values.plain_layout(body, symbol=PLAIN_STRING, price=f'"{PLAIN_NUMBER}"')
+    plain = quote(plain_value(body, 3), plain_value(body, 7).try_cast("double"))
+    parsed = json_values.whole_object(body, "symbol string, price string", checked)
+    return F.when(is_plain, plain).otherwise(parsed)
 
 
 def _reject_reason() -> Column:

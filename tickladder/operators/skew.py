@@ -65,13 +65,13 @@ def range_blocks(rows: DataFrame, order: Sequence[str], tasks: int) -> DataFrame
 def ordered_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column
 ) -> DataFrame:
-    """The distinct rows, with their number of `copies` and a `block` that fits one task.
+    """Give each row a `block` that fits one task, and the number of `copies` that it stands for.
 
-    The proposed `block` must never fall as `order` rises. It is kept unless it leaves a hot group.
+    The proposed `block` must never fall as `order` rises. If it leaves a hot group, equal rows
+    are merged and the rest are cut into blocks by size.
     """
-    copies = F.count("*").alias("copies")
     sizes = measure_groups(rows, [*keys, block])
-    if sizes.has_hot_group:
-        return range_blocks(rows.groupBy(*rows.columns).agg(copies), [*keys, *order], sizes.tasks)
-    blocks = rows.withColumn("block", block).repartition(*keys, "block")
-    return blocks.groupBy(*blocks.columns).agg(copies)
+    if not sizes.has_hot_group:
+        return rows.withColumns({"block": block, "copies": F.lit(1)})
+    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return range_blocks(distinct, [*keys, *order], sizes.tasks)

@@ -71,9 +71,9 @@ def skip_repeated_times(ticks: DataFrame) -> DataFrame:
         order=ARRIVAL_ORDER,
         values=["ts", "price"],
         continues=lambda before, after: before["ts"] == after["ts"],
-        totals={"copies": F.sum},
+        copies=F.col("copies"),
     )
-    skipped = (F.col("copies") - 1).alias("skipped")
+    skipped = (F.col("length") - 1).alias("skipped")
     return runs.select("first.tick_id", "symbol", "first.ts", "first.price", skipped)
 
 

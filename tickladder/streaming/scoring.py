@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tickladder.functions.times import floor_time
 from tickladder.ladder import STANDARD_LADDER, Ladder, common_pane_s
 from tickladder.operators.messages import encode_scores, nest_scores
-from tickladder.operators.scores import SCORE_COLUMNS, score_against
+from tickladder.operators.scores import SCORE_COLUMNS, score_against, score_ticks
 from tickladder.operators.ticks import each_once, priced, timed
 from tickladder.sinks.tables import Table
 from tickladder.sources.tables import ParquetSource
@@ -15,7 +15,6 @@ from tickladder.sources.topics import Topic
 from tickladder.streaming import runner
 from tickladder.streaming.feeds import stats_feed, tick_feed
 from tickladder.streaming.runner import Feed, RunningJob, Source, StreamSettings
-from tickladder.streaming.windows import running_scores
 
 
 def start_scoring(
@@ -70,7 +69,7 @@ def start_direct_scoring(
         # Deduplication scatters a symbol's ticks. Gathered again, in groups that their distinct ids
         # keep small, they are merged per window before the next shuffle.
         gathered = each_once(events).repartition("symbol", F.shiftright("tick_id", 18))
-        return streamed_scores_table(output).stream_writer(running_scores(gathered, ladder))
+        return streamed_scores_table(output).stream_writer(score_ticks(gathered, ladder))
 
     return runner.start_final(spark, [tick_feed(ticks, priced)], build, settings)
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tickladder.ladder import STANDARD_LADDER, Ladder
 from tickladder.operators.messages import STATS_FIGURES, decode_ticks, encode_stats, rejected_records
+from tickladder.operators.moving_stats import moving_stats, nested_moving_stats
 from tickladder.operators.ticks import is_timed, priced, timed
 from tickladder.sinks.quarantine import record_quarantine
 from tickladder.sinks.tables import Table
@@ -14,7 +15,6 @@ from tickladder.sources.topics import Topic
 from tickladder.streaming import runner
 from tickladder.streaming.feeds import tick_feed
 from tickladder.streaming.runner import Feed, RunningJob, Source, StreamSettings
-from tickladder.streaming.windows import running_nested_stats, running_stats
 
 _STATS_COLUMNS = (
     "symbol string, ts timestamp, window_label string, ticks bigint, "
@@ -36,7 +36,7 @@ def start_moving_stats(
     in `output`.
     """
     events = runner.revisable_events(spark, tick_feed(ticks, timed), settings)
-    writer = stats.stream_writer(encode_stats(running_nested_stats(events, ladder)), revisions=True)
+    writer = stats.stream_writer(encode_stats(nested_moving_stats(events, ladder)), revisions=True)
     unusable = rejected_records(Feed(ticks, decode_ticks).stream(spark, settings).where(~is_timed()))
     quarantine = record_quarantine(output).stream_writer(unusable)
     publishing = runner.start(spark, writer, settings.for_stage("windows"))
@@ -54,7 +54,7 @@ def start_closed_windows(
     """Publish one final message per symbol and window end, once event time has passed that end."""
 
     def build(events: DataFrame) -> DataStreamWriter:
-        return stats.stream_writer(encode_stats(running_nested_stats(events, ladder, figures)))
+        return stats.stream_writer(encode_stats(nested_moving_stats(events, ladder, figures)))
 
     return runner.start_final(spark, [tick_feed(ticks, timed)], build, settings)
 
@@ -73,7 +73,7 @@ def start_final_stats_table(
     """Append each window of finite prices to a table when it closes; it is never reopened."""
 
     def build(events: DataFrame) -> DataStreamWriter:
-        return final_stats_table(output).stream_writer(running_stats(events, ladder))
+        return final_stats_table(output).stream_writer(moving_stats(events, ladder))
 
     return runner.start_final(spark, [tick_feed(ticks, priced)], build, settings)
 
@@ -98,5 +98,5 @@ def start_provisional_log(
         updates.write.mode("overwrite").parquet(f"{provisional_log(output).path}/delivery={number + 1}")
 
     events = runner.revisable_events(spark, tick_feed(ticks, priced), settings)
-    writer = running_stats(events, ladder).writeStream.outputMode("update").foreachBatch(log)
+    writer = moving_stats(events, ladder).writeStream.outputMode("update").foreachBatch(log)
     return runner.start(spark, writer, settings)
