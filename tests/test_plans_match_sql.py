@@ -6,6 +6,8 @@ from tests.support import assert_matches_sql, write_tables
 from tickladder.plans import (
     anomalies,
     anomalies_sql,
+    connectors,
+    connectors_sql,
     ingest,
     ingest_sql,
     market,
@@ -60,6 +62,8 @@ STATEMENTS = {
     streams.stream_feed_sessions: streams_sql.FEED_SESSIONS,
     streams.stream_latest_scores: streams_sql.LATEST_SCORES,
     streams.stream_score_alerts: streams_sql.SCORE_ALERTS,
+    connectors.broker_topic_jobs: connectors_sql.RESULTS_PER_JOB,
+    connectors.document_store_load: connectors_sql.DOCUMENTS_PER_SHARD,
     monitoring.collector_health: monitoring_sql.COLLECTOR_HEALTH,
     monitoring.offset_gaps: monitoring_sql.LOST_OFFSETS,
     monitoring.feed_gaps: monitoring_sql.FEED_OUTAGES,
@@ -92,6 +96,8 @@ STATEMENTS = {
 WITH_A_WAY_FOR_HOT_GROUPS = [
     ingest.dedup_consecutive,
     monitoring.stale_price_runs,
+    anomalies.zscore_asof,
+    anomalies.zscore_trailing,
     anomalies.robust_zscore,
     market.max_drawdown,
 ]

@@ -1,5 +1,7 @@
 """Measures of the prices themselves: resampling, weighting by time, volatility and drawdown."""
 
+from math import gcd
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,9 @@ from tickladder.operators.ordering import with_running
 from tickladder.operators.skew import ordered_blocks
 from tickladder.operators.ticks import EVENT_ORDER, last_per_key, positive, priced
 
-# Price bands are off by at most one 400th of a window's ticks.
-_BAND_ACCURACY = 400
+# Sketches of this size place a price band to within about one 700th of a window's ticks.
+_BAND_SKETCH_SIZE = 2_000
+_BANDS = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 
 def forward_fill(ticks: DataFrame, step_s: int = 5, max_age_s: int = 60) -> DataFrame:
@@ -53,14 +56,18 @@ def weighted_by_time(ticks: DataFrame, window_s: int = 300, max_age_s: int = 30)
 
 
 def quantile_bands(ticks: DataFrame, length_s: int = HOUR_S, slide_s: int = 600) -> DataFrame:
-    """Estimated 5%, 50% and 95% prices of sliding windows, from sketches merged on the map side."""
-    quantiles = F.percentile_approx("price", [0.05, 0.5, 0.95], _BAND_ACCURACY)
-    bands = [quantiles[i].alias(name) for i, name in enumerate(["p05", "p50", "p95"])]
-    windows = priced(ticks).select(
-        "symbol", "price", F.window("ts", f"{length_s} seconds", f"{slide_s} seconds")
+    """Estimated 5%, 50% and 95% prices of sliding windows, from one quantile sketch per pane."""
+    panes = (
+        priced(ticks)
+        .groupBy(floor_time("ts", gcd(length_s, slide_s)).alias("pane"), "symbol")
+        .agg(F.kll_sketch_agg_double("price", _BAND_SKETCH_SIZE).alias("sketch"))
     )
-    ends = windows.groupBy("symbol", F.col("window.end").alias("ts"))
-    return ends.agg(F.count("*").alias("ticks"), *bands)
+    window = F.window("pane", f"{length_s} seconds", f"{slide_s} seconds")
+    merged = F.kll_merge_agg_double("sketch", _BAND_SKETCH_SIZE).alias("sketch")
+    bands = (F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(n) for n, q in _BANDS.items())
+    size = F.kll_sketch_get_n_double("sketch").alias("ticks")
+    windows = panes.groupBy("symbol", window).agg(merged)
+    return windows.select("symbol", F.col("window.end").alias("ts"), size, *bands)
 
 
 def hourly_volatility(ticks: DataFrame) -> DataFrame:

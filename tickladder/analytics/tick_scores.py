@@ -14,11 +14,12 @@ from tickladder.functions.recurrences import range_statistics
 from tickladder.functions.times import MICROS, floor_time, plus_seconds
 from tickladder.ladder import STANDARD_LADDER, Ladder, Rung, common_pane_s
 from tickladder.operators.asof import current_per_rung, with_reach
-from tickladder.operators.medians import medians
+from tickladder.operators.medians import medians_across_cluster, medians_in_memory
 from tickladder.operators.messages import STATS_FIGURES
 from tickladder.operators.moving_stats import moving_stats, window_summaries
 from tickladder.operators.skew import split_hot_groups
-from tickladder.operators.ticks import each_once, priced
+from tickladder.operators.ticks import TICK_COLUMNS, each_once, priced
+from tickladder.storage import checkpointed
 
 # Scales the median absolute deviation of normal data to its standard deviation.
 _MAD_TO_DEVIATION = 1.4826
@@ -53,8 +54,14 @@ def trailing_zscores(ticks: DataFrame, ladder: Ladder = STANDARD_LADDER) -> Data
 def robust_zscores(ticks: DataFrame, window_s: int = 300) -> DataFrame:
     """Score each tick by the median and the median distance from it in the window before its own."""
     keys = ["symbol", "window_start"]
-    ticks = each_once(priced(ticks)).withColumn("window_start", floor_time("ts", window_s))
-    history = medians(ticks, keys, "price", with_mad=True)
+    rows = priced(ticks).select(*TICK_COLUMNS, floor_time("ts", window_s).alias("window_start"))
+    ordinary, hot = split_hot_groups(rows, keys)
+    ticks = ordinary.repartition(*keys).distinct()
+    history = medians_in_memory(ticks, keys, "price", with_mad=True)
+    if hot is not None:
+        hot = checkpointed(hot.distinct())
+        ticks = ticks.unionByName(hot)
+        history = history.unionByName(medians_across_cluster(hot, keys, "price", with_mad=True))
     history = history.withColumn("window_start", plus_seconds("window_start", window_s))
     score = zscore(F.col("price"), F.col("median"), _MAD_TO_DEVIATION * F.col("mad"))
     return ticks.join(history, keys).select(
@@ -75,7 +82,7 @@ def _score_in_blocks(
     shuffle. Hot blocks get the same figures from `join_history`, which spreads the work.
     """
     keys = ["symbol", "block"]
-    rows = priced(ticks).select("tick_id", "symbol", "ts", "price")
+    rows = priced(ticks).select(*TICK_COLUMNS)
     ordinary, hot = split_hot_groups(with_reach(rows, reach_s, _BLOCK_REACHES * reach_s), keys)
     scored = _score_per_rung(_block_histories(ordinary, ladder, history_ends), ladder)
     if hot is None:

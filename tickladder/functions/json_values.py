@@ -4,16 +4,15 @@ For a field declared as a string, `from_json` gives the text of any value, so `t
 look alike. A VARIANT knows its type but is several times as costly to read. Callers therefore read
 plain types first, and read a text again, as variants, only where a field `may_be_no_string`.
 
-Nearly all flat messages come in one layout. A pattern that proves this costs a third of a JSON
-parser, and `plain_value` then cuts the values straight out of the text.
+Nearly all flat messages come in one layout, and `plain_object` reads those without a parser.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Patterns for `plain_layout`: values without escapes, in their usual spelling.
+# Patterns for `plain_object`: values without escapes, in their usual spelling.
 PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
 PLAIN_NUMBER = r"(?:0|[1-9]\d{0,30}+)(?:\.\d{1,30}+)?+(?:[eE][+-]?\d{1,3}+)?+"
 PLAIN_INSTANT = r'"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6}+)?+Z"'
@@ -27,15 +26,26 @@ _OTHER_VALUE = r'\A(?:[\[{"]|(?:true|false|[-+.\dE]++)\z)'
 _PLAUSIBLE_SECONDS = (-62_135_596_800, 253_402_300_799)
 
 
-def plain_layout(text: Column, **patterns: str) -> Column:
-    """Whether `text` is an object with just these keys, in this order, and such values."""
-    members = ", ?".join(f'"{key}": ?{pattern}' for key, pattern in patterns.items())
-    return text.rlike(rf"\A\{{{members}\}}\z")
+def plain_object(
+    text: Column, layout: Mapping[str, str], then: Callable[[dict[str, Column]], Column]
+) -> Column:
+    """`then` applied to the texts of an object's values; null unless it has just this `layout`.
 
+    The layout gives the keys in their order, each with the pattern of its value.
+    """
 
-def plain_value(text: Column, quote_marks: int) -> Column:
-    """What stands in a `plain_layout` after that many quote marks, up to the next."""
-    return F.substring_index(F.substring_index(text, '"', quote_marks + 1), '"', -1)
+    def cut(pieces: Column) -> Column:
+        values, index = {}, 0
+        for key, pattern in layout.items():
+            # Between the quote marks stand the key, a colon and, unless it is bare, the value.
+            if pattern.startswith('"'):
+                values[key], index = pieces[index + 3], index + 4
+            else:
+                values[key], index = F.btrim(pieces[index + 2], F.lit(":, }")), index + 2
+        return then(values)
+
+    members = ", ?".join(f'"{key}": ?{pattern}' for key, pattern in layout.items())
+    return F.when(text.rlike(rf"\A\{{{members}\}}\z"), computed_once(F.split(text, '"'), cut))
 
 
 def whole_object(text: Column, fields: str, then: Callable[[Column], Column]) -> Column:

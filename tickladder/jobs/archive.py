@@ -13,13 +13,13 @@ from tickladder.operators.ticks import ARRIVAL_ORDER, first_per_key, priced
 from tickladder.sinks.quarantine import record_quarantine
 from tickladder.sinks.tables import Table
 from tickladder.sources.tables import read_table
-from tickladder.sources.topics import FolderTopic
+from tickladder.sources.topics import Topic
 from tickladder.storage import cached
 
 _KEY = ["symbol", "ts"]
 
 
-def merge_into_archive(spark: SparkSession, ticks: str, messages: str, output: str) -> DataFrame:
+def merge_into_archive(spark: SparkSession, ticks: str, topic: Topic, output: str) -> DataFrame:
     """Add the topic's ticks that the archive lacks, and return the archive.
 
     The first run starts the archive from the table `ticks`. Rows that are there never change, so
@@ -31,9 +31,9 @@ def merge_into_archive(spark: SparkSession, ticks: str, messages: str, output: s
         partition_by=["utc_date"],
     )
     if not archive.is_complete(spark):
-        known = priced(read_table(spark, ticks, "price_ticks"))
-        archive.replace(first_per_key(known, _KEY, ARRIVAL_ORDER).withColumn("origin", F.lit("archive")))
-    with cached(with_rejected_payloads(decode_ticks(FolderTopic(messages).read(spark)))) as decoded:
+        known = first_per_key(priced(read_table(spark, ticks, "price_ticks")), _KEY, ARRIVAL_ORDER)
+        archive.replace(known.withColumn("origin", F.lit("archive")))
+    with cached(with_rejected_payloads(decode_ticks(topic.read(spark)))) as decoded:
         record_quarantine(output).replace(rejected_records(decoded))
         usable = priced(decoded).select(*_KEY, *RECORD_ORDER, "price")
         firsts = first_per_key(usable, _KEY, RECORD_ORDER)

@@ -7,12 +7,11 @@ from tickladder.operators import routing
 from tickladder.operators.messages import decode_ticks, rejected_records, with_rejected_payloads
 from tickladder.sinks.quarantine import entry_quarantine, record_quarantine
 from tickladder.sinks.tables import Table
-from tickladder.sources.tables import read_table
-from tickladder.sources.topics import FolderTopic
+from tickladder.sources.topics import Topic
 from tickladder.storage import cached
 
 
-def split_ticks(spark: SparkSession, messages: str, output: str) -> DataFrame:
+def split_ticks(spark: SparkSession, topic: Topic, output: str) -> DataFrame:
     """Write valid ticks to `ticks` and all other records to `quarantine`; return the latter."""
     valid = Table(
         f"{output}/ticks",
@@ -21,16 +20,17 @@ def split_ticks(spark: SparkSession, messages: str, output: str) -> DataFrame:
         partition_by=["utc_date"],
     )
     quarantine = record_quarantine(output)
-    with cached(with_rejected_payloads(decode_ticks(FolderTopic(messages).read(spark)))) as decoded:
+    with cached(with_rejected_payloads(decode_ticks(topic.read(spark)))) as decoded:
         valid.replace(decoded.where(F.col("reason").isNull()))
         quarantine.replace(rejected_records(decoded))
     return quarantine.read(spark)
 
 
-def quarantine_unrouted(spark: SparkSession, messages: str, routes: str, output: str) -> DataFrame:
+def quarantine_unrouted(
+    spark: SparkSession, topic: Topic, routes: routing.Routes, output: str
+) -> DataFrame:
     """Write to `quarantine`, and return, all in a z-score topic that the loader would not store."""
-    targets = routing.read_routes(read_table(spark, routes, "score_routes"))
-    entries = routing.route_entries(FolderTopic(messages).read(spark), targets)
+    entries = routing.route_entries(topic.read(spark), routes)
     quarantine = entry_quarantine(output)
     quarantine.replace(routing.rejected_entries(entries))
     return quarantine.read(spark)

@@ -18,7 +18,7 @@ from tickladder.operators.polls import check_polls, sent_ticks
 from tickladder.operators.scores import score_against
 from tickladder.sinks.targets import FolderTargets
 from tickladder.sources.tables import read_table
-from tickladder.sources.topics import FolderTopic, Topic
+from tickladder.sources.topics import FolderTopic
 
 STAGES = ("extract", "stats", "score", "load")
 
@@ -49,15 +49,12 @@ class StageFolders:
         return f"{self.root}/quarantine/{name}"
 
 
-def extract_ticks(
-    spark: SparkSession, responses: str, output: str, topic: Topic | None = None
-) -> Topic:
-    """Publish a tick message per valid, unrepeated response, and quarantine the invalid ones.
+def extract_ticks(spark: SparkSession, responses: str, output: str) -> FolderTopic:
+    """Write a tick message per valid, unrepeated response, and quarantine the invalid ones.
 
-    In a folder topic, a message's shard is its collector and its offset is its poll.
+    A message's shard is its collector and its offset is its poll.
     """
     folders = StageFolders(output)
-    topic = topic or folders.ticks
     polls = read_table(spark, responses, "poll_responses", spread=True)
     is_rejected = F.col("reason").isNotNull()
     positions = {"collector_id": "shard_id", "poll_id": "msg_offset"}
@@ -66,14 +63,15 @@ def extract_ticks(
     with storage.cached(lean) as checked:
         rejected = checked.where(is_rejected).select(*polls.columns, "reason")
         rejected.write.mode("overwrite").parquet(folders.quarantine("polls"))
-        topic.publish(messages.encode_ticks(sent_ticks(checked).withColumnsRenamed(positions)))
-    return topic
+        ticks = sent_ticks(checked).withColumnsRenamed(positions)
+        folders.ticks.replace(messages.encode_ticks(ticks))
+    return folders.ticks
 
 
 def run_stages(
     spark: SparkSession,
     responses: str,
-    routes: str,
+    routes: routing.Routes,
     output: str,
     stages: Sequence[str] = STAGES,
     ladder: Ladder = STANDARD_LADDER,
@@ -86,18 +84,18 @@ def run_stages(
         extract_ticks(spark, responses, output)
     if "stats" in stages:
         stats = moving_stats(messages.decode_ticks(_finished(spark, folders.ticks)), ladder)
-        folders.stats.publish(messages.encode_stats(messages.nest_stats(stats)))
+        folders.stats.replace(messages.encode_stats(messages.nest_stats(stats)))
     if "score" in stages:
         ticks = messages.decode_ticks(_finished(spark, folders.ticks))
         scores = score_against(ticks, messages.stats_entries(_finished(spark, folders.stats)))
-        folders.scores.publish(messages.encode_scores(messages.nest_scores(scores)))
+        folders.scores.replace(messages.encode_scores(messages.nest_scores(scores)))
     if "load" in stages:
-        targets = routing.read_routes(read_table(spark, routes, "score_routes"))
-        routing.report_missing_routes(targets, ladder)
-        entries = routing.route_entries(_finished(spark, folders.scores), targets)
-        folders.targets.replace(routing.accepted_entries(entries))
-        rejected = routing.rejected_entries(entries)
-        rejected.write.mode("overwrite").parquet(folders.quarantine("scores"))
+        routing.report_missing_routes(routes, ladder)
+        routed = routing.route_entries(_finished(spark, folders.scores), routes)
+        with storage.cached(messages.with_rejected_payloads(routed)) as entries:
+            folders.targets.replace(routing.accepted_entries(entries))
+            rejected = routing.rejected_entries(entries)
+            rejected.write.mode("overwrite").parquet(folders.quarantine("scores"))
     return folders.targets.read(spark)
 
 

@@ -16,7 +16,7 @@ from tickladder.operators.scores import SCORE_COLUMNS, greatest_scores
 from tickladder.operators.ticks import is_timed, timed
 from tickladder.sinks.tables import BY_LABEL_AND_DATE, Table
 from tickladder.sources.tables import SCHEMAS, read_table
-from tickladder.sources.topics import FolderTopic, Topic
+from tickladder.sources.topics import FolderTopic
 
 
 def compact_store(spark: SparkSession, store: str, output: str) -> DataFrame:
@@ -71,11 +71,9 @@ def expire_scores(spark: SparkSession, store: str, output: str, cutoff: datetime
     return summaries.read(spark)
 
 
-def republish_store(
-    spark: SparkSession, store: str, output: str, topic: Topic | None = None
-) -> Topic:
-    """Publish one z-score message per stored symbol and instant, by default to `zscores`."""
-    topic = topic or FolderTopic(f"{output}/zscores")
+def republish_store(spark: SparkSession, store: str, output: str) -> FolderTopic:
+    """Write one z-score message per stored symbol and instant to the topic `zscores`."""
+    topic = FolderTopic(f"{output}/zscores")
     scores = greatest_scores(read_table(spark, store, "stored_scores"))
-    topic.publish(encode_scores(nest_scores(scores)))
+    topic.replace(encode_scores(nest_scores(scores)))
     return topic

@@ -7,6 +7,7 @@ following prices stay where it went.
 import logging
 from datetime import datetime
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -31,30 +32,29 @@ _NOISE_FLOOR = 1e-4
 
 def rate_ticks(ticks: DataFrame, reviews: DataFrame, train_until: datetime) -> DataFrame:
     """The `bad_probability` of every tick from `train_until` on, learned from earlier ticks."""
-    described = checkpointed(_describe(each_once(positive(ticks))))
-    described = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(described)
+    assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
+    described = checkpointed(_describe(positive(ticks)))
+    judged = checkpointed(_with_labels(described, reviews))
     is_earlier = F.col("ts") < F.lit(train_until)
-    training = checkpointed(_with_labels(described.where(is_earlier), reviews))
+    training, held_out = judged.where(is_earlier), judged.where(~is_earlier)
     later = described.where(~is_earlier)
 
-    share_bad = training.agg(F.avg("label")).first()[0] or 0.0
-    if 0 < share_bad < 1:
-        later = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(training).transform(later)
-        probability = vector_to_array("probability")[1]
-    else:
+    if not _has_both_classes(training):
         logger.warning("The verdicts to learn from lack a class; all ticks are rated alike")
-        probability = F.lit(share_bad)
-    rated = later.select("tick_id", "symbol", "ts", probability.alias("bad_probability"))
-    logger.info("Area under the ROC curve on later verdicts: %s", rating_quality(rated, reviews))
-    return rated
+        return later.select("tick_id", "symbol", "ts", F.lit(0.5).alias("bad_probability"))
+    learner = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4)
+    model = Pipeline(stages=[assembler, learner]).fit(training)
+    if _has_both_classes(held_out):
+        area = BinaryClassificationEvaluator().evaluate(model.transform(held_out))
+        logger.info("Area under the ROC curve on the later verdicts: %.4f", area)
+    else:
+        logger.info("The later verdicts lack a class, so the quality can't be measured")
+    probability = vector_to_array("probability")[1].alias("bad_probability")
+    return model.transform(later).select("tick_id", "symbol", "ts", probability)
 
 
-def rating_quality(rated: DataFrame, reviews: DataFrame) -> float | None:
-    """The area under the ROC curve over the rated ticks with a verdict; None without both kinds."""
-    judged = checkpointed(_with_labels(rated, reviews).select("bad_probability", "label"))
-    if not 0 < (judged.agg(F.avg("label")).first()[0] or 0.0) < 1:
-        return None
-    return BinaryClassificationEvaluator(rawPredictionCol="bad_probability").evaluate(judged)
+def _has_both_classes(judged: DataFrame) -> bool:
+    return bool(judged.agg(F.min("label") < F.max("label")).first()[0])
 
 
 def _with_labels(ticks: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -64,35 +64,36 @@ def _with_labels(ticks: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def _describe(ticks: DataFrame) -> DataFrame:
     """How far each tick's log price lies from those of the seconds around its own."""
-    ticks = ticks.withColumns({"second": floor_time("ts", 1), "level": F.log("price")})
-
-    def distances(level: Column) -> Column:
-        return F.sort_array(F.transform("around", lambda other: F.abs(other - level)))
+    placed = {"second": floor_time("ts", 1), "level": F.log("price")}
+    level, around = F.col("level"), F.col("around")
+    others = [F.get(around, index) for index in range(2 * _NEIGHBOURS_PER_SIDE)]
 
     def scaled(distance: Column) -> Column:
-        return F.log1p(F.coalesce(distance, F.lit(0.0)) / _NOISE_FLOOR)
-
-    context = (
-        _surrounding_levels(ticks)
-        .withColumn("centre", middle(F.col("around")))
-        .withColumn("offsets", distances(F.col("centre")))
+        return F.log1p(F.coalesce(F.abs(distance), F.lit(0.0)) / _NOISE_FLOOR)
+
+    features = (
+        scaled(level - middle(around)),
+        scaled(F.least(*(F.abs(level - other) for other in others))),
+        # The highest and the lowest neighbour may be false themselves.
+        scaled(F.get(around, F.size(around) - 2) - others[1]),
+        F.size(around),
     )
-    return ticks.join(context, ["symbol", "second"]).select(
-        "tick_id",
-        "symbol",
-        "ts",
-        scaled(F.abs(F.col("level") - F.col("centre"))).alias("from_median"),
-        scaled(F.get(distances(F.col("level")), 0)).alias("from_nearest"),
-        scaled(middle(F.col("offsets"))).alias("local_spread"),
-        F.size("around").alias("neighbours"),
+    context = _surrounding_levels(ticks.withColumns(placed))
+    return (
+        each_once(ticks)
+        .withColumns(placed)
+        .join(context, ["second", "symbol"])
+        .select("tick_id", "symbol", "ts", *(f.alias(name) for name, f in zip(_FEATURES, features)))
     )
 
 
 def _surrounding_levels(ticks: DataFrame) -> DataFrame:
-    """Per symbol and second, `around`: the sorted mean levels of the nearest other seconds."""
-    seconds = ticks.groupBy("symbol", "second").agg(F.avg("level").alias("level"))
+    """Per symbol and second, `around`: the sorted levels of the nearest other seconds."""
+    # Unlike a mean, the middle of the range doesn't depend on how often a tick was delivered.
+    mid_range = (F.min("level") + F.max("level")) / 2
+    seconds = ticks.groupBy("second", "symbol").agg(mid_range.alias("level"))
     # Starting the reach early makes a row visible in the blocks on both sides of it.
-    rows = with_reach(seconds.withColumn("ts", plus_seconds("second", -_REACH_S)), 2 * _REACH_S, HOUR_S)
+    early = seconds.withColumn("ts", plus_seconds("second", -_REACH_S))
 
     def neighbour(offset: int) -> Column:
         second, level = (F.lead(name, offset).over(along_block()) for name in ("second", "level"))
@@ -100,7 +101,8 @@ def _surrounding_levels(ticks: DataFrame) -> DataFrame:
 
     offsets = [n for n in range(-_NEIGHBOURS_PER_SIDE, _NEIGHBOURS_PER_SIDE + 1) if n]
     return (
-        rows.withColumn("around", F.sort_array(F.array_compact(F.array(*map(neighbour, offsets)))))
+        with_reach(early, 2 * _REACH_S, HOUR_S)
+        .withColumn("around", F.sort_array(F.array_compact(F.array(*map(neighbour, offsets)))))
         .where(F.timestamp_seconds("block") == floor_time("second", HOUR_S))
         .select("symbol", "second", "around")
     )

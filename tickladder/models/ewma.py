@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 from tickladder.functions.numbers import zscore
 from tickladder.functions.times import HOUR_S, floor_seconds
 from tickladder.functions.recurrences import smooth
-from tickladder.operators.skew import ordered_blocks
+from tickladder.operators.skew import ordered_blocks, spread_groups
 from tickladder.operators.ticks import EVENT_ORDER, priced
 
 _BLOCK = ["symbol", "block"]
+_BLOCK_S = 6 * HOUR_S
 
 
 def ewma_zscores(ticks: DataFrame, weight: float = 0.05) -> DataFrame:
     """Each tick's score against the state before it, and the smoothed price after it."""
     rows = priced(ticks).select("symbol", *EVENT_ORDER, "price")
-    blocks = ordered_blocks(rows, ["symbol"], EVENT_ORDER, floor_seconds("ts", HOUR_S))
+    blocks = ordered_blocks(rows, ["symbol"], EVENT_ORDER, floor_seconds("ts", _BLOCK_S))
     blocks = blocks.drop("copies").repartition(*_BLOCK).distinct()
 
     def follow(block: pa.Table) -> pa.Table:
@@ -65,7 +66,7 @@ def _starting_states(blocks: DataFrame, weight: float) -> DataFrame:
         return pa.Table.from_pylist(states)
 
     schema = "symbol string, block bigint, mean double, variance double"
-    return _block_summaries(blocks, weight).groupBy("symbol").applyInArrow(chain, schema)
+    return spread_groups(_block_summaries(blocks, weight), "symbol").applyInArrow(chain, schema)
 
 
 def _block_summaries(blocks: DataFrame, weight: float) -> DataFrame:

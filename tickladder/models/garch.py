@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tickladder.functions.times import DAY_S, floor_seconds
 from tickladder.functions.recurrences import decayed_sums
 from tickladder.operators.bars import minute_returns
+from tickladder.operators.skew import spread_groups
 from tickladder.storage import checkpointed
 
 _BLOCK = ["symbol", "block"]
@@ -66,7 +67,7 @@ def _starting_sums(shocks: DataFrame, grid: np.ndarray) -> DataFrame:
         return blocks.select(_BLOCK).append_column("sums", pa.array(list(sums)))
 
     schema = "symbol string, block bigint, sums array<double>"
-    return summaries.groupBy("symbol").applyInArrow(chain, schema)
+    return spread_groups(summaries, "symbol").applyInArrow(chain, schema)
 
 
 def _block_losses(shocks: DataFrame, starts: DataFrame, grid: np.ndarray) -> DataFrame:
@@ -87,5 +88,5 @@ def _block_losses(shocks: DataFrame, starts: DataFrame, grid: np.ndarray) -> Dat
             }
         )
 
-    pairs = shocks.groupBy(*_BLOCK).cogroup(starts.groupBy(*_BLOCK))
+    pairs = spread_groups(shocks, *_BLOCK).cogroup(spread_groups(starts, *_BLOCK))
     return pairs.applyInArrow(losses, "symbol string, alpha double, beta double, loss double")

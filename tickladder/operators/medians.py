@@ -10,33 +10,30 @@ from tickladder.operators.skew import measure_groups, range_blocks, split_hot_gr
 from tickladder.storage import checkpointed
 
 
-def medians(rows: DataFrame, keys: Sequence[str], value: str, with_mad: bool = False) -> DataFrame:
-    """Each group's `median` and, if asked, its `mad`: the median distance from the median.
-
-    Groups of a checked size are sorted in memory. Hot groups are ranked across the cluster.
-    """
-    ordinary, hot = split_hot_groups(rows.select(*keys, F.col(value).alias("value")), keys)
-    result = (
-        ordinary.repartition(*keys)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("value")).alias("values"))
-        .withColumn("median", middle(F.col("values")))
-    )
+def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's `median`, by whichever of the two ways suits the group's size."""
+    ordinary, hot = split_hot_groups(rows.select(*keys, value), keys)
+    found = medians_in_memory(ordinary.repartition(*keys), keys, value)
+    return found if hot is None else found.unionByName(medians_across_cluster(hot, keys, value))
+
+
+def medians_in_memory(
+    rows: DataFrame, keys: Sequence[str], value: str, with_mad: bool = False
+) -> DataFrame:
+    """The `median` of groups of a checked size and, if asked, the median distance `mad` from it."""
+    groups = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(value)).alias("values"))
+    found = groups.withColumn("median", middle(F.col("values")))
     if with_mad:
         distances = F.sort_array(F.transform("values", lambda x: F.abs(x - F.col("median"))))
-        result = result.withColumn("values", distances).withColumn("mad", middle(F.col("values")))
-    result = result.drop("values")
-    return result if hot is None else result.unionByName(_hot_medians(hot, keys, with_mad))
+        found = found.withColumn("values", distances).withColumn("mad", middle(F.col("values")))
+    return found.drop("values")
 
 
-def middle(ascending: Column) -> Column:
-    """The median of a sorted array, null if it is empty."""
-    size = F.size(ascending)
-    lower, upper = (F.get(ascending, F.shiftright(index, 1)) for index in (size - 1, size))
-    return (lower + upper) / 2
-
-
-def _hot_medians(rows: DataFrame, keys: Sequence[str], with_mad: bool) -> DataFrame:
+def medians_across_cluster(
+    rows: DataFrame, keys: Sequence[str], value: str, with_mad: bool = False
+) -> DataFrame:
+    """The same as `medians_in_memory`, for hot groups: their values are ranked by many tasks."""
+    rows = rows.select(*keys, F.col(value).alias("value"))
     centres = _ranked_median(rows, keys)
     if not with_mad:
         return centres
@@ -46,6 +43,13 @@ def _hot_medians(rows: DataFrame, keys: Sequence[str], with_mad: bool) -> DataFr
     return centres.join(spreads.withColumnRenamed("median", "mad"), list(keys))
 
 
+def middle(ascending: Column) -> Column:
+    """The median of a sorted array, null if it is empty."""
+    size = F.size(ascending)
+    lower, upper = (F.get(ascending, F.shiftright(index, 1)) for index in (size - 1, size))
+    return (lower + upper) / 2
+
+
 def _ranked_median(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts = rows.groupBy(*keys, "value").count()
     blocks = range_blocks(counts, [*keys, "value"], measure_groups(rows, keys).tasks)

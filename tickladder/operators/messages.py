@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickladder.functions import json_values
-from tickladder.functions.json_values import as_stamp, as_text, member, plain_value, to_instant
+from tickladder.functions.json_values import PLAIN_INSTANT, PLAIN_NUMBER, PLAIN_STRING, member
 from tickladder.functions.numbers import is_finite
 from tickladder.functions.times import iso_text
 
@@ -90,9 +90,9 @@ def encode_scores(nested: DataFrame) -> DataFrame:
     return _with_payload(nested, iso_text("ts").alias("timestamp"), "symbol", "zscores")
 
 
-def nest_stats(stats: DataFrame) -> DataFrame:
+def nest_stats(stats: DataFrame, figures: Sequence[str] = STATS_FIGURES) -> DataFrame:
     """One row per symbol and window end, with its `windows` sorted by label."""
-    return _nest(stats, "windows", STATS_FIGURES)
+    return _nest(stats, "windows", figures)
 
 
 def nest_scores(scores: DataFrame) -> DataFrame:
@@ -121,16 +121,13 @@ def _unnest(nested: DataFrame, array: str, numbers: Sequence[str], keep_empty: b
 
 def _plain_tick(text: Column) -> Column:
     """The message, if it is a tick in the layout that collectors write."""
-    is_plain = json_values.plain_layout(
-        text,
-        symbol=json_values.PLAIN_STRING,
-        price=json_values.PLAIN_NUMBER,
-        timestamp=json_values.PLAIN_INSTANT,
-    )
-    checked = F.col("payload").cast("string")
-    symbol, price, stamp = (plain_value(checked, quote_marks) for quote_marks in (3, 6, 9))
-    body = F.btrim(price, F.lit(":, ")).try_cast("double")
-    return F.when(is_plain, _struct(symbol=symbol, ts=stamp.try_cast("timestamp"), body=body))
+
+    def typed(found: dict[str, Column]) -> Column:
+        ts, price = found["timestamp"].try_cast("timestamp"), found["price"].try_cast("double")
+        return _struct(symbol=found["symbol"], ts=ts, body=price)
+
+    layout = {"symbol": PLAIN_STRING, "price": PLAIN_NUMBER, "timestamp": PLAIN_INSTANT}
+    return json_values.plain_object(text, layout, typed)
 
 
 def _any_message(
@@ -139,10 +136,10 @@ def _any_message(
     """The `symbol`, `ts` and `body` of any whole JSON object; the body stands under `key`."""
 
     def checked(found: Column) -> Column:
-        stamp = as_stamp(found["timestamp"], member(text, "timestamp"))
+        stamp = json_values.as_stamp(found["timestamp"], member(text, "timestamp"))
         return _struct(
-            symbol=as_text(found["symbol"], member(text, "symbol")),
-            ts=json_values.computed_once(stamp, to_instant),
+            symbol=json_values.as_text(found["symbol"], member(text, "symbol")),
+            ts=json_values.computed_once(stamp, json_values.to_instant),
             body=mend(found[key]),
         )
 
@@ -165,8 +162,8 @@ def _decode_nested(records: DataFrame, array: str, numbers: Sequence[str]) -> Da
 
     def read_alone(element: Column) -> Column:
         entry = F.from_json(F.to_json(element), entry_type)
-        label = as_text(entry["window"], F.try_variant_get(element, "$.window", "variant"))
-        return entry.withField("window", label)
+        label = F.try_variant_get(element, "$.window", "variant")
+        return entry.withField("window", json_values.as_text(entry["window"], label))
 
     def mend(entries: Column) -> Column:
         # Spark gives up a whole array if one of its elements is no object.

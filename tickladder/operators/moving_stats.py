@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tickladder.functions import moments
 from tickladder.functions.times import DAY_S, HOUR_S, MINUTE_S, floor_to
-from tickladder.functions.windows import rung_columns
+from tickladder.functions.windows import each_rung, latest_end, rung_columns
 from tickladder.ladder import DEFAULT_SLIDE_S, STANDARD_LADDER, Ladder, Rung
-from tickladder.operators.messages import ENTRY_ORDER, STATS_FIGURES
+from tickladder.operators.messages import ENTRY_ORDER
 from tickladder.operators.panes import merge_quotes, panes_per_window
 from tickladder.operators.ticks import priced
 from tickladder.sources.tables import settings_rows
@@ -72,35 +72,18 @@ def moving_stats(ticks: DataFrame, ladder: Ladder = STANDARD_LADDER) -> DataFram
     return window_summaries(ticks, ladder).select(*WINDOW_KEY, "ticks", *moments.price_stats())
 
 
-def nested_moving_stats(
-    ticks: DataFrame, ladder: Ladder = STANDARD_LADDER, figures: Sequence[str] = STATS_FIGURES
-) -> DataFrame:
-    """Per symbol and window end, `windows`: the `figures` of each label that ends there.
+def revised_stats(ticks: DataFrame, ladder: Ladder = STANDARD_LADDER) -> DataFrame:
+    """`moving_stats` for a stream in update mode whose rows are to be nested by window end.
 
-    In a stream the labels of one end share a state row, so every revision of it is complete and
-    has no stale entry.
+    A pane also touches the other windows with the same end, without entering them. So whenever
+    one window is revised, all that belong in its message come out of the state with it.
     """
-    by_label = sorted(ladder, key=lambda rung: rung.label)
-    summaries = [
-        F.struct(F.lit(rung.label).alias("window"), *moments.merge(only=F.col("rung") == number))
-        for number, rung in enumerate(by_label)
-    ]
-
-    def entry(summary: Column) -> Column:
-        known = {
-            "ticks": summary["ticks"],
-            "avg_price": moments.average(summary.getField),
-            "std_price": moments.deviation(summary.getField),
-        }
-        return F.struct(summary["window"].alias("window"), *(known[n].alias(n) for n in figures))
-
-    filled = F.filter("summaries", lambda summary: summary["ticks"].isNotNull())
-    return (
-        panes_per_window(ticks, by_label)
-        .groupBy("ts", "symbol")
-        .agg(F.array(*summaries).alias("summaries"))
-        .select("symbol", "ts", F.transform(filled, entry).alias("windows"))
-    )
+    panes = panes_per_window(ticks, ladder).withColumnRenamed("rung", "own_rung")
+    end = F.unix_seconds("ts")
+    touching = panes.select("*", each_rung(ladder)).where(latest_end(end) == end)
+    entering = moments.merge(only=F.col("rung") == F.col("own_rung"))
+    windows = _merge_per_window(touching, ladder, entering).where(F.col("ticks").isNotNull())
+    return windows.select(*WINDOW_KEY, "ticks", *moments.price_stats())
 
 
 def rollups(ticks: DataFrame, resolutions: Mapping[str, int] = ROLLUP_RESOLUTIONS) -> DataFrame:

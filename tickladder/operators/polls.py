@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickladder.functions import json_values
-from tickladder.functions.json_values import PLAIN_NUMBER, PLAIN_STRING, plain_value
+from tickladder.functions.json_values import PLAIN_NUMBER, PLAIN_STRING
 from tickladder.functions.numbers import is_finite
 from tickladder.functions.times import floor_within_second
 from tickladder.operators.messages import with_fields
@@ -40,10 +40,14 @@ def _quote(body: Column) -> Column:
         symbol = json_values.as_string(found["symbol"], json_values.member(body, "symbol"))
         return quote(symbol, json_values.to_number(found["price"]))
 
-    is_plain = json_values.plain_layout(body, symbol=PLAIN_STRING, price=f'"{PLAIN_NUMBER}"')
-    plain = quote(plain_value(body, 3), plain_value(body, 7).try_cast("double"))
-    parsed = json_values.whole_object(body, "symbol string, price string", checked)
-    return F.when(is_plain, plain).otherwise(parsed)
+    def typed(found: dict[str, Column]) -> Column:
+        return quote(found["symbol"], found["price"].try_cast("double"))
+
+    layout = {"symbol": PLAIN_STRING, "price": f'"{PLAIN_NUMBER}"'}
+    return F.coalesce(
+        json_values.plain_object(body, layout, typed),
+        json_values.whole_object(body, "symbol string, price string", checked),
+    )
 
 
 def _reject_reason() -> Column:

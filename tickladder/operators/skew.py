@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickladder.storage import checkpointed
@@ -35,9 +35,8 @@ class GroupSizes:
 
 
 def measure_groups(rows: DataFrame, keys: Sequence[Column | str]) -> GroupSizes:
-    conf = rows.sparkSession.conf
-    partitions = int(conf.get("spark.sql.shuffle.partitions"))
-    ceiling = int(conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
+    partitions = _shuffle_partitions(rows)
+    ceiling = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
     sizes = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
     largest, total = (size or 0 for size in sizes)
     limit = min(ceiling, max(_HARMLESS_GROUP_ROWS, total // partitions))
@@ -53,6 +52,11 @@ def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, D
     return rows.join(hot, list(keys), "left_anti"), rows.join(hot, list(keys), "left_semi")
 
 
+def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """Groups for Python, over all tasks. Going by their bytes, Spark would use too few."""
+    return rows.repartition(_shuffle_partitions(rows), *keys).groupBy(*keys)
+
+
 def range_blocks(rows: DataFrame, order: Sequence[str], tasks: int) -> DataFrame:
     """Cut the sorted rows into blocks of equal size, numbered in a `block` column.
 
@@ -75,3 +79,7 @@ def ordered_blocks(
         return rows.withColumns({"block": block, "copies": F.lit(1)})
     distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     return range_blocks(distinct, [*keys, *order], sizes.tasks)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

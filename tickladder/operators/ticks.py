@@ -11,6 +11,7 @@ from tickladder.operators.ordering import collapse_runs
 from tickladder.operators.skew import ordered_blocks
 
 POLLING_GRID_S = 0.1
+TICK_COLUMNS = ("tick_id", "symbol", "ts", "price")
 ARRIVAL_ORDER = ("received_at", "tick_id")
 EVENT_ORDER = ("ts", "tick_id")
 
@@ -39,7 +40,7 @@ def each_once(ticks: DataFrame) -> DataFrame:
 
     Unlike `dropDuplicates`, an aggregation combines on the map side in streams too.
     """
-    return ticks.groupBy("tick_id", "symbol", "ts", "price").count().drop("count")
+    return ticks.groupBy(*TICK_COLUMNS).count().drop("count")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -37,7 +37,7 @@ def decode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the tick topic that are no valid ticks, and why."""
-    source = inputs.path(data_dir, "tick_messages")
+    source = inputs.topic(data_dir, "tick_messages")
     rejects = split_ticks(spark, source, new_workspace(spark, "split-ticks"))
     size = messages.payload_bytes().alias("payload_bytes")
     return rejects.select("shard_id", "msg_offset", size, "reason")
@@ -59,8 +59,8 @@ def unrouted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All in the z-score topic that the loader would not store, and why."""
     rejects = quarantine_unrouted(
         spark,
-        inputs.path(data_dir, "zscore_messages"),
-        inputs.path(data_dir, "score_routes"),
+        inputs.topic(data_dir, "zscore_messages"),
+        inputs.routes(spark, data_dir),
         new_workspace(spark, "unrouted"),
     )
     return rejects.select("shard_id", "msg_offset", "entry_no", "window_label", "reason")
@@ -81,6 +81,6 @@ def merge_ticks_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_into_archive(
         spark,
         inputs.path(data_dir, "price_ticks"),
-        inputs.path(data_dir, "tick_messages"),
+        inputs.topic(data_dir, "tick_messages"),
         new_workspace(spark, "archive"),
     )

@@ -85,7 +85,7 @@ def polls_to_targets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = run_stages(
         spark,
         inputs.path(data_dir, "poll_responses"),
-        inputs.path(data_dir, "score_routes"),
+        inputs.routes(spark, data_dir),
         new_workspace(spark, "stages"),
     )
     return loaded.select("symbol", "ts", "window_label", "target_name", "zscore_price")

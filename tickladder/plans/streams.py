@@ -90,13 +90,7 @@ def load_from_latest(
     for _ in replay.deliver([backlog, *arrivals], source.path):
         loading.start_loading(spark, source, routes, targets, output, settings).wait()
 
-    receipts = loading.receipts_table(output).read(spark)
-    consumed = receipts.groupBy("shard_id").agg(
-        F.sum("consumed").alias("consumed"),
-        F.min("first_offset").alias("first_offset"),
-        F.max("last_offset").alias("last_offset"),
-        F.sum("loaded").alias("loaded"),
-    )
+    consumed = loading.shard_totals(spark, output)
     skipped = source.skipped_backlog(spark, settings.checkpoint).select("shard_id", "skipped")
     return skipped.join(consumed, "shard_id", "full").fillna(0, ["skipped", "consumed", "loaded"])
 

@@ -1,4 +1,4 @@
-"""Parquet output tables whose writes can be repeated after a failure."""
+"""Output tables whose writes can be repeated after a failure."""
 
 import uuid
 from collections.abc import Callable, Sequence
@@ -26,7 +26,7 @@ _TIME_PARTITIONS = {"utc_date": ("date", utc_date), "utc_hour": ("int", utc_hour
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of Parquet files with the given `columns`.
+    """A folder of files with the given `columns`.
 
     `partition_by` may name `utc_date` and `utc_hour`, which are derived from `time_column`.
     A table has one writer at a time.
@@ -36,6 +36,7 @@ class Table:
     columns: str
     partition_by: Sequence[str] = ()
     time_column: str = "ts"
+    file_format: str = "parquet"
 
     def exists(self, spark: SparkSession) -> bool:
         return storage.exists(spark, self.path)
@@ -48,8 +49,8 @@ class Table:
         """The rows, none before the first write. `where` may use the partition columns."""
         derived = self._derived_partitions()
         schema = ", ".join([self.columns, *(f"{n} {_TIME_PARTITIONS[n][0]}" for n in derived)])
-        paths = [self.path] if self.exists(spark) else []
-        rows = spark.read.schema(schema).parquet(*paths)
+        reader = spark.read.format(self.file_format).schema(schema)
+        rows = reader.load(self.path) if self.exists(spark) else reader.load([]).limit(0)
         return (rows if where is None else rows.where(where)).select(*self._names())
 
     def replace(self, rows: DataFrame) -> None:
@@ -69,7 +70,8 @@ class Table:
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """Appends each row of a stream exactly once."""
         writer = self._with_partitions(rows.select(*self._names())).writeStream
-        return writer.format("parquet").partitionBy(*self.partition_by).option("path", self.path)
+        writer = writer.format(self.file_format).partitionBy(*self.partition_by)
+        return writer.option("path", self.path)
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append those of `rows` whose key the table lacks. `rows` holds each key once."""
@@ -118,8 +120,11 @@ class Table:
         rows = self._with_partitions(rows.select(*self._names()))
         if self.partition_by:
             # Gathers small partitions into few files, and splits large ones over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        return rows.write.format("parquet").partitionBy(*self.partition_by)
+            # With each hour's rows together, a filter on time can skip most files of a day.
+            hour = [utc_hour(self.time_column)] if self._derived_partitions() else []
+            stretch = F.xxhash64(*self.partition_by, *hour)
+            rows = rows.withColumn("stretch", stretch).hint("rebalance", "stretch").drop("stretch")
+        return rows.write.format(self.file_format).partitionBy(*self.partition_by)
 
     def _with_partitions(self, rows: DataFrame) -> DataFrame:
         derived = self._derived_partitions()

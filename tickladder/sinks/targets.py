@@ -1,6 +1,6 @@
 """The loader's targets: one folder or one document collection per routed window label.
 
-Both take routed score entries, and both can be given the same entries again after a failure
+All kinds take routed score entries, and can be given the same entries again after a failure
 without storing any twice.
 """
 
@@ -10,8 +10,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickladder.functions.times import floor_time, iso_text
 from tickladder.sinks.tables import Table
 
+_BY_TARGET_AND_STEP = ("target_name", "step")
+
 
 @dataclass(frozen=True)
 class FolderTargets:
@@ -27,16 +30,17 @@ class FolderTargets:
         self._table().replace(entries.withColumn("step", F.lit("all")))
 
     def read(self, spark: SparkSession) -> DataFrame:
+        stored = self._table().read(spark)
         # Spark reads the empty name of a partition back as null.
         name = F.coalesce("target_name", F.lit("")).alias("target_name")
-        return self._table().read(spark).select(name, "ts", "symbol", "window_label", "zscore_price")
+        return stored.select(name, "ts", "symbol", "window_label", "zscore_price")
 
     def _table(self) -> Table:
         return Table(
             self.path,
             "ts timestamp, symbol string, window_label string, zscore_price double, "
             "target_name string, step string",
-            partition_by=("target_name", "step"),
+            _BY_TARGET_AND_STEP,
         )
 
 
@@ -53,16 +57,11 @@ class CollectionTargets:
     connector: str = "mongodb"
 
     def append(self, entries: DataFrame, target_names: Sequence[str], step: str) -> None:
+        """Upsert the entries by their `_id`, one collection after another."""
+        documents = _as_documents(entries)
         for name in target_names:
-            documents = entries.where(F.col("target_name") == name).select(
-                F.concat_ws(":", "shard_id", "msg_offset", "entry_no").alias("_id"),
-                F.col("ts").alias("timestamp"),
-                "symbol",
-                F.col("window_label").alias("window"),
-                "zscore_price",
-            )
-            writer = documents.write.format(self.connector).mode("append").options(**self.options)
-            writer.save(
+            own = documents.where(F.col("target_name") == name).drop("target_name")
+            own.write.format(self.connector).mode("append").options(**self.options).save(
                 database=self.database,
                 collection=name,
                 operationType="replace",
@@ -70,4 +69,43 @@ class CollectionTargets:
             )
 
 
-Targets = FolderTargets | CollectionTargets
+@dataclass(frozen=True)
+class DocumentFiles:
+    """The documents of `CollectionTargets` as files, for a database that Spark can't reach.
+
+    Each collection is a subfolder of `export_path` with lines of Extended JSON for `mongoimport`.
+    """
+
+    export_path: str
+
+    def append(self, entries: DataFrame, target_names: Sequence[str], step: str) -> None:
+        """Add the entries of one step; a repeated step replaces what it wrote before."""
+        table = Table(
+            self.export_path,
+            "_id string, timestamp struct<`$date` string>, symbol string, window string, "
+            "zscore_price struct<`$numberDouble` string>, target_name string, step string",
+            _BY_TARGET_AND_STEP,
+            file_format="json",
+        )
+        typed = {
+            "timestamp": iso_text(floor_time("timestamp", 0.001)).alias("$date"),
+            "zscore_price": F.col("zscore_price").cast("string").alias("$numberDouble"),
+        }
+        documents = _as_documents(entries).withColumns(
+            {name: F.when(F.col(name).isNotNull(), F.struct(text)) for name, text in typed.items()}
+        )
+        table.replace_partitions(documents.withColumn("step", F.lit(step)))
+
+
+Targets = FolderTargets | CollectionTargets | DocumentFiles
+
+
+def _as_documents(entries: DataFrame) -> DataFrame:
+    return entries.select(
+        F.concat_ws(":", "shard_id", "msg_offset", "entry_no").alias("_id"),
+        F.col("ts").alias("timestamp"),
+        "symbol",
+        F.col("window_label").alias("window"),
+        "zscore_price",
+        "target_name",
+    )

@@ -73,6 +73,6 @@ def settings_rows(table: DataFrame) -> list[Row]:
 def _spread(rows: DataFrame, file_size: int | None) -> DataFrame:
     """Deal out, in stretches of neighbours, a lone file that is too small to occupy all cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if file_size is None or file_size > cores * _SMALLEST_SPLIT_BYTES // 2:
+    if file_size is None or file_size > cores * _SMALLEST_SPLIT_BYTES * 3 // 4:
         return rows
     return rows.repartition(cores, F.shiftright("_metadata.row_index", 10))

@@ -39,6 +39,7 @@ class FolderTopic:
         return _with_file_positions(self._files().read(spark, spread=True))
 
     def stream(self, spark: SparkSession, checkpoint: str, batch_limit: int | None) -> DataFrame:
+        """Its records as they appear, at most `batch_limit` files per micro-batch."""
         records = _with_file_positions(self._files().stream(spark, checkpoint, batch_limit))
         if self.start_at == "earliest":
             return records
@@ -58,19 +59,17 @@ class FolderTopic:
             ends.write.mode("overwrite").parquet(saved)
         return spark.read.schema("shard_id bigint, end_offset bigint, skipped bigint").parquet(saved)
 
-    def publish(self, messages: DataFrame) -> None:
-        """Make `messages` the topic's content, so that publishing again adds no duplicates."""
+    def replace(self, messages: DataFrame) -> None:
+        """Make `messages` the content of a job's own topic, so that a rerun adds no duplicates."""
         _as_records(messages).write.mode("overwrite").parquet(self.path)
 
-    def stream_writer(self, messages: DataFrame, revisions: bool = False) -> DataStreamWriter:
-        """Appends each message exactly once; `revisions` of earlier ones at least once."""
+    def append(self, messages: DataFrame) -> None:
+        _as_records(messages).write.mode("append").parquet(self.path)
+
+    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
+        """Appends each message of a stream exactly once, as the topic's only writer."""
         storage.make_folder(messages.sparkSession, self.path)
-        writer = _as_records(messages).writeStream
-        if not revisions:
-            return writer.format("parquet").option("path", self.path)
-        return writer.outputMode("update").foreachBatch(
-            lambda batch, _: batch.write.mode("append").parquet(self.path)
-        )
+        return _as_records(messages).writeStream.format("parquet").option("path", self.path)
 
     def _files(self) -> ParquetSource:
         return ParquetSource(self.path, "log_records", self.tolerate_loss)
@@ -103,13 +102,13 @@ class KafkaTopic:
             reader = reader.option("maxOffsetsPerTrigger", batch_limit)
         return _from_kafka(reader.load(**self._read_options()))
 
-    def publish(self, messages: DataFrame) -> None:
+    def append(self, messages: DataFrame) -> None:
         writer = _to_kafka(messages).write.format(self.connector).mode("append")
         writer.save(topic=self.name, **self._connection())
 
-    def stream_writer(self, messages: DataFrame, revisions: bool = False) -> DataStreamWriter:
-        writer = _to_kafka(messages).writeStream.outputMode("update" if revisions else "append")
-        return writer.format(self.connector).options(topic=self.name, **self._connection())
+    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
+        writer = _to_kafka(messages).writeStream.format(self.connector)
+        return writer.options(topic=self.name, **self._connection())
 
     def _connection(self) -> dict[str, object]:
         options = {"bootstrap.servers": self.servers, **self.client_options}

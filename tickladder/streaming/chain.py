@@ -9,7 +9,7 @@ from tickladder.operators.routing import Routes
 from tickladder.sinks.targets import Targets
 from tickladder.sources.topics import Topic
 from tickladder.streaming.loading import start_loading
-from tickladder.streaming.runner import RunningJob, StreamSettings
+from tickladder.streaming.runner import RunningJob, StreamSettings, start_stages
 from tickladder.streaming.scoring import start_scoring
 from tickladder.streaming.stats import start_closed_windows
 
@@ -41,13 +41,5 @@ def start_chain(
     }
     if unknown := set(stages) - set(starters):
         raise ValueError(f"unknown stages {sorted(unknown)}; choose from {CHAIN_STAGES}")
-    job = RunningJob()
-    try:
-        for name in (stage for stage in CHAIN_STAGES if stage in stages):
-            if settings.backlog:
-                job.wait()
-            job += starters[name](settings.for_stage(name))
-    except BaseException:
-        job.stop()
-        raise
-    return job
+    chosen = {name: starter for name, starter in starters.items() if name in stages}
+    return start_stages(chosen, settings, chained=True)

@@ -38,6 +38,17 @@ def receipts_table(output: str) -> Table:
     )
 
 
+def shard_totals(spark: SparkSession, output: str) -> DataFrame:
+    """The receipts of all micro-batches, added up per shard."""
+    shards = receipts_table(output).read(spark).groupBy("shard_id")
+    return shards.agg(
+        F.sum("consumed").alias("consumed"),
+        F.min("first_offset").alias("first_offset"),
+        F.max("last_offset").alias("last_offset"),
+        F.sum("loaded").alias("loaded"),
+    )
+
+
 def start_loading(
     spark: SparkSession,
     scores: Topic,

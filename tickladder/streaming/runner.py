@@ -1,6 +1,6 @@
 """Starting and following streams, on live input or on a backlog."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -135,10 +135,33 @@ def start_batches(
     return start(spark, rows.writeStream.outputMode(output_mode).foreachBatch(on_batch), settings)
 
 
+def start_stages(
+    starters: Mapping[str, Callable[[StreamSettings], RunningJob]],
+    settings: StreamSettings,
+    chained: bool = False,
+) -> RunningJob:
+    """Start several streams, each with a checkpoint under its name; if one can't start, stop all.
+
+    On a backlog, a `chained` stage starts only when those that feed it have ended.
+    """
+    job = RunningJob()
+    try:
+        for name, start_stage in starters.items():
+            if chained and settings.backlog:
+                job.wait()
+            job += start_stage(settings.for_stage(name))
+    except BaseException:
+        job.stop()
+        raise
+    return job
+
+
 def revisable_events(spark: SparkSession, feed: Feed, settings: StreamSettings) -> DataFrame:
     """Events for a job that revises its output, and needs a watermark only to bound live state."""
     events = feed.stream(spark, settings)
-    return events if settings.backlog else events.withWatermark("ts", f"{settings.lateness_s} seconds")
+    if settings.backlog:
+        return events
+    return events.withWatermark("ts", f"{settings.lateness_s} seconds")
 
 
 def start_final(

@@ -35,19 +35,18 @@ def start_scoring(
         return scores.stream_writer(encode_scores(nest_scores(score_against(tick_events, entries))))
 
     feeds = [tick_feed(ticks, timed), stats_feed(stats)]
-    job = runner.start_final(spark, feeds, build, settings.for_stage("join"))
-    if not console:
-        return job
-    if settings.backlog:
-        job.wait()
-    return job + start_console(spark, scores, settings.for_stage("console"))
+    starters = {"join": lambda own: runner.start_final(spark, feeds, build, own)}
+    if console:
+        starters["console"] = lambda own: start_console(spark, scores, own)
+    return runner.start_stages(starters, settings, chained=True)
 
 
 def start_console(
     spark: SparkSession, topic: Topic, settings: StreamSettings, rows_per_batch: int = 20
 ) -> RunningJob:
     """Print the first messages of each of a topic's micro-batches, uncut."""
-    texts = Feed(topic).stream(spark, settings).select(F.col("payload").cast("string").alias("message"))
+    records = Feed(topic).stream(spark, settings)
+    texts = records.select(F.col("payload").cast("string").alias("message"))
     writer = texts.writeStream.format("console").options(truncate=False, numRows=rows_per_batch)
     return runner.start(spark, writer, settings)
 

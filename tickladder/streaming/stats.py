@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickladder.ladder import STANDARD_LADDER, Ladder
-from tickladder.operators.messages import STATS_FIGURES, decode_ticks, encode_stats, rejected_records
-from tickladder.operators.moving_stats import moving_stats, nested_moving_stats
+from tickladder.operators import messages
+from tickladder.operators.moving_stats import moving_stats, revised_stats
 from tickladder.operators.ticks import is_timed, priced, timed
 from tickladder.sinks.quarantine import record_quarantine
 from tickladder.sinks.tables import Table
@@ -35,12 +35,20 @@ def start_moving_stats(
     A later message replaces the earlier ones. Records without a time or symbol go to `quarantine`
     in `output`.
     """
-    events = runner.revisable_events(spark, tick_feed(ticks, timed), settings)
-    writer = stats.stream_writer(encode_stats(nested_moving_stats(events, ladder)), revisions=True)
-    unusable = rejected_records(Feed(ticks, decode_ticks).stream(spark, settings).where(~is_timed()))
-    quarantine = record_quarantine(output).stream_writer(unusable)
-    publishing = runner.start(spark, writer, settings.for_stage("windows"))
-    return publishing + runner.start(spark, quarantine, settings.for_stage("quarantine"))
+
+    def publish(revised: DataFrame, _: str) -> None:
+        stats.append(messages.encode_stats(messages.nest_stats(revised)))
+
+    def start_windows(own: StreamSettings) -> RunningJob:
+        events = runner.revisable_events(spark, tick_feed(ticks, timed), own)
+        return runner.start_batches(revised_stats(events, ladder), publish, own, "update")
+
+    def start_quarantine(own: StreamSettings) -> RunningJob:
+        unusable = Feed(ticks, messages.decode_ticks).stream(spark, own).where(~is_timed())
+        writer = record_quarantine(output).stream_writer(messages.rejected_records(unusable))
+        return runner.start(spark, writer, own)
+
+    return runner.start_stages({"windows": start_windows, "quarantine": start_quarantine}, settings)
 
 
 def start_closed_windows(
@@ -49,12 +57,13 @@ def start_closed_windows(
     stats: Topic,
     settings: StreamSettings,
     ladder: Ladder = STANDARD_LADDER,
-    figures: Sequence[str] = STATS_FIGURES,
+    figures: Sequence[str] = messages.STATS_FIGURES,
 ) -> RunningJob:
     """Publish one final message per symbol and window end, once event time has passed that end."""
 
     def build(events: DataFrame) -> DataStreamWriter:
-        return stats.stream_writer(encode_stats(nested_moving_stats(events, ladder, figures)))
+        nested = messages.nest_stats(moving_stats(events, ladder), figures)
+        return stats.stream_writer(messages.encode_stats(nested))
 
     return runner.start_final(spark, [tick_feed(ticks, timed)], build, settings)
 
@@ -95,7 +104,8 @@ def start_provisional_log(
     """
 
     def log(updates: DataFrame, number: int) -> None:
-        updates.write.mode("overwrite").parquet(f"{provisional_log(output).path}/delivery={number + 1}")
+        folder = f"{provisional_log(output).path}/delivery={number + 1}"
+        Table(folder, _STATS_COLUMNS).replace(updates)
 
     events = runner.revisable_events(spark, tick_feed(ticks, priced), settings)
     writer = moving_stats(events, ladder).writeStream.outputMode("update").foreachBatch(log)
