@@ -17,6 +17,7 @@ from tickladder.operators.moving_stats import (
 )
 from tickladder.operators.routing import Routes, is_routed
 from tickladder.operators.scores import price_ranges, range_zscore
+from tickladder.operators.skew import skew_join
 from tickladder.operators.ticks import priced, timed
 
 
@@ -62,8 +63,9 @@ def compare_published_means(
 
 def revision_bias(ticks: DataFrame, entries: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """How far the greatest score over all revisions exceeds the score from the last one."""
-    complete = entries.dropna(subset=WINDOW_KEY).where(is_finite("avg_price") & is_finite("std_price"))
-    scored = complete.join(price_ranges(priced(ticks)), ["symbol", "ts"])
+    has_figures = is_finite("avg_price") & is_finite("std_price")
+    complete = entries.dropna(subset=WINDOW_KEY).where(has_figures)
+    scored = skew_join(complete, price_ranges(priced(ticks)), ["symbol", "ts"])
     instants = scored.groupBy(*WINDOW_KEY).agg(
         (F.max(range_zscore()) - F.max_by(range_zscore(), F.struct(*ENTRY_ORDER))).alias("excess")
     )

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickladder.functions import moments
+from tickladder.functions.columns import computed_once
 from tickladder.functions.numbers import FLAT_DEVIATION
 from tickladder.functions.times import floor_time
-from tickladder.operators.skew import split_hot_groups
+from tickladder.operators.skew import skew_join, split_hot_groups
 from tickladder.operators.ticks import priced
 from tickladder.storage import checkpointed
 
@@ -21,7 +22,8 @@ def clipped_stats(
     ticks: DataFrame, window_s: int = 300, deviations: float = 3.0, max_passes: int = 10
 ) -> DataFrame:
     """Per symbol and tumbling window, the mean and deviation of the prices that survive."""
-    prices = priced(ticks).select("symbol", floor_time("ts", window_s).alias("window_start"), "price")
+    window_start = floor_time("ts", window_s).alias("window_start")
+    prices = priced(ticks).select("symbol", window_start, "price")
     ordinary, hot = split_hot_groups(prices, _KEYS)
     windows = _clip_in_memory(ordinary, deviations, max_passes)
     if hot is not None:
@@ -56,9 +58,10 @@ def _clip_in_memory(prices: DataFrame, deviations: float, max_passes: int) -> Da
             return state(survivors, before["passes"] + (~settled).cast("int"), settled)
 
         survivors = F.filter("prices", lambda price: _survives(price, before["kept"], deviations))
-        return F.when(before["settled"], before).otherwise(F.transform(F.array(survivors), after)[0])
+        return F.when(before["settled"], before).otherwise(computed_once(survivors, after))
 
-    windows = prices.repartition(*_KEYS).groupBy(*_KEYS).agg(F.collect_list("price").alias("prices"))
+    groups = prices.repartition(*_KEYS).groupBy(*_KEYS)
+    windows = groups.agg(F.collect_list("price").alias("prices"))
     start = state(F.col("prices"), F.lit(0), F.lit(False))
     end = F.aggregate(F.array_repeat(F.lit(0), max_passes), start, clip)
     clipped = windows.select(*_KEYS, F.size("prices").cast("long").alias("total"), end.alias("end"))
@@ -74,13 +77,14 @@ def _clip_across_cluster(prices: DataFrame, deviations: float, max_passes: int)
             F.count("*").alias("total"), summary.alias("kept"), F.lit(0).alias("passes")
         )
     )
+    removed_some = F.count("*") < F.max("kept.ticks")
+    passes = F.max("passes") + removed_some.cast("int")
     for number in range(1, max_passes + 1):
-        removed_some = F.count("*") < F.max("kept.ticks")
         windows = checkpointed(
-            prices.join(windows, _KEYS)
+            skew_join(prices, windows, _KEYS)
             .where(_survives(F.col("price"), F.col("kept"), deviations))
             .groupBy(*_KEYS, "total")
-            .agg(summary.alias("kept"), (F.max("passes") + removed_some.cast("int")).alias("passes"))
+            .agg(summary.alias("kept"), passes.alias("passes"))
         )
         if windows.where(F.col("passes") == number).isEmpty():
             break

@@ -27,7 +27,8 @@ _BANDS = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 def forward_fill(ticks: DataFrame, step_s: int = 5, max_age_s: int = 60) -> DataFrame:
     """At each multiple of `step_s`, the symbol's last tick, if less than `max_age_s` old."""
-    rows = priced(ticks).select("symbol", ceil_time("ts", step_s).alias("step"), *EVENT_ORDER, "price")
+    step = ceil_time("ts", step_s).alias("step")
+    rows = priced(ticks).select("symbol", step, *EVENT_ORDER, "price")
     spans = standing_spans(last_per_key(rows, ["symbol", "step"], EVENT_ORDER), max_age_s, HOUR_S)
     first, last = F.unix_micros(ceil_time("since", step_s)), F.unix_micros("until") - 1
     points = F.when(first <= last, F.sequence(first, last, F.lit(step_s * MICROS).cast("long")))
@@ -64,7 +65,10 @@ def quantile_bands(ticks: DataFrame, length_s: int = HOUR_S, slide_s: int = 600)
     )
     window = F.window("pane", f"{length_s} seconds", f"{slide_s} seconds")
     merged = F.kll_merge_agg_double("sketch", _BAND_SKETCH_SIZE).alias("sketch")
-    bands = (F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(n) for n, q in _BANDS.items())
+    bands = [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name)
+        for name, share in _BANDS.items()
+    ]
     size = F.kll_sketch_get_n_double("sketch").alias("ticks")
     windows = panes.groupBy("symbol", window).agg(merged)
     return windows.select("symbol", F.col("window.end").alias("ts"), size, *bands)

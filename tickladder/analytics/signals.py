@@ -97,7 +97,9 @@ def breakouts(
     )
 
 
-def crossovers(ticks: DataFrame, fast_s: int = 60, slow_s: int = 300, step_s: int = 50) -> DataFrame:
+def crossovers(
+    ticks: DataFrame, fast_s: int = 60, slow_s: int = 300, step_s: int = 50
+) -> DataFrame:
     """The multiples of `step_s` at which the fast mean has changed sides of the slow one."""
     lengths = {"fast_mean": fast_s, "slow_mean": slow_s}
     ladder = [Rung(name, length, step_s, -length % step_s) for name, length in lengths.items()]

@@ -52,7 +52,7 @@ def trailing_zscores(ticks: DataFrame, ladder: Ladder = STANDARD_LADDER) -> Data
 
 
 def robust_zscores(ticks: DataFrame, window_s: int = 300) -> DataFrame:
-    """Score each tick by the median and the median distance from it in the window before its own."""
+    """Score each tick by the median, and the median distance from it, of the window before."""
     keys = ["symbol", "window_start"]
     rows = priced(ticks).select(*TICK_COLUMNS, floor_time("ts", window_s).alias("window_start"))
     ordinary, hot = split_hot_groups(rows, keys)
@@ -64,9 +64,8 @@ def robust_zscores(ticks: DataFrame, window_s: int = 300) -> DataFrame:
         history = history.unionByName(medians_across_cluster(hot, keys, "price", with_mad=True))
     history = history.withColumn("window_start", plus_seconds("window_start", window_s))
     score = zscore(F.col("price"), F.col("median"), _MAD_TO_DEVIATION * F.col("mad"))
-    return ticks.join(history, keys).select(
-        "tick_id", "symbol", "ts", F.col("median").alias("median_price"), "mad", score.alias("robust_z")
-    )
+    figures = F.col("median").alias("median_price"), "mad", score.alias("robust_z")
+    return ticks.join(history, keys).select("tick_id", "symbol", "ts", *figures)
 
 
 def _score_in_blocks(
@@ -88,7 +87,9 @@ def _score_in_blocks(
     if hot is None:
         return scored
     figures = {
-        f"{name}_{i}": F.get("history", i)[name] for i in range(len(ladder)) for name in STATS_FIGURES
+        f"{name}_{i}": F.get("history", i)[name]
+        for i in range(len(ladder))
+        for name in STATS_FIGURES
     }
     spread = _score_per_rung(join_history(each_once(hot), ladder).withColumns(figures), ladder)
     own = hot.where("at_home").select("tick_id").distinct()
@@ -136,7 +137,7 @@ def _micros_per_rung(seconds: list[int]) -> np.ndarray:
 
 
 def _join_last_windows(ticks: DataFrame, ladder: Ladder) -> DataFrame:
-    """Add `history`, each rung's last ended window. A pane's ticks share it, so it is found once."""
+    """Add `history`, each rung's last ended window, which is looked up once per pane."""
     pane = floor_time("ts", common_pane_s(ladder))
     stats = moving_stats(ticks, ladder).withColumn("value", F.struct(*STATS_FIGURES))
     history = current_per_rung(ticks.withColumn("ts", pane), stats, ladder)
@@ -168,7 +169,7 @@ def _join_trailing_stats(ticks: DataFrame, ladder: Ladder) -> DataFrame:
         )
     )
 
-    # Each tail is moved ahead by every length. An instant then needs the nearest one at or after it.
+    # Each tail is moved ahead by every length. An instant needs the nearest one at or after it.
     shift = F.col("shift_s")
     shifts = sorted({0, *(rung.length_s for rung in ladder)})
     moved = instants.withColumn("shift_s", F.explode(F.lit(shifts))).select(

@@ -14,7 +14,7 @@ from tickladder.operators.routing import Routes, read_routes
 from tickladder.settings import Settings, SettingsError
 from tickladder.sources.tables import ParquetSource, read_table
 from tickladder.sources.topics import Topic
-from tickladder.streaming import alerts, chain, loading, scoring, stats, ticks
+from tickladder.streaming import alerts, chain, extraction, loading, scoring, stats, ticks
 from tickladder.streaming.runner import StreamSettings
 
 
@@ -145,6 +145,13 @@ def republish(run: Run) -> None:
         run.topic("scores").append(decode_scores(written.read(run.spark)))
 
 
+@_command
+def stream_extract(run: Run) -> None:
+    """Publish ticks as the collectors store their responses."""
+    source, topic = ParquetSource(run.table("poll_responses"), "poll_responses"), run.topic("ticks")
+    extraction.start_extraction(run.spark, source, topic, run.output, run.stream).wait()
+
+
 @_command
 def stream_stats(run: Run) -> None:
     """Publish moving statistics, and revise them as ticks arrive."""

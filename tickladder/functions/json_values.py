@@ -12,6 +12,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickladder.functions.columns import computed_once
+
 # Patterns for `plain_object`: values without escapes, in their usual spelling.
 PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
 PLAIN_NUMBER = r"(?:0|[1-9]\d{0,30}+)(?:\.\d{1,30}+)?+(?:[eE][+-]?\d{1,3}+)?+"
@@ -68,11 +70,6 @@ def whole_object(text: Column, fields: str, then: Callable[[Column], Column]) ->
     return computed_once(envelope, unwrap)
 
 
-def computed_once(value: Column, then: Callable[[Column], Column]) -> Column:
-    """`then(value)`, computing the value only once, however often `then` uses it."""
-    return F.transform(F.array(value), then)[0]
-
-
 def member(text: Column, key: str, kind: str = "variant") -> Column:
     """The value under a top-level `key` of a JSON object."""
     return F.from_json(text, f"{key} {kind}")[key]

@@ -67,4 +67,5 @@ def iso_text(ts: Column | str) -> Column:
     micros = F.pmod(F.unix_micros(ts), MICROS)
     digits = F.when(micros % 1000 == 0, 3).otherwise(6)
     fraction = F.left(F.lpad(micros.cast("string"), 6, "0"), digits)
-    return F.concat(F.overlay(clock.cast("string"), F.lit("T"), 11), F.lit("."), fraction, F.lit("Z"))
+    seconds = F.overlay(clock.cast("string"), F.lit("T"), 11)
+    return F.concat(seconds, F.lit("."), fraction, F.lit("Z"))

@@ -10,6 +10,7 @@ from tickladder.functions.times import floor_seconds, plus_seconds
 from tickladder.ladder import STANDARD_LADDER, Ladder
 from tickladder.operators.moving_stats import WINDOW_KEY, quoted_windows
 from tickladder.operators.scores import SCORE_COLUMNS, score_ticks, window_scores
+from tickladder.operators.skew import skew_join
 from tickladder.operators.ticks import is_timed, timed
 from tickladder.sinks.tables import BY_LABEL_AND_DATE, Table, replace_by_key
 from tickladder.sources.tables import read_table
@@ -41,7 +42,8 @@ def update_scores(
     """
     table = Table(f"{output}/scores", f"{SCORE_COLUMNS}, last_run int", BY_LABEL_AND_DATE)
     runs = Table(f"{output}/runs", "run int, read_through timestamp")
-    last_run, read_through = runs.read(spark).agg(F.max("run"), _latest_micros("read_through")).first()
+    progress = runs.read(spark).agg(F.max("run"), _latest_micros("read_through"))
+    last_run, read_through = progress.first()
     run = (last_run or 0) + 1
 
     received = F.col("received_at")
@@ -56,15 +58,16 @@ def update_scores(
         logger.info("No ticks have arrived since run %d", last_run)
         return table.read(spark)
 
+    position = F.timestamp_micros(F.lit(newest).cast("long"))
     if first_s is not None:
-        known = rows.where(received <= F.timestamp_micros(F.lit(newest))).withColumn("is_new", is_new)
+        known = rows.where(received <= position).withColumn("is_new", is_new)
         if read_through is not None:
             known = _within_reach(known, first_s, last_s, max(rung.length_s for rung in ladder))
         touched = quoted_windows(known, ladder, mark=F.col("is_new")).where("marked")
         changes = window_scores(touched).withColumn("last_run", F.lit(run))
         table.upsert(changes, replace_by_key(WINDOW_KEY))
-    position = F.timestamp_micros(F.lit(newest).cast("long")).alias("read_through")
-    runs.append(spark.range(1, numPartitions=1).select(F.lit(run).alias("run"), position))
+    one_row = spark.range(1, numPartitions=1)
+    runs.append(one_row.withColumns({"run": F.lit(run), "read_through": position}))
     return table.read(spark)
 
 
@@ -77,9 +80,10 @@ def _within_reach(ticks: DataFrame, first_s: int, last_s: int, reach_s: int) ->
 
     The bounds on time reach the scan and skip old files; the join drops untouched symbols.
     """
-    earliest, latest = (F.timestamp_seconds(F.lit(s)) for s in (first_s - reach_s, last_s + reach_s + 1))
+    earliest = F.timestamp_seconds(F.lit(first_s - reach_s))
+    latest = F.timestamp_seconds(F.lit(last_s + reach_s + 1))
     nearby = timed(ticks).where(F.col("ts").between(earliest, latest))
     around = [floor_seconds(plus_seconds("ts", shift), reach_s) for shift in (-reach_s, 0, reach_s)]
     touched = nearby.where("is_new").select("symbol", F.explode(F.array(*around)).alias("block"))
     blocks = nearby.withColumn("block", floor_seconds("ts", reach_s))
-    return blocks.join(touched.distinct(), ["symbol", "block"], "left_semi")
+    return skew_join(blocks, touched.distinct(), ["symbol", "block"], "left_semi")

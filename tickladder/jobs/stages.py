@@ -14,8 +14,9 @@ from tickladder import storage
 from tickladder.ladder import STANDARD_LADDER, Ladder
 from tickladder.operators import messages, routing
 from tickladder.operators.moving_stats import moving_stats
-from tickladder.operators.polls import check_polls, sent_ticks
+from tickladder.operators.polls import check_polls, sent_ticks, tick_messages
 from tickladder.operators.scores import score_against
+from tickladder.sinks.quarantine import entry_quarantine, poll_quarantine
 from tickladder.sinks.targets import FolderTargets
 from tickladder.sources.tables import read_table
 from tickladder.sources.topics import FolderTopic
@@ -45,27 +46,18 @@ class StageFolders:
     def targets(self) -> FolderTargets:
         return FolderTargets(f"{self.root}/targets")
 
-    def quarantine(self, name: str) -> str:
-        return f"{self.root}/quarantine/{name}"
-
 
 def extract_ticks(spark: SparkSession, responses: str, output: str) -> FolderTopic:
-    """Write a tick message per valid, unrepeated response, and quarantine the invalid ones.
-
-    A message's shard is its collector and its offset is its poll.
-    """
-    folders = StageFolders(output)
+    """Write a tick message per valid, unrepeated response, and quarantine the invalid ones."""
+    topic = StageFolders(output).ticks
     polls = read_table(spark, responses, "poll_responses", spread=True)
     is_rejected = F.col("reason").isNotNull()
-    positions = {"collector_id": "shard_id", "poll_id": "msg_offset"}
     # Only rejected polls keep their bodies, which makes the rest cheap to cache.
     lean = check_polls(polls).withColumn("body", F.when(is_rejected, F.col("body")))
     with storage.cached(lean) as checked:
-        rejected = checked.where(is_rejected).select(*polls.columns, "reason")
-        rejected.write.mode("overwrite").parquet(folders.quarantine("polls"))
-        ticks = sent_ticks(checked).withColumnsRenamed(positions)
-        folders.ticks.replace(messages.encode_ticks(ticks))
-    return folders.ticks
+        poll_quarantine(output).replace(checked.where(is_rejected))
+        topic.replace(tick_messages(sent_ticks(checked)))
+    return topic
 
 
 def run_stages(
@@ -94,8 +86,7 @@ def run_stages(
         routed = routing.route_entries(_finished(spark, folders.scores), routes)
         with storage.cached(messages.with_rejected_payloads(routed)) as entries:
             folders.targets.replace(routing.accepted_entries(entries))
-            rejected = routing.rejected_entries(entries)
-            rejected.write.mode("overwrite").parquet(folders.quarantine("scores"))
+            entry_quarantine(output).replace(routing.rejected_entries(entries))
     return folders.targets.read(spark)
 
 

@@ -24,7 +24,7 @@ def drift_alarms(stored: DataFrame, slack: float = 0.5, threshold: float = 5.0)
     scores = finite_scores(stored).withColumns({"start_up": F.lit(0.0), "start_down": F.lit(0.0)})
     sizes = measure_groups(stored, SERIES_KEY)
     if sizes.has_hot_group:
-        blocks = range_blocks(scores, [*SERIES_KEY, "ts"], sizes.tasks)
+        blocks = range_blocks(scores, [*SERIES_KEY, "ts"], sizes)
         states = _count_across_blocks(_settle(blocks, slack, threshold))
     else:
         states = _follow(scores.withColumn("block", F.lit(0).cast("long")), slack, threshold)
@@ -79,7 +79,8 @@ def _settle(blocks: DataFrame, slack: float, threshold: float) -> DataFrame:
         )
         if wrong.isEmpty():
             return states
-        redone = _follow(blocks.drop("start_up", "start_down").join(wrong, _BLOCK), slack, threshold)
+        restarted = blocks.drop("start_up", "start_down").join(wrong, _BLOCK)
+        redone = _follow(restarted, slack, threshold)
         states = checkpointed(states.join(wrong, _BLOCK, "left_anti").unionByName(redone))
 
 

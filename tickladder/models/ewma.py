@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickladder.functions.numbers import zscore
-from tickladder.functions.times import HOUR_S, floor_seconds
 from tickladder.functions.recurrences import smooth
+from tickladder.functions.times import HOUR_S, floor_seconds
 from tickladder.operators.skew import ordered_blocks, spread_groups
 from tickladder.operators.ticks import EVENT_ORDER, priced
 
@@ -59,7 +59,8 @@ def _starting_states(blocks: DataFrame, weight: float) -> DataFrame:
         mean, variance = summaries["first_price"][0].as_py(), 0.0
         states = []
         for own in summaries.to_pylist():
-            states.append({name: own[name] for name in _BLOCK} | {"mean": mean, "variance": variance})
+            state = {"mean": mean, "variance": variance}
+            states.append({name: own[name] for name in _BLOCK} | state)
             old, step = own["decay"], own["mean"] - mean
             variance = old * variance + (1 - old) * (own["variance"] + old * step * step)
             mean = own["mean"] - old * step

@@ -20,6 +20,7 @@ def fit_mean_reversion(ticks: DataFrame, min_pairs: int = 10) -> DataFrame:
     slope = F.try_divide(F.covar_pop(x, step), F.var_pop(x))
     unexplained = F.greatest(F.var_pop(step) - slope * F.covar_pop(x, step), F.lit(0.0))
     phi = F.col("phi")
+    reverts = (phi > 0.001) & (phi < 0.999)
     return (
         minute_returns(ticks)
         .groupBy("symbol")
@@ -29,7 +30,7 @@ def fit_mean_reversion(ticks: DataFrame, min_pairs: int = 10) -> DataFrame:
             F.sqrt(F.try_divide(unexplained * pairs, pairs - 2)).alias("residual_std"),
         )
         .where((F.col("pairs") >= min_pairs) & phi.isNotNull())
-        .withColumn("half_life_minutes", F.when((phi > 0.001) & (phi < 0.999), log(0.5) / F.log(phi)))
+        .withColumn("half_life_minutes", F.when(reverts, log(0.5) / F.log(phi)))
     )
 
 
@@ -66,7 +67,8 @@ def _split_segments(closes: DataFrame, min_closes: int, min_gain: float) -> Data
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     left, size = F.count("*").over(so_far), F.count("*").over(whole)
     surplus = F.sum("level").over(so_far) - left * F.avg("level").over(whole)
-    gain = F.when(F.least(left, size - left) >= min_closes, surplus**2 * size / left / (size - left))
+    right = size - left
+    gain = F.when(F.least(left, right) >= min_closes, surplus**2 * size / left / right)
 
     rank = (-F.rint(F.col("gain") / _GAIN_RESOLUTION)).alias("rank")
     cut = F.min(F.when(F.col("gain") > min_gain, F.struct(rank, "ts"))).over(whole)["ts"]

@@ -3,6 +3,7 @@
 import logging
 from datetime import datetime
 
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -66,7 +67,8 @@ def forecast_volatility(ticks: DataFrame, train_until: datetime) -> DataFrame:
 def forecast_errors(forecasts: DataFrame) -> Row:
     """The root mean squared error of the forecasts, and that of repeating the previous window."""
     errors = {
-        name: F.sqrt(F.avg((F.col(name) - F.col("actual")) ** 2)) for name in ("predicted", "previous")
+        name: F.sqrt(F.avg((F.col(name) - F.col("actual")) ** 2))
+        for name in ("predicted", "previous")
     }
     return forecasts.agg(
         F.count("*").alias("examples"), *(error.alias(f"{n}_rmse") for n, error in errors.items())
@@ -78,10 +80,11 @@ def cluster_regimes(ticks: DataFrame, regimes: int = 4, restarts: int = 3) -> Da
     windows = checkpointed(volatility_windows(ticks))
     if windows.count() <= regimes:
         return windows.withColumn("regime", F.lit(0))
-    points = VectorAssembler(inputCols=["log_volatility", "trend"], outputCol="raw").transform(windows)
+    assembler = VectorAssembler(inputCols=["log_volatility", "trend"], outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True)
-    points = scaler.fit(points).transform(points)
-    fits = (KMeans(k=regimes, seed=seed, maxIter=50, tol=0.01).fit(points) for seed in range(restarts))
+    points = Pipeline(stages=[assembler, scaler]).fit(windows).transform(windows)
+    learner = KMeans(k=regimes, maxIter=50, tol=0.01)
+    fits = (learner.setSeed(seed).fit(points) for seed in range(restarts))
     clustered = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)
 
     means = clustered.groupBy("prediction").agg(F.avg("log_volatility").alias("mean"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickladder.operators.ordering import with_running
-from tickladder.operators.skew import measure_groups, range_blocks, split_hot_groups
+from tickladder.operators.skew import measure_groups, range_blocks, skew_join, split_hot_groups
 from tickladder.storage import checkpointed
 
 
@@ -39,7 +39,7 @@ def medians_across_cluster(
         return centres
     centres = checkpointed(centres)
     distance = F.abs(F.col("value") - F.col("median"))
-    spreads = _ranked_median(rows.join(centres, list(keys)).withColumn("value", distance), keys)
+    spreads = _ranked_median(skew_join(rows, centres, keys).withColumn("value", distance), keys)
     return centres.join(spreads.withColumnRenamed("median", "mad"), list(keys))
 
 
@@ -52,9 +52,9 @@ def middle(ascending: Column) -> Column:
 
 def _ranked_median(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts = rows.groupBy(*keys, "value").count()
-    blocks = range_blocks(counts, [*keys, "value"], measure_groups(rows, keys).tasks)
+    blocks = range_blocks(counts, [*keys, "value"], measure_groups(rows, keys))
     sizes = blocks.groupBy(*keys).agg(F.sum("count").alias("size"))
-    ranked = with_running(blocks, keys, ["value"], {"count": F.sum}).join(sizes, list(keys))
+    ranked = skew_join(with_running(blocks, keys, ["value"], {"count": F.sum}), sizes, keys)
     beyond_half = 2 * F.col("running_count") - F.col("size")
     lower = F.min(F.when(beyond_half >= 0, F.col("value")))
     upper = F.min(F.when(beyond_half > 0, F.col("value")))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickladder.functions import json_values
+from tickladder.functions.columns import computed_once, struct_of, with_costly_columns
 from tickladder.functions.json_values import PLAIN_INSTANT, PLAIN_NUMBER, PLAIN_STRING, member
 from tickladder.functions.numbers import is_finite
 from tickladder.functions.times import iso_text
@@ -23,11 +24,6 @@ ENTRY_ORDER = (*RECORD_ORDER, "entry_no")
 STATS_FIGURES = ("avg_price", "std_price")
 
 
-def with_fields(rows: DataFrame, **fields: Column) -> DataFrame:
-    """Add costly columns through a generator, so that later filters don't each recompute them."""
-    return rows.select("*", F.inline_outer(F.array(_struct(**fields))))
-
-
 def decode_ticks(records: DataFrame) -> DataFrame:
     """Add `symbol`, `price` and `ts` to log records, and a `reason` to those not fit for use."""
     reason = (
@@ -124,7 +120,7 @@ def _plain_tick(text: Column) -> Column:
 
     def typed(found: dict[str, Column]) -> Column:
         ts, price = found["timestamp"].try_cast("timestamp"), found["price"].try_cast("double")
-        return _struct(symbol=found["symbol"], ts=ts, body=price)
+        return struct_of(symbol=found["symbol"], ts=ts, body=price)
 
     layout = {"symbol": PLAIN_STRING, "price": PLAIN_NUMBER, "timestamp": PLAIN_INSTANT}
     return json_values.plain_object(text, layout, typed)
@@ -137,9 +133,9 @@ def _any_message(
 
     def checked(found: Column) -> Column:
         stamp = json_values.as_stamp(found["timestamp"], member(text, "timestamp"))
-        return _struct(
+        return struct_of(
             symbol=json_values.as_text(found["symbol"], member(text, "symbol")),
-            ts=json_values.computed_once(stamp, json_values.to_instant),
+            ts=computed_once(stamp, json_values.to_instant),
             body=mend(found[key]),
         )
 
@@ -147,7 +143,7 @@ def _any_message(
 
 
 def _with_message(records: DataFrame, message: Column, body_name: str) -> DataFrame:
-    return with_fields(records, message=message).select(
+    return with_costly_columns(records, message=message).select(
         *records.columns,
         F.col("message").isNotNull().alias("readable"),
         "message.symbol",
@@ -182,7 +178,3 @@ def _with_payload(rows: DataFrame, *fields: Column | str) -> DataFrame:
     """Null fields are left out of the JSON; NaN and the infinities are written in quotes."""
     text = F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})
     return rows.withColumn("payload", text.cast("binary"))
-
-
-def _struct(**fields: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))

@@ -41,12 +41,11 @@ def with_running(
     """Add `running_<name>` for each column in `totals`: its total over the key's rows so far."""
     summaries = rows.groupBy(*keys, "block").agg(*_reduce(totals))
     earlier = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = summaries.select(
-        *keys, "block", *(total(n).over(earlier).alias(f"running_{n}") for n, total in totals.items())
-    )
+    before = (total(name).over(earlier).alias(f"running_{name}") for name, total in totals.items())
+    carried = summaries.select(*keys, "block", *before)
     so_far = _so_far(Window.partitionBy(*keys, "block").orderBy(*order))
     combine = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.min: F.least, F.max: F.greatest}
-    return rows.join(carried, [*keys, "block"]).withColumns(
+    return rows.join(carried, [*keys, "block"], "left").withColumns(
         {
             f"running_{name}": combine[total](F.col(f"running_{name}"), total(name).over(so_far))
             for name, total in totals.items()
@@ -104,7 +103,8 @@ def _runs_in_blocks(
                 "through": so_far.over(_so_far(in_block)).cast("long"),
             }
         )
-        .withColumns({"starts": _fails(continues(before, row)), "ends": _fails(continues(row, after))})
+        .withColumn("starts", _fails(continues(before, row)))
+        .withColumn("ends", _fails(continues(row, after)))
         .where(F.col("starts") | ends)
         .withColumns({"opens_block": before.isNull(), "passed": F.col("through") - own, "end": end})
         .withColumn("end", F.when(ends, F.col("end")).otherwise(F.lead("end").over(in_block)))

@@ -4,16 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickladder.functions import json_values
+from tickladder.functions.columns import struct_of, with_costly_columns
 from tickladder.functions.json_values import PLAIN_NUMBER, PLAIN_STRING
 from tickladder.functions.numbers import is_finite
 from tickladder.functions.times import floor_within_second
-from tickladder.operators.messages import with_fields
+from tickladder.operators.messages import encode_ticks
 from tickladder.operators.ordering import id_block, neighbour_pairs
 
 
 def check_polls(polls: DataFrame) -> DataFrame:
     """Add each poll's `symbol`, `price` and stamp `ts`, and a `reason` if it is no valid tick."""
-    answers = with_fields(polls, message=_quote(F.col("body")))
+    answers = with_costly_columns(polls, message=_quote(F.col("body")))
     stamp = floor_within_second("fetched_at", F.col("poll_ms"))
     stamped = answers.select("*", "message.*", stamp.alias("ts"))
     return stamped.withColumn("reason", _reject_reason()).drop("message")
@@ -30,18 +31,21 @@ def sent_ticks(checked: DataFrame) -> DataFrame:
     return pairs.where(~is_repeat).select("collector_id", "after.*")
 
 
+def tick_messages(ticks: DataFrame) -> DataFrame:
+    """Messages for polled ticks. In a folder, the collector is the shard, the poll the offset."""
+    positions = {"collector_id": "shard_id", "poll_id": "msg_offset"}
+    return encode_ticks(ticks.withColumnsRenamed(positions))
+
+
 def _quote(body: Column) -> Column:
     """The `symbol` and `price` of an answer; null unless it is one whole JSON object."""
 
-    def quote(symbol: Column, price: Column) -> Column:
-        return F.struct(symbol.alias("symbol"), price.alias("price"))
-
     def checked(found: Column) -> Column:
         symbol = json_values.as_string(found["symbol"], json_values.member(body, "symbol"))
-        return quote(symbol, json_values.to_number(found["price"]))
+        return struct_of(symbol=symbol, price=json_values.to_number(found["price"]))
 
     def typed(found: dict[str, Column]) -> Column:
-        return quote(found["symbol"], found["price"].try_cast("double"))
+        return struct_of(symbol=found["symbol"], price=found["price"].try_cast("double"))
 
     layout = {"symbol": PLAIN_STRING, "price": f'"{PLAIN_NUMBER}"'}
     return F.coalesce(

@@ -48,7 +48,7 @@ def score_against(ticks: DataFrame, entries: DataFrame) -> DataFrame:
     so repeats on either side don't multiply. Takes tables or watermarked streams.
     """
     versions = entries.groupBy(*WINDOW_KEY, "avg_price", "std_price").count()
-    # Ticks go on the right: there, a stream join only looks finished rows up and doesn't store them.
+    # Ticks go on the right, where a stream join looks finished rows up without storing them.
     matched = versions.join(price_ranges(ticks), ["ts", "symbol"])
     return matched.groupBy(*WINDOW_KEY).agg(F.max(range_zscore()).alias("zscore_price"))
 

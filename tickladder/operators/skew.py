@@ -1,8 +1,8 @@
 """Size checks for work that needs a whole group of rows in one task.
 
 Most operators pre-aggregate and need no check. Those that must sort a group, or hold it, first
-count the groups in a pass that combines on the map side. A group is hot if it is larger than an
-average shuffle partition or than `spark.tickladder.maxGroupRows`; it then takes another, equally
+count the groups in a pass that combines on the map side. A group is hot if it is larger than one
+core's share of the rows or than `spark.tickladder.maxGroupRows`; it then takes another, equally
 exact way that spreads it over many tasks.
 """
 
@@ -19,28 +19,34 @@ MAX_GROUP_ROWS_SETTING = "spark.tickladder.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 2_000_000
 # Splitting a group smaller than this costs more than it saves.
 _HARMLESS_GROUP_ROWS = 100_000
+_MAX_BROADCAST_KEYS = 100_000
 
 
 @dataclass(frozen=True)
 class GroupSizes:
-    """The `largest` group, the `limit` for one task, and `tasks` enough to stay within it."""
+    """The rows of the `largest` group and in `total`, and the `limit` for one task."""
 
     largest: int
+    total: int
     limit: int
-    tasks: int
 
     @property
     def has_hot_group(self) -> bool:
         return self.largest > self.limit
 
+    @property
+    def task_loads(self) -> int:
+        """How often the limit fits into the total. There can't be more hot groups than this."""
+        return ceil(self.total / self.limit)
+
 
 def measure_groups(rows: DataFrame, keys: Sequence[Column | str]) -> GroupSizes:
-    partitions = _shuffle_partitions(rows)
-    ceiling = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
+    spark = rows.sparkSession
+    ceiling = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
     sizes = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
     largest, total = (size or 0 for size in sizes)
-    limit = min(ceiling, max(_HARMLESS_GROUP_ROWS, total // partitions))
-    return GroupSizes(largest, limit, max(partitions, ceil(total / limit)))
+    share = total // spark.sparkContext.defaultParallelism
+    return GroupSizes(largest, total, min(ceiling, max(_HARMLESS_GROUP_ROWS, share)))
 
 
 def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -49,7 +55,21 @@ def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, D
     if not sizes.has_hot_group:
         return rows, None
     hot = checkpointed(rows.groupBy(*keys).count().where(F.col("count") > sizes.limit))
-    return rows.join(hot, list(keys), "left_anti"), rows.join(hot, list(keys), "left_semi")
+    if sizes.task_loads <= _MAX_BROADCAST_KEYS:
+        hot = F.broadcast(hot)
+    return skew_join(rows, hot, keys, "left_anti"), skew_join(rows, hot, keys, "left_semi")
+
+
+def skew_join(
+    many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A join whose hot keys adaptive execution can spread over many tasks.
+
+    Spark does that only if both sides come straight from a shuffle and no later step relies on the
+    join's partitioning. An extra key that nothing else uses ensures both.
+    """
+    left, right = (side.withColumn("own_key", F.hash(*keys)) for side in (many, few))
+    return left.join(right, [*keys, "own_key"], how).drop("own_key")
 
 
 def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
@@ -57,12 +77,12 @@ def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
     return rows.repartition(_shuffle_partitions(rows), *keys).groupBy(*keys)
 
 
-def range_blocks(rows: DataFrame, order: Sequence[str], tasks: int) -> DataFrame:
+def range_blocks(rows: DataFrame, order: Sequence[str], sizes: GroupSizes) -> DataFrame:
     """Cut the sorted rows into blocks of equal size, numbered in a `block` column.
 
     The cuts come from a sample, so the result is checkpointed: every reader sees the same ones.
     """
-    ranges = rows.repartitionByRange(tasks, *order)
+    ranges = rows.repartitionByRange(max(_shuffle_partitions(rows), sizes.task_loads), *order)
     return checkpointed(ranges.withColumn("block", F.spark_partition_id().cast("long")))
 
 
@@ -78,7 +98,7 @@ def ordered_blocks(
     if not sizes.has_hot_group:
         return rows.withColumns({"block": block, "copies": F.lit(1)})
     distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    return range_blocks(distinct, [*keys, *order], sizes.tasks)
+    return range_blocks(distinct, [*keys, *order], sizes)
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:

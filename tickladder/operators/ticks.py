@@ -94,7 +94,8 @@ def ticks_from_events(events: DataFrame, step_s: int) -> DataFrame:
 def last_verdicts(reviews: DataFrame) -> DataFrame:
     """The last decided verdict on each tick that has one: `tick_id` and `is_bad`."""
     decided = reviews.where(F.col("is_bad").isNotNull())
-    return last_per_key(decided, ["tick_id"], ["reviewed_at", "review_id"]).select("tick_id", "is_bad")
+    verdicts = last_per_key(decided, ["tick_id"], ["reviewed_at", "review_id"])
+    return verdicts.select("tick_id", "is_bad")
 
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:

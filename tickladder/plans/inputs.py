@@ -16,8 +16,8 @@ def path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, path(data_dir, name), name)
+def table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, path(data_dir, name), name, spread)
 
 
 def ticks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from tickladder.plans import shared_sql as sql
 
 FORWARD_FILLED_PRICES = f"""
     WITH reach AS (
-        SELECT *, unnest(range((us + 4999999) // 5000000 * 5000000, us + 60000000, 5000000)) AS point
+        SELECT *,
+               unnest(range((us + 4999999) // 5000000 * 5000000, us + 60000000, 5000000)) AS point
         FROM {sql.DISTINCT_TICKS})
     SELECT symbol, make_timestamp(point) AS grid_ts, price, tick_id, make_timestamp(us) AS source_ts
     FROM reach
@@ -16,7 +17,7 @@ TIME_WEIGHTED_STATS = f"""
                     AS until
         FROM {sql.DISTINCT_TICKS}),
     pieces AS (
-        SELECT symbol, start, price, (least(until, start + 300000000) - greatest(us, start)) AS stood
+        SELECT symbol, start, price, least(until, start + 300000000) - greatest(us, start) AS stood
         FROM (SELECT *, unnest(range(us // 300000000 * 300000000, until, 300000000)) AS start
               FROM spans WHERE until > us)),
     means AS (
@@ -61,7 +62,8 @@ BAND_BREAKOUTS = f"""
         FROM {sql.window_stats(sql.PRICED_TICKS)} WHERE window_label = '5m' AND std_price > 0.0001),
     slots AS (SELECT symbol, us // 50000000 * 50000000 AS us, price FROM {sql.PRICED_TICKS})
     SELECT symbol, make_timestamp(us) AS ts, lower_band, upper_band, count(price) AS ticks,
-           count(*) FILTER (price < lower_band) AS below, count(*) FILTER (price > upper_band) AS above
+           count(*) FILTER (price < lower_band) AS below,
+           count(*) FILTER (price > upper_band) AS above
     FROM bands LEFT JOIN slots USING (symbol, us) GROUP BY ALL"""
 
 MEAN_CROSSOVERS = f"""

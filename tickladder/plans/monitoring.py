@@ -5,18 +5,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tickladder.analytics import audits, feed
 from tickladder.operators import messages
 from tickladder.plans import inputs
+from tickladder.sources.tables import read_table
 
 _TOPICS = ("tick_messages", "stats_messages", "zscore_messages")
 
 
 def collector_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per collector and hour, how many polls failed, were skipped or became ticks."""
-    return feed.poll_outcomes(inputs.table(spark, data_dir, "poll_responses"))
+    return feed.poll_outcomes(inputs.table(spark, data_dir, "poll_responses", spread=True))
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the three topics have lost."""
-    return feed.lost_offsets({name: inputs.records(spark, data_dir, name) for name in _TOPICS})
+    paths = {name: inputs.path(data_dir, name) for name in _TOPICS}
+    logs = {name: read_table(spark, path, "log_records") for name, path in paths.items()}
+    return feed.lost_offsets(logs)
 
 
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

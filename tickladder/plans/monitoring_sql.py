@@ -77,7 +77,8 @@ SCORING_COVERAGE = f"""
     SELECT symbol, window_label, count(*) AS ticks,
            count(*) FILTER (outcome = 'off_grid') AS off_grid,
            count(*) FILTER (outcome = 'no_history') AS no_history,
-           count(*) FILTER (outcome = 'flat') AS flat, count(*) FILTER (outcome = 'scored') AS scored
+           count(*) FILTER (outcome = 'flat') AS flat,
+           count(*) FILTER (outcome = 'scored') AS scored
     FROM cases GROUP BY ALL"""
 
 PUBLISHED_AGAINST_COMPUTED_MEANS = f"""
@@ -113,7 +114,8 @@ TOPIC_AGAINST_STORE = f"""
         SELECT symbol, us, window_label, max(z) AS kept, count(*) AS copies FROM {sql.STORED_ROWS}
         WHERE {sql.IS_ROUTED} AND isfinite(z) GROUP BY ALL)
     SELECT symbol, window_label, make_timestamp(us)::DATE AS utc_date,
-           count(*) FILTER (kept IS NULL) AS topic_only, count(*) FILTER (sent IS NULL) AS store_only,
+           count(*) FILTER (kept IS NULL) AS topic_only,
+           count(*) FILTER (sent IS NULL) AS store_only,
            count(*) FILTER (abs(sent - kept) <= 1e-9) AS agreeing,
            count(*) FILTER (abs(sent - kept) > 1e-9) AS differing,
            count(*) FILTER (copies > 1) AS doubled

@@ -11,7 +11,7 @@ LABELS = ("30s", "1m", "5m", "15m", "30m", "1h")
 STANDARD_RUNGS = """(
     SELECT window_label, length_s * 1000000::BIGINT AS length, slide_s * 1000000::BIGINT AS slide
     FROM (VALUES ('30s', 30, 5), ('1m', 60, 10), ('5m', 300, 50), ('15m', 900, 120),
-                 ('30m', 1800, 300), ('1h', 3600, 600)) AS rungs(window_label, length_s, slide_s))"""
+                 ('30m', 1800, 300), ('1h', 3600, 600)) rungs(window_label, length_s, slide_s))"""
 
 TIMED_TICKS = """(
     SELECT tick_id, symbol, price, epoch_us(ts) AS us, epoch_us(received_at) AS received
@@ -29,7 +29,8 @@ STORED_ROWS = """(
            epoch_us(loaded_at) AS loaded
     FROM stored_scores WHERE symbol IS NOT NULL AND ts IS NOT NULL)"""
 FINITE_SCORES = f"""(
-    SELECT symbol, us, window_label, max(z) AS z FROM {STORED_ROWS} WHERE isfinite(z) GROUP BY ALL)"""
+    SELECT symbol, us, window_label, max(z) AS z
+    FROM {STORED_ROWS} WHERE isfinite(z) GROUP BY ALL)"""
 
 MINUTE_CLOSES = f"""(
     SELECT symbol, us // 60000000 AS minute, arg_max(price, (us, tick_id)) AS close
@@ -106,7 +107,8 @@ def _entries(topic: str, array: str, numbers: tuple[str, ...]) -> str:
                {_json_text(entry("window"))} AS window_label, {figures},
                [appended, shard_id, msg_offset, entry_no] AS place
         FROM (SELECT *, unnest(items) AS entry, generate_subscripts(items, 1) AS entry_no
-              FROM (SELECT *, json_extract(doc, '$.{array}[*]') AS items FROM {_messages(topic)})))"""
+              FROM (SELECT *, json_extract(doc, '$.{array}[*]') AS items
+                    FROM {_messages(topic)})))"""
 
 
 _PRICE = _json_number("doc -> 'price'")

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickladder.functions.times import plus_seconds
-from tickladder.operators.messages import ENTRY_ORDER, STATS_FIGURES, score_entries, stats_entries
+from tickladder.operators.messages import (
+    ENTRY_ORDER,
+    STATS_FIGURES,
+    decode_ticks,
+    score_entries,
+    stats_entries,
+)
 from tickladder.operators.moving_stats import SERIES_KEY, WINDOW_KEY
 from tickladder.operators.ticks import last_per_key
 from tickladder.plans import inputs
@@ -19,6 +25,7 @@ from tickladder.sources.topics import FolderTopic
 from tickladder.storage import new_workspace
 from tickladder.streaming import alerts, loading, replay, scoring, stats, ticks
 from tickladder.streaming.chain import start_chain
+from tickladder.streaming.extraction import start_extraction
 from tickladder.streaming.runner import StreamSettings
 
 logger = logging.getLogger(__name__)
@@ -26,6 +33,16 @@ logger = logging.getLogger(__name__)
 _DELIVERY_INTERVAL = timedelta(minutes=15)
 
 
+def stream_extract_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collector, symbol and stamp of each tick that a stream of the responses publishes."""
+    output, settings = _backlog_run(spark, "extract")
+    source = ParquetSource(inputs.path(data_dir, "poll_responses"), "poll_responses")
+    published = FolderTopic(f"{output}/ticks")
+    start_extraction(spark, source, published, output, settings).wait()
+    sent = decode_ticks(published.read(spark))
+    return sent.select(F.col("shard_id").alias("collector_id"), "symbol", "ts")
+
+
 def moving_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last statistics message of each symbol and window end, streamed from the tick topic."""
     output, settings = _backlog_run(spark, "moving-stats")
@@ -69,8 +86,8 @@ def stream_chain_job(spark: SparkSession, data_dir: str, settled_after_s: int =
 def load_zscores_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current score per key, after the z-score topic was merged into the store."""
     output, settings = _backlog_run(spark, "upsert")
-    source, store = inputs.topic(data_dir, "zscore_messages"), inputs.path(data_dir, "stored_scores")
-    routes = inputs.routes(spark, data_dir)
+    source, routes = inputs.topic(data_dir, "zscore_messages"), inputs.routes(spark, data_dir)
+    store = inputs.path(data_dir, "stored_scores")
     loading.start_upserting(spark, source, routes, store, output, settings).wait()
     return loading.current_scores_table(output).read(spark).drop("position")
 
@@ -78,7 +95,7 @@ def load_zscores_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_from_latest(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Per shard, what a loader skipped and consumed that first started at the log's end at the cutoff.
+    """Per shard, what a loader skips and consumes if it starts from the log's end at the cutoff.
 
     The loader is stopped after each delivery, so all later records arrive while it is down.
     """
@@ -108,7 +125,7 @@ def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_provisional_feed(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """The log of running statistics when the archive arrives in four deliveries around the cutoff."""
+    """The log of running statistics as the archive arrives in four deliveries around the cutoff."""
     output, settings = _backlog_run(spark, "provisional")
     for _, inbox in _deliver_archive(spark, data_dir, output, cutoff):
         stats.start_provisional_log(spark, inbox, output, settings).wait()
@@ -137,7 +154,8 @@ def stream_zscore_from_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One tick per symbol and 100 ms, streamed from the tick topic."""
     output, settings = _backlog_run(spark, "dedup")
-    ticks.start_deduplication(spark, inputs.topic(data_dir, "tick_messages"), output, settings).wait()
+    source = inputs.topic(data_dir, "tick_messages")
+    ticks.start_deduplication(spark, source, output, settings).wait()
     return ticks.grid_ticks_table(output).read(spark)
 
 

@@ -1,6 +1,7 @@
 """The final results of the streaming plans, stated in DuckDB's SQL."""
 
 from tickladder.plans import shared_sql as sql
+from tickladder.plans.ingest_sql import POLL_OUTCOMES
 
 _KEY = "symbol, make_timestamp(us) AS ts, window_label"
 _ENTRIES = "(count(*) OVER (PARTITION BY symbol, us))::INT AS entries"
@@ -17,6 +18,10 @@ _DELIVERED_TICKS = f"""(
                    ELSE 4 END AS delivery
     FROM {sql.PRICED_TICKS})"""
 
+DISTINCT_POLL_STAMPS = f"""
+    SELECT DISTINCT collector_id, symbol, make_timestamp(us) AS ts
+    FROM {POLL_OUTCOMES} WHERE outcome IN ('sent', 'skipped')"""
+
 LIVE_WINDOW_STATS = f"""
     SELECT {_KEY}, avg_price, std_price, {_ENTRIES} FROM {sql.window_stats(sql.LIVE_TICKS)}"""
 
@@ -80,7 +85,8 @@ PROVISIONAL_STATS = f"""
 STATS_WITHOUT_LATE_TICKS = f"""
     WITH cutoffs AS (
         SELECT delivery,
-               max(max(us)) OVER (ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               max(max(us))
+                 OVER (ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
                  - 10000000 AS cutoff
         FROM {_DELIVERED_TICKS} GROUP BY delivery)
     SELECT symbol, make_timestamp(end_us) AS ts, window_label, count(*) AS ticks,
@@ -114,7 +120,8 @@ MINUTE_BARS = f"""
 
 FEED_SESSIONS = f"""
     WITH steps AS (
-        SELECT *, us - lag(us) OVER (PARTITION BY symbol ORDER BY us) AS gap FROM {sql.TIMED_TICKS}),
+        SELECT *, us - lag(us) OVER (PARTITION BY symbol ORDER BY us) AS gap
+        FROM {sql.TIMED_TICKS}),
     numbered AS (
         SELECT *, count(*) FILTER (gap > 60000000) OVER (PARTITION BY symbol ORDER BY us) AS n
         FROM steps)

@@ -4,6 +4,11 @@ from tickladder.sinks.tables import Table
 from tickladder.sources.tables import SCHEMAS
 
 
+def poll_quarantine(output: str) -> Table:
+    """For answers of the ticker service."""
+    return Table(f"{output}/poll_quarantine", f"{SCHEMAS['poll_responses']}, reason string")
+
+
 def record_quarantine(output: str) -> Table:
     """For whole log records."""
     return Table(f"{output}/quarantine", f"{SCHEMAS['log_records']}, reason string")

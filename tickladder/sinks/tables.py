@@ -128,7 +128,7 @@ class Table:
 
     def _with_partitions(self, rows: DataFrame) -> DataFrame:
         derived = self._derived_partitions()
-        return rows.select("*", *(_TIME_PARTITIONS[n][1](self.time_column).alias(n) for n in derived))
+        return rows.withColumns({n: _TIME_PARTITIONS[n][1](self.time_column) for n in derived})
 
     def _names(self) -> list[str]:
         return StructType.fromDDL(self.columns).fieldNames()
@@ -139,4 +139,4 @@ class Table:
 
 def replace_by_key(keys: Sequence[str]) -> Merge:
     """The merge in which a change replaces the stored row with its key."""
-    return lambda stored, changes: stored.join(changes, list(keys), "left_anti").unionByName(changes)
+    return lambda old, new: old.join(new, list(keys), "left_anti").unionByName(new)

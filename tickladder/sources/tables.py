@@ -75,4 +75,6 @@ def _spread(rows: DataFrame, file_size: int | None) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if file_size is None or file_size > cores * _SMALLEST_SPLIT_BYTES * 3 // 4:
         return rows
-    return rows.repartition(cores, F.shiftright("_metadata.row_index", 10))
+    # A stored row takes some tens of bytes, so this gives each core several stretches.
+    stretch_rows = max(256, file_size // cores // 128)
+    return rows.repartitionById(cores, (F.col("_metadata.row_index") / stretch_rows).cast("int"))

@@ -55,9 +55,10 @@ class FolderTopic:
         saved = f"{checkpoint}/start-{hashlib.sha256(self.path.encode()).hexdigest()[:16]}"
         if not storage.exists(spark, f"{saved}/_SUCCESS"):
             shards = self.read(spark).groupBy("shard_id")
-            ends = shards.agg(F.max("msg_offset").alias("end_offset"), F.count("*").alias("skipped"))
-            ends.write.mode("overwrite").parquet(saved)
-        return spark.read.schema("shard_id bigint, end_offset bigint, skipped bigint").parquet(saved)
+            totals = F.max("msg_offset").alias("end_offset"), F.count("*").alias("skipped")
+            shards.agg(*totals).write.mode("overwrite").parquet(saved)
+        columns = "shard_id bigint, end_offset bigint, skipped bigint"
+        return spark.read.schema(columns).parquet(saved)
 
     def replace(self, messages: DataFrame) -> None:
         """Make `messages` the content of a job's own topic, so that a rerun adds no duplicates."""
@@ -123,11 +124,13 @@ Topic = FolderTopic | KafkaTopic
 
 
 def _with_file_positions(records: DataFrame) -> DataFrame:
-    return records.select(
-        F.coalesce("shard_id", F.xxhash64("_metadata.file_name")).alias("shard_id"),
-        F.coalesce("msg_offset", "_metadata.row_index").alias("msg_offset"),
-        "appended_at",
-        "payload",
+    in_file = {
+        "shard_id": F.xxhash64("_metadata.file_name"),
+        "msg_offset": F.col("_metadata.row_index"),
+    }
+    # Unlike `coalesce`, this leaves the columns nullable, as a stream's stored state expects them.
+    return records.withColumns(
+        {n: F.when(F.isnull(n), place).otherwise(F.col(n)) for n, place in in_file.items()}
     )
 
 

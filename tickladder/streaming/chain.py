@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from tickladder.ladder import STANDARD_LADDER, Ladder
+from tickladder.ladder import STANDARD_LADDER, Ladder, common_pane_s
 from tickladder.operators.routing import Routes
 from tickladder.sinks.targets import Targets
 from tickladder.sources.topics import Topic
@@ -34,9 +34,10 @@ def start_chain(
     the stages' relative speed doesn't matter and any one of them can be stopped and resumed. On
     live input they run side by side; on a backlog, each starts when the one before has ended.
     """
+    grid_s = common_pane_s(ladder)
     starters = {
         "stats": lambda own: start_closed_windows(spark, ticks, stats, own, ladder),
-        "score": lambda own: start_scoring(spark, ticks, stats, scores, own),
+        "score": lambda own: start_scoring(spark, ticks, stats, scores, own, grid_s=grid_s),
         "load": lambda own: start_loading(spark, scores, routes, targets, output, own, ladder),
     }
     if unknown := set(stages) - set(starters):

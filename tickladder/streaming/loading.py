@@ -87,7 +87,8 @@ def start_loading(
 
 
 def current_scores_table(output: str) -> Table:
-    return Table(f"{output}/current_scores", f"{SCORE_COLUMNS}, origin string, {_POSITION}", BY_HOUR)
+    columns = f"{SCORE_COLUMNS}, origin string, {_POSITION}"
+    return Table(f"{output}/current_scores", columns, BY_HOUR)
 
 
 def start_upserting(
@@ -156,5 +157,6 @@ def _merge_current(stored: DataFrame, changes: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     keys = stored.unionByName(changes).groupBy(*WINDOW_KEY)
-    merged = keys.agg(F.max(F.struct("position", "zscore_price")).alias("last"), origin.alias("origin"))
+    last = F.max(F.struct("position", "zscore_price"))
+    merged = keys.agg(last.alias("last"), origin.alias("origin"))
     return merged.select(*WINDOW_KEY, "last.*", "origin")

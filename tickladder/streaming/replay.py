@@ -7,6 +7,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickladder.operators.skew import skew_join
+
 
 def split_by_arrival(rows: DataFrame, column: str, cuts: Sequence[datetime]) -> list[DataFrame]:
     """The rows before the first cut, between each two, and from the last one on."""
@@ -25,7 +27,7 @@ def split_log(records: DataFrame, moment: datetime) -> tuple[DataFrame, DataFram
     """
     taken = records.where(F.col("appended_at") < F.lit(moment))
     ends = taken.groupBy("shard_id").agg(F.max("msg_offset").alias("end_offset"))
-    marked = records.join(ends, "shard_id", "left")
+    marked = skew_join(records, ends, ["shard_id"], "left")
     was_held = F.coalesce(F.col("msg_offset") <= F.col("end_offset"), F.lit(False))
     return marked.where(was_held).drop("end_offset"), marked.where(~was_held).drop("end_offset")
 

@@ -24,14 +24,18 @@ def start_scoring(
     scores: Topic,
     settings: StreamSettings,
     console: bool = False,
+    grid_s: int | None = None,
 ) -> RunningJob:
     """Join ticks to the statistics published for their instant, and publish their z-scores.
 
     An instant's one message goes out when both streams have passed it by the lateness bound. With
-    `console`, a second stream prints the published messages, so the join doesn't run twice.
+    `console`, a second stream prints the published messages, so the join doesn't run twice. If
+    all windows are known to end on multiples of `grid_s`, other ticks need not be kept in state.
     """
 
     def build(tick_events: DataFrame, entries: DataFrame) -> DataStreamWriter:
+        if grid_s:
+            tick_events = tick_events.where(F.col("ts") == floor_time("ts", grid_s))
         return scores.stream_writer(encode_scores(nest_scores(score_against(tick_events, entries))))
 
     feeds = [tick_feed(ticks, timed), stats_feed(stats)]

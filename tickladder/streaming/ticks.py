@@ -17,7 +17,9 @@ from tickladder.streaming.feeds import tick_feed
 from tickladder.streaming.runner import RunningJob, Source, StreamSettings
 
 # Merges sessions on the map side, so a busy symbol's ticks aren't all shuffled to one task.
-_LOCAL_SESSION_MERGE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_LOCAL_SESSION_MERGE = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
+}
 
 
 def grid_ticks_table(output: str) -> Table:
@@ -40,7 +42,8 @@ def start_deduplication(
     keys = ["symbol", "grid_ts"]
 
     def append(batch: DataFrame, _: str) -> None:
-        on_grid = batch.select("symbol", floor_time("ts", step_s).alias("grid_ts"), *RECORD_ORDER, "price")
+        grid_ts = floor_time("ts", step_s).alias("grid_ts")
+        on_grid = batch.select("symbol", grid_ts, *RECORD_ORDER, "price")
         firsts = first_per_key(on_grid, keys, RECORD_ORDER).select(*keys, "price")
         grid_ticks_table(output).insert_missing(firsts, keys)
 
@@ -66,7 +69,8 @@ def start_price_bars(
         bars_table(output).upsert(bars, replace_by_key(["symbol", "minute_start"]))
 
     events = runner.revisable_events(spark, tick_feed(ticks, priced), settings)
-    return runner.start_batches(minute_bars(events, ["ts", *RECORD_ORDER]), upsert, settings, "update")
+    revised = minute_bars(events, ["ts", *RECORD_ORDER])
+    return runner.start_batches(revised, upsert, settings, "update")
 
 
 def start_sessions(
@@ -92,7 +96,8 @@ def read_sessions(spark: SparkSession, output: str, checkpoint: str, gap_s: int
     sessions = _ended_sessions(output).read(spark)
     if storage.exists(spark, f"{checkpoint}/state"):
         state = spark.read.format("statestore").load(checkpoint)
-        sessions = sessions.union(state.select("key.symbol", "value.min", "value.max", "value.count"))
+        still_open = state.select("key.symbol", "value.min", "value.max", "value.count")
+        sessions = sessions.union(still_open)
     newest = sessions.agg(F.max(F.unix_micros("last_ts"))).first()[0]
     return sessions.withColumn("silent", F.lit(newest) - F.unix_micros("last_ts") > gap_s * MICROS)
 
