@@ -2,10 +2,14 @@ import os
 
 import pytest
 
-from tests.odd_tables import write_odd_tables
+from tests.odd_tables import odd_tables
+from tests.support import write_tables
 from tickladder.operators.skew import MAX_GROUP_ROWS_SETTING
 from tickladder.session import build_session
 
+# Tests run thousands of tiny jobs, for which the optimising compiler never pays off.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,7 +19,10 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.extraJavaOptions": _QUICK_JVM,
+            "spark.default.parallelism": "3",
+            "spark.sql.shuffle.partitions": "3",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -40,8 +47,23 @@ def medium_dir():
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory):
-    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+def large_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_rows():
+    return odd_tables()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory, odd_rows):
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture

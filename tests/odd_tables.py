@@ -6,30 +6,26 @@ that runs, gaps and windows cross the blocks that the operators cut them into.
 
 import json
 import random
-from pathlib import Path
 
-from tests.support import INF, NAN, at, message, write_tables
+from tests.support import INF, NAN, at, message
 
 SYMBOLS = {"AAA": 60_000.0, "aaa": 1.0, "AAA ": 35.0, "": 0.00004, "Ａ/Ｂ": 900.0}
 LABELS = ["30s"] * 4 + ["1m"] * 3 + ["5m"] * 3 + ["15m", "30m", "1h", "4h", "5m "]
+ODD_NUMERALS = ["-.5", "+7.", "1,5", "", None, "NaN", "1e999", True, "1d"]
 # Deliberately broken payloads, made up for the tests.
 BROKEN = [None, b"", b"ping", b"\xff\xfe{", b"[]", b"null", b"7", b"{}", b'{"symbol": "AAA", "ti']
 
 
-def write_odd_tables(folder: Path, seed: int = 7) -> str:
+def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     draw = random.Random(seed)
     ticks = _ticks(draw)
-    return write_tables(
-        folder,
+    return dict(
         price_ticks=ticks,
         poll_responses=_polls(draw),
         tick_messages=_log(draw, 1500, _tick_fields),
         stats_messages=_log(draw, 700, _stats_fields),
         zscore_messages=_log(draw, 900, _score_fields),
-        stored_scores=[
-            (n, _or_null(draw, at(_moment(draw))), _symbol(draw), draw.choice(LABELS), _score(draw), at(n % 9))
-            for n in range(2500)
-        ],
+        stored_scores=[_stored_score(draw, score_id) for score_id in range(2500)],
         tick_reviews=[
             (n, draw.choice(ticks[:300])[0], draw.choice([True, False, False, None]), at(n % 3))
             for n in range(500)
@@ -84,6 +80,11 @@ def _score(draw: random.Random) -> float | None:
     return draw.choice([None, NAN, INF, 0.0, 1.0, 3.0, -3.0] + [draw.gauss(0.3, 2.5)] * 25)
 
 
+def _stored_score(draw: random.Random, score_id: int) -> tuple:
+    ts, symbol = _or_null(draw, at(_moment(draw))), _symbol(draw)
+    return score_id, ts, symbol, draw.choice(LABELS), _score(draw), at(score_id % 9)
+
+
 def _ticks(draw: random.Random) -> list[tuple]:
     rows = []
     for tick_id in draw.sample(range(10_000), 2000):
@@ -102,8 +103,8 @@ def _polls(draw: random.Random) -> list[tuple]:
         collector = draw.randrange(6)
         symbol = draw.choice([list(SYMBOLS)[collector % 4]] * 30 + [None, 17, "17"])
         number = 100 + draw.gauss(0, 1)
-        odd_prices = [number, f"{number:e}", "-.5", "+7.", "1,5", "", None, "NaN", "1e999", True, "1d"]
-        body = json.dumps({"symbol": symbol, "price": draw.choice([f"{number:.8f}"] * 40 + odd_prices)})
+        prices = [f"{number:.8f}"] * 40 + [number, f"{number:e}", *ODD_NUMERALS]
+        body = json.dumps({"symbol": symbol, "price": draw.choice(prices)})
         body = draw.choice([body] * 40 + [None, "", body[:-1], f"[{body}]", body + body, "<p>"])
         status = draw.choice([200] * 20 + [None, 399, 400, 503])
         grid = [100, 300, 1000, 5000, 500, draw.choice([0, -100, 200])][collector]
@@ -115,7 +116,8 @@ def _log(draw: random.Random, size: int, fields) -> list[tuple]:
     rows, offsets = [], {0: 65_400, 1: 0, -3: 2**32 - 50}
     for _ in range(size):
         shard, symbol, moment = draw.choice([0, 0, 1, -3]), _symbol(draw), _moment(draw)
-        stamps = [at(moment).replace(tzinfo=None).isoformat(), int(at(moment).timestamp()), "soon", None]
+        zoneless = at(moment).replace(tzinfo=None).isoformat()
+        stamps = [zoneless, int(at(moment).timestamp()), "soon", None]
         odd_stamp = {"timestamp": draw.choice(stamps)} if draw.random() < 0.08 else {}
         payload = message(moment, symbol, **fields(draw, symbol), **odd_stamp)
         if draw.random() < 0.08:

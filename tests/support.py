@@ -1,18 +1,22 @@
-"""Building small input tables, and comparing results."""
+"""Building small input tables, stopping jobs halfway, and comparing results."""
 
 import json
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 MIDNIGHT = datetime(2025, 3, 1, tzinfo=UTC)
 NAN, INF = float("nan"), float("inf")
 
+_TOLERANCE = 1e-7
 _ID, _INT, _TEXT, _NUMBER = pa.int64(), pa.int32(), pa.string(), pa.float64()
 _TIME = pa.timestamp("us", "UTC")
 _LOG = {"shard_id": _ID, "msg_offset": _ID, "appended_at": _TIME, "payload": pa.binary()}
@@ -56,16 +60,37 @@ def at(seconds: float) -> datetime:
 
 def message(seconds: float, symbol: str | None, **fields) -> bytes:
     stamp = at(seconds).isoformat().replace("+00:00", "Z")
-    return json.dumps({"timestamp": stamp, "symbol": symbol, **fields}).encode()
+    return json.dumps({"symbol": symbol, **fields, "timestamp": stamp} | fields).encode()
+
+
+def frame(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
+    return spark.createDataFrame(_arrow_table(name, rows))
+
+
+def tick_frame(spark: SparkSession, prices: list[tuple], symbol: str = "A") -> DataFrame:
+    """Punctual ticks of one symbol, from pairs of seconds and price."""
+    return frame(spark, "price_ticks", tick_rows(prices, symbol))
+
+
+def tick_rows(prices: list[tuple], symbol: str = "A", first_id: int = 0) -> list[tuple]:
+    numbered = enumerate(prices, first_id)
+    return [(n, symbol, price, at(seconds), at(seconds)) for n, (seconds, price) in numbered]
+
+
+def log_rows(payloads: list[bytes | None], first_offset: int = 0) -> list[tuple]:
+    return [(0, n, at(n), payload) for n, payload in enumerate(payloads, first_offset)]
 
 
 def write_file(path: Path, name: str, rows: list[tuple]) -> str:
-    schema = pa.schema(TABLES[name])
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema), path)
+    pq.write_table(_arrow_table(name, rows), path)
     return str(path)
 
 
+def read_rows(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
     """Write all input tables; those that aren't given are empty."""
     for name in TABLES:
@@ -73,6 +98,22 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+@contextmanager
+def stopped_at(owner: type, method: str, after: bool = False):
+    """Kill the job in the block when it first calls the method, or just `after` that call."""
+    original = getattr(owner, method)
+
+    def stop(*arguments, **options):
+        if after:
+            original(*arguments, **options)
+        raise RuntimeError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, method, stop)
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in TABLES:
@@ -90,7 +131,7 @@ def rows_of(result: DataFrame | pa.Table | list[tuple]) -> list[tuple]:
     return sorted(result, key=_sort_key)
 
 
-def assert_same_rows(actual, expected, tolerance: float = 1e-7) -> None:
+def assert_same_rows(actual, expected, tolerance: float = _TOLERANCE) -> None:
     actual, expected = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual, expected):
         assert _is_close(got, wanted, tolerance), f"{got} != {wanted}"
@@ -101,8 +142,28 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
     """Compare column names, types and rows; return the number of rows."""
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
     assert _layout(actual) == _layout(expected), f"{_layout(actual)} != {_layout(expected)}"
-    assert_same_rows(actual, expected)
-    return actual.num_rows
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    for name, got, wanted in zip(actual.column_names, _sorted(actual), _sorted(expected)):
+        assert got.is_null().equals(wanted.is_null()), f"{name} differs in its nulls"
+        if pa.types.is_floating(got.type):
+            np.testing.assert_allclose(got, wanted, _TOLERANCE, _TOLERANCE / 10, err_msg=name)
+        elif pa.types.is_nested(got.type):
+            assert _is_close(got.to_pylist(), wanted.to_pylist(), _TOLERANCE), f"{name} differs"
+        else:
+            np.testing.assert_array_equal(got.drop_null(), wanted.drop_null(), err_msg=name)
+    return len(actual)
+
+
+def _arrow_table(name: str, rows: list[tuple]) -> pa.Table:
+    schema = pa.schema(TABLES[name])
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
+def _sorted(table: pa.Table) -> list[pa.ChunkedArray]:
+    """The columns, with the rows sorted by their exact values first."""
+    flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
+    flat.sort(key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in flat]).columns
 
 
 def _layout(table: pa.Table) -> list[tuple[str, int]]:

@@ -1,8 +1,10 @@
 """Every plan whose result SQL can state gives the same columns and rows as that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql
 from tickladder.plans import (
     anomalies,
     anomalies_sql,
@@ -46,6 +48,7 @@ STATEMENTS = {
     statistics.compact_stored_scores: statistics_sql.COMPACTED_SCORES,
     statistics.republish_scores: statistics_sql.NESTED_STORED_SCORES,
     statistics.expire_old_scores: statistics_sql.EXPIRED_SCORE_SUMMARIES,
+    streams.stream_extract_ticks: streams_sql.DISTINCT_POLL_STAMPS,
     streams.moving_stats_job: streams_sql.LIVE_WINDOW_STATS,
     streams.zscore_job: streams_sql.SCORES_FROM_PUBLISHED_STATS,
     streams.load_zscores_job: streams_sql.LOADED_SCORES,
@@ -108,19 +111,15 @@ def each(plans):
 
 
 @each(STATEMENTS)
-def test_on_sample_tables(spark, medium_dir, plan):
-    assert assert_matches_sql(plan(spark, medium_dir), STATEMENTS[plan], medium_dir) > 0
-
+def test_on_sample_odd_and_empty_tables(spark, medium_dir, odd_dir, empty_dir, plan):
+    def compare(folder: str) -> int:
+        return assert_matches_sql(plan(spark.newSession(), folder), STATEMENTS[plan], folder)
 
-@each(STATEMENTS)
-def test_on_odd_rows(spark, odd_dir, plan):
-    assert assert_matches_sql(plan(spark, odd_dir), STATEMENTS[plan], odd_dir) > 0
-
-
-@each(STATEMENTS)
-def test_on_empty_tables(spark, tmp_path, plan):
-    folder = write_tables(tmp_path)
-    assert_matches_sql(plan(spark, folder), STATEMENTS[plan], folder)
+    with ThreadPoolExecutor() as pool:
+        sample, odd, empty = (pool.submit(compare, f) for f in (medium_dir, odd_dir, empty_dir))
+    assert sample.result() > 0
+    assert odd.result() > 0
+    assert empty.exception() is None
 
 
 @each(WITH_A_WAY_FOR_HOT_GROUPS)
