@@ -55,6 +55,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    file_system, _ = hadoop_path(spark, path)
+    return file_system.getUri().getScheme() == "file"
+
+
 def file_size(spark: SparkSession, path: str) -> int | None:
     """The length in bytes, or None if `path` is no single file."""
     file_system, location = hadoop_path(spark, path)

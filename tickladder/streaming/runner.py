@@ -26,6 +26,15 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Hadoop's local file system renames atomically and keeps checksums itself. Spark's default way of
+# writing checkpoints would add nothing there, but start a shell command for each of its checks.
+_LOCAL_FILE_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 # A lateness bound so long that the watermark never moves.
 _NEVER_LATE_S = 10_000 * 365 * DAY_S
 
@@ -115,7 +124,8 @@ def start(spark: SparkSession, writer: DataStreamWriter, settings: StreamSetting
         writer = writer.trigger(processingTime=f"{settings.trigger_s} seconds")
     # Streams don't coalesce their shuffles, so the default of 200 state stores suits few clusters.
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with session_defaults(spark, _STATE_DEFAULTS | partitions):
+    files = _LOCAL_FILE_DEFAULTS if storage.is_local(spark, settings.checkpoint) else {}
+    with session_defaults(spark, _STATE_DEFAULTS | partitions | files):
         return RunningJob((writer.start(checkpointLocation=settings.checkpoint),))
 
 
