@@ -10,7 +10,7 @@ import random
 from tests.support import INF, NAN, at, message
 
 SYMBOLS = {"AAA": 60_000.0, "aaa": 1.0, "AAA ": 35.0, "": 0.00004, "Ａ/Ｂ": 900.0}
-LABELS = ["30s"] * 4 + ["1m"] * 3 + ["5m"] * 3 + ["15m", "30m", "1h", "4h", "5m "]
+LABELS = ["30s"] * 4 + ["1m"] * 3 + ["5m"] * 3 + ["15m", "30m", "1h", "4h", "5m ", ""]
 ODD_NUMERALS = ["-.5", "+7.", "1,5", "", None, "NaN", "1e999", True, "1d"]
 # Deliberately broken payloads, made up for the tests.
 BROKEN = [None, b"", b"ping", b"\xff\xfe{", b"[]", b"null", b"7", b"{}", b'{"symbol": "AAA", "ti']

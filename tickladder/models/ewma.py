@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickladder.functions.numbers import zscore
 from tickladder.functions.recurrences import smooth
 from tickladder.functions.times import HOUR_S, floor_seconds
-from tickladder.operators.skew import ordered_blocks, spread_groups
+from tickladder.operators.skew import ordered_blocks, spread
 from tickladder.operators.ticks import EVENT_ORDER, priced
 
 _BLOCK = ["symbol", "block"]
@@ -67,7 +67,8 @@ def _starting_states(blocks: DataFrame, weight: float) -> DataFrame:
         return pa.Table.from_pylist(states)
 
     schema = "symbol string, block bigint, mean double, variance double"
-    return spread_groups(_block_summaries(blocks, weight), "symbol").applyInArrow(chain, schema)
+    summaries = spread(_block_summaries(blocks, weight), "symbol")
+    return summaries.groupBy("symbol").applyInArrow(chain, schema)
 
 
 def _block_summaries(blocks: DataFrame, weight: float) -> DataFrame:

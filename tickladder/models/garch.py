@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickladder.functions.recurrences import decayed_sums
 from tickladder.functions.times import DAY_S, floor_seconds
 from tickladder.operators.bars import minute_returns
-from tickladder.operators.skew import spread_groups
+from tickladder.operators.skew import spread
 from tickladder.storage import checkpointed
 
 _BLOCK = ["symbol", "block"]
@@ -67,7 +67,7 @@ def _starting_sums(shocks: DataFrame, grid: np.ndarray) -> DataFrame:
         return blocks.select(_BLOCK).append_column("sums", pa.array(list(sums)))
 
     schema = "symbol string, block bigint, sums array<double>"
-    return spread_groups(summaries, "symbol").applyInArrow(chain, schema)
+    return spread(summaries, "symbol").groupBy("symbol").applyInArrow(chain, schema)
 
 
 def _block_losses(shocks: DataFrame, starts: DataFrame, grid: np.ndarray) -> DataFrame:
@@ -88,5 +88,6 @@ def _block_losses(shocks: DataFrame, starts: DataFrame, grid: np.ndarray) -> Dat
             }
         )
 
-    pairs = spread_groups(shocks, *_BLOCK).cogroup(spread_groups(starts, *_BLOCK))
+    blocks, block_starts = (spread(rows, *_BLOCK).groupBy(*_BLOCK) for rows in (shocks, starts))
+    pairs = blocks.cogroup(block_starts)
     return pairs.applyInArrow(losses, "symbol string, alpha double, beta double, loss double")

@@ -16,7 +16,7 @@ from tickladder.functions.times import DAY_S, HOUR_S, MINUTE_S, floor_to
 from tickladder.functions.windows import each_rung, latest_end, rung_columns
 from tickladder.ladder import DEFAULT_SLIDE_S, STANDARD_LADDER, Ladder, Rung
 from tickladder.operators.messages import ENTRY_ORDER
-from tickladder.operators.panes import merge_quotes, panes_per_window
+from tickladder.operators.panes import by_window, merge_quotes, panes_per_window
 from tickladder.operators.ticks import priced
 from tickladder.sources.tables import settings_rows
 
@@ -131,5 +131,5 @@ def last_published(entries: DataFrame) -> DataFrame:
 
 
 def _merge_per_window(panes: DataFrame, ladder: Ladder, aggregates: Sequence[Column]) -> DataFrame:
-    windows = panes.groupBy("ts", "rung", "symbol").agg(*aggregates)
-    return windows.select("*", *rung_columns(ladder, "window_label")).drop("rung")
+    windows = by_window(panes).agg(*aggregates)
+    return windows.select("*", *rung_columns(ladder, "window_label")).drop("rung", "block")

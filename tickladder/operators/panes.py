@@ -13,17 +13,21 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickladder.functions import moments
 from tickladder.functions.times import HOUR_S, MICROS, floor_seconds, floor_to
 from tickladder.functions.windows import MEASURES, each_rung, first_end, last_end, rung_columns
 from tickladder.ladder import Ladder, common_pane_s
+from tickladder.operators.asof import with_reach
+from tickladder.operators.skew import spread
 from tickladder.operators.ticks import timed
 
 # A stream's tasks summarise this many Arrow batches at a time: by default half a million ticks.
 _BATCHES_PER_CHUNK = 50
+# A table's panes are gathered in blocks this many times as long as the longest window.
+_WINDOWS_PER_BLOCK = 6
 
 
 def panes_per_window(
@@ -52,6 +56,15 @@ def panes_per_window(
     )
 
 
+def by_window(panes: DataFrame) -> GroupedData:
+    """The rows of `panes_per_window`, grouped by window. For a table this takes no shuffle."""
+    keys = ["ts", "rung", "symbol"]
+    if panes.isStreaming:
+        return panes.groupBy(*keys)
+    ends_here = floor_to(F.unix_seconds("ts"), F.col("block_s")) == F.col("block")
+    return panes.where(ends_here).groupBy(*keys, "block")
+
+
 def merge_quotes(only: Column) -> list[Column]:
     """Aggregates that merge the quotes of the rows that meet `only`."""
     totals = {"quotes": F.sum, "low_price": F.min, "high_price": F.max, "marked_quote": F.max}
@@ -59,7 +72,11 @@ def merge_quotes(only: Column) -> list[Column]:
 
 
 def _whole_panes(ticks: DataFrame, ladder: Ladder, mark: Column) -> DataFrame:
-    """One row per pane, merged from the shortest panes. Spark drops unused aggregates."""
+    """Each rung's panes, gathered per symbol and `block` of time, with those of the lead-in.
+
+    A block thus holds all that its windows need, and has a fixed number of panes however many
+    ticks it has. Spark drops the aggregates that a caller doesn't use.
+    """
     price, pane, marked = F.col("price"), F.col("pane"), F.max("marked").alias("marked")
     single = {"quotes": F.lit(1), "low_price": price, "high_price": price, "marked_quote": mark}
     opens = F.col("ts") == F.timestamp_seconds(pane)
@@ -69,16 +86,20 @@ def _whole_panes(ticks: DataFrame, ladder: Ladder, mark: Column) -> DataFrame:
         .groupBy("pane", "symbol")
         .agg(*moments.summarize("price"), *merge_quotes(opens), marked)
     )
-    # With an hour of neighbouring panes in one task, their copies are merged before the next
-    # shuffle. An hour has a fixed number of panes, however many ticks it has.
-    hours = shortest.withColumn("hour", floor_to(pane, HOUR_S)).repartition("hour", "symbol")
+    reach_s = max((rung.length_s for rung in ladder), default=0)
+    block_s = max(_WINDOWS_PER_BLOCK * reach_s, HOUR_S)
+    blocks = with_reach(shortest.withColumn("ts", F.timestamp_seconds(pane)), reach_s, block_s)
     wider = floor_to(pane, F.col("pane_s"))
     return (
-        hours.sortWithinPartitions("pane")
+        spread(blocks, "block", "symbol")
+        # In order of time, neighbouring panes find their windows still in the processor's cache.
+        .sortWithinPartitions("pane")
         .select("*", each_rung(ladder))
+        .where(last_end(pane) >= F.col("block"))
         .withColumns({"pane": wider, "opens": pane == wider})
-        .groupBy("pane", "rung", "hour", "symbol")
+        .groupBy("pane", "rung", "block", "symbol")
         .agg(*moments.merge(), *merge_quotes(F.col("opens")), marked)
+        .withColumn("block_s", F.lit(block_s))
     )
 
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickladder.storage import checkpointed
@@ -72,9 +72,9 @@ def skew_join(
     return left.join(right, [*keys, "own_key"], how).drop("own_key")
 
 
-def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
-    """Groups for Python, over all tasks. Going by their bytes, Spark would use too few."""
-    return rows.repartition(_shuffle_partitions(rows), *keys).groupBy(*keys)
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that will take much work. Going by bytes, Spark would use too few tasks."""
+    return rows.repartition(_shuffle_partitions(rows), *keys)
 
 
 def range_blocks(rows: DataFrame, order: Sequence[str], sizes: GroupSizes) -> DataFrame:
@@ -102,4 +102,6 @@ def ordered_blocks(
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    conf = rows.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or conf.get("spark.sql.shuffle.partitions"))

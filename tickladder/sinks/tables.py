@@ -29,7 +29,7 @@ class Table:
     """A folder of files with the given `columns`.
 
     `partition_by` may name `utc_date` and `utc_hour`, which are derived from `time_column`.
-    A table has one writer at a time.
+    Partition columns are never null, and a table has one writer at a time.
     """
 
     path: str
@@ -51,6 +51,8 @@ class Table:
         schema = ", ".join([self.columns, *(f"{n} {_TIME_PARTITIONS[n][0]}" for n in derived)])
         reader = spark.read.format(self.file_format).schema(schema)
         rows = reader.load(self.path) if self.exists(spark) else reader.load([]).limit(0)
+        # Spark reads the empty name of a partition back as null.
+        rows = rows.fillna("", list(self.partition_by))
         return (rows if where is None else rows.where(where)).select(*self._names())
 
     def replace(self, rows: DataFrame) -> None:

@@ -31,9 +31,7 @@ class FolderTargets:
 
     def read(self, spark: SparkSession) -> DataFrame:
         stored = self._table().read(spark)
-        # Spark reads the empty name of a partition back as null.
-        name = F.coalesce("target_name", F.lit("")).alias("target_name")
-        return stored.select(name, "ts", "symbol", "window_label", "zscore_price")
+        return stored.select("target_name", "ts", "symbol", "window_label", "zscore_price")
 
     def _table(self) -> Table:
         return Table(
