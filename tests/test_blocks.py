@@ -40,7 +40,7 @@ def test_neighbour_pairs(blocks):
     expected = [
         (key, *pair)
         for key, values in SERIES.items()
-        for pair in pairwise([None, *range(len(values))])
+        for pair in pairwise([None, *range(len(values)), None])
     ]
     assert_same_rows(pairs, expected)
 

@@ -22,6 +22,7 @@ WITH_A_WAY_FOR_HOT_GROUPS = [
     anomalies.ewma_zscore,
     anomalies.cusum_shifts,
     market.sigma_clipped_stats,
+    models.price_level_segments,
 ]
 ESTIMATES = [
     monitoring.approx_delay_quantiles,

@@ -102,7 +102,11 @@ WITH_A_WAY_FOR_HOT_GROUPS = [
     anomalies.zscore_asof,
     anomalies.zscore_trailing,
     anomalies.robust_zscore,
+    anomalies.zscore_wide,
+    anomalies.anomaly_episodes,
+    market.time_weighted_stats,
     market.max_drawdown,
+    streams.stream_score_alerts,
 ]
 
 

@@ -3,15 +3,17 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickladder.functions.columns import struct_of
 from tickladder.functions.numbers import EXTREME_SCORE
 from tickladder.functions.times import HOUR_S, floor_seconds, seconds_between, utc_date
 from tickladder.functions.windows import slide_of
 from tickladder.ladder import STANDARD_LADDER, Ladder
-from tickladder.operators.asof import current_per_rung
 from tickladder.operators.medians import medians
 from tickladder.operators.moving_stats import SERIES_KEY
 from tickladder.operators.ordering import neighbour_pairs, with_running
-from tickladder.operators.scores import finite_scores
+from tickladder.operators.scores import finite_scores, scores_per_instant
+from tickladder.operators.skew import ordered_blocks
+from tickladder.operators.ticks import timed
 from tickladder.storage import checkpointed
 
 # Quantiles of score size are off by at most one 4,000th of the scores.
@@ -39,8 +41,19 @@ def calibration(stored: DataFrame) -> DataFrame:
 
 def side_by_side(stored: DataFrame, ladder: Ladder = STANDARD_LADDER) -> DataFrame:
     """At every scored instant, each label's current score and how many of them are extreme."""
-    scores = finite_scores(_of_ladder(stored, ladder))
-    current = current_per_rung(scores, scores.withColumnRenamed("zscore_price", "value"), ladder)
+    ts, names = F.col("ts"), [f"score_{number}" for number in range(len(ladder))]
+    instants = scores_per_instant(stored, [rung.label for rung in ladder])
+    timed_scores = {n: F.when(F.isnotnull(n), struct_of(ts=ts, z=F.col(n))) for n in names}
+    blocks = ordered_blocks(instants, ["symbol"], ["ts"], floor_seconds(ts, HOUR_S), timed(stored))
+    newest = with_running(
+        blocks.withColumns(timed_scores), ["symbol"], ["ts"], dict.fromkeys(names, F.max)
+    )
+
+    def if_current(score: Column, slide_s: int) -> Column:
+        return F.when(seconds_between(score["ts"], ts) < slide_s, score["z"])
+
+    scores = (if_current(F.col(f"running_{n}"), rung.slide_s) for n, rung in zip(names, ladder))
+    current = newest.withColumn("current", F.array(*scores))
     return current.select(
         "symbol",
         "ts",
@@ -58,7 +71,8 @@ def episodes(stored: DataFrame, ladder: Ladder = STANDARD_LADDER) -> DataFrame:
         return F.when(score >= EXTREME_SCORE, "up").when(score <= -EXTREME_SCORE, "down")
 
     block = floor_seconds("ts", HOUR_S)
-    scores = finite_scores(_of_ladder(stored, ladder)).withColumn("block", block)
+    stored = timed(stored).where(F.col("window_label").isin([rung.label for rung in ladder]))
+    scores = ordered_blocks(finite_scores(stored), SERIES_KEY, ["ts"], block, made_from=stored)
     is_close = seconds_between("before.ts", "after.ts") <= slide_of(F.col("window_label"), ladder)
     goes_on = is_close & (direction("before") == direction("after"))
     extremes = (
@@ -70,11 +84,11 @@ def episodes(stored: DataFrame, ladder: Ladder = STANDARD_LADDER) -> DataFrame:
             F.when(goes_on, None).otherwise(F.col("after.ts")).alias("start"),
         )
         .where(F.col("direction").isNotNull())
-        .withColumn("block", block)
     )
+    extremes = ordered_blocks(checkpointed(extremes), SERIES_KEY, ["ts"], block)
     peak = F.min(_most_extreme_first())
     return (
-        with_running(checkpointed(extremes), SERIES_KEY, ["ts"], {"start": F.max})
+        with_running(extremes, SERIES_KEY, ["ts"], {"start": F.max})
         .groupBy(*SERIES_KEY, F.col("running_start").alias("first_ts"))
         .agg(
             F.max("ts").alias("last_ts"),
@@ -132,10 +146,6 @@ def size_quantiles(stored: DataFrame) -> DataFrame:
     )
 
 
-def _of_ladder(scores: DataFrame, ladder: Ladder) -> DataFrame:
-    return scores.where(F.col("window_label").isin([rung.label for rung in ladder]))
-
-
 def _most_extreme_first() -> Column:
     """A struct that sorts scores by falling distance from zero, then by time."""
     return F.struct((-F.abs("zscore_price")).alias("mildness"), "ts", "zscore_price")

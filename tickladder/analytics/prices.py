@@ -13,10 +13,10 @@ from tickladder.functions.times import (
     floor_seconds,
     floor_time,
     micros_between,
+    plus_seconds,
 )
-from tickladder.operators.asof import standing_spans
 from tickladder.operators.bars import minute_returns
-from tickladder.operators.ordering import with_running
+from tickladder.operators.ordering import neighbour_pairs, with_running
 from tickladder.operators.skew import ordered_blocks
 from tickladder.operators.ticks import EVENT_ORDER, last_per_key, positive, priced
 
@@ -29,8 +29,9 @@ def forward_fill(ticks: DataFrame, step_s: int = 5, max_age_s: int = 60) -> Data
     """At each multiple of `step_s`, the symbol's last tick, if less than `max_age_s` old."""
     step = ceil_time("ts", step_s).alias("step")
     rows = priced(ticks).select("symbol", step, *EVENT_ORDER, "price")
-    spans = standing_spans(last_per_key(rows, ["symbol", "step"], EVENT_ORDER), max_age_s, HOUR_S)
-    first, last = F.unix_micros(ceil_time("since", step_s)), F.unix_micros("until") - 1
+    steps = last_per_key(rows, ["symbol", "step"], EVENT_ORDER)
+    spans = _standing_spans(steps.withColumn("block", floor_seconds("ts", HOUR_S)), max_age_s)
+    first, last = F.unix_micros(ceil_time("ts", step_s)), F.unix_micros("until") - 1
     points = F.when(first <= last, F.sequence(first, last, F.lit(step_s * MICROS).cast("long")))
     return spans.withColumn("point", F.explode(points)).select(
         "symbol",
@@ -44,12 +45,20 @@ def forward_fill(ticks: DataFrame, step_s: int = 5, max_age_s: int = 60) -> Data
 def weighted_by_time(ticks: DataFrame, window_s: int = 300, max_age_s: int = 30) -> DataFrame:
     """Mean and population deviation per tumbling window, weighted by how long each price stood."""
     rows = priced(ticks).select("symbol", *EVENT_ORDER, "price")
-    spans = standing_spans(last_per_key(rows, ["symbol", "ts"], ["tick_id"]), max_age_s, window_s)
-    standing = moments.of_one(F.col("price"), micros_between("since", "until"))
-    windows = spans.select("symbol", "block", *standing).groupBy("symbol", "block")
+    blocks = ordered_blocks(rows, ["symbol"], EVENT_ORDER, floor_seconds("ts", HOUR_S))
+    starts = F.sequence(*(floor_seconds(end, window_s) for end in ("ts", "until")), F.lit(window_s))
+    start = F.timestamp_seconds("start")
+    stood = micros_between(F.greatest("ts", start), F.least("until", plus_seconds(start, window_s)))
+    windows = (
+        _standing_spans(blocks, max_age_s)
+        .withColumn("start", F.explode(starts))
+        .select("symbol", start.alias("window_start"), *moments.of_one(F.col("price"), stood))
+        .where(F.col("weight") > 0)
+        .groupBy("symbol", "window_start")
+    )
     return windows.agg(*moments.merge()).select(
         "symbol",
-        F.timestamp_seconds("block").alias("window_start"),
+        "window_start",
         (F.col("weight") / MICROS).alias("covered_seconds"),
         moments.average().alias("avg_price"),
         moments.deviation(sample=False).alias("std_price"),
@@ -126,3 +135,10 @@ def betas_to_lead(ticks: DataFrame, min_minutes: int = 3) -> DataFrame:
         )
         .where(F.col("minutes") >= min_minutes)
     )
+
+
+def _standing_spans(blocks: DataFrame, max_age_s: int) -> DataFrame:
+    """Each tick with the time `until` which it is its symbol's newest, at most `max_age_s` on."""
+    pairs = neighbour_pairs(blocks, ["symbol"], EVENT_ORDER, ["price"])
+    until = F.least("after.ts", plus_seconds("before.ts", max_age_s)).alias("until")
+    return pairs.select("symbol", "before.*", until).where(F.col("ts") < F.col("until"))

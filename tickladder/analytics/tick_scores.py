@@ -1,54 +1,29 @@
 """Ways to score every tick, not only those at the end of a window."""
 
-from collections.abc import Callable
-from math import gcd
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickladder.functions import moments
 from tickladder.functions.numbers import zscore
-from tickladder.functions.recurrences import range_statistics
-from tickladder.functions.times import MICROS, floor_time, plus_seconds
-from tickladder.ladder import STANDARD_LADDER, Ladder, Rung, common_pane_s
-from tickladder.operators.asof import current_per_rung, with_reach
+from tickladder.functions.times import floor_time, plus_seconds
+from tickladder.ladder import STANDARD_LADDER, Ladder
+from tickladder.operators.histories import with_last_windows, with_trailing_windows
 from tickladder.operators.medians import medians_across_cluster, medians_in_memory
-from tickladder.operators.messages import STATS_FIGURES
-from tickladder.operators.moving_stats import moving_stats, window_summaries
 from tickladder.operators.skew import split_hot_groups
-from tickladder.operators.ticks import TICK_COLUMNS, each_once, priced
+from tickladder.operators.ticks import TICK_COLUMNS, priced
 from tickladder.storage import checkpointed
 
 # Scales the median absolute deviation of normal data to its standard deviation.
 _MAD_TO_DEVIATION = 1.4826
-# A block is this many times as long as the history that is copied into it from the one before.
-_BLOCK_REACHES = 4
 
 
 def asof_zscores(ticks: DataFrame, ladder: Ladder = STANDARD_LADDER) -> DataFrame:
     """Score each tick against the most recently ended window of each rung; null if it is empty."""
-    slides = _micros_per_rung([rung.slide_s for rung in ladder])
-    phases = _micros_per_rung([rung.offset_s + rung.length_s for rung in ladder])
-    return _score_in_blocks(
-        ticks,
-        ladder,
-        history_ends=lambda micros: micros - (micros - phases) % slides,
-        reach_s=max(rung.length_s + rung.slide_s for rung in ladder),
-        join_history=_join_last_windows,
-    )
+    return _score_per_rung(with_last_windows(ticks, ladder), ladder)
 
 
 def trailing_zscores(ticks: DataFrame, ladder: Ladder = STANDARD_LADDER) -> DataFrame:
     """Score each tick against exactly each rung's length before it; null if that holds no tick."""
-    return _score_in_blocks(
-        ticks,
-        ladder,
-        history_ends=lambda micros: micros,
-        reach_s=max(rung.length_s for rung in ladder),
-        join_history=_join_trailing_stats,
-    )
+    return _score_per_rung(with_trailing_windows(ticks, ladder), ladder)
 
 
 def robust_zscores(ticks: DataFrame, window_s: int = 300) -> DataFrame:
@@ -68,140 +43,10 @@ def robust_zscores(ticks: DataFrame, window_s: int = 300) -> DataFrame:
     return ticks.join(history, keys).select("tick_id", "symbol", "ts", *figures)
 
 
-def _score_in_blocks(
-    ticks: DataFrame,
-    ladder: Ladder,
-    history_ends: Callable[[np.ndarray], np.ndarray],
-    reach_s: int,
-    join_history: Callable[[DataFrame, Ladder], DataFrame],
-) -> DataFrame:
-    """A score column per rung, against the rung's length before `history_ends` of the tick's time.
-
-    A few hours of one symbol, if their size allows it, are scored in one task after a single
-    shuffle. Hot blocks get the same figures from `join_history`, which spreads the work.
-    """
-    keys = ["symbol", "block"]
-    rows = priced(ticks).select(*TICK_COLUMNS)
-    ordinary, hot = split_hot_groups(with_reach(rows, reach_s, _BLOCK_REACHES * reach_s), keys)
-    scored = _score_per_rung(_block_histories(ordinary, ladder, history_ends), ladder)
-    if hot is None:
-        return scored
-    figures = {
-        f"{name}_{i}": F.get("history", i)[name]
-        for i in range(len(ladder))
-        for name in STATS_FIGURES
-    }
-    spread = _score_per_rung(join_history(each_once(hot), ladder).withColumns(figures), ladder)
-    own = hot.where("at_home").select("tick_id").distinct()
-    return scored.unionByName(spread.join(own, "tick_id", "left_semi"))
-
-
-def _block_histories(
-    blocks: DataFrame, ladder: Ladder, history_ends: Callable[[np.ndarray], np.ndarray]
-) -> DataFrame:
-    """Each block's own ticks, once each, with `avg_price_<i>` and `std_price_<i>` per rung."""
-    lengths = _micros_per_rung([rung.length_s for rung in ladder])
-    kept = ["tick_id", "symbol", "micros", "price"]
-    figures = [f"{name}_{i}" for name in STATS_FIGURES for i in range(len(ladder))]
-
-    def describe(block: pa.Table) -> pa.Table:
-        block = block.take(np.unique(block["tick_id"], return_index=True)[1]).sort_by("micros")
-        own = block.filter(block["at_home"]).select(kept)
-        times, ends = block["micros"].to_numpy(), history_ends(own["micros"].to_numpy())
-        bounds = (np.searchsorted(times, edge) for edge in (ends - lengths, ends))
-        means, deviations = range_statistics(block["price"].to_numpy(), *bounds)
-        found = [pa.array(values, from_pandas=True) for values in (*means, *deviations)]
-        return pa.table(own.columns + found, kept + figures)
-
-    schema = "tick_id bigint, symbol string, micros bigint, price double"
-    return (
-        blocks.withColumn("micros", F.unix_micros("ts"))
-        .drop("ts")
-        .groupBy("symbol", "block")
-        .applyInArrow(describe, ", ".join([schema, *(f"{name} double" for name in figures)]))
-        .withColumn("ts", F.timestamp_micros("micros"))
-    )
-
-
 def _score_per_rung(ticks: DataFrame, ladder: Ladder) -> DataFrame:
     def score(number: int) -> Column:
-        mean, deviation = (F.col(f"{name}_{number}") for name in STATS_FIGURES)
+        mean, deviation = F.col(f"avg_price_{number}"), F.col(f"std_price_{number}")
         return F.when(mean.isNotNull(), zscore(F.col("price"), mean, deviation))
 
     scores = [score(number).alias(f"z_{rung.label}") for number, rung in enumerate(ladder)]
     return ticks.select("tick_id", "symbol", "ts", *scores)
-
-
-def _micros_per_rung(seconds: list[int]) -> np.ndarray:
-    return np.array(seconds)[:, None] * MICROS
-
-
-def _join_last_windows(ticks: DataFrame, ladder: Ladder) -> DataFrame:
-    """Add `history`, each rung's last ended window, which is looked up once per pane."""
-    pane = floor_time("ts", common_pane_s(ladder))
-    stats = moving_stats(ticks, ladder).withColumn("value", F.struct(*STATS_FIGURES))
-    history = current_per_rung(ticks.withColumn("ts", pane), stats, ladder)
-    history = history.withColumnsRenamed({"ts": "pane", "current": "history"})
-    return ticks.withColumn("pane", pane).join(history, ["symbol", "pane"])
-
-
-def _join_trailing_stats(ticks: DataFrame, ladder: Ladder) -> DataFrame:
-    """Add `history`, the statistics of each rung's length before the tick.
-
-    A sliding window frame would go over an hour of ticks again for every tick. Here time is cut
-    into panes that divide all lengths, which makes a history the sum of three parts: the tail of
-    an old pane, the whole panes since, and the head of the instant's own pane. Heads and tails
-    are running summaries, so the work is linear, and no group is longer than a pane.
-    """
-    pane_s = gcd(*(rung.length_s for rung in ladder))
-    in_pane = Window.partitionBy("symbol", "pane")
-    before = in_pane.orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
-    from_here = in_pane.orderBy(F.desc("ts")).rowsBetween(Window.unboundedPreceding, 0)
-    instants = (
-        ticks.groupBy("symbol", "ts")
-        .agg(*moments.summarize("price"))
-        .withColumn("pane", floor_time("ts", pane_s))
-        .select(
-            "symbol",
-            "ts",
-            F.struct(*moments.merge(over=lambda total: total.over(before))).alias("head"),
-            F.struct(*moments.merge(over=lambda total: total.over(from_here))).alias("tail"),
-        )
-    )
-
-    # Each tail is moved ahead by every length. An instant needs the nearest one at or after it.
-    shift = F.col("shift_s")
-    shifts = sorted({0, *(rung.length_s for rung in ladder)})
-    moved = instants.withColumn("shift_s", F.explode(F.lit(shifts))).select(
-        "symbol",
-        shift,
-        plus_seconds("ts", shift).alias("ts"),
-        F.when(shift == 0, F.col("head")).otherwise(F.col("tail")).alias("part"),
-    )
-    ahead = in_pane.orderBy(F.desc("ts"), shift.desc()).rowsBetween(Window.unboundedPreceding, 0)
-    tails = [F.last(F.when(shift == r.length_s, F.col("part")), True).over(ahead) for r in ladder]
-    ends = (
-        moved.withColumn("pane", floor_time("ts", pane_s))
-        .withColumn("tails", F.array(*tails))
-        .where(shift == 0)
-    )
-
-    parts = ends.join(_whole_panes_before(ticks, ladder, pane_s), ["symbol", "pane"], "left")
-    names = [f"summary_{i}" for i in range(len(ladder))]
-    summaries = parts.withColumns(
-        {
-            name: moments.join_parts(F.get("tails", i), F.get("middles", i), F.col("part"))
-            for i, name in enumerate(names)
-        }
-    )
-    history = F.array(*(F.struct(*moments.price_stats(F.col(name).getField)) for name in names))
-    return ticks.join(summaries.select("symbol", "ts", history.alias("history")), ["symbol", "ts"])
-
-
-def _whole_panes_before(ticks: DataFrame, ladder: Ladder, pane_s: int) -> DataFrame:
-    """Per pane, `middles`: for each rung, the summary of its length less one pane before it."""
-    shortened = [Rung(r.label, r.length_s - pane_s, pane_s) for r in ladder if r.length_s > pane_s]
-    summary = F.struct(*moments.FIELDS)
-    middles = [F.max(F.when(F.col("window_label") == rung.label, summary)) for rung in ladder]
-    panes = window_summaries(ticks, shortened).groupBy("symbol", F.col("ts").alias("pane"))
-    return panes.agg(F.array(*middles).alias("middles"))

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickladder.functions.times import HOUR_S, floor_time, plus_seconds, seconds_between
-from tickladder.operators.asof import along_block, with_reach
 from tickladder.operators.medians import middle
+from tickladder.operators.reach import along_block, with_reach
 from tickladder.operators.ticks import each_once, last_verdicts, positive
 from tickladder.storage import checkpointed
 

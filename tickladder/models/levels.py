@@ -2,11 +2,16 @@
 
 from math import log
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickladder.functions.times import DAY_S, floor_seconds
 from tickladder.operators.bars import minute_closes, minute_returns
+from tickladder.operators.ordering import with_running
+from tickladder.operators.skew import skew_join, split_hot_groups
+from tickladder.storage import checkpointed
 
+_SEGMENT = ["symbol", "segment"]
 # Gains are compared in units of this size, so that rounding noise doesn't break a tie.
 _GAIN_RESOLUTION = 1e-12
 
@@ -39,17 +44,17 @@ def steady_segments(
 ) -> DataFrame:
     """Binary segmentation: `depth` times, split every segment where that lowers its spread most.
 
-    Ticks are first reduced to minutes, so the busiest symbol has no more rows than the calendar
-    has minutes. They are shuffled once; every split then works within that partitioning.
+    Ticks are first reduced to minutes. A symbol whose minutes fit one task is shuffled once, and
+    every split then works within that partitioning.
     """
-    history = Window.partitionBy("symbol").orderBy("ts")
-    closes = minute_closes(ticks).withColumns(
-        {"level": F.log(F.col("close") / F.first("close").over(history)), "segment": F.lit(1)}
-    )
-    for _ in range(depth):
-        closes = _split_segments(closes, min_closes, min_gain)
+    closes = checkpointed(minute_closes(ticks)).withColumn("segment", F.lit(1))
+    ordinary, hot = split_hot_groups(closes, ["symbol"])
+    best_cut = _best_cut(min_closes, min_gain)
+    closes = _split_in_tasks(ordinary, best_cut, depth)
+    if hot is not None:
+        closes = closes.unionByName(_split_across_cluster(hot, best_cut, depth))
     return (
-        closes.groupBy("symbol", "segment")
+        closes.groupBy(*_SEGMENT)
         .agg(
             F.min("ts").alias("first_minute"),
             F.max("ts").alias("last_minute"),
@@ -60,17 +65,54 @@ def steady_segments(
     )
 
 
-def _split_segments(closes: DataFrame, min_closes: int, min_gain: float) -> DataFrame:
-    """Segment s becomes 2s up to its best cut, if that gains enough, and 2s + 1 after it."""
-    ordered = Window.partitionBy("symbol", "segment").orderBy("ts")
+def _best_cut(min_closes: int, min_gain: float) -> Column:
+    """An aggregate for the close after which to cut a segment, as a struct with its `ts`.
+
+    It reads each close's `running_one` and `running_level`, and its segment's `size` and `mean`.
+    """
+    left, size = F.col("running_one"), F.col("size")
+    right, surplus = size - left, F.col("running_level") - left * F.col("mean")
+    gain = F.when(F.least(left, right) >= min_closes, surplus**2 * size / left / right)
+    rank = (-F.rint(gain / _GAIN_RESOLUTION)).alias("rank")
+    return F.min(F.when(gain > min_gain, F.struct(rank, "ts")))
+
+
+def _split_in_tasks(closes: DataFrame, best_cut: Column, depth: int) -> DataFrame:
+    ordered = Window.partitionBy(*_SEGMENT).orderBy("ts")
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    left, size = F.count("*").over(so_far), F.count("*").over(whole)
-    surplus = F.sum("level").over(so_far) - left * F.avg("level").over(whole)
-    right = size - left
-    gain = F.when(F.least(left, right) >= min_closes, surplus**2 * size / left / right)
+    sums = {
+        "running_one": F.count("*").over(so_far),
+        "running_level": F.sum("level").over(so_far),
+        "size": F.count("*").over(whole),
+        "mean": F.avg("level").over(whole),
+    }
+    closes = _with_level(closes, F.min_by("close", "ts").over(Window.partitionBy("symbol")))
+    for _ in range(depth):
+        closes = _halves(closes.withColumns(sums).withColumn("cut", best_cut.over(whole)))
+    return closes
+
+
+def _split_across_cluster(closes: DataFrame, best_cut: Column, depth: int) -> DataFrame:
+    firsts = closes.groupBy("symbol").agg(F.min_by("close", "ts").alias("first_close"))
+    closes = _with_level(skew_join(closes, firsts, ["symbol"]), F.col("first_close"))
+    totals = F.count("*").alias("size"), F.avg("level").alias("mean")
+    for _ in range(depth):
+        days = closes.withColumns({"block": floor_seconds("ts", DAY_S), "one": F.lit(1)})
+        running = with_running(days, _SEGMENT, ["ts"], {"one": F.sum, "level": F.sum})
+        sums = skew_join(running, closes.groupBy(*_SEGMENT).agg(*totals), _SEGMENT)
+        cuts = sums.groupBy(*_SEGMENT).agg(best_cut.alias("cut"))
+        closes = checkpointed(_halves(skew_join(closes, cuts, _SEGMENT)))
+    return closes
+
+
+def _with_level(closes: DataFrame, first_close: Column) -> DataFrame:
+    """Levels are taken relative to the first close, which keeps their sums small."""
+    return closes.withColumn("level", F.log(F.col("close") / first_close))
+
 
-    rank = (-F.rint(F.col("gain") / _GAIN_RESOLUTION)).alias("rank")
-    cut = F.min(F.when(F.col("gain") > min_gain, F.struct(rank, "ts"))).over(whole)["ts"]
-    half = F.when(F.col("ts") > cut, 1).otherwise(0)
-    return closes.withColumn("gain", gain).withColumn("segment", 2 * F.col("segment") + half)
+def _halves(closes: DataFrame) -> DataFrame:
+    """Segment s becomes 2s up to its `cut`, if it has one, and 2s + 1 after it."""
+    half = F.when(F.col("ts") > F.col("cut.ts"), 1).otherwise(0)
+    segment = (2 * F.col("segment") + half).alias("segment")
+    return closes.select("symbol", "ts", "close", "level", segment)

@@ -6,8 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickladder.functions.numbers import is_finite
-from tickladder.operators.ticks import timed
+from tickladder.operators.scores import scores_per_instant
 
 # A correlation matrix with an eigenvalue below this is singular but for rounding.
 _SINGULAR = 1e-12
@@ -22,18 +21,7 @@ def unusual_combinations(
     null if the scores don't determine a covariance that can be inverted.
     """
     names = [f"score_{i}" for i in range(len(labels))]
-    vectors = (
-        timed(stored)
-        .where(is_finite("zscore_price") & F.col("window_label").isin(list(labels)))
-        .groupBy("symbol", "ts")
-        .agg(
-            *(
-                F.max(F.when(F.col("window_label") == label, F.col("zscore_price"))).alias(name)
-                for name, label in zip(names, labels)
-            )
-        )
-        .dropna(subset=names)
-    )
+    vectors = scores_per_instant(stored, labels).dropna(subset=names)
     distances = vectors.select("symbol", "ts", _fit_distance(vectors, names).alias("distance"))
     return distances.withColumn("outlier", F.col("distance") > limit)
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickladder.functions.times import DAY_S, HOUR_S, MICROS, floor_time, plus_seconds
-from tickladder.operators.asof import along_block, with_reach
 from tickladder.operators.medians import middle
+from tickladder.operators.reach import along_block, with_reach
 from tickladder.operators.ticks import EVENT_ORDER, positive
 from tickladder.storage import checkpointed
 

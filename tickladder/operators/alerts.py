@@ -7,6 +7,7 @@ from tickladder.functions.numbers import EXTREME_SCORE
 from tickladder.functions.times import HOUR_S, floor_seconds
 from tickladder.operators.moving_stats import SERIES_KEY
 from tickladder.operators.ordering import with_running
+from tickladder.operators.skew import ordered_blocks
 
 CALM_SCORE = 1.0
 
@@ -20,9 +21,8 @@ def find_alerts(
     extreme score to the calm score that ends it.
     """
     size = F.abs("zscore_price")
-    marked = scores.withColumns(
-        {"block": floor_seconds("ts", HOUR_S), "calm": (size < calm).cast("int"), "row": F.lit(1)}
-    )
+    blocks = ordered_blocks(scores, SERIES_KEY, ["ts"], floor_seconds("ts", HOUR_S))
+    marked = blocks.withColumns({"calm": (size < calm).cast("int"), "row": F.lit(1)})
     numbered = with_running(marked, SERIES_KEY, ["ts"], {"calm": F.sum, "row": F.sum})
     position, is_calm = F.col("running_row"), F.col("calm") == 1
     first, last = F.min(F.when(size >= extreme, position)), F.max(F.when(~is_calm, position))

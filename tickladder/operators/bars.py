@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickladder.functions.times import DAY_S, MINUTE_S, floor_time, plus_seconds
-from tickladder.operators.asof import along_block, with_reach
+from tickladder.operators.reach import along_block, with_reach
 from tickladder.operators.ticks import EVENT_ORDER, positive
 
 

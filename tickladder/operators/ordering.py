@@ -11,6 +11,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickladder.functions.columns import struct_of
+
 # An aggregate that may be applied to its own results: F.sum, F.min or F.max.
 Reducer = Callable[[str], Column]
 # Whether the second of two neighbouring rows belongs to the run of the first; null if one is.
@@ -25,13 +27,20 @@ def id_block(unique_id: str) -> Column:
 def neighbour_pairs(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
-    """Every row as the struct `after`, with the one `before` it: null for a key's first row."""
+    """Every two consecutive rows as the structs `before` and `after`; null beyond a key's ends."""
     row = F.struct(*order, *values)
     in_block = Window.partitionBy(*keys, "block").orderBy(*order)
     inside = rows.select(*keys, F.lag(row).over(in_block).alias("before"), row.alias("after"))
-    ends = rows.groupBy(*keys, "block").agg(F.min(row).alias("after"), F.max(row).alias("last"))
+
+    ends = rows.groupBy(*keys, "block").agg(F.min(row).alias("first"), F.max(row).alias("last"))
     over_blocks = Window.partitionBy(*keys).orderBy("block")
-    across = ends.select(*keys, F.lag("last").over(over_blocks).alias("before"), "after")
+    linked = ends.withColumns(
+        {"previous": F.lag("last").over(over_blocks), "next": F.lead("first").over(over_blocks)}
+    )
+    entering = struct_of(before=F.col("previous"), after=F.col("first"))
+    leaving = struct_of(before=F.col("last"), after=F.col("next"))
+    edges = F.when(F.isnull("next"), F.array(entering, leaving)).otherwise(F.array(entering))
+    across = linked.select(*keys, F.inline(edges))
     return inside.where(F.col("before").isNotNull()).unionByName(across)
 
 

@@ -20,7 +20,7 @@ from tickladder.functions import moments
 from tickladder.functions.times import HOUR_S, MICROS, floor_seconds, floor_to
 from tickladder.functions.windows import MEASURES, each_rung, first_end, last_end, rung_columns
 from tickladder.ladder import Ladder, common_pane_s
-from tickladder.operators.asof import with_reach
+from tickladder.operators.reach import with_reach
 from tickladder.operators.skew import spread
 from tickladder.operators.ticks import timed
 

@@ -27,8 +27,8 @@ def sent_ticks(checked: DataFrame) -> DataFrame:
     """
     valid = checked.where(F.col("reason").isNull()).withColumn("block", id_block("poll_id"))
     pairs = neighbour_pairs(valid, ["collector_id"], ["poll_id"], ["symbol", "price", "ts"])
-    is_repeat = F.col("after.ts").eqNullSafe(F.col("before.ts"))
-    return pairs.where(~is_repeat).select("collector_id", "after.*")
+    is_new = F.isnull("before") | (F.col("after.ts") != F.col("before.ts"))
+    return pairs.where(is_new).select("collector_id", "after.*")
 
 
 def tick_messages(ticks: DataFrame) -> DataFrame:

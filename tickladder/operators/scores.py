@@ -3,6 +3,8 @@
 A window's end is exclusive, so a tick is never part of the statistics that it is scored against.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,3 +63,12 @@ def greatest_scores(scores: DataFrame) -> DataFrame:
 def finite_scores(scores: DataFrame) -> DataFrame:
     """One score per symbol, instant and label: the greatest finite one."""
     return greatest_scores(scores.where(is_finite("zscore_price")))
+
+
+def scores_per_instant(scores: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Per symbol and instant, the greatest finite score under each label, as `score_<number>`."""
+    label = F.col("window_label")
+    greatest = (F.max(F.when(label == own, F.col("zscore_price"))) for own in labels)
+    usable = timed(scores).where(is_finite("zscore_price") & label.isin(list(labels)))
+    columns = (score.alias(f"score_{number}") for number, score in enumerate(greatest))
+    return usable.groupBy("symbol", "ts").agg(*columns)

@@ -87,14 +87,19 @@ def range_blocks(rows: DataFrame, order: Sequence[str], sizes: GroupSizes) -> Da
 
 
 def ordered_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    made_from: DataFrame | None = None,
 ) -> DataFrame:
     """Give each row a `block` that fits one task, and the number of `copies` that it stands for.
 
     The proposed `block` must never fall as `order` rises. If it leaves a hot group, equal rows
-    are merged and the rest are cut into blocks by size.
+    are merged and the rest are cut into blocks by size. If the rows were `made_from` others by
+    merging some, those are counted instead, which saves a shuffle.
     """
-    sizes = measure_groups(rows, [*keys, block])
+    sizes = measure_groups(rows if made_from is None else made_from, [*keys, block])
     if not sizes.has_hot_group:
         return rows.withColumns({"block": block, "copies": F.lit(1)})
     distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
