@@ -77,7 +77,7 @@ def test_only_large_groups_are_hot(rows, tiny_groups):
 
 def test_a_hot_block_is_cut_by_size_and_its_copies_are_counted(rows, tiny_groups):
     copies = rows.where("n = 0").withColumn("copy", F.explode(F.array_repeat(F.lit(0), 500)))
-    cut = ordered_blocks(rows.union(copies.drop("copy")), ["key"], ["n"], F.lit("whole"))
+    cut = ordered_blocks(rows.union(copies.drop("copy")), ["key"], ["n"], F.lit(0))
     sizes = rows_of(cut.groupBy("key", "block").agg(F.count("*"), F.sum("copies")))
     assert max(size for *_, size, _ in sizes) <= 40
     assert sum(total for *_, total in sizes) == 171 + 1500

@@ -100,7 +100,8 @@ def test_loading_a_topic(spark, run, odd_dir, tmp_path, caplog):
     loaded = FolderTargets(f"{tmp_path}/targets").read(spark)
     assert_matches_sql(loaded, streams_sql.LOADED_SCORES, odd_dir)
     assert (tmp_path / "checkpoints" / "stream-load" / "commits").exists()
-    assert " started" in caplog.text
+    assert "batch 0: " in caplog.text
+    assert caplog.messages[-1].endswith(" ended")
 
 
 def test_writing_a_report(spark, odd_dir, tmp_path):

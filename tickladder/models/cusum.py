@@ -23,11 +23,12 @@ def drift_alarms(stored: DataFrame, slack: float = 0.5, threshold: float = 5.0)
     """One row per alarm, with the sum that raised it and the scores since the alarm before."""
     scores = finite_scores(stored).withColumns({"start_up": F.lit(0.0), "start_down": F.lit(0.0)})
     sizes = measure_groups(stored, SERIES_KEY)
-    if sizes.has_hot_group:
-        blocks = range_blocks(scores, [*SERIES_KEY, "ts"], sizes)
-        states = _count_across_blocks(_settle(blocks, slack, threshold))
-    else:
-        states = _follow(scores.withColumn("block", F.lit(0).cast("long")), slack, threshold)
+    ordinary, hot = sizes.split(scores)
+    states = _follow(ordinary.withColumn("block", F.lit(0).cast("long")), slack, threshold)
+    if hot is not None:
+        blocks = range_blocks(hot, [*SERIES_KEY, "ts"], sizes)
+        settled = _count_across_blocks(_settle(blocks, slack, threshold))
+        states = states.unionByName(settled.select(*states.columns))
     return states.where(~F.col("is_end")).select(
         *SERIES_KEY,
         "ts",

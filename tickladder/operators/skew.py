@@ -20,44 +20,82 @@ _DEFAULT_MAX_GROUP_ROWS = 2_000_000
 # Splitting a group smaller than this costs more than it saves.
 _HARMLESS_GROUP_ROWS = 100_000
 _MAX_BROADCAST_KEYS = 100_000
+# Enough bits for the number of any partition of a shuffle.
+_PARTITION_BITS = 24
 
 
 @dataclass(frozen=True)
 class GroupSizes:
-    """The rows of the `largest` group and in `total`, and the `limit` for one task."""
+    """The `counts` of rows per group, the `largest` and their `total`, and a task's `limit`."""
 
+    keys: Sequence[str]
+    counts: DataFrame
     largest: int
     total: int
     limit: int
 
-    @property
-    def has_hot_group(self) -> bool:
-        return self.largest > self.limit
-
     @property
     def task_loads(self) -> int:
         """How often the limit fits into the total. There can't be more hot groups than this."""
         return ceil(self.total / self.limit)
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of groups that fit one task, and those of hot groups, if there are any."""
+        if self.largest <= self.limit:
+            return rows, None
+        hot = checkpointed(self.counts.where(F.col("count") > self.limit))
+        if self.task_loads <= _MAX_BROADCAST_KEYS:
+            hot = F.broadcast(hot)
+        ordinary = skew_join(rows, hot, self.keys, "left_anti")
+        return ordinary, skew_join(rows, hot, self.keys, "left_semi")
+
 
-def measure_groups(rows: DataFrame, keys: Sequence[Column | str]) -> GroupSizes:
-    spark = rows.sparkSession
+def measure_groups(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
+    spark, counts = rows.sparkSession, rows.groupBy(*keys).count()
+    largest, total = (size or 0 for size in counts.agg(F.max("count"), F.sum("count")).first())
     ceiling = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
-    sizes = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
-    largest, total = (size or 0 for size in sizes)
     share = total // spark.sparkContext.defaultParallelism
-    return GroupSizes(largest, total, min(ceiling, max(_HARMLESS_GROUP_ROWS, share)))
+    return GroupSizes(keys, counts, largest, total, min(ceiling, max(_HARMLESS_GROUP_ROWS, share)))
 
 
 def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups that fit one task, and those of hot groups, if there are any."""
-    sizes = measure_groups(rows, keys)
-    if not sizes.has_hot_group:
-        return rows, None
-    hot = checkpointed(rows.groupBy(*keys).count().where(F.col("count") > sizes.limit))
-    if sizes.task_loads <= _MAX_BROADCAST_KEYS:
-        hot = F.broadcast(hot)
-    return skew_join(rows, hot, keys, "left_anti"), skew_join(rows, hot, keys, "left_semi")
+    return measure_groups(rows, keys).split(rows)
+
+
+def ordered_blocks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    made_from: DataFrame | None = None,
+) -> DataFrame:
+    """Give each row a `block` that fits one task, and the number of `copies` that it stands for.
+
+    The proposed `block` is in epoch seconds and never falls as `order` rises. Where it is hot,
+    equal rows are merged and the rest are cut into smaller blocks. If the rows were `made_from`
+    others by merging some, those are counted instead, which saves a shuffle.
+    """
+    # The low bits stay free to number the parts of a hot block.
+    proposed = {"block": F.shiftleft(block.cast("long"), _PARTITION_BITS)}
+    counted = rows if made_from is None else made_from
+    sizes = measure_groups(counted.withColumns(proposed), [*keys, "block"])
+    ordinary, hot = sizes.split(rows.withColumns(proposed))
+    blocks = ordinary.withColumn("copies", F.lit(1))
+    if hot is None:
+        return blocks
+    distinct = hot.groupBy(*hot.columns).agg(F.count("*").alias("copies"))
+    return blocks.unionByName(range_blocks(distinct, [*keys, *order], sizes, F.col("block")))
+
+
+def range_blocks(
+    rows: DataFrame, order: Sequence[str], sizes: GroupSizes, first: Column | int = 0
+) -> DataFrame:
+    """Cut the sorted rows into blocks of equal size, numbered from `first` in a `block` column.
+
+    The cuts come from a sample, so the result is checkpointed: every reader sees the same ones.
+    """
+    ranges = rows.repartitionByRange(max(_shuffle_partitions(rows), sizes.task_loads), *order)
+    return checkpointed(ranges.withColumn("block", F.spark_partition_id().cast("long") + first))
 
 
 def skew_join(
@@ -77,35 +115,6 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(_shuffle_partitions(rows), *keys)
 
 
-def range_blocks(rows: DataFrame, order: Sequence[str], sizes: GroupSizes) -> DataFrame:
-    """Cut the sorted rows into blocks of equal size, numbered in a `block` column.
-
-    The cuts come from a sample, so the result is checkpointed: every reader sees the same ones.
-    """
-    ranges = rows.repartitionByRange(max(_shuffle_partitions(rows), sizes.task_loads), *order)
-    return checkpointed(ranges.withColumn("block", F.spark_partition_id().cast("long")))
-
-
-def ordered_blocks(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    block: Column,
-    made_from: DataFrame | None = None,
-) -> DataFrame:
-    """Give each row a `block` that fits one task, and the number of `copies` that it stands for.
-
-    The proposed `block` must never fall as `order` rises. If it leaves a hot group, equal rows
-    are merged and the rest are cut into blocks by size. If the rows were `made_from` others by
-    merging some, those are counted instead, which saves a shuffle.
-    """
-    sizes = measure_groups(rows if made_from is None else made_from, [*keys, block])
-    if not sizes.has_hot_group:
-        return rows.withColumns({"block": block, "copies": F.lit(1)})
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    return range_blocks(distinct, [*keys, *order], sizes)
-
-
 def _shuffle_partitions(rows: DataFrame) -> int:
     conf = rows.sparkSession.conf
     initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

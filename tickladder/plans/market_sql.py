@@ -23,7 +23,9 @@ TIME_WEIGHTED_STATS = f"""
     means AS (
         SELECT symbol, start, sum(stood * price) / sum(stood) AS avg_price FROM pieces GROUP BY ALL)
     SELECT symbol, make_timestamp(start) AS window_start, sum(stood) / 1000000 AS covered_seconds,
-           avg_price, sqrt(sum(stood * (price - avg_price) ** 2) / sum(stood)) AS std_price
+           avg_price,
+           CASE WHEN min(price) = max(price) THEN 0
+                ELSE sqrt(sum(stood * (price - avg_price) ** 2) / sum(stood)) END AS std_price
     FROM pieces JOIN means USING (symbol, start) GROUP BY ALL"""
 
 HOURLY_VOLATILITY = f"""

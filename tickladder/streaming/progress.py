@@ -1,6 +1,7 @@
 """A log line for every micro-batch, so that lag and dropped rows don't go unseen."""
 
 import logging
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -9,10 +10,18 @@ from pyspark.sql.streaming import listener
 
 logger = logging.getLogger(__name__)
 
+_LAST_EVENTS_TIMEOUT_S = 10
+
 
 class ProgressLog(listener.StreamingQueryListener):
+    def __init__(self) -> None:
+        self._running = set()
+        self._changed = threading.Condition()
+
     def onQueryStarted(self, event: listener.QueryStartedEvent) -> None:
         logger.info("Stream %s started", event.id)
+        with self._changed:
+            self._running.add(event.runId)
 
     def onQueryProgress(self, event: listener.QueryProgressEvent) -> None:
         batch = event.progress
@@ -30,6 +39,14 @@ class ProgressLog(listener.StreamingQueryListener):
 
     def onQueryTerminated(self, event: listener.QueryTerminatedEvent) -> None:
         logger.info("Stream %s %s", event.id, "failed" if event.exception else "ended")
+        with self._changed:
+            self._running.discard(event.runId)
+            self._changed.notify_all()
+
+    def catch_up(self) -> None:
+        """Wait for the last events, which Spark delivers a little after a stream has ended."""
+        with self._changed:
+            self._changed.wait_for(lambda: not self._running, _LAST_EVENTS_TIMEOUT_S)
 
 
 @contextmanager
@@ -40,4 +57,5 @@ def logged_progress(spark: SparkSession) -> Iterator[None]:
     try:
         yield
     finally:
+        log.catch_up()
         spark.streams.removeListener(log)
