@@ -93,7 +93,7 @@ def _whole_panes(ticks: DataFrame, ladder: Ladder, mark: Column) -> DataFrame:
     return (
         spread(blocks, "block", "symbol")
         # In order of time, neighbouring panes find their windows still in the processor's cache.
-        .sortWithinPartitions("pane")
+        .sortWithinPartitions("symbol", "pane")
         .select("*", each_rung(ladder))
         .where(last_end(pane) >= F.col("block"))
         .withColumns({"pane": wider, "opens": pane == wider})

@@ -20,6 +20,7 @@ _DEFAULT_MAX_GROUP_ROWS = 2_000_000
 # Splitting a group smaller than this costs more than it saves.
 _HARMLESS_GROUP_ROWS = 100_000
 _MAX_BROADCAST_KEYS = 100_000
+_TASKS_PER_CORE = 3
 # Enough bits for the number of any partition of a shuffle.
 _PARTITION_BITS = 24
 
@@ -112,7 +113,8 @@ def skew_join(
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows that will take much work. Going by bytes, Spark would use too few tasks."""
-    return rows.repartition(_shuffle_partitions(rows), *keys)
+    tasks = _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(tasks, _shuffle_partitions(rows)), *keys)
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
