@@ -57,7 +57,7 @@ def test_a_stream_between_broker_topics_passes_its_settings_on(spark, tmp_path):
 
     published = stats_entries(stats.read(spark)).select("symbol", "ts", "avg_price")
     assert_same_rows(published, [("A", at(10), 2.0)])
-    assert [record["key"] for record in stand_ins.load(tmp_path / "stats").values()] == ["A"]
+    assert stand_ins.load(tmp_path / "stats")[0]["key"] == "A@1740787210000000"
     assert [batch.numInputRows for batch in job.queries[0].recentProgress][:2] == [2, 1]
     assert json.loads((tmp_path / "ticks.options").read_text()) == {
         "kafka.bootstrap.servers": str(tmp_path),

@@ -56,7 +56,8 @@ def broker_topic_jobs(
         if not servers:
             return recording
         topic = fresh(name, tolerate_loss)
-        topic.append(recording.read(spark).withColumn("symbol", F.lit(None).cast("string")))
+        no_key = {"symbol": F.lit(None).cast("string"), "ts": F.lit(None).cast("timestamp")}
+        topic.append(recording.read(spark).withColumns(no_key))
         return topic
 
     ticks = recorded("tick_messages", tolerate_loss=True)

@@ -1,7 +1,7 @@
 """Message topics, kept in a folder or on a Kafka broker.
 
 Both kinds are read as log records (`shard_id`, `msg_offset`, `appended_at`, `payload`) and
-written from messages (`symbol`, `payload`), so any job can be fed by any other.
+written from messages (`symbol`, `ts`, `payload`), so any job can be fed by any other.
 """
 
 import hashlib
@@ -82,8 +82,8 @@ class KafkaTopic:
 
     `start_at` is "earliest", "latest" or offsets as JSON. With `tolerate_loss`, a stream passes
     over offsets that the broker no longer has. `client_options` go to the Kafka client, for
-    example `max.poll.records` or the security settings. Messages are keyed by symbol, which
-    keeps a symbol's revisions in order, and are delivered at least once.
+    example `max.poll.records` or the security settings. Messages are delivered at least once. Their
+    key is their symbol and instant, which keeps revisions in order and spreads a busy symbol.
     """
 
     servers: str
@@ -149,4 +149,5 @@ def _from_kafka(records: DataFrame) -> DataFrame:
 
 
 def _to_kafka(messages: DataFrame) -> DataFrame:
-    return messages.select(F.col("symbol").alias("key"), F.col("payload").alias("value"))
+    key = F.concat("symbol", F.lit("@"), F.unix_micros("ts").cast("string"))
+    return messages.select(key.alias("key"), F.col("payload").alias("value"))

@@ -122,10 +122,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, settings: StreamSetting
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{settings.trigger_s} seconds")
-    # Streams don't coalesce their shuffles, so the default of 200 state stores suits few clusters.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    files = _LOCAL_FILE_DEFAULTS if storage.is_local(spark, settings.checkpoint) else {}
-    with session_defaults(spark, _STATE_DEFAULTS | partitions | files):
+    with session_defaults(spark, _stream_defaults(spark, settings)):
         return RunningJob((writer.start(checkpointLocation=settings.checkpoint),))
 
 
@@ -202,6 +199,17 @@ def start_final(
     return launch(settings.lateness_s)
 
 
+def _stream_defaults(spark: SparkSession, settings: StreamSettings) -> dict[str, str]:
+    defaults = dict(_STATE_DEFAULTS)
+    if storage.is_local(spark, settings.checkpoint):
+        defaults |= _LOCAL_FILE_DEFAULTS
+    # A stream keeps its number of state stores for good. One per core suits it better than the
+    # default of 200, unless the cluster has yet to grow.
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return defaults
+
+
 def _watermarked(events: DataFrame, heartbeats: str, lateness_s: int) -> DataFrame:
     spark = events.sparkSession
     storage.make_folder(spark, heartbeats)
