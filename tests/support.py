@@ -59,8 +59,8 @@ def at(seconds: float) -> datetime:
 
 
 def message(seconds: float, symbol: str | None, **fields) -> bytes:
-    stamp = at(seconds).isoformat().replace("+00:00", "Z")
-    return json.dumps({"symbol": symbol, **fields, "timestamp": stamp} | fields).encode()
+    fields.setdefault("timestamp", at(seconds).isoformat().replace("+00:00", "Z"))
+    return json.dumps({"symbol": symbol, **fields}).encode()
 
 
 def frame(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:

@@ -127,6 +127,14 @@ class TestUpsert:
         assert_same_rows(table.read(spark), [(at(-1), 1), (at(0), 1), (at(1), 2), (at(2), 2)])
         assert sorted(day_before.iterdir()) == files
 
+    def test_does_not_read_other_partitions(self, spark, table, tmp_path):
+        for file in (tmp_path / "table" / "utc_date=2025-02-28").glob("*.parquet"):
+            # A file that is corrupted on purpose, made up for the test.
+            file.write_bytes(b"x" * file.stat().st_size)
+        self.upsert(spark, table, (at(1), 2))
+        same_day = table.read(spark, F.col("utc_date") == MIDNIGHT.date())
+        assert_same_rows(same_day, [(at(0), 1), (at(1), 2)])
+
     def test_is_finished_once_after_a_stop(self, spark, table):
         with stopped_at(Table, "replace_partitions"):
             self.upsert(spark, table, (at(0), 2), (at(1), 2))

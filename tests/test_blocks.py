@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, rows_of
 from tickladder.functions.recurrences import range_statistics
 from tickladder.operators.medians import medians
 from tickladder.operators.ordering import collapse_runs, neighbour_pairs, with_running
-from tickladder.operators.skew import ordered_blocks, split_hot_groups
+from tickladder.operators.skew import measure_groups, ordered_blocks, split_hot_groups
 
 _DRAW = random.Random(3)
 SERIES = {
@@ -85,7 +85,7 @@ def test_a_hot_block_is_cut_by_size_and_its_copies_are_counted(rows, tiny_groups
 
 def test_medians_of_hot_and_ordinary_groups(rows, tiny_groups):
     expected = [(key, float(statistics.median(values))) for key, values in SERIES.items()]
-    assert_same_rows(medians(rows, ["key"], "value"), expected)
+    assert_same_rows(medians(rows, "value", measure_groups(rows, ["key"])), expected)
 
 
 @settings(deadline=None, database=None)

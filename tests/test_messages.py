@@ -1,6 +1,7 @@
 """Reading and writing the JSON messages. All payloads, also the broken ones, are made up."""
 
 import json
+import random
 
 from pyspark.sql import functions as F
 
@@ -82,6 +83,26 @@ def test_the_usual_layout_reads_like_any_other(spark, odd_rows):
     assert_same_rows(decoded(spark, payloads), decoded(spark, indented), tolerance=0)
 
 
+def test_random_damage_is_judged_as_a_strict_parser_judges_it(spark):
+    draw = random.Random(5)
+
+    def damaged() -> bytes:
+        text, place = tick(), draw.randrange(len(tick()) + 1)
+        noise = bytes(draw.choices(b'{}[]",:\\ \t\n0e-.x\xff', k=draw.randrange(3)))
+        return text[:place] + noise + text[place + draw.randrange(4) :]
+
+    def is_object(payload: bytes) -> bool:
+        try:
+            return isinstance(json.loads(payload.decode()), dict)
+        except ValueError:
+            return False
+
+    payloads = [damaged() for _ in range(20_000)]
+    verdicts = rows_of(decoded(spark, payloads).select("msg_offset", "reason"))
+    readable = {payloads[offset] for offset, reason in verdicts if reason != "malformed"}
+    assert readable == set(filter(is_object, payloads))
+
+
 def test_one_odd_entry_does_not_spoil_the_others(spark):
     entries = [{"window": "1m", "zscore_price": "NaN"}, None, 5, {"window": 4, "zscore_price": "1"}]
     payloads = [message(5, "A", zscores=found) for found in (entries, [], None, {"window": "1m"})]

@@ -12,7 +12,7 @@ from tickladder.operators.medians import medians
 from tickladder.operators.moving_stats import SERIES_KEY
 from tickladder.operators.ordering import neighbour_pairs, with_running
 from tickladder.operators.scores import finite_scores, scores_per_instant
-from tickladder.operators.skew import ordered_blocks
+from tickladder.operators.skew import measure_groups, ordered_blocks
 from tickladder.operators.ticks import timed
 from tickladder.storage import checkpointed
 
@@ -127,7 +127,7 @@ def market_breadth(stored: DataFrame, min_symbols: int = 2, min_share: float = 0
     )
     moved = F.greatest("high_symbols", "low_symbols")
     return (
-        counts.join(medians(scores, keys, "zscore_price"), keys)
+        counts.join(medians(scores, "zscore_price", measure_groups(stored, keys)), keys)
         .withColumnRenamed("median", "median_zscore")
         .withColumn("market_wide", (moved >= min_symbols) & (moved >= min_share * F.col("symbols")))
     )

@@ -19,6 +19,7 @@ PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
 PLAIN_NUMBER = r"(?:0|[1-9]\d{0,30}+)(?:\.\d{1,30}+)?+(?:[eE][+-]?\d{1,3}+)?+"
 PLAIN_INSTANT = r'"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6}+)?+Z"'
 
+_PARSER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flaw"}
 _DATE_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d{1,6}+)?+)?+"
 _ZONED_TIME = _DATE_TIME + r"(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 _ZONELESS_TIME = _DATE_TIME + r"\z"
@@ -54,20 +55,23 @@ def whole_object(text: Column, fields: str, then: Callable[[Column], Column]) ->
     """`then` applied to the struct of `fields`; null unless `text` is one whole JSON object.
 
     On its own, `from_json` ignores whatever follows an object, and reads a broken text like an
-    empty object. Inside an envelope, either fault spoils the array or the closing field.
+    empty object. Inside an envelope, either fault spoils the array or the closing field. It also
+    takes a broken string for a mere value of the wrong type, so a text with such a `flaw` is read
+    once more, for its syntax alone.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"objects":['), text, F.lit('],"closed":true}')),
-        f"objects array<struct<{fields}>>, closed boolean",
-        {"allowSingleQuotes": "false"},
-    )
+    envelope = F.concat(F.lit('{"objects":['), text, F.lit('],"closed":true}'))
+
+    def parse(wanted: str) -> Column:
+        schema = f"objects array<struct<{wanted}>>, closed boolean, flaw string"
+        return F.from_json(envelope, schema, _PARSER_OPTIONS)
 
     def unwrap(parsed: Column) -> Column:
         found = F.get(parsed["objects"], 0)
         is_whole = parsed["closed"] & (F.size(parsed["objects"]) == 1) & found.isNotNull()
-        return F.when(is_whole, then(found))
+        is_sound = parsed["flaw"].isNull() | parse("")["flaw"].isNull()
+        return F.when(is_whole & is_sound, then(found))
 
-    return computed_once(envelope, unwrap)
+    return computed_once(parse(fields), unwrap)
 
 
 def member(text: Column, key: str, kind: str = "variant") -> Column:

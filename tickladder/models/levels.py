@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickladder.functions.times import DAY_S, floor_seconds
 from tickladder.operators.bars import minute_closes, minute_returns
 from tickladder.operators.ordering import with_running
-from tickladder.operators.skew import skew_join, split_hot_groups
+from tickladder.operators.skew import skew_join, split_hot_groups, spread
 from tickladder.storage import checkpointed
 
 _SEGMENT = ["symbol", "segment"]
@@ -50,7 +50,7 @@ def steady_segments(
     closes = checkpointed(minute_closes(ticks)).withColumn("segment", F.lit(1))
     ordinary, hot = split_hot_groups(closes, ["symbol"])
     best_cut = _best_cut(min_closes, min_gain)
-    closes = _split_in_tasks(ordinary, best_cut, depth)
+    closes = _split_in_tasks(spread(ordinary, "symbol"), best_cut, depth)
     if hot is not None:
         closes = closes.unionByName(_split_across_cluster(hot, best_cut, depth))
     return (

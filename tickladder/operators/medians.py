@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickladder.operators.ordering import with_running
-from tickladder.operators.skew import measure_groups, range_blocks, skew_join, split_hot_groups
+from tickladder.operators.skew import GroupSizes, measure_groups, range_blocks, skew_join
 from tickladder.storage import checkpointed
 
 
-def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each group's `median`, by whichever of the two ways suits the group's size."""
-    ordinary, hot = split_hot_groups(rows.select(*keys, value), keys)
+def medians(rows: DataFrame, value: str, sizes: GroupSizes) -> DataFrame:
+    """The `median` of each group, by whichever of the two ways suits its measured size."""
+    keys = sizes.keys
+    ordinary, hot = sizes.split(rows.select(*keys, value))
     found = medians_in_memory(ordinary.repartition(*keys), keys, value)
     return found if hot is None else found.unionByName(medians_across_cluster(hot, keys, value))
 
