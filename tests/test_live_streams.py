@@ -3,7 +3,16 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, at, log_rows, message, rows_of, tick_rows, write_file
+from tests.support import (
+    assert_same_rows,
+    at,
+    log_rows,
+    message,
+    rows_of,
+    stopped_at,
+    tick_rows,
+    write_file,
+)
 from tickladder.ladder import Rung
 from tickladder.operators.messages import stats_entries
 from tickladder.sources.tables import ParquetSource
@@ -66,6 +75,24 @@ def test_a_revision_repeats_the_unchanged_windows_of_its_end(spark, tmp_path, se
     assert rows_of(quarantine.select("msg_offset", "reason")) == [(7, "no_time")]
 
 
+def test_records_that_are_lost_before_a_replay_do_not_stop_the_job(spark, tmp_path, settings):
+    source = FolderTopic(f"{tmp_path}/ticks", tolerate_loss=True)
+    published = FolderTopic(f"{tmp_path}/stats")
+    lost, kept = (tmp_path / "ticks" / name for name in ("lost.parquet", "kept.parquet"))
+
+    def run():
+        stats.start_moving_stats(spark, source, published, str(tmp_path), settings, LADDER).drain()
+
+    write_file(lost, "tick_messages", tick_records((1, 1.0)))
+    with stopped_at(FolderTopic, "append"):
+        run()
+    lost.unlink()
+    write_file(kept, "tick_messages", tick_records((2, 5.0)))
+    run()
+    entries = stats_entries(published.read(spark)).select("window_label", "avg_price")
+    assert rows_of(entries) == [("10s", 5.0), ("1m", 5.0)]
+
+
 @pytest.mark.parametrize("job", ["closed windows", "direct scoring"])
 def test_state_does_not_grow_with_the_input(spark, tmp_path, settings, deliver, job):
     sizes = []

@@ -81,7 +81,8 @@ class Table:
             self.append(rows)
             return
         with storage.cached(rows):
-            self.append(rows.join(self._partitions_of(rows), list(keys), "left_anti"))
+            stored = self._read_partitions(rows.sparkSession, self._partitions_of(rows))
+            self.append(rows.join(stored, list(keys), "left_anti"))
 
     def upsert(self, changes: DataFrame, merge: Merge) -> None:
         """Rewrite the partitions that `changes` fall into, and no others.
@@ -97,7 +98,9 @@ class Table:
         self.recover(spark)
         staged = Table(f"{self.path}/{_STAGING}/{uuid.uuid4().hex}", self.columns)
         with storage.cached(changes):
-            staged.replace(merge(self._partitions_of(changes), changes))
+            if not (touched := self._partitions_of(changes)):
+                return
+            staged.replace(merge(self._read_partitions(spark, touched), changes))
         self.replace_partitions(staged.read(spark))
         # The marker goes first, so that a half-removed stage is never taken for a whole one.
         for own in (f"{staged.path}/_SUCCESS", staged.path):
@@ -112,11 +115,15 @@ class Table:
                 self.replace_partitions(staged.read(spark))
                 storage.make_folder(spark, marker)
 
-    def _partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that `rows` fall into; the others aren't read."""
-        name = F.concat_ws("/", *self.partition_by)
-        names = self._with_partitions(rows).agg(F.collect_set(name)).first()[0]
-        return self.read(rows.sparkSession, name.isin(names))
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        """The names of the partitions that `rows` fall into."""
+        return self._with_partitions(rows).agg(F.collect_set(self._partition_name())).first()[0]
+
+    def _read_partitions(self, spark: SparkSession, names: list[str]) -> DataFrame:
+        return self.read(spark, self._partition_name().isin(names))
+
+    def _partition_name(self) -> Column:
+        return F.concat_ws("/", *self.partition_by)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = self._with_partitions(rows.select(*self._names()))
