@@ -75,7 +75,16 @@ def extract_main_text(pages: DataFrame, settings: LineBlocks = LineBlocks()) ->
 
 
 def main_text(page: str, settings: LineBlocks = LineBlocks()) -> str:
-    lines = _LineReader(settings.window).read(page)
+    """The article of one page. Some sites put all of a page into a form, which then isn't stripped."""
+    text = _between_surge_and_dive(_LineReader(settings.window, _FURNITURE).read(page), settings)
+    if text:
+        return text
+    lines = _LineReader(settings.window, _FURNITURE - {"form"}).read(page)
+    has_paragraphs = sum(line.weight >= settings.min_surge for line in lines) > 1
+    return _between_surge_and_dive(lines, settings) if has_paragraphs else ""
+
+
+def _between_surge_and_dive(lines: list["_Line"], settings: LineBlocks) -> str:
     has_article = any(line.in_article and line.weight for line in lines)
     weights = [line.weight * (line.in_article or not has_article) for line in lines]
     sums = [sum(weights[start : start + settings.window]) for start in range(len(lines))]
@@ -135,7 +144,8 @@ class _Element:
 class _LineReader:
     """Turns a page into lines in one pass, and tolerates tags that are never closed."""
 
-    def __init__(self, gap: int):
+    def __init__(self, gap: int, furniture: frozenset[str]):
+        self._furniture = furniture
         self._gap = [_Line()] * gap
         self._lines: list[_Line] = []
         self._open = [_Element("")]
@@ -178,7 +188,11 @@ class _LineReader:
             self._mark_edge()
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(rest)}
         is_article = tag in ("article", "main") or attributes.get("role") in ("article", "main")
-        is_furniture = parent.is_furniture or _is_furniture(tag, attributes, parent.in_article)
+        is_furniture = (
+            parent.is_furniture
+            or tag in self._furniture
+            or _is_marked_as_furniture(tag, attributes, parent.in_article)
+        )
         is_link = parent.in_link or (tag == "a" and "href" in attributes)
         self._open.append(_Element(tag, is_furniture, parent.in_article or is_article, is_link))
         self._open_tags[tag] += 1
@@ -196,7 +210,8 @@ class _LineReader:
 
     def _mark_edge(self) -> None:
         """Leave blank lines at the edge of the innermost container, unless an article holds it."""
-        if self._open[-1].tag in _CONTAINERS and not self._open[-2].in_article:
+        element = self._open[-1]
+        if element.tag in _CONTAINERS and not (element.is_furniture or self._open[-2].in_article):
             if self._lines and self._lines[-1].text:
                 self._lines += self._gap
 
@@ -208,8 +223,8 @@ class _LineReader:
         self._pieces, self._linked = [], 0
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
-    if tag in _FURNITURE or (tag == "header" and not in_article):
+def _is_marked_as_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
+    if tag == "header" and not in_article:
         return True
     if not attributes or tag in ("html", "body", "main"):
         return False
