@@ -17,6 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickladder.functions.columns import computed_once
 from tickladder.llm.frames import Shield, with_computed
 from tickladder.llm.logistic import fit_logistic, sigmoid
 from tickladder.llm.pii_kinds import KINDS, LABELERS, SCREENS, Kind
@@ -124,7 +125,7 @@ def _with_candidates(docs: DataFrame) -> DataFrame:
             return F.when(F.size(values) > 0, found)
 
         values = F.regexp_extract_all(_text(), F.lit(kind.pattern), 0)
-        return F.when(F.col("screens")[kind.screen], _let(values, with_gaps))
+        return F.when(F.col("screens")[kind.screen], computed_once(values, with_gaps))
 
     screens = F.struct(*(F.col("text").rlike(test).alias(name) for name, test in SCREENS.items()))
     searches = F.array_compact(F.array(*(search(*entry) for entry in enumerate(KINDS))))
@@ -149,7 +150,7 @@ def _located(found: Column) -> Column:
             F.substring(gaps[place + 1], 1, _CONTEXT_CHARS).alias("after"),
         )
 
-    return _let(
+    return computed_once(
         _running(strides, operator.add),
         lambda ends: F.transform(values, lambda value, place: span(ends, value, place)),
     )
@@ -189,7 +190,7 @@ def _with_spans(docs: DataFrame, model: PiiModel, threshold: float) -> DataFrame
         return F.when(F.when(is_base, span["is_valid"]).otherwise(probability >= threshold), accepted)
 
     def outermost(spans: Column) -> Column:
-        return _let(
+        return computed_once(
             _running(spans["end"], F.greatest),
             lambda reach: F.filter(spans, lambda span, at: span["is_base"] | (span["end"] > reach[at])),
         )
@@ -198,7 +199,7 @@ def _with_spans(docs: DataFrame, model: PiiModel, threshold: float) -> DataFrame
         return span.withField("kind", F.lit([kind.name for kind in KINDS])[span["kind"]])
 
     accepted = F.sort_array(F.array_compact(F.transform("candidates", classified)))
-    return with_computed(_with_candidates(docs), spans=F.transform(_let(accepted, outermost), named))
+    return with_computed(_with_candidates(docs), spans=F.transform(computed_once(accepted, outermost), named))
 
 
 def _by_kind(number: Column, choose: Callable[[Kind], Column | None], default: object) -> Column:
@@ -209,11 +210,6 @@ def _by_kind(number: Column, choose: Callable[[Kind], Column | None], default: o
     return result.otherwise(default)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """0, and then the running result after each number. Blocks keep long arrays from being slow."""
 
@@ -234,4 +230,4 @@ def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Co
         bases = scan(F.transform(blocks, lambda block: F.element_at(block, -1)))
         return F.flatten(F.zip_with(blocks, F.slice(bases, 1, F.size(blocks)), raised))
 
-    return _let(_let(numbers, scanned_blocks), joined)
+    return computed_once(computed_once(numbers, scanned_blocks), joined)

@@ -23,7 +23,7 @@ class Kind:
     usual_form: str | None = None
     gazetteer: str = ""  # entries, separated by white space
     gazetteer_key: str = r"\p{L}+"  # the parts of a lower-cased candidate to look up
-    needs_cue: bool = False  # whether the lack of a cue speaks against a candidate
+    needs_cue: bool = False  # whether a candidate needs a cue, unless it has the usual form
 
 
 def _digits(value: Column) -> Column:
@@ -195,7 +195,8 @@ def _gazetteer(kind: Kind, span: Column) -> Column | None:
 
 
 def _label(kind: Kind, span: Column) -> Column:
-    return _vote(_follows(span, kind.cues), kind.needs_cue)
+    is_unusual = _form(kind, span) == 0 if kind.usual_form else True
+    return _vote(_follows(span, kind.cues), kind.needs_cue and is_unusual)
 
 
 def _topic(kind: Kind, span: Column) -> Column:
