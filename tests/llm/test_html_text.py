@@ -17,7 +17,7 @@ MENU = "".join(f'<li><a href="/{number}">Section {number}</a>' for number in ran
     "page",
     [
         f"<header>Site</header><nav>{MENU}</nav><article>{BODY}</article><aside>{FIRST}</aside>",
-        f"<div><ul>{MENU}</ul></div><div>Buy now!</div><div>{BODY}</div><div>All rights kept.</div>",
+        f"<div><ul>{MENU}</ul></div><div>Buy now!</div><div>{BODY}</div><div>Imprint</div>",
         f"<table><tr><td>{MENU}<td>{BODY}<td>Our weather: fine</table>",
         f'<div class="has-sidebar"><div id=post>{BODY}</div><div id=sidebar>{FIRST}</div></div>',
         f'<main>{BODY}<section class="userComments"><p>{FIRST * 9}</p></section></main>',
@@ -28,6 +28,12 @@ MENU = "".join(f'<li><a href="/{number}">Section {number}</a>' for number in ran
         f"<div>{BODY.replace('<p>End', '<div class=ad><p>Buy now!</p></div><p>End')}</div>",
         f"<form id=page><div>{MENU}</div><div>{BODY}</div></form>",
         f"<article>{BODY}</article><div><article><p>A teaser.</p></article></div>",
+        f"<div>{BODY}</div><div><article><p>A teaser.</p></article></div>",
+        f"<main><div><p>{FIRST}</p></div><div>{BODY}</div><div><p>See our shop.</p></div></main>",
+        f"<div>{BODY}</div><h3>2 Comments</h3><div><p>{FIRST * 2}</p></div>",
+        f"<div>Hello</div><div>{ARTICLE.replace('\n', '<br>')}</div><div>Imprint</div>",
+        f"<div>{BODY.replace('<p>', '<section><p>').replace('</p>', '</p></section>')}</div>",
+        f'<script src="a.js"/>{BODY}',
         BODY.replace("</p>", "").replace("<p>", '<P title="a > b">'),
     ],
 )
@@ -46,6 +52,10 @@ def test_references_and_white_space():
     assert main_text(page) == "a&b <i> é😀 xy z, 1 < 2 &amp;"
 
 
+def test_references_of_absurd_length():
+    assert main_text(f"&#{'0' * 5000}65;&#{'9' * 5000};") == "A\ufffd"
+
+
 def test_links_within_a_paragraph_stay():
     assert main_text(f'<p>{FIRST} <a href="/">see</a>.</p>') == f"{FIRST} see."
 

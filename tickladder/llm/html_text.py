@@ -2,67 +2,42 @@
 
 Markup is stripped so that each block becomes one line, and each edge of a container leaves blank
 lines. The lengths of the lines are summed over a sliding window. An article shows as a surge of
-that sum, and ends where the sum dives to zero; the text between surge and dive is kept.
+that sum, and ends where the sum dives to zero; the text from the first surge to the last dive is
+kept.
 
 Markup helps only in weighing the lines. Links weigh nothing, nor does text outside the article
 where a page marks one, and parts that call themselves menus, adverts or comments are stripped.
 """
 
-import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import groupby, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickladder.llm.batches import annotate
+from tickladder.llm.html_lines import Line, Region, strip_markup
 
-_MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-      | <(?P<raw>script|style|title|textarea|noscript|iframe|template)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)
-      | <(?P<slash>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
-      | <[!?][^>]*+>?""",
-    re.DOTALL | re.IGNORECASE | re.VERBOSE,
+_COMMENTS_HEADING = re.compile(
+    r"\d* ?(?:reader )?(?:comments?|comentarios|commentaires|kommentare|leave a reply)[ :(\d)]*",
+    re.IGNORECASE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
-# HTML elements by the part that they play here. All others are inline.
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_CONTAINERS = frozenset("article aside body center div footer form header html main nav section td".split())
-_BLOCKS = _CONTAINERS | _HEADINGS | frozenset(
-    """address blockquote caption dd details dialog dl dt fieldset figcaption figure hgroup hr li
-    menu ol p pre summary table tbody tfoot th thead tr ul""".split()
-)
-_FURNITURE = frozenset("aside audio button canvas dialog footer form menu nav object select svg video".split())
-_ENDED_BY_ITS_LIKE = frozenset("a dd dt li p td th tr".split())
-# Words by which a class, id or role says that its element is no part of the article.
-_FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disqus footer masthead menu
-    modal nav navbar navigation newsletter notice pagination popup promo related replies reply
-    share sidebar social sponsor sponsored subscribe toolbar widget""".split()
-)
-# Words by which a class describes a wrapper, as in "has-sidebar", and does not name its element.
-_LAYOUT_NAMES = frozenset("category has layout no tag with without".split())
 
 
 @dataclass(frozen=True)
 class LineBlocks:
-    """A sum surges at `min_surge` characters or `peak_share` of the page's greatest, if more.
+    """A hill of sums is a surge if it is high enough and has `min_share` of the largest's text.
 
-    The greatest sum always surges, so that a short article is not lost.
+    High enough is `min_surge` or, if less, `min_share` of the peak. The largest hill and one that a
+    title opens always count, so that no short article is lost. Hills above the title never do.
     """
 
     window: int = 3
     min_surge: int = 80
-    peak_share: float = 0.3
+    min_share: float = 0.4
 
 
 def extract_main_text(pages: DataFrame, settings: LineBlocks = LineBlocks()) -> DataFrame:
@@ -75,164 +50,68 @@ def extract_main_text(pages: DataFrame, settings: LineBlocks = LineBlocks()) ->
 
 
 def main_text(page: str, settings: LineBlocks = LineBlocks()) -> str:
-    """The article of one page. Some sites put all of a page into a form, which then isn't stripped."""
-    text = _between_surge_and_dive(_LineReader(settings.window, _FURNITURE).read(page), settings)
-    if text:
+    """The article of one page. Some sites put a whole page into a form, which then stays."""
+    if text := _between_surge_and_dive(strip_markup(page, settings.window), settings):
         return text
-    lines = _LineReader(settings.window, _FURNITURE - {"form"}).read(page)
-    has_paragraphs = sum(line.weight >= settings.min_surge for line in lines) > 1
+    lines = strip_markup(page, settings.window, keep_forms=True)
+    has_paragraphs = sum(line.length >= settings.min_surge for line in lines) > 1
     return _between_surge_and_dive(lines, settings) if has_paragraphs else ""
 
 
-def _between_surge_and_dive(lines: list["_Line"], settings: LineBlocks) -> str:
-    has_article = any(line.in_article and line.weight for line in lines)
-    weights = [line.weight * (line.in_article or not has_article) for line in lines]
-    sums = [sum(weights[start : start + settings.window]) for start in range(len(lines))]
-    peak = max(sums, default=0)
-    surge = min(peak, max(settings.min_surge, settings.peak_share * peak))
-    surging = [hill for hill in _hills(sums) if max(sums[hill.start : hill.stop]) >= surge]
-    if not surging:
-        return ""
-    start = next(place for place in surging[0] if weights[place])
-    return "\n\n".join(
-        line.text
-        for line in _with_fringes(lines, start, surging[-1].stop)
-        if line.text and (line.in_article if has_article else line.weight)
-    )
-
-
 def _texts(settings: LineBlocks, pages: pa.Array) -> list:
     raw = pages.cast(pa.large_binary()).fill_null(b"").to_pylist()
     texts = [main_text(page.decode(errors="replace"), settings) for page in raw]
     return [texts, [len(text) for text in texts]]
 
 
-@dataclass(frozen=True)
-class _Line:
-    text: str = ""
-    weight: int = 0
-    in_article: bool = False
-    is_heading: bool = False
+def _between_surge_and_dive(lines: list[Line], settings: LineBlocks) -> str:
+    lines = list(takewhile(lambda line: not _opens_comments(line), lines))
+    region = _trusted_region(lines)
+    weights = [line.length * (line.region >= region) for line in lines]
+    sums = [sum(weights[start : start + settings.window]) for start in range(len(lines))]
+    hills = list(_hills(sums, weights))
+    titled = next((hill for hill in hills if _opens_with_title(lines[hill])), None)
+    hills = hills[hills.index(titled) :] if titled else hills
+    largest = max((sum(weights[hill]) for hill in hills), default=0)
+    height = min(settings.min_surge, settings.min_share * max(sums, default=0))
+
+    def surges(hill: slice) -> bool:
+        size = sum(weights[hill])
+        is_high = max(sums[hill]) >= height and size >= settings.min_share * largest
+        return is_high or size == largest or hill == titled
+
+    if not (surging := [*filter(surges, hills)]):
+        return ""
+    start = surging[0].start
+    while start and not titled and (lines[start - 1].heading or not lines[start - 1].text):
+        start -= 1
+    kept = (line for line in lines[start : surging[-1].stop] if line.region >= region)
+    return "\n\n".join(line.text for line in kept if line.length or line.region == Region.ARTICLE)
 
 
-def _hills(sums: list[int]) -> Iterator[range]:
-    """The stretches of lines from one dive to the next."""
+def _hills(sums: list[int], weights: list[int]) -> Iterator[slice]:
+    """The stretches from the line that makes the sums rise to their next dive."""
     start = 0
     for has_text, group in groupby(sums, bool):
         stop = start + len(list(group))
         if has_text:
-            yield range(start, stop)
+            yield slice(next(place for place in range(start, stop) if weights[place]), stop)
         start = stop
 
 
-def _with_fringes(lines: list[_Line], start: int, stop: int) -> list[_Line]:
-    """The lines from `start` to `stop`, with the headings that stand directly above them."""
-    while start and (lines[start - 1].is_heading or not lines[start - 1].text):
-        start -= 1
-    return lines[start:stop]
-
-
-@dataclass
-class _Element:
-    tag: str
-    is_furniture: bool = False
-    in_article: bool = False
-    in_link: bool = False
-    holds_blocks: bool = False
-
-
-class _LineReader:
-    """Turns a page into lines in one pass, and tolerates tags that are never closed."""
-
-    def __init__(self, gap: int, furniture: frozenset[str]):
-        self._furniture = furniture
-        self._gap = [_Line()] * gap
-        self._lines: list[_Line] = []
-        self._open = [_Element("")]
-        self._open_tags = Counter()
-        self._pieces: list[str] = []
-        self._linked = 0
-
-    def read(self, page: str) -> list[_Line]:
-        place = int(page.startswith("\ufeff"))
-        for markup in _MARKUP.finditer(page):
-            self._add_text(page[place : markup.start()])
-            place = markup.end()
-            if markup["slash"]:
-                self._close(markup["tag"].lower())
-            elif markup["tag"]:
-                self._start(markup["tag"].lower(), markup["rest"])
-        self._add_text(page[place:])
-        self._end_line()
-        return self._lines
-
-    def _add_text(self, text: str) -> None:
-        if text and not self._open[-1].is_furniture:
-            self._pieces.append(text := html.unescape(text))
-            if self._open[-1].in_link:
-                self._linked += len(" ".join(text.split()))
-
-    def _start(self, tag: str, rest: str) -> None:
-        if tag == "br":
-            self._add_text(" ")
-        if tag in _BLOCKS:
-            self._end_line()
-            self._close("p")
-        if tag in _ENDED_BY_ITS_LIKE and self._open[-1].tag == tag:
-            self._close(tag)
-        if tag in _VOID or (rest.endswith("/") and tag not in _BLOCKS and tag != "a"):
-            return
-        parent = self._open[-1]
-        if tag in _BLOCKS and not parent.holds_blocks:
-            parent.holds_blocks = True
-            self._mark_edge()
-        attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(rest)}
-        is_article = tag in ("article", "main") or attributes.get("role") in ("article", "main")
-        is_furniture = (
-            parent.is_furniture
-            or tag in self._furniture
-            or _is_marked_as_furniture(tag, attributes, parent.in_article)
-        )
-        is_link = parent.in_link or (tag == "a" and "href" in attributes)
-        self._open.append(_Element(tag, is_furniture, parent.in_article or is_article, is_link))
-        self._open_tags[tag] += 1
-
-    def _close(self, tag: str) -> None:
-        if tag in _BLOCKS:
-            self._end_line()
-        remaining = self._open_tags[tag] - 1
-        while self._open_tags[tag] > remaining >= 0:
-            if self._open[-1].tag in _BLOCKS:
-                self._end_line()
-            if self._open[-1].holds_blocks:
-                self._mark_edge()
-            self._open_tags[self._open.pop().tag] -= 1
-
-    def _mark_edge(self) -> None:
-        """Leave blank lines at the edge of the innermost container, unless an article holds it."""
-        element = self._open[-1]
-        if element.tag in _CONTAINERS and not (element.is_furniture or self._open[-2].in_article):
-            if self._lines and self._lines[-1].text:
-                self._lines += self._gap
-
-    def _end_line(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            weight = 0 if 3 * self._linked > 2 * len(text) else len(text) - self._linked
-            is_heading = any(self._open_tags[tag] for tag in _HEADINGS)
-            self._lines.append(_Line(text, weight, self._open[-1].in_article, is_heading))
-        self._pieces, self._linked = [], 0
-
-
-def _is_marked_as_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
-    if tag == "header" and not in_article:
-        return True
-    if not attributes or tag in ("html", "body", "main"):
-        return False
-    if "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", "")):
-        return True
-    for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
-        parts = {part.lower() for part in _NAME_PART.findall(name)}
-        is_page_header = not in_article and parts - {"page", "site", "top"} == {"header"}
-        if is_page_header or (parts & _FURNITURE_NAMES and not parts & _LAYOUT_NAMES):
-            return True
-    return False
+def _trusted_region(lines: list[Line]) -> Region:
+    """The narrowest region that has the title or a fifth of the text, and so is no mere teaser."""
+    total = sum(line.length for line in lines)
+    for region in (Region.ARTICLE, Region.MAIN):
+        inside = [line for line in lines if line.region >= region and line.length]
+        if any(line.heading == 1 for line in inside) or 5 * sum(x.length for x in inside) > total:
+            return region
+    return Region.PAGE
+
+
+def _opens_with_title(lines: list[Line]) -> bool:
+    return lines[0].heading == 1 and any(line.length and not line.heading for line in lines)
+
+
+def _opens_comments(line: Line) -> bool:
+    return line.heading > 1 and bool(_COMMENTS_HEADING.fullmatch(line.text))
