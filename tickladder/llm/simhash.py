@@ -21,6 +21,7 @@ from tickladder.llm.batches import annotate, ranges
 from tickladder.llm.components import connected_components
 from tickladder.llm.frames import ROW_KEY, Shield, Store, scratch_tables, stored, with_row_key
 from tickladder.llm.words import hash_each, split_words
+from tickladder.operators.skew import skew_join
 
 # A bucket is named by the lowest of its free bits, which are contiguous, and by all other bits.
 _BUCKET = ["free_at", "key"]
@@ -94,7 +95,7 @@ def hamming_neighbours(
         probes = _hamming_balls(_under_each_segment(probes, width), width, max_distance)
         sizes = entries.groupBy(*_BUCKET).count()
         crowded = store(sizes.where(F.col("count") > max_bucket), "crowded")
-        roomy = entries.join(crowded, _BUCKET, "left_anti")
+        roomy = skew_join(entries, crowded, _BUCKET, "left_anti")
         table = store(roomy.groupBy(*_BUCKET).agg(F.collect_list(node).alias("others")), "table")
         matches = probes.join(table, _BUCKET).withColumn("others", F.filter("others", is_close))
         found.append(matches.where(F.size("others") > 0).select("node", "others"))
@@ -117,7 +118,7 @@ def _under_each_segment(rows: DataFrame, width: int) -> DataFrame:
 
 
 def _hamming_balls(probes: DataFrame, width: int, max_distance: int) -> DataFrame:
-    """Flip, in the newest segment of each key, up to half the bits that the probe may still spend."""
+    """Flip, in the newest segment of each key, up to half the bits that the probe has left."""
     ball = [
         sum(1 << bit for bit in bits)
         for radius in range(max_distance // 2 + 1)
@@ -161,7 +162,9 @@ def _fingerprints(shingle: int, texts: pa.Array) -> list:
     owners = np.repeat(np.arange(len(texts)), n_shingles)
     hashes = hash_each(words.phrases(ranges(words.bounds[:-1], n_shingles), lengths[owners]))
     votes = [
-        np.bincount(owners * 256 + byte, minlength=len(texts) * 256).reshape(-1, 256) @ _BITS_OF_BYTES
+        np.bincount(
+            owners * 256 + byte, minlength=len(texts) * 256
+        ).reshape(-1, 256) @ _BITS_OF_BYTES
         for byte in hashes.astype("<u8").view(np.uint8).reshape(-1, 8).T
     ]
     majority = 2 * np.hstack(votes) > n_shingles[:, None]
