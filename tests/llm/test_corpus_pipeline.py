@@ -36,7 +36,9 @@ def test_each_stage_does_its_part(spark, tmp_path):
 def test_odd_rows_leave_once_each(spark, odd_corpus_dir):
     rows = corpus_pipeline.run(spark, odd_corpus_dir).collect()
     doc_ids = [row.doc_id for row in rows]
-    assert [doc_ids.count(doc_id) for doc_id in (0, 14, 15, 17, 100, 101, None)] == [0, 1, 0, 0, 1, 2, 2]
+    assert [
+        doc_ids.count(doc_id) for doc_id in (0, 14, 15, 17, 100, 101, None)
+    ] == [0, 1, 0, 0, 1, 2, 2]
     assert all(row.n_tokens == len(row.ids) > 2 for row in rows)
 
 

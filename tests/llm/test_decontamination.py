@@ -14,11 +14,15 @@ def test_a_benchmark_too_large_for_one_broadcast_gives_the_same(spark, small_dir
 
 def test_spans_or_documents_are_removed(spark, as_docs):
     benchmark = spark.createDataFrame([(1, "What is the café's name?")], "item_id int, text string")
-    texts = ["Quiz: WHAT is\nthe café's name? Ask é.", "what is the", f"{'x ' * 200}is the café s", None]
+    texts = [
+        "Quiz: WHAT is\nthe café's name? Ask é.", "what is the", f"{'x ' * 200}is the café s", None
+    ]
     docs = as_docs(texts).withColumn("contaminated", F.lit("own"))
     cut = decontamination.cut_benchmark_spans(docs, benchmark, window=4).collect()
     assert [row.clean_text for row in cut] == ["Quiz: ? Ask é.", "what is the", "x " * 200, ""]
-    assert decontamination.drop_contaminated(docs, benchmark, window=4).collect() == docs.collect()[1:]
+    assert decontamination.drop_contaminated(
+        docs, benchmark, window=4
+    ).collect() == docs.collect()[1:]
 
 
 def test_a_hash_hit_with_other_words_is_rejected(spark):
@@ -26,5 +30,7 @@ def test_a_hash_hit_with_other_words_is_rejected(spark):
     _, _, (its_hash,), _ = decontamination._ngrams(2, texts, pa.array([1]))
     for ngram, hit_words in ((b"two words", [0, 1]), (b"other text", [])):
         schema = "ngram binary, length int, hash bigint, item_id bigint"
-        index = decontamination._index(spark.createDataFrame([(ngram, 2, int(its_hash), 1)], schema))
+        index = decontamination._index(
+            spark.createDataFrame([(ngram, 2, int(its_hash), 1)], schema)
+        )
         assert decontamination._scan(index, texts)[1].to_pylist() == [hit_words]

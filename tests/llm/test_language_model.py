@@ -38,7 +38,9 @@ def test_next_token_probabilities_sum_to_one(weights):
 
 def test_state_crosses_windows_but_not_texts(weights):
     rng = np.random.default_rng(2)
-    texts = [np.append(rng.integers(1, 8, size), END) for size in [0, 301, *rng.integers(9, size=700)]]
+    texts = [
+        np.append(rng.integers(1, 8, size), END) for size in [0, 301, *rng.integers(9, size=700)]
+    ]
     in_one_window = Network(replace(TINY, window=400), weights)
     alone = np.concatenate([in_one_window.log_probabilities(text) for text in texts])
     assert Network(TINY, weights).log_probabilities(np.concatenate(texts)) == pytest.approx(alone)

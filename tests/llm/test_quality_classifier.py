@@ -23,8 +23,12 @@ def test_descent_reaches_the_least_hinge_loss():
     def objective(weights):
         return weights @ weights / 2 + np.maximum(1 - signs * (dense @ weights), 0).sum()
 
-    found = np.append(*quality_classifier.dual_coordinate_descent(vectors, signs, ratios, 1, 0, 2000))
-    assert all(objective(found) < objective(found + step) for step in rng.normal(0, 0.01, (300, 13)))
+    found = np.append(
+        *quality_classifier.dual_coordinate_descent(vectors, signs, ratios, 1, 0, 2000)
+    )
+    assert all(
+        objective(found) < objective(found + step) for step in rng.normal(0, 0.01, (300, 13))
+    )
 
 
 def test_a_bounded_sample_still_separates_junk_and_ignores_other_columns(spark, as_docs):

@@ -20,7 +20,9 @@ def examples_of(spark, is_bad):
 
 
 def test_conjunctions_are_recovered_from_noisy_labels(spark):
-    examples = examples_of(spark, lambda rng, a, b, c: (a > 5 and b < 4 or c > 8) ^ (rng.random() < 0.02))
+    examples = examples_of(
+        spark, lambda rng, a, b, c: (a > 5 and b < 4 or c > 8) ^ (rng.random() < 0.02)
+    )
     rules = quality_rules.learn_rules(examples, "abc")
     rejected = quality_rules.first_match(rules).isNotNull()
     assert examples.where(rejected != F.expr("a > 5 AND b < 4 OR c > 8")).count() < 30
@@ -60,4 +62,6 @@ def test_held_out_accuracy(spark, medium_dir):
     docs, labels = (tables.read(spark, medium_dir, name) for name in ("documents", "labels"))
     rules = quality_rules.fit(docs, labels.where("doc_id % 2 = 0"))
     judged = quality_rules.apply_rules(docs, rules).where("doc_id % 2 = 1 AND NOT base_failed")
-    assert np.mean([row.kept == row.quality for row in judged.join(labels, "doc_id").collect()]) > 0.98
+    assert np.mean(
+        [row.kept == row.quality for row in judged.join(labels, "doc_id").collect()]
+    ) > 0.98

@@ -19,8 +19,12 @@ def test_every_close_pair_is_found_however_crowded_the_buckets(spark, max_distan
     values = sorted({(centre ^ flip) - 2**63 for flip in flips})
     nodes = spark.createDataFrame([(value,) for value in values], "node bigint")
 
-    rows = simhash.hamming_neighbours(stored(nodes, "n"), max_distance, max_bucket, stored).collect()
-    close = {(a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= max_distance}
+    rows = simhash.hamming_neighbours(
+        stored(nodes, "n"), max_distance, max_bucket, stored
+    ).collect()
+    close = {
+        (a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= max_distance
+    }
     assert {tuple(sorted((node, other))) for node, others in rows for other in others} == close
     assert max(len(others) for _, others in rows) <= max_bucket
 
@@ -38,7 +42,9 @@ def test_components_of_long_chains_spread_over_partitions(spark):
 
 def test_exactly_one_row_of_a_group_stays(spark):
     text, other = prose(1, 2000), prose(2, 50)
-    rows = [(5, text, "b"), (5, text, "a"), (5, text, "a"), (None, text, "c"), (9, f"{text} x", "d")]
+    rows = [
+        (5, text, "b"), (5, text, "a"), (5, text, "a"), (None, text, "c"), (9, f"{text} x", "d")
+    ]
     rows += [(None, other, "e"), (None, other, "f"), (2, None, "g"), (1, "", "h")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, fingerprint string")
     kept = simhash.drop_near_duplicates(docs.withColumn("row", F.create_map(F.lit(1), F.lit(2))))

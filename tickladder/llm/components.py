@@ -28,7 +28,9 @@ def connected_components(neighbours: DataFrame, store: Store) -> DataFrame:
         links = store(_linked(larger, "root", "least"), "large-stars")
         nodes = store(_least_neighbours(links), "nodes")
         smaller = links.join(nodes, "node").select("root", "least")
-        links = store(_linked(smaller.union(nodes.select("node", "least")), "root", "least"), "links")
+        links = store(
+            _linked(smaller.union(nodes.select("node", "least")), "root", "least"), "links"
+        )
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:

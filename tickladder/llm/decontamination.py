@@ -67,9 +67,11 @@ def find_contamination(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows that `find_contamination`, given `options`, does not call contaminated, unchanged."""
+    """The rows that `find_contamination` with these `options` finds clean, unchanged."""
     shield = Shield(docs, "text")
-    return shield.lift(find_contamination(shield.rows, benchmark, **options).where("NOT contaminated"))
+    return shield.lift(
+        find_contamination(shield.rows, benchmark, **options).where("NOT contaminated")
+    )
 
 
 def cut_benchmark_spans(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -95,7 +97,9 @@ def _ngrams(window: int, texts: pa.Array, item_ids: pa.Array) -> list:
 
 def _index(ngrams: DataFrame) -> dict:
     """The n-grams with their items, their sorted hashes, and a filter on the hashes' high bits."""
-    grouped = ngrams.groupBy("ngram", "length", "hash").agg(F.collect_list("item_id").alias("items"))
+    grouped = ngrams.groupBy("ngram", "length", "hash").agg(
+        F.collect_list("item_id").alias("items")
+    )
     table = grouped.toArrow()
     hashes = np.sort(table["hash"].to_numpy().view(np.uint64))
     occupied = np.zeros(1 << _FILTER_BITS, bool)

@@ -40,7 +40,7 @@ class Shield:
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
-    """Add the `ROW_KEY`, which is the same in every scan. Only rows of equal id and text share one."""
+    """Add the `ROW_KEY`, the same in every scan. Only rows of equal id and text share one."""
     return docs.withColumns({"id_hash": F.xxhash64("doc_id"), "text_hash": F.xxhash64("text")})
 
 

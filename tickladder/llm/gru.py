@@ -117,7 +117,7 @@ class Network:
     def loss(
         self, inputs: np.ndarray, targets: np.ndarray, live: np.ndarray, state: np.ndarray
     ) -> tuple[float, np.ndarray, np.ndarray]:
-        """The mean loss over a window's `live` steps and lanes, its gradient, and the next state."""
+        """The mean loss over a window's `live` places, its gradient, and the next state."""
         gradient = np.zeros_like(self.weights)
         slopes = self.shape.parts(gradient)
         states, tape = self._forward(inputs, state)
@@ -131,7 +131,7 @@ class Network:
         return np.zeros((self.shape.hidden, lanes), self.weights.dtype)
 
     def _windows(self, starts: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Places in the stream by step and lane, longest lane first, and which of them are in use."""
+        """Places in the stream by step and lane, longest lane first, and which are in use."""
         lengths = np.diff(starts, append=size)
         order = np.argsort(-lengths, kind="stable")
         starts, lengths = starts[order], lengths[order]

@@ -68,7 +68,9 @@ def fit(
 
     n_texts = docs.count()
     unused = np.zeros(shape.listed_words - 1 - len(listed))
-    weights = initial_weights(shape, np.concatenate([[n_texts + 1], listed_mass, unused, open_totals]))
+    weights = initial_weights(
+        shape, np.concatenate([[n_texts + 1], listed_mass, unused, open_totals])
+    )
     percentile = F.pmod(F.xxhash64("doc_id"), F.lit(100))
     for low, high, rate in STAGES:
         share = docs.where((percentile >= low) & (percentile < high))
@@ -174,7 +176,9 @@ def _scored_without_rare_counts(docs: DataFrame, model: LanguageModel) -> DataFr
             starts = offsets_of(rows["n_tokens"].to_numpy())[:-1]
             log_p = np.add.reduceat(network.log_probabilities(stream), starts, dtype=np.float64)
             scores = rows["score"].to_numpy() + log_p / np.log(10)
-            yield from rows.set_column(layout.get_field_index("score"), "score", [scores]).to_batches()
+            yield from rows.set_column(
+                layout.get_field_index("score"), "score", [scores]
+            ).to_batches()
 
     return docs.select("text", "doc_id").mapInArrow(run, fields)
 
@@ -210,7 +214,9 @@ def _open_classes(words: pa.Array, shape: Architecture) -> np.ndarray:
     data, offsets = unpack(words)
     data, starts = np.frombuffer(data + b" ", np.uint8), offsets[:-1]
     first = data[starts].astype(np.int32)
-    return np.where(np.diff(offsets) > 1, first * 256 + data[starts + 1], first) % shape.open_classes
+    return np.where(
+        np.diff(offsets) > 1, first * 256 + data[starts + 1], first
+    ) % shape.open_classes
 
 
 def _open_class_column(shape: Architecture) -> Column:

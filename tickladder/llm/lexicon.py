@@ -82,12 +82,14 @@ class Lexicon:
             states = self._advance(states, left, letters)
 
     def _advance(self, states: np.ndarray, left: np.ndarray, letters: np.ndarray) -> np.ndarray:
-        """The states after one more move: a matching letter, or an edit where one is still allowed."""
+        """The states after one more move: a matching letter, or an edit if one is left."""
 
         def moved(sources: np.ndarray, read: int, nodes: np.ndarray, cost: int) -> np.ndarray:
             alive = (left[sources] >= read) & (edits[sources] + cost <= self._allowed_below[nodes])
             sources = sources[alive]
-            return np.stack([word[sources], at[sources] + read, nodes[alive], edits[sources] + cost])
+            return np.stack(
+                [word[sources], at[sources] + read, nodes[alive], edits[sources] + cost]
+            )
 
         word, at, node, edits = states
         onward = self._step[node, letters[at]]

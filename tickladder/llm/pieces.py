@@ -35,7 +35,9 @@ def read_model(name: str = "piece_bpe_32k.model", folder: str | None = None) ->
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
-def encode(docs: DataFrame, model: bytes, framed: bool = True, max_chunks: int = 400_000) -> DataFrame:
+def encode(
+    docs: DataFrame, model: bytes, framed: bool = True, max_chunks: int = 400_000
+) -> DataFrame:
     """Add `ids`, as the library gives them, `framed` by the begin and end ids if so asked.
 
     A null or empty text has only its frame. A model whose pieces can cross white space, or that
@@ -76,7 +78,9 @@ def _chunk_table(docs: DataFrame, model: bytes, max_chunks: int) -> Broadcast:
     counts = count_words(docs, lambda texts: _chunks(_load(model), texts)[0])
     with scratch_tables(docs.sparkSession, "chunks") as store:
         common = commonest(store(counts, "counts"), max_chunks).select("word")
-        table = flat_map(common, "chunk binary, ids array<int>", partial(_with_ids, model)).toArrow()
+        table = flat_map(
+            common, "chunk binary, ids array<int>", partial(_with_ids, model)
+        ).toArrow()
     columns = {name: table[name].combine_chunks() for name in table.column_names}
     return docs.sparkSession.sparkContext.broadcast({"model": model, **columns})
 

@@ -53,11 +53,13 @@ def fit(docs: DataFrame) -> PiiModel:
     voted = counts * votes.any(axis=1)
     weights = fit_logistic(np.hstack([votes, shapes]), sigmoid(votes @ trust), voted, prior, 1.0)
     vote_weights, shape_weights = np.split(weights, [len(LABELERS)])
-    return PiiModel(dict(zip(LABELERS, reliabilities.tolist())), vote_weights.tolist(), shape_weights.tolist())
+    return PiiModel(
+        dict(zip(LABELERS, reliabilities.tolist())), vote_weights.tolist(), shape_weights.tolist()
+    )
 
 
 def find_spans(docs: DataFrame, model: PiiModel, threshold: float = 0.7) -> DataFrame:
-    """Add `spans` (start, end, kind, is_base, probability), by start and then in the order of KINDS.
+    """Add `spans` (start, end, kind, is_base, probability), by start and then by kind.
 
     Positions count code points from 0, and ends are exclusive. Every valid email, ip, card and
     phone is a base span, and an invalid one is none. A span of another kind is added if its
@@ -70,7 +72,7 @@ def find_spans(docs: DataFrame, model: PiiModel, threshold: float = 0.7) -> Data
 def redact(docs: DataFrame, model: PiiModel, threshold: float = 0.7) -> DataFrame:
     """Add the `spans` and `redacted`, the text with a mark such as [EMAIL] in place of each.
 
-    Spans that overlap share the mark of the first. A text without spans stays as it is, also a null.
+    Spans that overlap share the mark of the first. A text without spans stays, also a null.
     """
     shield = Shield(docs, "text")
     spans, letters, reach = F.col("spans"), F.col("letters"), F.col("reach")
@@ -85,7 +87,9 @@ def redact(docs: DataFrame, model: PiiModel, threshold: float = 0.7) -> DataFram
 
     def up_to_mark(span: Column, place: Column) -> Column:
         mark = F.format_string("[%s]", F.upper(span["kind"]))
-        return F.when(span["start"] >= reach[place], F.concat(between(reach[place], span["start"]), mark))
+        return F.when(
+            span["start"] >= reach[place], F.concat(between(reach[place], span["start"]), mark)
+        )
 
     tail = between(F.element_at(reach, -1), F.size(letters))
     masked = F.concat_ws("", F.transform(spans, up_to_mark), tail)
@@ -121,7 +125,9 @@ def _with_candidates(docs: DataFrame) -> DataFrame:
     def search(number: int, kind: Kind) -> Column:
         def with_gaps(values: Column) -> Column:
             gaps = F.split(_text(), kind.pattern)
-            found = F.struct(F.lit(number).alias("kind"), values.alias("values"), gaps.alias("gaps"))
+            found = F.struct(
+                F.lit(number).alias("kind"), values.alias("values"), gaps.alias("gaps")
+            )
             return F.when(F.size(values) > 0, found)
 
         values = F.regexp_extract_all(_text(), F.lit(kind.pattern), 0)
@@ -139,7 +145,9 @@ def _located(found: Column) -> Column:
     strides = F.transform(values, lambda value, place: F.length(gaps[place]) + F.length(value))
 
     def span(ends: Column, value: Column, place: Column) -> Column:
-        is_valid = _by_kind(found["kind"], lambda kind: kind.is_valid and kind.is_valid(value), True)
+        is_valid = _by_kind(
+            found["kind"], lambda kind: kind.is_valid and kind.is_valid(value), True
+        )
         return F.struct(
             (ends[place + 1] - F.length(value)).alias("start"),
             ends[place + 1].alias("end"),
@@ -178,7 +186,9 @@ def _with_spans(docs: DataFrame, model: PiiModel, threshold: float) -> DataFrame
     base_kinds = [number for number, kind in enumerate(KINDS) if kind.is_base]
 
     def classified(span: Column) -> Column:
-        logit = sum(span["votes"][place] * weight for place, weight in enumerate(model.vote_weights))
+        logit = sum(
+            span["votes"][place] * weight for place, weight in enumerate(model.vote_weights)
+        )
         logit = F.aggregate(span["shapes"], logit, lambda done, shape: done + shape_weights[shape])
         probability = 1 / (1 + F.exp(-logit))
         is_base = span["kind"].isin(base_kinds)
@@ -187,19 +197,25 @@ def _with_spans(docs: DataFrame, model: PiiModel, threshold: float) -> DataFrame
             is_base.alias("is_base"),
             probability.alias("probability"),
         )
-        return F.when(F.when(is_base, span["is_valid"]).otherwise(probability >= threshold), accepted)
+        return F.when(
+            F.when(is_base, span["is_valid"]).otherwise(probability >= threshold), accepted
+        )
 
     def outermost(spans: Column) -> Column:
         return computed_once(
             _running(spans["end"], F.greatest),
-            lambda reach: F.filter(spans, lambda span, at: span["is_base"] | (span["end"] > reach[at])),
+            lambda reach: F.filter(
+                spans, lambda span, at: span["is_base"] | (span["end"] > reach[at])
+            ),
         )
 
     def named(span: Column) -> Column:
         return span.withField("kind", F.lit([kind.name for kind in KINDS])[span["kind"]])
 
     accepted = F.sort_array(F.array_compact(F.transform("candidates", classified)))
-    return with_computed(_with_candidates(docs), spans=F.transform(computed_once(accepted, outermost), named))
+    return with_computed(
+        _with_candidates(docs), spans=F.transform(computed_once(accepted, outermost), named)
+    )
 
 
 def _by_kind(number: Column, choose: Callable[[Kind], Column | None], default: object) -> Column:

@@ -37,7 +37,9 @@ def _is_ip(value: Column) -> Column:
 
 def _is_card(value: Column) -> Column:
     def luhn_term(digit: Column, place: Column) -> Column:
-        return F.when(place % 2 == 1, F.translate(digit, "0123456789", "0246813579")).otherwise(digit)
+        return F.when(
+            place % 2 == 1, F.translate(digit, "0123456789", "0246813579")
+        ).otherwise(digit)
 
     terms = F.transform(F.split(F.reverse(_digits(value)), ""), luhn_term)
     total = F.aggregate(terms, F.lit(0), lambda done, term: done + term.cast("int"))
@@ -66,7 +68,7 @@ KINDS = (
         is_valid=lambda value: F.lit(True),
         is_base=True,
         usual_form=r"[A-Za-z0-9][^@]{0,63}@.{1,250}\.[A-Za-z]{2,24}",
-        gazetteer="at au be br ca ch cn com de edu es eu fr gov in info io it jp mx net nl org uk us",
+        gazetteer="at au br ca ch cn com de edu es eu fr gov in info io it jp mx net nl org uk us",
         gazetteer_key=r"(?<=\.)[a-z]++$",
     ),
     Kind(
@@ -124,8 +126,8 @@ KINDS = (
     Kind(
         "birth_date",
         "digit",
-        r"[0-9](?<![0-9./-].)(?:[0-9]{3}-[01][0-9]-[0-3][0-9]|[0-9]?[./][0-3]?[0-9][./][12][0-9]{3})"
-        r"(?![0-9])",
+        r"[0-9](?<![0-9./-].)"
+        r"(?:[0-9]{3}-[01][0-9]-[0-3][0-9]|[0-9]?[./][0-3]?[0-9][./][12][0-9]{3})(?![0-9])",
         cues="birth|birthday|born|dob|geboren|nacid[ao]|naissance",
         needs_cue=True,
     ),
@@ -134,12 +136,13 @@ KINDS = (
         "digit",
         r"[0-9](?<![\p{L}0-9.-].)[0-9]{0,4}(?: \p{Lu}\p{Ll}++){2,4}",
         cues="address|adresse|dirección|lives|resides|ship to",
-        gazetteer="ave avenue blvd boulevard court drive lane place rd road square street terrace way",
+        gazetteer="ave avenue blvd boulevard court drive lane place rd road square street way",
     ),
     Kind(
         "name",
         "any",
-        r"\p{Lu}(?<!\p{L}.)\p{Ll}++(?<!\b(?:Call|Contact|Dear|Dr|Frau|Hello|Herr|Hi|Madame|Mrs?|Ms))"
+        r"\p{Lu}(?<!\p{L}.)\p{Ll}++"
+        r"(?<!\b(?:Call|Contact|Dear|Dr|Frau|Hello|Herr|Hi|Madame|Mrs?|Ms))"
         r"(?: \p{Lu}\p{Ll}++){1,2}",
         cues="dear|dr|frau|herr|madame|monsieur|mr|mrs|ms|name|prof|regards|señora?|signed",
         gazetteer="""
@@ -165,7 +168,9 @@ KINDS = (
 )
 
 # Words after which a number or a code is about a thing, not a person.
-_IMPERSONAL_CUES = "build|checksum|commit|digest|hash|invoice|isbn|md5|order|serial|sha[0-9-]*|version"
+_IMPERSONAL_CUES = (
+    "build|checksum|commit|digest|hash|invoice|isbn|md5|order|serial|sha[0-9-]*|version"
+)
 
 
 def _vote(in_favour: Column, against: Column | bool = False) -> Column:

@@ -61,7 +61,9 @@ def fit(
     """
     with scratch_tables(docs.sparkSession, "quality-classifier") as store:
         texts = labelled_texts(docs, labels, "quality", max_examples)
-        examples = store(annotate(texts, "features array<int>", _feature_lists).drop("text"), "examples")
+        examples = store(
+            annotate(texts, "features array<int>", _feature_lists).drop("text"), "examples"
+        )
         ratios = _log_count_ratios(examples)
         sample = _within_budget(examples, max_indicators).toArrow()
     order = np.argsort(sample["draw"].to_numpy())

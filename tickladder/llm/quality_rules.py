@@ -55,7 +55,7 @@ BASE_RULES = (
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, **options) -> list[Rule]:
-    """Learn the rules that follow the base rules, from `labels.quality` of `max_examples` at most."""
+    """Learn the rules after the base rules, from `labels.quality` of `max_examples` at most."""
     with scratch_tables(docs.sparkSession, "quality-rules") as store:
         examples = with_statistics(labelled_texts(docs, labels, "quality", max_examples))
         statistics = (*RATIOS, "n_words")
@@ -137,7 +137,7 @@ def _grow(rows: DataFrame, statistics: Sequence[str], max_conditions: int) -> li
 
 
 def _histograms(rows: DataFrame, statistics: Sequence[str]) -> list[Row]:
-    """Counts by statistic and logarithmic bin, in order. A statistic has at most some 1,200 bins."""
+    """Counts by statistic and logarithmic bin, in order. A statistic has under 1,300 bins."""
     values = F.array(*(F.col(name).cast("double") for name in statistics))
     return sorted(
         rows.select("label", F.posexplode(values))
@@ -152,8 +152,10 @@ def _histograms(rows: DataFrame, statistics: Sequence[str]) -> list[Row]:
     )
 
 
-def _splits(statistic: str, bins: list[Row]) -> Iterator[tuple[tuple[float, float], Condition, bool]]:
-    """Each gainful condition midway between two bins, its merit, and whether it covers no good row."""
+def _splits(
+    statistic: str, bins: list[Row]
+) -> Iterator[tuple[tuple[float, float], Condition, bool]]:
+    """Each gainful condition midway between two bins, its merit, and whether it is pure."""
     all_bad, all_size = sum(row.bad for row in bins), sum(row.size for row in bins)
     bad_below = size_below = 0
     for lower, upper in pairwise(bins):
@@ -179,7 +181,9 @@ def _prune(conditions: list[Condition], rows: DataFrame, for_pruning: Column) ->
     }
 
     def cover(rule: Rule) -> Column:
-        return F.struct(*(F.count_if(rule.holds() & group).alias(name) for name, group in groups.items()))
+        return F.struct(
+            *(F.count_if(rule.holds() & group).alias(name) for name, group in groups.items())
+        )
 
     def worth(candidate: tuple[Rule, Row]) -> float:
         _, row = candidate

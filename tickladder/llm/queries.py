@@ -1,4 +1,4 @@
-"""Each operator applied to a whole corpus folder, with results that are compact to store and compare."""
+"""Each operator applied to a whole corpus folder, with compact results."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,7 +128,9 @@ def _in_fold(fold: int, of: int) -> Column:
 
 def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
     predicted = (F.col("score") >= 0.5).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def _digest(value: Column | str, name: str) -> Column:

@@ -70,7 +70,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = 35, edge_bits: int = 63
 
 
 def _suspect_stretches(texts: DataFrame, window: int, store: Store) -> DataFrame:
-    """The longest runs of windows with a repeated minimizer: their `offset`, `words` and `digest`."""
+    """The runs of windows with a repeated minimizer: their `offset`, `words` and `digest`."""
     schema = f"minimizer bigint, {_KEY_SCHEMA}, start int, end int"
     shared = store(flat_map(texts, schema, partial(_minimizer_runs, window)), "minimizers")
     repeated = store(shared.groupBy("minimizer").count().where("count > 1"), "repeated-minimizers")
@@ -96,13 +96,15 @@ def _distinct_stretches(places: DataFrame) -> DataFrame:
 
 
 def _repeated_edges(edges: DataFrame) -> DataFrame:
-    """Edges that occur twice. `before` and `after` are negative where the graph branches or ends."""
+    """Edges that occur twice. `before` and `after` are -1 where the graph branches or ends."""
 
     def agreed(neighbour: str) -> Column:
         least = F.min(neighbour)
         return F.when(least == F.max(neighbour), least).otherwise(-1).alias(neighbour)
 
-    counted = edges.groupBy("edge").agg(F.sum("weight").alias("n"), agreed("before"), agreed("after"))
+    counted = edges.groupBy("edge").agg(
+        F.sum("weight").alias("n"), agreed("before"), agreed("after")
+    )
     return counted.where("n > 1").drop("n")
 
 
@@ -216,7 +218,9 @@ def _read_paths(
     contents = [hashlib.sha256(source[start:end]).digest() for start, end in extents]
     owners = words.owners[heads]
     base = words.bounds[owners]
-    return [contents, stretch.take(owners), weight.take(owners), heads - base, tails + window - base]
+    return [
+        contents, stretch.take(owners), weight.take(owners), heads - base, tails + window - base
+    ]
 
 
 def _cut(texts: pa.Array, cuts: pa.Array) -> list:

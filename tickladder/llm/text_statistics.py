@@ -58,7 +58,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
 
 
 def _sorted_windows(words: Column) -> Column:
-    """Every three consecutive words with their position, sorted so that equal ones are neighbours."""
+    """Every three consecutive words with their position, sorted to bring equal ones together."""
     size = F.greatest(F.size(words) - 2, F.lit(0))
     shifted = [F.slice(words, first, size) for first in (1, 2, 3)]
     return F.sort_array(F.arrays_zip(*shifted, F.slice(F.sequence(F.lit(0), size), 1, size)))
@@ -67,7 +67,9 @@ def _sorted_windows(words: Column) -> Column:
 def _words_in_repeats(windows: Column) -> Column:
     def equals_next(place: Column) -> Column:
         this, following = windows[place], windows[place + 1]
-        return (this["2"] == following["2"]) & (this["1"] == following["1"]) & (this["0"] == following["0"])
+        return (
+            this["2"] == following["2"]
+        ) & (this["1"] == following["1"]) & (this["0"] == following["0"])
 
     def positions(place: Column) -> Column:
         starts = (windows[place]["3"], windows[place + 1]["3"])

@@ -35,7 +35,9 @@ _LOOKALIKES = dict(zip("013457!$@", "oieastisa"))
 _CONTEXT_WORDS = 6
 _OPENED_QUOTE = re.compile(rb"""(?<![^\s(\[:])(?:"[^"]*|'(?:[^']|'\w)*)$""")
 _CLOSING_QUOTE = re.compile(rb"""["'](?!\w)""")
-_REPORT = re.compile(rb"(?i)\b(?:called|calling|quot(?:e|ed|ing)|said|says|slur|term|words?|wrote)\b")
+_REPORT = re.compile(
+    rb"(?i)\b(?:called|calling|quot(?:e|ed|ing)|said|says|slur|term|words?|wrote)\b"
+)
 _DENIAL = re.compile(rb"(?i)(?:\bnot|\bnever|n't)(?: an?)?\W+$")
 _ADDRESS = re.compile(rb"(?i)\b(?:you|your|youre|bist|dich|eres|vous)\b")
 _QUOTED, _REPORTED, _ADDRESSED, _MISSPELLED = 0.1, 0.3, 2.0, 0.6
@@ -70,7 +72,9 @@ def fit(
     with scratch_tables(docs.sparkSession, "toxicity") as store:
         examples = store(labelled_texts(docs, labels, "toxic", max_examples), "examples")
         uses = store(flat_map(examples, "word string, example bigint, clean bigint", _uses), "uses")
-        counts = uses.groupBy("word").agg(F.count("example").alias("toxic"), F.sum("clean").alias("clean"))
+        counts = uses.groupBy("word").agg(
+            F.count("example").alias("toxic"), F.sum("clean").alias("clean")
+        )
         counts = store(counts, "counts")
         lexicon = Lexicon([*terms, *_learned_terms(uses, counts, max_terms)], max_edits)
         model = ToxicityModel(lexicon, _ordinary_words(counts, lexicon, max_terms))
@@ -82,7 +86,7 @@ def fit(
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add `hits` (word, term, edits, weight), `abuse`, their total weight, and `score`, from 0 to 1.
+    """Add `hits` (word, term, edits, weight), `abuse`, their total weight, and `score` (0 to 1).
 
     A near match counts once in a text, however often it recurs. A null or empty text has no hits.
     """
@@ -118,7 +122,9 @@ def _read(texts: pa.Array) -> tuple[Words, pa.Array, np.ndarray]:
     words = split_words(pc.replace_substring_regex(texts, "[\xa0¡¿–—…]", " "), _SEPARATORS)
     written, codes = factorize(words.values)
     decoded = [word.decode(errors="replace") for word in written.to_numpy(zero_copy_only=False)]
-    plain = pc.utf8_lower(pc.ascii_ltrim(pc.ascii_rtrim(pa.array(decoded, pa.string()), "!$*@"), "!*"))
+    plain = pc.utf8_lower(
+        pc.ascii_ltrim(pc.ascii_rtrim(pa.array(decoded, pa.string()), "!$*@"), "!*")
+    )
     for sign, letter in _LOOKALIKES.items():
         plain = pc.replace_substring(plain, sign, letter)
     spellings, numbers = factorize(plain)
@@ -184,12 +190,16 @@ def _learned_terms(uses: DataFrame, counts: DataFrame, max_terms: int) -> list[s
     ]
     term = F.explode(F.array_compact(F.array("word", *stems))).alias("term")
     rate, share = all_toxic / (all_toxic + all_clean), toxic / (toxic + clean)
-    evidence = toxic * F.log(share / rate) + F.coalesce(clean * F.log((1 - share) / (1 - rate)), F.lit(0))
+    evidence = toxic * F.log(share / rate) + F.coalesce(
+        clean * F.log((1 - share) / (1 - rate)), F.lit(0)
+    )
     candidates = (
         counts.select(term, toxic, clean)
         .groupBy("term")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where((share > (1 + rate) / 2) & (evidence >= _MIN_EVIDENCE) & F.length("term").between(3, 32))
+        .where(
+            (share > (1 + rate) / 2) & (evidence >= _MIN_EVIDENCE) & F.length("term").between(3, 32)
+        )
         .orderBy(evidence.desc(), "term")
         .limit(max_terms)
     )
@@ -209,10 +219,14 @@ def _covering(candidates: pa.Table) -> list[str]:
     The many innocent words of a much-copied toxic text thus lose to the few that other texts share.
     """
     lengths = pc.utf8_length(pc.ascii_rtrim(candidates["term"], STEM_MARK))
-    ranked = candidates.append_column("length", lengths).sort_by([("length", "descending"), ("term", "ascending")])
+    ranked = candidates.append_column("length", lengths).sort_by(
+        [("length", "descending"), ("term", "ascending")]
+    )
     terms, purity = ranked["term"].to_pylist(), ranked["share"].to_numpy() ** 2
     owners = np.repeat(np.arange(len(terms)), pc.list_value_length(ranked["examples"]).to_numpy())
-    examples, members = np.unique(pc.list_flatten(ranked["examples"]).to_numpy(), return_inverse=True)
+    examples, members = np.unique(
+        pc.list_flatten(ranked["examples"]).to_numpy(), return_inverse=True
+    )
     worth, chosen = np.ones(len(examples)), []
     while terms:
         gains = np.bincount(owners, worth[members]) * purity

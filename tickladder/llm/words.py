@@ -73,7 +73,7 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool =
 
 
 def runs(flags: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and exclusive ends of the runs of true `flags`. No run crosses one of the `borders`."""
+    """Starts and exclusive ends of the runs of true `flags`. None crosses the `borders`."""
     apart = np.ones(len(flags) + 1, bool)
     apart[1:-1] = flags[1:] != flags[:-1]
     apart[borders] = True
@@ -81,7 +81,7 @@ def runs(flags: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
-    """A hash of `hashes[i : i + length]` for each i at which that fits. Its high bits are the best."""
+    """A hash of `hashes[i : i + length]` for each i at which that fits; best in its high bits."""
     size = max(len(hashes) - length + 1, 0)
     combined = np.full(size, length, np.uint64)
     for step in range(length):
