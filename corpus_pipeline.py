@@ -59,7 +59,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take `documents` through all stages. Each writes Parquet to the shared folder for the next."""
+    """Take `documents` through all stages. Each hands on Parquet in the shared folder."""
     docs = tables.read(spark, data_dir, "documents")
     *earlier, (last_name, last_stage) = STAGES
     with scratch_tables(spark, "corpus") as store:
