@@ -27,6 +27,10 @@ TICKS = [
     (tick(symbol='""'), ("", 1.5, at(5.1), None)),
     (tick(symbol='"true"'), ("true", 1.5, at(5.1), None)),
     (tick(symbol="702"), ("702", 1.5, at(5.1), None)),
+    (tick(symbol="10.0"), ("10.0", 1.5, at(5.1), None)),
+    (tick(symbol="1.50"), ("1.50", 1.5, at(5.1), None)),
+    (tick(symbol="-1e3"), ("-1e3", 1.5, at(5.1), None)),
+    (tick(symbol='"-INF"'), ("-INF", 1.5, at(5.1), None)),
     (tick(symbol="true"), (None, 1.5, at(5.1), "no_symbol")),
     (tick(symbol='["A"]'), (None, 1.5, at(5.1), "no_symbol")),
     (tick().replace(b"symbol", b"Symbol"), (None, 1.5, at(5.1), "no_symbol")),
@@ -36,6 +40,9 @@ TICKS = [
     (tick(price="true"), ("A", None, at(5.1), "no_price")),
     (tick(price="NaN"), ("A", NAN, at(5.1), "not_finite")),
     (tick(price='"-Infinity"'), ("A", -INF, at(5.1), "not_finite")),
+    (tick(price="-Infinity"), ("A", -INF, at(5.1), "not_finite")),
+    (tick(price='"+Infinity"'), ("A", None, at(5.1), "no_price")),
+    (tick(price='"-INF"'), ("A", None, at(5.1), "no_price")),
     (tick(price="1e999"), ("A", INF, at(5.1), "not_finite")),
     (tick(stamp='"2025-03-01T05:30:05.000001+05:30"'), ("A", 1.5, at(5.000001), None)),
     (tick(stamp='"2025-03-01T00:00:05"'), ("A", 1.5, at(5), None)),
@@ -47,6 +54,10 @@ TICKS = [
     (b"{}", (*NOTHING, "no_time")),
     (tick(price="01.5"), (*NOTHING, "malformed")),
     (tick()[:-1], (*NOTHING, "malformed")),
+    (tick(price="-INF"), (*NOTHING, "malformed")),
+    (tick(price="+Infinity"), (*NOTHING, "malformed")),
+    (tick() + b'],"closed":true} junk', (*NOTHING, "malformed")),
+    (tick() + b'],"more":[1', (*NOTHING, "malformed")),
     (tick() + b" x", (*NOTHING, "malformed")),
     (tick() + b"," + tick(), (*NOTHING, "malformed")),
     (b"[" + tick() + b"]", (*NOTHING, "malformed")),
@@ -113,6 +124,12 @@ def test_one_odd_entry_does_not_spoil_the_others(spark):
     )
 
 
+def test_a_numeric_label_keeps_its_spelling(spark):
+    payload = b'{"zscores": [{"window": 1.50, "zscore_price": 2.50}, {"zscore_price": "+INF"}]}'
+    entries = messages.score_entries(records(spark, [payload]))
+    assert_same_rows(entries.select("window_label", "zscore_price"), [("1.50", 2.5), (None, None)])
+
+
 def test_wire_formats(spark):
     ticks = spark.createDataFrame([("A", 100.5, at(5.1))], ["symbol", "price", "ts"])
     stats = spark.createDataFrame(

@@ -7,7 +7,8 @@ plain types first, and read a text again, as variants, only where a field `may_b
 Nearly all flat messages come in one layout, and `plain_object` reads those without a parser.
 """
 
-from collections.abc import Callable, Mapping
+import secrets
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +26,13 @@ _ZONED_TIME = _DATE_TIME + r"(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 _ZONELESS_TIME = _DATE_TIME + r"\z"
 _DECIMAL_NUMERAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _OTHER_VALUE = r'\A(?:[\[{"]|(?:true|false|[-+.\dE]++)\z)'
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING_OR_NUMBER = rf'"({_STRING_BODY})"|(-?\d[-+.\deE]*+)'
+# Spellings of infinity that Spark reads, but that no message may use.
+_FOREIGN_INFINITY = r"(?:[+-]INF|\+Infinity)"
+_BARE_FOREIGN_INFINITY = rf'\A(?:[^"+-]++|"{_STRING_BODY}"|(?!{_FOREIGN_INFINITY})[+-])*+[+-]'
+# A key that no payload knows, so that none can close or reopen the envelope around it.
+_SEAL = f"seal{secrets.token_hex(8)}"
 # The years 1 to 9999 in epoch seconds. Milliseconds that were sent by mistake land outside them.
 _PLAUSIBLE_SECONDS = (-62_135_596_800, 253_402_300_799)
 
@@ -55,25 +63,37 @@ def whole_object(text: Column, fields: str, then: Callable[[Column], Column]) ->
     """`then` applied to the struct of `fields`; null unless `text` is one whole JSON object.
 
     On its own, `from_json` ignores whatever follows an object, and reads a broken text like an
-    empty object. Inside an envelope, either fault spoils the array or the closing field. It also
+    empty object. Inside an envelope, either fault spoils the array or its closing seal. It also
     takes a broken string for a mere value of the wrong type, so a text with such a `flaw` is read
     once more, for its syntax alone.
     """
-    envelope = F.concat(F.lit('{"objects":['), text, F.lit('],"closed":true}'))
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
 
-    def parse(wanted: str) -> Column:
-        schema = f"objects array<struct<{wanted}>>, closed boolean, flaw string"
+    def parse(*wanted: str) -> Column:
+        schema = f"{_SEAL} array<struct<{', '.join([*wanted, f'{_SEAL} boolean'])}>>, flaw string"
         return F.from_json(envelope, schema, _PARSER_OPTIONS)
 
     def unwrap(parsed: Column) -> Column:
-        found = F.get(parsed["objects"], 0)
-        is_whole = parsed["closed"] & (F.size(parsed["objects"]) == 1) & found.isNotNull()
-        is_sound = parsed["flaw"].isNull() | parse("")["flaw"].isNull()
-        return F.when(is_whole & is_sound, then(found))
+        found, closing = F.get(parsed[_SEAL], 0), F.get(parsed[_SEAL], 1)
+        is_sound = parsed["flaw"].isNull() | parse()["flaw"].isNull()
+        is_foreign = _may_hold_foreign_infinity(text) & text.rlike(_BARE_FOREIGN_INFINITY)
+        return F.when(closing[_SEAL] & found.isNotNull() & is_sound & ~is_foreign, then(found))
 
     return computed_once(parse(fields), unwrap)
 
 
+def without_foreign_infinities(text: Column, keys: Sequence[str]) -> Column:
+    """The text with null for each value of `keys` that is "+Infinity", "+INF" or "-INF"."""
+    pattern = rf'("(?:{"|".join(keys)})"\s*+:\s*+)"{_FOREIGN_INFINITY}"'
+    mended = F.regexp_replace(text, pattern, "$1null")
+    return F.when(_may_hold_foreign_infinity(text), mended).otherwise(text)
+
+
+def with_quoted_numbers(text: Column) -> Column:
+    """The text with each number as a string, which a parser then hands on as it was written."""
+    return F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"')
+
+
 def member(text: Column, key: str, kind: str = "variant") -> Column:
     """The value under a top-level `key` of a JSON object."""
     return F.from_json(text, f"{key} {kind}")[key]
@@ -89,11 +109,6 @@ def as_string(field: Column, variant: Column) -> Column:
     return _text_of_kinds(field, variant, "STRING")
 
 
-def as_text(field: Column, variant: Column) -> Column:
-    """The `field` if it was a JSON string or number."""
-    return _text_of_kinds(field, variant, "STRING|BIGINT|DOUBLE|DECIMAL")
-
-
 def as_stamp(field: Column, variant: Column) -> Column:
     """The `field`, fit for `to_instant`: digits count only if they were a JSON integer."""
     return _text_of_kinds(field, variant, "BIGINT")
@@ -114,6 +129,10 @@ def to_number(field: Column) -> Column:
     return F.when(field.rlike(_DECIMAL_NUMERAL), field.try_cast("double"))
 
 
+def _may_hold_foreign_infinity(text: Column) -> Column:
+    return text.contains("INF") | text.contains("+I")
+
+
 def _text_of_kinds(field: Column, variant: Column, kinds: str) -> Column:
     is_wanted = F.schema_of_variant(variant).rlike(rf"\A(?:{kinds})")
     checked = F.when(is_wanted, variant.cast("string"))

@@ -35,7 +35,7 @@ def decode_ticks(records: DataFrame) -> DataFrame:
         .when(~is_finite("price"), "not_finite")
     )
     text = _payload_text()
-    message = F.coalesce(_plain_tick(text), _any_message(text, "price", "double"))
+    message = F.coalesce(_plain_tick(text), _any_message(text, "price", "double", ["price"]))
     return _with_message(records, message, "price").withColumn("reason", reason).drop("readable")
 
 
@@ -60,6 +60,11 @@ def stats_entries(
     return _unnest(_decode_nested(records, "windows", figures), "windows", figures, keep_empty)
 
 
+def decode_stats(records: DataFrame) -> DataFrame:
+    """Add `symbol`, `ts` and the array `windows` to log records."""
+    return _decode_nested(records, "windows", STATS_FIGURES)
+
+
 def decode_scores(records: DataFrame) -> DataFrame:
     """Add `symbol`, `ts` and the array `zscores` to log records."""
     return _decode_nested(records, "zscores", ["zscore_price"])
@@ -127,19 +132,28 @@ def _plain_tick(text: Column) -> Column:
 
 
 def _any_message(
-    text: Column, key: str, kind: str, mend: Callable[[Column], Column] = lambda body: body
+    raw_text: Column,
+    key: str,
+    kind: str,
+    numbers: Sequence[str],
+    mend: Callable[[Column, Column], Column] = lambda body, text: body,
 ) -> Column:
     """The `symbol`, `ts` and `body` of any whole JSON object; the body stands under `key`."""
 
-    def checked(found: Column) -> Column:
+    def read(text: Column) -> Column:
+        fields = f"symbol string, timestamp string, {key} {kind}"
+        return json_values.whole_object(text, fields, lambda found: checked(found, text))
+
+    def checked(found: Column, text: Column) -> Column:
         stamp = json_values.as_stamp(found["timestamp"], member(text, "timestamp"))
+        symbol = member(json_values.with_quoted_numbers(text), "symbol")
         return struct_of(
-            symbol=json_values.as_text(found["symbol"], member(text, "symbol")),
+            symbol=json_values.as_string(found["symbol"], symbol),
             ts=computed_once(stamp, json_values.to_instant),
-            body=mend(found[key]),
+            body=mend(found[key], text),
         )
 
-    return json_values.whole_object(text, f"symbol string, timestamp string, {key} {kind}", checked)
+    return computed_once(json_values.without_foreign_infinities(raw_text, numbers), read)
 
 
 def _with_message(records: DataFrame, message: Column, body_name: str) -> DataFrame:
@@ -153,21 +167,22 @@ def _with_message(records: DataFrame, message: Column, body_name: str) -> DataFr
 
 
 def _decode_nested(records: DataFrame, array: str, numbers: Sequence[str]) -> DataFrame:
-    text = _payload_text()
     entry_type = f"struct<window string, {', '.join(f'{name} double' for name in numbers)}>"
 
-    def read_alone(element: Column) -> Column:
+    def read_alone(element: Column, as_written: Column) -> Column:
         entry = F.from_json(F.to_json(element), entry_type)
-        label = F.try_variant_get(element, "$.window", "variant")
-        return entry.withField("window", json_values.as_text(entry["window"], label))
+        label = F.try_variant_get(as_written, "$.window", "variant")
+        return entry.withField("window", json_values.as_string(entry["window"], label))
 
-    def mend(entries: Column) -> Column:
+    def mend(entries: Column, text: Column) -> Column:
         # Spark gives up a whole array if one of its elements is no object.
         has_odd_label = F.exists(entries, lambda e: json_values.may_be_no_string(e["window"]))
-        one_by_one = F.transform(member(text, array, "array<variant>"), read_alone)
+        texts = text, json_values.with_quoted_numbers(text)
+        one_by_one = F.zip_with(*(member(t, array, "array<variant>") for t in texts), read_alone)
         return F.when(entries.isNull() | has_odd_label, one_by_one).otherwise(entries)
 
-    return _with_message(records, _any_message(text, array, f"array<{entry_type}>", mend), array)
+    message = _any_message(_payload_text(), array, f"array<{entry_type}>", numbers, mend)
+    return _with_message(records, message, array)
 
 
 def _payload_text() -> Column:
