@@ -1,8 +1,11 @@
 """Output tables whose writes can be repeated after a failure."""
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -15,21 +18,31 @@ from tickladder.functions.times import utc_date, utc_hour
 # Takes the stored rows and the changes, and gives the rows to store.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
-BY_LABEL_AND_DATE = ("window_label", "utc_date")
+BY_LABEL_AND_DATE = ("label", "utc_date")
 # For tables that a stream keeps current: a micro-batch rewrites only the hours that it touches.
 BY_HOUR = ("utc_date", "utc_hour")
 
 _STAGING = "_staging"
-# Partition columns that a table derives from its time column: their type and their value.
-_TIME_PARTITIONS = {"utc_date": ("date", utc_date), "utc_hour": ("int", utc_hour)}
+# Partition columns that a table derives: their type, and their value given the time column.
+_DERIVED_PARTITIONS = {
+    "utc_date": ("date", utc_date),
+    "utc_hour": ("int", utc_hour),
+    "label": ("string", lambda _: folder_name("window_label")),
+    "target": ("string", lambda _: folder_name("target_name")),
+}
+# A filter with more stretches of time than this takes longer to plan than it saves.
+_MAX_STRETCHES = 32
+# All files of one write carry the same random id in their names.
+_WRITE_ID = re.compile(r"/part-\d+-([0-9a-f-]{36})[^/]*$")
 
 
 @dataclass(frozen=True)
 class Table:
     """A folder of files with the given `columns`.
 
-    `partition_by` may name `utc_date` and `utc_hour`, which are derived from `time_column`.
-    Partition columns are never null, and a table has one writer at a time.
+    `partition_by` may name `utc_date` and `utc_hour`, which are derived from `time_column`, and
+    `label` and `target`, the folder names of `window_label` and `target_name`. Partition columns
+    are never null, and a table has one writer at a time.
     """
 
     path: str
@@ -47,12 +60,7 @@ class Table:
 
     def read(self, spark: SparkSession, where: Column | None = None) -> DataFrame:
         """The rows, none before the first write. `where` may use the partition columns."""
-        derived = self._derived_partitions()
-        schema = ", ".join([self.columns, *(f"{n} {_TIME_PARTITIONS[n][0]}" for n in derived)])
-        reader = spark.read.format(self.file_format).schema(schema)
-        rows = reader.load(self.path) if self.exists(spark) else reader.load([]).limit(0)
-        # Spark reads the empty name of a partition back as null.
-        rows = rows.fillna("", list(self.partition_by))
+        rows = self._load(spark, [self.path])
         return (rows if where is None else rows.where(where)).select(*self._names())
 
     def replace(self, rows: DataFrame) -> None:
@@ -76,12 +84,21 @@ class Table:
         return writer.option("path", self.path)
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append those of `rows` whose key the table lacks. `rows` holds each key once."""
+        """Append those of `rows` whose key, which includes the time, the table lacks.
+
+        `rows` holds each key once. Only the times that they span in each partition are read.
+        """
         if not self.exists(rows.sparkSession):
             self.append(rows)
             return
         with storage.cached(rows):
-            stored = self._read_partitions(rows.sparkSession, self._partitions_of(rows))
+            time, micros = F.col(self.time_column), F.unix_micros(self.time_column)
+            partitions = self._with_partitions(rows).groupBy(self._partition_name())
+            spans = partitions.agg(F.min(micros), F.max(micros)).collect()
+            stored = self._read_partitions(rows.sparkSession, [name for name, *_ in spans])
+            if 0 < len(spans) <= _MAX_STRETCHES:
+                ends = (map(F.timestamp_micros, map(F.lit, span)) for _, *span in spans)
+                stored = stored.where(reduce(or_, (time.between(*pair) for pair in ends)))
             self.append(rows.join(stored, list(keys), "left_anti"))
 
     def upsert(self, changes: DataFrame, merge: Merge) -> None:
@@ -96,16 +113,9 @@ class Table:
             self.replace_partitions(merge(self.read(spark), changes))
             return
         self.recover(spark)
-        staged = Table(f"{self.path}/{_STAGING}/{uuid.uuid4().hex}", self.columns)
         with storage.cached(changes):
-            if not (touched := self._partitions_of(changes)):
-                return
-            staged.replace(merge(self._read_partitions(spark, touched), changes))
-        self.replace_partitions(staged.read(spark))
-        # The marker goes first, so that a half-removed stage is never taken for a whole one.
-        for own in (f"{staged.path}/_SUCCESS", staged.path):
-            file_system, location = storage.hadoop_path(spark, own)
-            file_system.delete(location, True)
+            if touched := self._partitions_of(changes):
+                self._rewrite(merge(self._read_partitions(spark, touched), changes))
 
     def recover(self, spark: SparkSession) -> None:
         """Finish an upsert that an earlier run had staged when it was stopped."""
@@ -115,35 +125,93 @@ class Table:
                 self.replace_partitions(staged.read(spark))
                 storage.make_folder(spark, marker)
 
+    def _rewrite(self, partitions: DataFrame) -> None:
+        """Replace whole partitions by rows that were made from them, through a staged copy."""
+        spark = partitions.sparkSession
+        staged = Table(f"{self.path}/{_STAGING}/{uuid.uuid4().hex}", self.columns)
+        staged.replace(partitions)
+        self.replace_partitions(staged.read(spark))
+        # The marker goes first, so that a half-removed stage is never taken for a whole one.
+        for own in (f"{staged.path}/_SUCCESS", staged.path):
+            file_system, location = storage.hadoop_path(spark, own)
+            file_system.delete(location, True)
+
+    def _load(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+        """The rows, with their partition columns, in those of the table's `folders` that exist."""
+        derived = (f"{name} {_DERIVED_PARTITIONS[name][0]}" for name in self._derived_partitions())
+        reader = spark.read.format(self.file_format).schema(", ".join([self.columns, *derived]))
+        if not (found := [folder for folder in folders if storage.exists(spark, folder)]):
+            return reader.load([]).limit(0)
+        # Spark reads the empty name of a partition back as null.
+        return reader.load(found, basePath=self.path).fillna("", list(self.partition_by))
+
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that `rows` fall into."""
         return self._with_partitions(rows).agg(F.collect_set(self._partition_name())).first()[0]
 
     def _read_partitions(self, spark: SparkSession, names: list[str]) -> DataFrame:
-        return self.read(spark, self._partition_name().isin(names))
+        """Only the named folders are listed, however many the table has."""
+        return self._load(spark, [f"{self.path}/{name}" for name in names]).select(*self._names())
 
     def _partition_name(self) -> Column:
-        return F.concat_ws("/", *self.partition_by)
+        return F.concat_ws("/", *(F.concat_ws("=", F.lit(n), n) for n in self.partition_by))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = self._with_partitions(rows.select(*self._names()))
         if self.partition_by:
             # Gathers small partitions into few files, and splits large ones over many tasks.
             # With each hour's rows together, a filter on time can skip most files of a day.
-            hour = [utc_hour(self.time_column)] if self._derived_partitions() else []
+            hour = [utc_hour(self.time_column)] if "utc_date" in self.partition_by else []
             stretch = F.xxhash64(*self.partition_by, *hour)
             rows = rows.withColumn("stretch", stretch).hint("rebalance", "stretch").drop("stretch")
         return rows.write.format(self.file_format).partitionBy(*self.partition_by)
 
     def _with_partitions(self, rows: DataFrame) -> DataFrame:
         derived = self._derived_partitions()
-        return rows.withColumns({n: _TIME_PARTITIONS[n][1](self.time_column) for n in derived})
+        return rows.withColumns({n: _DERIVED_PARTITIONS[n][1](self.time_column) for n in derived})
 
     def _names(self) -> list[str]:
         return StructType.fromDDL(self.columns).fieldNames()
 
     def _derived_partitions(self) -> list[str]:
-        return [name for name in self.partition_by if name in _TIME_PARTITIONS]
+        return [name for name in self.partition_by if name in _DERIVED_PARTITIONS]
+
+
+@dataclass(frozen=True, kw_only=True)
+class ChangeTable(Table):
+    """A table to which changes are appended, and whose readers `combine` them by key.
+
+    Adding changes costs only their own size. A partition is compacted once it holds more than
+    `max_writes` writes. `combine` must give the same for repeated and for already combined rows,
+    and all rows of a key must fall into one partition.
+    """
+
+    combine: Callable[[DataFrame], DataFrame]
+    max_writes: int = 64
+
+    def read(self, spark: SparkSession, where: Column | None = None) -> DataFrame:
+        """The current rows. `where` may use the key and the partition columns."""
+        return self.combine(super().read(spark, where)).select(*self._names())
+
+    def add(self, changes: DataFrame) -> None:
+        spark = changes.sparkSession
+        self.recover(spark)
+        with storage.cached(changes):
+            if touched := self._partitions_of(changes):
+                self.append(changes)
+        if crowded := [name for name in touched if self._writes(spark, name) > self.max_writes]:
+            self._rewrite(self.combine(self._read_partitions(spark, crowded)))
+
+    def _writes(self, spark: SparkSession, partition: str) -> int:
+        files = self._read_partitions(spark, [partition]).inputFiles()
+        return len({_WRITE_ID.search(file)[1] for file in files})
+
+
+def folder_name(column: str) -> Column:
+    """A text itself if every file system takes it as it is, else a digest of it."""
+    digest = F.concat(F.lit("~"), F.left(F.sha2(column, 256), F.lit(32)))
+    is_safe = F.col(column).rlike(r"\A[a-z0-9][a-z0-9_-]{0,63}\z")
+    return F.coalesce(F.when(is_safe, F.col(column)), digest, F.lit("~"))
 
 
 def replace_by_key(keys: Sequence[str]) -> Merge:
