@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from tickladder.functions.times import floor_time, iso_text
 from tickladder.sinks.tables import Table
 
-_BY_TARGET_AND_STEP = ("target_name", "step")
-
 
 @dataclass(frozen=True)
 class FolderTargets:
@@ -38,7 +36,7 @@ class FolderTargets:
             self.path,
             "ts timestamp, symbol string, window_label string, zscore_price double, "
             "target_name string, step string",
-            _BY_TARGET_AND_STEP,
+            ("target", "step"),
         )
 
 
@@ -47,7 +45,8 @@ class CollectionTargets:
     """One MongoDB collection per target. Needs version 10 or later of the Spark connector.
 
     The address and credentials come from `options` or from the session's
-    `spark.mongodb.write.connection.uri`. A document's `_id` is the entry's place in the log.
+    `spark.mongodb.write.connection.uri`. A document's `_id` is the entry's `source` and its place
+    there, with the time of appending, which tells a recreated topic from the old one.
     """
 
     database: str
@@ -82,7 +81,7 @@ class DocumentFiles:
             self.export_path,
             "_id string, timestamp struct<`$date` string>, symbol string, window string, "
             "zscore_price struct<`$numberDouble` string>, target_name string, step string",
-            _BY_TARGET_AND_STEP,
+            ("target_name", "step"),
             file_format="json",
         )
         typed = {
@@ -99,8 +98,9 @@ Targets = FolderTargets | CollectionTargets | DocumentFiles
 
 
 def _as_documents(entries: DataFrame) -> DataFrame:
+    place = ("shard_id", "msg_offset", F.unix_millis("appended_at"), "entry_no")
     return entries.select(
-        F.concat_ws(":", "shard_id", "msg_offset", "entry_no").alias("_id"),
+        F.concat_ws(":", "source", *place).alias("_id"),
         F.col("ts").alias("timestamp"),
         "symbol",
         F.col("window_label").alias("window"),

@@ -35,6 +35,11 @@ class FolderTopic:
         if self.start_at not in ("earliest", "latest"):
             raise ValueError(f"start_at must be 'earliest' or 'latest', not {self.start_at!r}")
 
+    @property
+    def name(self) -> str:
+        """A short name that tells this topic from others."""
+        return hashlib.sha256(self.path.encode()).hexdigest()[:16]
+
     def read(self, spark: SparkSession) -> DataFrame:
         return _with_file_positions(self._files().read(spark, spread=True))
 
@@ -52,7 +57,7 @@ class FolderTopic:
 
         The position is saved with the checkpoint, so a restart doesn't skip to the new end.
         """
-        saved = f"{checkpoint}/start-{hashlib.sha256(self.path.encode()).hexdigest()[:16]}"
+        saved = f"{checkpoint}/start-{self.name}"
         if not storage.exists(spark, f"{saved}/_SUCCESS"):
             shards = self.read(spark).groupBy("shard_id")
             totals = F.max("msg_offset").alias("end_offset"), F.count("*").alias("skipped")

@@ -14,7 +14,7 @@ from tickladder.operators.routing import Routes
 from tickladder.operators.scores import SCORE_COLUMNS
 from tickladder.operators.ticks import last_per_key, timed
 from tickladder.sinks.quarantine import entry_quarantine
-from tickladder.sinks.tables import BY_HOUR, Table
+from tickladder.sinks.tables import BY_HOUR, ChangeTable, Table
 from tickladder.sinks.targets import Targets
 from tickladder.sources.tables import read_table
 from tickladder.sources.topics import Topic
@@ -76,7 +76,8 @@ def start_loading(
                 "Batch %s: %d records, %d scores, %d quarantined", step, taken, accepted, rejected
             )
             if accepted:
-                targets.append(routing.accepted_entries(entries), sorted(names), step)
+                routed = routing.accepted_entries(entries).withColumn("source", F.lit(scores.name))
+                targets.append(routed, sorted(names), step)
             if rejected:
                 entry_quarantine(output).append_step(routing.rejected_entries(entries), step)
             if taken:
@@ -86,9 +87,9 @@ def start_loading(
     return runner.start_batches(Feed(scores).stream(spark, settings), load, settings)
 
 
-def current_scores_table(output: str) -> Table:
+def current_scores_table(output: str) -> ChangeTable:
     columns = f"{SCORE_COLUMNS}, origin string, {_POSITION}"
-    return Table(f"{output}/current_scores", columns, BY_HOUR)
+    return ChangeTable(f"{output}/current_scores", columns, BY_HOUR, combine=_current)
 
 
 def start_upserting(
@@ -120,13 +121,13 @@ def start_upserting(
             if not (rejected := routing.rejected_entries(entries)).isEmpty():
                 entry_quarantine(output).append_step(rejected, step)
             changes = _with_position(routing.accepted_entries(entries))
-            table.upsert(changes.withColumn("origin", F.lit("inserted")), _merge_current)
+            table.add(_current(changes.withColumn("origin", F.lit("inserted"))))
 
     return runner.start_batches(Feed(scores).stream(spark, settings), upsert, settings)
 
 
 def latest_scores_table(output: str) -> Table:
-    return Table(f"{output}/latest_scores", f"{SCORE_COLUMNS}, {_POSITION}", ["window_label"])
+    return Table(f"{output}/latest_scores", f"{SCORE_COLUMNS}, {_POSITION}", ["label"])
 
 
 def start_latest_scores(
@@ -149,14 +150,14 @@ def _with_position(entries: DataFrame) -> DataFrame:
     return entries.select(*WINDOW_KEY, "zscore_price", F.struct(*ENTRY_ORDER).alias("position"))
 
 
-def _merge_current(stored: DataFrame, changes: DataFrame) -> DataFrame:
+def _current(versions: DataFrame) -> DataFrame:
     """A row from the starting table has no position, which sorts before every entry's."""
     origin = (
         F.when(F.count("position") == 0, "kept")
         .when(F.every(F.col("origin") == "inserted"), "inserted")
         .otherwise("updated")
     )
-    keys = stored.unionByName(changes).groupBy(*WINDOW_KEY)
+    keys = versions.groupBy(*WINDOW_KEY)
     last = F.max(F.struct("position", "zscore_price"))
     merged = keys.agg(last.alias("last"), origin.alias("origin"))
     return merged.select(*WINDOW_KEY, "last.*", "origin")
