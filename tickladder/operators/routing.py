@@ -19,10 +19,8 @@ Routes = Mapping[str, str]
 
 def read_routes(table: DataFrame) -> Routes:
     """The routes that a table lists. Of several for one label, the lowest `route_id` holds."""
-    routes: dict[str, str] = {}
-    for row in sorted(settings_rows(table), key=lambda row: row.route_id):
-        routes.setdefault(row.window_label, row.target_name)
-    return routes
+    lowest = F.min(F.struct("route_id", "target_name"))["target_name"]
+    return dict(settings_rows(table.groupBy("window_label").agg(lowest)))
 
 
 def report_missing_routes(routes: Routes, ladder: Ladder = STANDARD_LADDER) -> list[str]:

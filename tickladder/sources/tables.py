@@ -26,7 +26,8 @@ SCHEMAS = {
     "events": "event_id bigint, ts timestamp, event_type string, value double",
 }
 
-MAX_SETTINGS_ROWS = 1_000
+# Distinct settings become literals of a plan, which can't hold any number of them.
+MAX_SETTINGS_ROWS = 100_000
 # By default Spark cuts no file into smaller pieces than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
@@ -63,10 +64,10 @@ def read_table(spark: SparkSession, path: str, kind: str, spread: bool = False)
 
 
 def settings_rows(table: DataFrame) -> list[Row]:
-    """The rows of a table of settings, such as windows or routes. Refuses a large table."""
-    rows = table.take(MAX_SETTINGS_ROWS + 1)
+    """The distinct rows of a table of settings, such as windows or routes. Refuses very many."""
+    rows = table.distinct().take(MAX_SETTINGS_ROWS + 1)
     if len(rows) > MAX_SETTINGS_ROWS:
-        raise ValueError(f"a table of settings may hold at most {MAX_SETTINGS_ROWS} rows")
+        raise ValueError(f"a table of settings may hold at most {MAX_SETTINGS_ROWS} distinct rows")
     return rows
 
 
