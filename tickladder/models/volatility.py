@@ -21,7 +21,6 @@ logger = logging.getLogger(__name__)
 WINDOW_S = 300
 _MIN_WINDOW_TICKS = 10
 _MEMORY_S = 6 * HOUR_S
-_MIN_TRAINING_EXAMPLES = 30
 
 
 def volatility_windows(ticks: DataFrame) -> DataFrame:
@@ -44,8 +43,8 @@ def volatility_windows(ticks: DataFrame) -> DataFrame:
 def forecast_volatility(ticks: DataFrame, train_until: datetime) -> DataFrame:
     """Forecast the log volatility of each window from `train_until` on, from earlier windows.
 
-    A ridge regression learns the change from the previous window. With too few examples to learn
-    from, the forecast is the previous window.
+    A ridge regression learns the change from the previous window. With no example to learn from,
+    it warns and the forecast is the previous window.
     """
     examples, features = _forecast_examples(volatility_windows(ticks))
     examples = VectorAssembler(inputCols=features, outputCol="features").transform(
@@ -53,11 +52,12 @@ def forecast_volatility(ticks: DataFrame, train_until: datetime) -> DataFrame:
     )
     training = examples.where(plus_seconds("window_start", WINDOW_S) <= F.lit(train_until))
     later = examples.where(F.col("window_start") >= F.lit(train_until))
-    if training.count() >= _MIN_TRAINING_EXAMPLES:
+    if training.isEmpty():
+        logger.warning("No window to learn from; the forecast repeats the previous window")
+        later = later.withColumn("prediction", F.lit(0.0))
+    else:
         learner = LinearRegression(labelCol="change", regParam=0.01, solver="normal")
         later = learner.fit(training).transform(later)
-    else:
-        later = later.withColumn("prediction", F.lit(0.0))
     predicted = (F.col("previous") + F.col("prediction")).alias("predicted")
     forecasts = later.select("symbol", "window_start", "actual", "previous", predicted)
     logger.info("Volatility forecast: %s", forecast_errors(forecasts).asDict())
@@ -78,7 +78,9 @@ def forecast_errors(forecasts: DataFrame) -> Row:
 def cluster_regimes(ticks: DataFrame, regimes: int = 4, restarts: int = 3) -> DataFrame:
     """K-means on standardised volatility and trend; regimes are numbered by rising volatility."""
     windows = checkpointed(volatility_windows(ticks))
-    if windows.count() <= regimes:
+    if (size := windows.count()) < regimes:
+        logger.warning("Only %d windows; some of the %d regimes stay empty", size, regimes)
+    if size < 2:
         return windows.withColumn("regime", F.lit(0))
     assembler = VectorAssembler(inputCols=["log_volatility", "trend"], outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True)
