@@ -15,6 +15,7 @@ from tickladder.functions import moments
 from tickladder.functions.times import DAY_S, HOUR_S, MINUTE_S, floor_to
 from tickladder.functions.windows import each_rung, latest_end, rung_columns
 from tickladder.ladder import DEFAULT_SLIDE_S, STANDARD_LADDER, Ladder, Rung
+from tickladder.operators.long_windows import long_window_summaries
 from tickladder.operators.messages import ENTRY_ORDER
 from tickladder.operators.panes import by_window, merge_quotes, panes_per_window
 from tickladder.operators.ticks import priced
@@ -26,6 +27,7 @@ logger = logging.getLogger(__name__)
 WINDOW_KEY = ["symbol", "ts", "window_label"]
 SERIES_KEY = ["symbol", "window_label"]
 ROLLUP_RESOLUTIONS = {"5s": 5, "1m": MINUTE_S, "1h": HOUR_S, "1d": DAY_S}
+_MAX_WINDOWS_PER_PANE = 16
 
 
 def read_ladder(rungs: DataFrame) -> Ladder:
@@ -41,8 +43,21 @@ def read_ladder(rungs: DataFrame) -> Ladder:
 
 
 def window_summaries(ticks: DataFrame, ladder: Ladder = STANDARD_LADDER) -> DataFrame:
-    """A mergeable summary of every window that holds a tick, stamped with the window's end."""
-    return _merge_per_window(panes_per_window(ticks, ladder), ladder, moments.merge())
+    """A mergeable summary of every window that holds a tick, stamped with the window's end.
+
+    In a table, rungs longer than an hour or with many overlapping windows are worked out apart, so
+    that they neither multiply the panes nor lengthen the blocks of the others.
+    """
+
+    def is_long(rung: Rung) -> bool:
+        return rung.length_s > min(HOUR_S, _MAX_WINDOWS_PER_PANE * rung.slide_s)
+
+    long = [] if ticks.isStreaming else [*filter(is_long, ladder)]
+    short = [rung for rung in ladder if rung not in long]
+    parts = [long_window_summaries(ticks, long)] if long else []
+    if short or not long:
+        parts.append(_merge_per_window(panes_per_window(ticks, short), short, moments.merge()))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def quoted_windows(
