@@ -18,9 +18,9 @@ from tickladder.functions.times import (
 )
 from tickladder.functions.windows import each_rung, first_end, last_end, latest_end
 from tickladder.ladder import DEFAULT_LATENESS_S, STANDARD_LADDER, Ladder, common_pane_s
-from tickladder.operators.ordering import collapse_runs, id_block, neighbour_pairs
+from tickladder.operators.ordering import collapse_runs, neighbour_pairs
 from tickladder.operators.polls import check_polls, sent_ticks
-from tickladder.operators.skew import ordered_blocks
+from tickladder.operators.skew import id_blocks, ordered_blocks
 from tickladder.operators.ticks import EVENT_ORDER, priced, timed
 from tickladder.storage import checkpointed
 
@@ -50,7 +50,7 @@ def poll_outcomes(polls: DataFrame) -> DataFrame:
         F.count_if(~failed).alias("valid"),
     )
     streaks = collapse_runs(
-        checked.withColumns({"block": id_block("poll_id"), "failed": failed}),
+        id_blocks(checked.select(*keys, "poll_id", failed.alias("failed")), keys, "poll_id"),
         keys=keys,
         order=["poll_id"],
         values=["failed"],
@@ -76,8 +76,10 @@ def poll_outcomes(polls: DataFrame) -> DataFrame:
 def lost_offsets(topics: Mapping[str, DataFrame]) -> DataFrame:
     """The offsets that are missing between the records of each named topic's shards."""
     named = (records.withColumn("topic", F.lit(name)) for name, records in topics.items())
-    records = reduce(DataFrame.unionByName, named).withColumn("block", id_block("msg_offset"))
-    pairs = neighbour_pairs(records, ["topic", "shard_id"], ["msg_offset"], ["appended_at"])
+    keys = ["topic", "shard_id"]
+    records = reduce(DataFrame.unionByName, named).select(*keys, "msg_offset", "appended_at")
+    blocks = id_blocks(records, keys, "msg_offset")
+    pairs = neighbour_pairs(blocks, keys, ["msg_offset"], ["appended_at"])
     lower, higher = F.col("before.msg_offset"), F.col("after.msg_offset")
     return pairs.where(higher > lower + 1).select(
         "topic",

@@ -13,7 +13,7 @@ from math import gcd
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickladder.functions import moments
@@ -23,12 +23,14 @@ from tickladder.functions.windows import slide_of
 from tickladder.ladder import Ladder, Rung, common_pane_s
 from tickladder.operators.moving_stats import moving_stats, window_summaries
 from tickladder.operators.reach import with_reach
-from tickladder.operators.skew import skew_join, split_hot_groups
+from tickladder.operators.skew import ordered_blocks, skew_join, split_hot_groups
 from tickladder.operators.ticks import TICK_COLUMNS, priced
 from tickladder.storage import checkpointed
 
 # A block is this many times as long as the history that is copied into it from the one before.
 _REACHES_PER_BLOCK = 4
+_PANE = ["symbol", "pane"]
+_PANE_BLOCK = [*_PANE, "block"]
 
 # From the times of ticks to the exclusive ends of their histories, in epoch microseconds.
 HistoryEnds = Callable[[np.ndarray], np.ndarray]
@@ -126,24 +128,12 @@ def _join_trailing_windows(ticks: DataFrame, ladder: Ladder) -> DataFrame:
 
 
 def _heads_and_tails(ticks: DataFrame, ladder: Ladder, pane_s: int) -> DataFrame:
-    """Per instant, its `head` and each rung's tail, from running summaries within panes."""
-    in_pane = Window.partitionBy("symbol", "pane")
-    before = in_pane.orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
-    from_here = in_pane.orderBy(F.desc("ts")).rowsBetween(Window.unboundedPreceding, 0)
-    instants = (
-        ticks.groupBy("symbol", "ts")
-        .agg(*moments.summarize("price"))
-        .withColumn("pane", floor_time("ts", pane_s))
-        .select(
-            "symbol",
-            "ts",
-            F.struct(*moments.merge(over=lambda total: total.over(before))).alias("head"),
-            F.struct(*moments.merge(over=lambda total: total.over(from_here))).alias("tail"),
-        )
-    )
+    """Per instant, its `head` and each rung's tail. A packed pane is cut into blocks for this."""
+    instants = ticks.groupBy("symbol", "ts").agg(*moments.summarize("price"))
+    instants = _running_summaries(pane_blocks(instants, pane_s))
 
     # Each tail is moved ahead by every length. An instant needs the nearest one at or after it.
-    shift = F.col("shift_s")
+    shift, part = F.col("shift_s"), F.col("part")
     shifts = sorted({0, *(rung.length_s for rung in ladder)})
     moved = instants.withColumn("shift_s", F.explode(F.lit(shifts))).select(
         "symbol",
@@ -151,16 +141,54 @@ def _heads_and_tails(ticks: DataFrame, ladder: Ladder, pane_s: int) -> DataFrame
         plus_seconds("ts", shift).alias("ts"),
         F.when(shift == 0, F.col("head")).otherwise(F.col("tail")).alias("part"),
     )
-    ahead = in_pane.orderBy(F.desc("ts"), shift.desc()).rowsBetween(Window.unboundedPreceding, 0)
-    tails = [F.last(F.when(shift == r.length_s, F.col("part")), True).over(ahead) for r in ladder]
+    blocks = pane_blocks(moved, pane_s)
+    is_tail = {f"tail_{i}": shift == rung.length_s for i, rung in enumerate(ladder)}
+    firsts = (F.min_by(part, F.when(own, F.col("ts"))).alias(n) for n, own in is_tail.items())
+    later_blocks = _before(_PANE, F.desc("block"))
+    carried = blocks.groupBy(*_PANE_BLOCK).agg(*firsts)
+    carried = carried.withColumns({name: F.last(name, True).over(later_blocks) for name in is_tail})
+    ahead = _before(_PANE_BLOCK, F.desc("ts"), shift.desc())
+    tails = (
+        F.coalesce(F.last(F.when(own, part), True).over(ahead), n) for n, own in is_tail.items()
+    )
     return (
-        moved.withColumn("pane", floor_time("ts", pane_s))
+        blocks.join(carried, _PANE_BLOCK)
         .withColumn("tails", F.array(*tails))
         .where(shift == 0)
-        .withColumnRenamed("part", "head")
+        .select(*_PANE, "ts", part.alias("head"), "tails")
     )
 
 
+def pane_blocks(rows: DataFrame, pane_s: int) -> DataFrame:
+    """Give each row its `pane`, and a `block` of consecutive times in it that fits one task."""
+    placed = checkpointed(rows.withColumn("pane", floor_time("ts", pane_s)))
+    return ordered_blocks(placed, _PANE, ["ts"], F.lit(0))
+
+
+def _running_summaries(blocks: DataFrame) -> DataFrame:
+    """Each instant's `head`, its pane before it, and its `tail`, the pane from it on."""
+
+    def merged(keys: list[str], order: Column) -> Column:
+        return F.struct(*moments.merge(over=lambda total: total.over(_before(keys, order))))
+
+    others = {"earlier": merged(_PANE, F.asc("block")), "later": merged(_PANE, F.desc("block"))}
+    carried = blocks.groupBy(*_PANE_BLOCK).agg(*moments.merge()).withColumns(others)
+    nearby = {
+        "before": merged(_PANE_BLOCK, F.asc("ts")), "after": merged(_PANE_BLOCK, F.desc("ts"))
+    }
+    parts = blocks.join(carried.select(*_PANE_BLOCK, *others), _PANE_BLOCK).withColumns(nearby)
+    return parts.select(
+        "symbol",
+        "ts",
+        moments.join_parts(F.col("earlier"), F.col("before")).alias("head"),
+        moments.join_parts(F.struct(*moments.FIELDS), F.col("after"), F.col("later")).alias("tail"),
+    )
+
+
+def _before(keys: list[str], *order: Column) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _whole_panes(ticks: DataFrame, ladder: Ladder, pane_s: int) -> DataFrame:
     """Per pane, `middles`: for each rung, the summary of its length less one pane before it."""
     shortened = [Rung(r.label, r.length_s - pane_s, pane_s) for r in ladder if r.length_s > pane_s]

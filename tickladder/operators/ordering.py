@@ -19,11 +19,6 @@ Reducer = Callable[[str], Column]
 Continues = Callable[[Column, Column], Column]
 
 
-def id_block(unique_id: str) -> Column:
-    """A block for rows ordered by an id that is unique within the key: at most 65,536 rows."""
-    return F.shiftright(unique_id, 16)
-
-
 def neighbour_pairs(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
 ) -> DataFrame:

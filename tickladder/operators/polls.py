@@ -9,7 +9,8 @@ from tickladder.functions.json_values import PLAIN_NUMBER, PLAIN_STRING
 from tickladder.functions.numbers import is_finite
 from tickladder.functions.times import floor_within_second
 from tickladder.operators.messages import encode_ticks
-from tickladder.operators.ordering import id_block, neighbour_pairs
+from tickladder.operators.ordering import neighbour_pairs
+from tickladder.operators.skew import id_blocks
 
 
 def check_polls(polls: DataFrame) -> DataFrame:
@@ -25,8 +26,9 @@ def sent_ticks(checked: DataFrame) -> DataFrame:
 
     A stamp that returns after another one is sent again.
     """
-    valid = checked.where(F.col("reason").isNull()).withColumn("block", id_block("poll_id"))
-    pairs = neighbour_pairs(valid, ["collector_id"], ["poll_id"], ["symbol", "price", "ts"])
+    keys, values = ["collector_id"], ["symbol", "price", "ts"]
+    valid = checked.where(F.col("reason").isNull()).select(*keys, "poll_id", *values)
+    pairs = neighbour_pairs(id_blocks(valid, keys, "poll_id"), keys, ["poll_id"], values)
     is_new = F.isnull("before") | (F.col("after.ts") != F.col("before.ts"))
     return pairs.where(is_new).select("collector_id", "after.*")
 

@@ -88,6 +88,11 @@ def ordered_blocks(
     return blocks.unionByName(range_blocks(distinct, [*keys, *order], sizes, F.col("block")))
 
 
+def id_blocks(rows: DataFrame, keys: Sequence[str], unique_id: str) -> DataFrame:
+    """Blocks along an id, however sparse: a key's rows make one, unless they are too many."""
+    return ordered_blocks(rows, keys, [unique_id], F.lit(0))
+
+
 def range_blocks(
     rows: DataFrame, order: Sequence[str], sizes: GroupSizes, first: Column | int = 0
 ) -> DataFrame:
