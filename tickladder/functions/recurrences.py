@@ -20,26 +20,17 @@ def smooth(values: np.ndarray, weight: float, start: float) -> np.ndarray:
 
 
 def decayed_sums(values: np.ndarray, decays: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """The state before each step of `state = decay * state + value`, for a vector of states."""
-    states = np.empty((len(values), len(start)))
-    state = start
-    for i, (value, decay) in enumerate(zip(values, np.broadcast_to(decays, states.shape))):
-        states[i] = state
-        state = decay * state + value
-    return states
-
+    """The state before each step of `state = decay * state + value`, for a vector of states.
 
-def restarting_sums(
-    scores: np.ndarray, up: float, down: float, slack: float, threshold: float
-) -> list[tuple[int, float, float]]:
-    """Two-sided cumulative sums as (index, up, down): at each alarm and after the last score."""
-    states = []
-    for index, score in enumerate(scores.tolist()):
-        up, down = max(0.0, up + score - slack), max(0.0, down - score - slack)
-        if up > threshold or down > threshold:
-            states.append((index, up, down))
-            up = down = 0.0
-    return [*states, (len(scores) - 1, up, down)]
+    The steps are linear, so those of stretches of 1, 2, 4, ... rows are composed all at once.
+    """
+    shape = (len(values), len(start))
+    states = np.vstack([start, np.broadcast_to(values.T, shape[::-1]).T])[:-1]
+    factors = np.vstack([np.zeros_like(start), np.broadcast_to(decays, shape)])[:-1]
+    for size in 1 << np.arange(max(len(values) - 1, 0).bit_length()):
+        states[size:] += factors[size:] * states[:-size]
+        factors[size:] = factors[size:] * factors[:-size]
+    return states
 
 
 def range_statistics(

@@ -2,32 +2,39 @@
 
 The restarts make every sum depend on all earlier scores, so a series is normally followed in one
 task. A series too long for that is cut into blocks that all start from zero; a block is then run
-again whenever the one before it ends with other sums than it assumed. The sums soon forget their
-start, so two passes usually settle all blocks, and the outcome is exactly the sequential one.
+again whenever the one before it ends with other sums than it assumed. The sums mostly forget their
+start, so two passes usually settle all blocks. Under a steady drift they don't: once the reruns
+have cost two whole passes, only the first unsettled block of each series is run at a time. The
+outcome is exactly the sequential one, for at most five times its work.
 """
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickladder.functions.recurrences import restarting_sums
+from tickladder.functions.columns import struct_of
 from tickladder.operators.moving_stats import SERIES_KEY
-from tickladder.operators.scores import finite_scores
+from tickladder.operators.scores import SCORE_COLUMNS, finite_scores
 from tickladder.operators.skew import measure_groups, range_blocks
-from tickladder.storage import checkpointed
+from tickladder.operators.ticks import first_per_key
+from tickladder.sinks.tables import Table
+from tickladder.storage import checkpointed, new_workspace
 
 _BLOCK = [*SERIES_KEY, "block"]
+_STATES = "array<struct<ts timestamp, up double, down double, scores bigint, is_end boolean>>"
+# An array is copied whenever it grows, so alarms are first gathered for this many scores at a time.
+_CHUNK = 1024
 
 
 def drift_alarms(stored: DataFrame, slack: float = 0.5, threshold: float = 5.0) -> DataFrame:
     """One row per alarm, with the sum that raised it and the scores since the alarm before."""
-    scores = finite_scores(stored).withColumns({"start_up": F.lit(0.0), "start_down": F.lit(0.0)})
     sizes = measure_groups(stored, SERIES_KEY)
-    ordinary, hot = sizes.split(scores)
-    states = _follow(ordinary.withColumn("block", F.lit(0).cast("long")), slack, threshold)
+    ordinary, hot = sizes.split(finite_scores(stored))
+    whole_series = _from_zero(ordinary).withColumn("block", F.lit(0).cast("long"))
+    states = _follow(whole_series, slack, threshold)
     if hot is not None:
         blocks = range_blocks(hot, [*SERIES_KEY, "ts"], sizes)
-        settled = _count_across_blocks(_settle(blocks, slack, threshold))
+        started = blocks.join(_settled_starts(blocks, slack, threshold), _BLOCK)
+        settled = _count_across_blocks(checkpointed(_follow(started, slack, threshold)))
         states = states.unionByName(settled.select(*states.columns))
     return states.where(~F.col("is_end")).select(
         *SERIES_KEY,
@@ -38,51 +45,71 @@ def drift_alarms(stored: DataFrame, slack: float = 0.5, threshold: float = 5.0)
     )
 
 
+def _from_zero(scores: DataFrame) -> DataFrame:
+    return scores.withColumns({"start_up": F.lit(0.0), "start_down": F.lit(0.0)})
+
+
 def _follow(blocks: DataFrame, slack: float, threshold: float) -> DataFrame:
     """The sums at each block's alarms and at its end, and the `scores` since the row before."""
+    zero, no_scores, nothing = F.lit(0.0), F.lit(0).cast("long"), F.array().cast(_STATES)
+
+    def noted(found: Column, ts: Column, *sums: Column, is_end: bool) -> Column:
+        return F.concat(found, F.array(F.struct(ts, *sums, F.lit(is_end))).cast(_STATES))
 
-    def follow(block: pa.Table) -> pa.Table:
-        block = block.sort_by("ts")
-        start = (block[name][0].as_py() for name in ("start_up", "start_down"))
-        states = restarting_sums(block["zscore_price"].to_numpy(), *start, slack, threshold)
-        indices, ups, downs = map(list, zip(*states))
-        rows = block.take(indices).drop_columns("zscore_price")
-        return pa.table(
-            {
-                **dict(zip(rows.column_names, rows.columns)),
-                "up": ups,
-                "down": downs,
-                "scores": [index - before for before, index in zip([-1, *indices], indices)],
-                "is_end": [False] * (len(states) - 1) + [True],
-            }
+    def step(state: Column, point: Column) -> Column:
+        up = F.greatest(zero, state["up"] + point["zscore_price"] - slack)
+        down = F.greatest(zero, state["down"] - point["zscore_price"] - slack)
+        scores = state["scores"] + 1
+        alarms = noted(state["found"], point["ts"], up, down, scores, is_end=False)
+        restarted = struct_of(up=zero, down=zero, scores=no_scores, found=alarms)
+        going_on = struct_of(up=up, down=down, scores=scores, found=state["found"])
+        return F.when(F.greatest(up, down) > threshold, restarted).otherwise(going_on)
+
+    def through_chunk(state: Column, first: Column) -> Column:
+        return F.aggregate(
+            F.slice("points", first, _CHUNK),
+            state.withField("found", nothing),
+            step,
+            lambda end: end.withField("found", F.concat(state["found"], end["found"])),
         )
 
-    groups = blocks.withColumn("ts", F.unix_micros("ts")).groupBy(*_BLOCK)
-    states = groups.applyInArrow(
-        follow,
-        "symbol string, window_label string, block bigint, ts bigint, start_up double, "
-        "start_down double, up double, down double, scores bigint, is_end boolean",
+    def with_end(state: Column) -> Column:
+        sums = (state[name] for name in ("up", "down", "scores"))
+        return noted(state["found"], F.lit(None), *sums, is_end=True)
+
+    keys = [*_BLOCK, "start_up", "start_down"]
+    points = F.sort_array(F.collect_list(F.struct("ts", "zscore_price"))).alias("points")
+    start = struct_of(
+        up=F.col("start_up"), down=F.col("start_down"), scores=no_scores, found=nothing
     )
-    return states.withColumn("ts", F.timestamp_micros("ts"))
+    chunks = F.sequence(F.lit(1), F.size("points"), F.lit(_CHUNK))
+    states = F.aggregate(chunks, start, through_chunk, with_end)
+    return blocks.groupBy(*keys).agg(points).select(*keys, F.inline(states))
 
 
-def _settle(blocks: DataFrame, slack: float, threshold: float) -> DataFrame:
-    """Rerun blocks until each starts where the one before ends. Every pass fixes at least one."""
+def _settled_starts(blocks: DataFrame, slack: float, threshold: float) -> DataFrame:
+    """The sums with which each block must start. A pass reads only the blocks that it reruns."""
+    spark = blocks.sparkSession
+    by_block = Table(new_workspace(spark, "cusum"), f"{SCORE_COLUMNS}, block bigint", ["block"])
+    by_block.replace(blocks)
     in_order = Window.partitionBy(*SERIES_KEY).orderBy("block")
-    states = checkpointed(_follow(blocks, slack, threshold))
+    ends = checkpointed(_follow(_from_zero(blocks), slack, threshold).where("is_end"))
+    spare_reruns = 2 * ends.count()
     while True:
-        inherited = {name: F.lag(name, 1, 0.0).over(in_order) for name in ("up", "down")}
         wrong = (
-            states.where("is_end")
-            .withColumns(inherited)
+            ends.withColumns({name: F.lag(name, 1, 0.0).over(in_order) for name in ("up", "down")})
             .where((F.col("up") != F.col("start_up")) | (F.col("down") != F.col("start_down")))
             .select(*_BLOCK, F.col("up").alias("start_up"), F.col("down").alias("start_down"))
         )
-        if wrong.isEmpty():
-            return states
-        restarted = blocks.drop("start_up", "start_down").join(wrong, _BLOCK)
-        redone = _follow(restarted, slack, threshold)
-        states = checkpointed(states.join(wrong, _BLOCK, "left_anti").unionByName(redone))
+        if spare_reruns > 0:
+            spare_reruns -= wrong.count()
+        if spare_reruns <= 0:
+            wrong = first_per_key(wrong, SERIES_KEY, ["block"])
+        if not (numbers := wrong.agg(F.collect_set("block")).first()[0]):
+            return ends.select(*_BLOCK, "start_up", "start_down")
+        restarted = by_block.read(spark, F.col("block").isin(numbers)).join(wrong, _BLOCK)
+        redone = _follow(restarted, slack, threshold).where("is_end")
+        ends = checkpointed(ends.join(wrong, _BLOCK, "left_anti").unionByName(redone))
 
 
 def _count_across_blocks(states: DataFrame) -> DataFrame:
