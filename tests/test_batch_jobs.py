@@ -5,7 +5,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import MIDNIGHT, assert_matches_sql, assert_same_rows, at, rows_of, stopped_at
+from tests.support import (
+    MIDNIGHT,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    frame,
+    rows_of,
+    stopped_at,
+    write_file,
+)
 from tickladder import storage
 from tickladder.jobs import stages, store_upkeep
 from tickladder.jobs.archive import merge_into_archive
@@ -13,6 +22,7 @@ from tickladder.jobs.quarantine import split_ticks
 from tickladder.jobs.repair import repair_stats
 from tickladder.jobs.score_table import backfill_scores, update_scores
 from tickladder.operators.moving_stats import WINDOW_KEY, moving_stats
+from tickladder.operators.routing import read_routes
 from tickladder.operators.ticks import priced
 from tickladder.plans import ingest_sql, inputs, statistics_sql
 from tickladder.sinks.tables import Table, replace_by_key
@@ -32,7 +42,7 @@ def test_a_backfill_is_laid_out_by_label_and_date_and_replaces_earlier_output(
     backfill_scores(spark, inputs.path(small_dir, "price_ticks"), str(tmp_path))
     scores = backfill_scores(spark, inputs.path(odd_dir, "price_ticks"), str(tmp_path))
     assert_matches_sql(scores, statistics_sql.ARCHIVE_SCORES, odd_dir)
-    dates = subfolders(tmp_path / "scores" / "window_label=30s")
+    dates = subfolders(tmp_path / "scores" / "label=30s")
     assert dates == ["utc_date=2025-02-28", "utc_date=2025-03-01"]
 
 
@@ -47,7 +57,13 @@ def test_an_update_can_be_stopped_and_repeated(spark, odd_dir, tmp_path):
         assert_matches_sql(scores, statistics_sql.INCREMENTAL_SCORES, odd_dir)
 
 
-def test_a_repeated_repair_counts_no_tick_twice(spark, odd_dir, tmp_path):
+def test_a_stopped_or_repeated_repair_counts_no_tick_twice(spark, odd_dir, odd_rows, tmp_path):
+    def is_held_back(ts, received):
+        return ts and received > MIDNIGHT and (received - ts).total_seconds() > 10
+
+    earlier = [row for row in odd_rows["price_ticks"] if not is_held_back(*row[3:])]
+    with stopped_at(Table, "upsert", after=True):
+        repair_stats(spark, write_file(tmp_path / "t", "price_ticks", earlier), str(tmp_path))
     for _ in range(2):
         repaired = repair_stats(spark, inputs.path(odd_dir, "price_ticks"), str(tmp_path))
     assert_matches_sql(repaired, statistics_sql.REPAIRED_WINDOWS, odd_dir)
@@ -99,6 +115,19 @@ def test_compaction_accounts_for_every_row(spark, odd_dir, odd_rows, tmp_path):
     assert copies + count(spark, tmp_path / "quarantine") == len(odd_rows["stored_scores"])
 
 
+def test_compaction_keeps_labels_that_no_folder_could_be_named_after(spark, tmp_path):
+    labels = ["x" * 300, "__HIVE_DEFAULT_PARTITION__", "", "1M", "1m", "../a"]
+    rows = [(number, MIDNIGHT, "A", label, 1.0, MIDNIGHT) for number, label in enumerate(labels)]
+    store = write_file(tmp_path / "store.parquet", "stored_scores", rows)
+    compacted = store_upkeep.compact_store(spark, store, str(tmp_path))
+    assert sorted(row.window_label for row in compacted.collect()) == sorted(labels)
+
+
+def test_a_label_may_have_any_number_of_routes(spark):
+    listed = [(number, "30s", f"target-{number}") for number in range(5_000, 0, -1)]
+    assert read_routes(frame(spark, "score_routes", listed)) == {"30s": "target-1"}
+
+
 def test_successive_and_repeated_expiries_account_for_every_row(spark, odd_dir, odd_rows, tmp_path):
     store = inputs.path(odd_dir, "stored_scores")
     for cutoff in (at(-600), MIDNIGHT):

@@ -1,5 +1,7 @@
 """A statistics table of punctual ticks, and its repair with the ticks that came too late."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from tickladder.functions.times import plus_seconds
 from tickladder.ladder import DEFAULT_LATENESS_S, STANDARD_LADDER, Ladder
 from tickladder.operators.moving_stats import WINDOW_KEY, window_summaries
 from tickladder.operators.ticks import priced
-from tickladder.sinks.tables import BY_LABEL_AND_DATE, Table
+from tickladder.sinks.tables import BY_HOUR, Table
 from tickladder.sources.tables import read_table
 
 
@@ -21,30 +23,47 @@ def repair_stats(
 ) -> DataFrame:
     """Merge the archive's late ticks into `stats`, and return the windows that they correct.
 
-    The first run builds the table from the punctual ticks. A row keeps the summaries of its
-    punctual and its late ticks apart, beside the figures over both. A repair therefore summarises
-    only late ticks, and repeating it counts none twice.
+    The first run builds the table from the punctual ticks. Each repair then takes only the late
+    ticks received since the one before, and rewrites only the hours that they touch. Its reach goes
+    to `repairs` before it starts, and a window remembers the last reach that it took in, so a
+    repair that is stopped or repeated counts no tick twice.
     """
     table = Table(
         f"{output}/stats",
         "symbol string, ts timestamp, window_label string, ticks bigint, avg_price double, "
-        f"std_price double, punctual {moments.SCHEMA}, late {moments.SCHEMA}",
-        BY_LABEL_AND_DATE,
+        f"std_price double, punctual {moments.SCHEMA}, late {moments.SCHEMA}, reach bigint",
+        BY_HOUR,
     )
+    # A reach is the latest time of receipt, in epoch microseconds.
+    repairs = Table(f"{output}/repairs", "reach bigint, is_done boolean")
     rows = priced(read_table(spark, ticks, "price_ticks"))
-    is_late = F.col("received_at") > plus_seconds("ts", lateness_s)
+    received = F.col("received_at")
+    is_late = received > plus_seconds("ts", lateness_s)
 
     def summaries(name: str, condition: Column) -> DataFrame:
         windows = window_summaries(rows.where(condition), ladder)
         return windows.select(*WINDOW_KEY, F.struct(*moments.FIELDS).alias(name))
 
+    def is_beyond(reach: int | None) -> Column:
+        return F.lit(True) if reach is None else received > F.timestamp_micros(F.lit(reach))
+
+    def note(reach: int, is_done: bool) -> None:
+        entry = {"reach": F.lit(reach).cast("long"), "is_done": F.lit(is_done)}
+        repairs.append(spark.range(1, numPartitions=1).withColumns(entry))
+
     if not table.is_complete(spark):
-        none = F.lit(None).cast(moments.SCHEMA)
-        table.replace(_with_figures(summaries("punctual", ~is_late).withColumn("late", none)))
-    table.upsert(
-        summaries("late", is_late),
-        lambda stored, late: _with_figures(stored.drop("late").join(late, WINDOW_KEY, "full")),
-    )
+        unrepaired = {"late": F.lit(None).cast(moments.SCHEMA), "reach": F.lit(None).cast("long")}
+        table.replace(_with_figures(summaries("punctual", ~is_late).withColumns(unrepaired)))
+    done_reach = F.max(F.when(F.col("is_done"), F.col("reach")))
+    done, begun = repairs.read(spark).agg(done_reach, F.max("reach")).first()
+    newest = rows.where(is_late & is_beyond(begun)).agg(F.max(F.unix_micros(received))).first()[0]
+    for reach in (begun, newest):
+        if reach not in (None, done):
+            note(reach, is_done=False)
+            new = summaries("new", is_late & is_beyond(done) & ~is_beyond(reach))
+            table.upsert(new, partial(_taken_in, reach))
+            note(reach, is_done=True)
+            done = reach
     return table.read(spark, F.col("late").isNotNull()).select(
         *WINDOW_KEY,
         F.col("late.ticks").alias("late_ticks"),
@@ -55,7 +74,14 @@ def repair_stats(
     )
 
 
+def _taken_in(reach: int, stored: DataFrame, new: DataFrame) -> DataFrame:
+    is_due = F.col("new").isNotNull() & ~F.col("reach").eqNullSafe(reach)
+    merged = {"late": moments.join_parts(F.col("late"), F.col("new")), "reach": F.lit(reach)}
+    updates = {name: F.when(is_due, value).otherwise(F.col(name)) for name, value in merged.items()}
+    return _with_figures(stored.join(new, WINDOW_KEY, "full").withColumns(updates))
+
+
 def _with_figures(windows: DataFrame) -> DataFrame:
     both = windows.withColumn("both", moments.join_parts(F.col("punctual"), F.col("late")))
     figures = moments.price_stats(F.col("both").getField)
-    return both.select(*WINDOW_KEY, "both.ticks", *figures, "punctual", "late")
+    return both.select(*WINDOW_KEY, "both.ticks", *figures, "punctual", "late", "reach")
