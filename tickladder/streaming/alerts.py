@@ -1,11 +1,17 @@
 """A table of score alerts, kept current from the z-score stream.
 
-A score that arrives late can open, extend, split or withdraw an alert of the past. So the job
-keeps the scores too, and for each series that a micro-batch touches works the alerts out again
-from its oldest new score, or from the start of the alert that was open then.
+The job keeps one row per series: its newest time and its open alert. Scores that follow that time
+just carry on from this row, so a micro-batch in order costs only its own size.
+
+A score that arrives late can open, extend, split or withdraw an alert of the past. So the job keeps
+the scores too, and for a series with late ones, and only for that, it works the alerts out again
+from the oldest of them, or from the start of the alert that was open then.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickladder.functions.times import utc_date
@@ -13,59 +19,140 @@ from tickladder.operators.alerts import find_alerts
 from tickladder.operators.messages import score_entries
 from tickladder.operators.moving_stats import SERIES_KEY
 from tickladder.operators.scores import SCORE_COLUMNS, finite_scores
-from tickladder.sinks.tables import BY_HOUR, Table, replace_by_key
+from tickladder.operators.skew import skew_join
+from tickladder.operators.ticks import last_per_key
+from tickladder.sinks.tables import BY_HOUR, ChangeTable
 from tickladder.sources.topics import Topic
 from tickladder.storage import cached
 from tickladder.streaming import runner
 from tickladder.streaming.runner import Feed, RunningJob, StreamSettings
 
 _ALERT_KEY = [*SERIES_KEY, "raised_at"]
+_CLEARED_KEY = [*_ALERT_KEY, "cleared_at"]
+_SERIES_COLUMNS = "symbol string, window_label string, version bigint"
 
 
 def start_alerts(
     spark: SparkSession, scores: Topic, output: str, settings: StreamSettings
 ) -> RunningJob:
-    """Keep one current row per alert, whatever the order in which scores arrive."""
-    history = Table(f"{output}/alert_scores", SCORE_COLUMNS, BY_HOUR)
-    alerts = _alerts_table(output)
+    """Keep one current row per alert, whatever the order in which scores arrive.
+
+    The series' rows are written last. A replay then either repeats its writes or, if they were all
+    done, takes its scores for late ones and finds the same alerts.
+    """
 
     def update(records: DataFrame, _: str) -> None:
-        session = records.sparkSession
-        alerts.recover(session)
-        with cached(finite_scores(score_entries(records))) as fresh:
-            history.upsert(fresh, lambda old, new: finite_scores(old.unionByName(new)))
-            changes = _changed_alerts(fresh, history, read_alerts(session, output))
-            alerts.upsert(changes, replace_by_key(_ALERT_KEY))
+        labelled = score_entries(records).where(F.col("window_label").isNotNull())
+        with cached(finite_scores(labelled)) as fresh:
+            for table in (_cleared(output), _series(output)):
+                table.recover(records.sparkSession)
+            _history(output).add(fresh)
+            with cached(_touched_series(fresh, output)) as touched:
+                _revise(fresh, touched, output)
 
     return runner.start_batches(Feed(scores).stream(spark, settings), update, settings)
 
 
 def read_alerts(spark: SparkSession, output: str) -> DataFrame:
     """The alerts that stand; `cleared_at` is null for those that are still open."""
-    return _alerts_table(output).read(spark, ~F.col("withdrawn")).drop("withdrawn")
+    still_open = _series(output).read(spark).where("open IS NOT NULL").select("*", "open.*")
+    cleared = _cleared(output).read(spark).where("NOT withdrawn")
+    both = cleared.unionByName(still_open, allowMissingColumns=True)
+    columns = [*_CLEARED_KEY, "scores", "peak"]
+    return last_per_key(both.select(*columns, "version"), _ALERT_KEY, ["version"]).select(*columns)
 
 
-def _alerts_table(output: str) -> Table:
-    return Table(
-        f"{output}/alerts",
-        "symbol string, window_label string, raised_at timestamp, cleared_at timestamp, "
-        "scores bigint, peak double, withdrawn boolean",
-        ["utc_date"],
-        time_column="raised_at",
+def _history(output: str) -> ChangeTable:
+    return ChangeTable(f"{output}/alert_scores", SCORE_COLUMNS, BY_HOUR, combine=finite_scores)
+
+
+def _cleared(output: str) -> ChangeTable:
+    return ChangeTable(
+        f"{output}/cleared_alerts",
+        f"{_SERIES_COLUMNS}, raised_at timestamp, cleared_at timestamp, scores bigint, "
+        "peak double, withdrawn boolean",
+        BY_HOUR,
+        time_column="cleared_at",
+        combine=partial(_newest_versions, _CLEARED_KEY),
     )
 
 
-def _changed_alerts(fresh: DataFrame, history: Table, known: DataFrame) -> DataFrame:
-    since = F.col("since")
-    touched = fresh.groupBy(*SERIES_KEY).agg(F.min("ts").alias("since"))
-    affected = known.join(touched, SERIES_KEY).where(F.coalesce("cleared_at", since) >= since)
-    starts = touched.unionByName(affected.select(*SERIES_KEY, F.col("raised_at").alias("since")))
-    starts = starts.groupBy(*SERIES_KEY).agg(F.min(since).alias("since"))
+def _series(output: str) -> ChangeTable:
+    return ChangeTable(
+        f"{output}/series",
+        f"{_SERIES_COLUMNS}, newest timestamp, "
+        "open struct<raised_at timestamp, scores bigint, peak double>",
+        ["label"],
+        combine=partial(_newest_versions, SERIES_KEY),
+    )
 
-    first_date = starts.agg(F.min(utc_date(since))).first()[0]
-    scores = history.read(fresh.sparkSession, F.col("utc_date") >= F.lit(first_date))
-    found = find_alerts(scores.join(starts, SERIES_KEY).where(F.col("ts") >= since))
-    gone = affected.drop("since").join(found, _ALERT_KEY, "left_anti")
-    return found.withColumn("withdrawn", F.lit(False)).unionByName(
-        gone.withColumn("withdrawn", F.lit(True))
+
+def _newest_versions(keys: Sequence[str], rows: DataFrame) -> DataFrame:
+    return last_per_key(rows, keys, ["version"])
+
+
+def _touched_series(fresh: DataFrame, output: str) -> DataFrame:
+    """Each series with fresh scores: `since` when, whether that `is_late`, and its `open` alert."""
+    spans = fresh.groupBy(*SERIES_KEY).agg(F.min("ts").alias("since"), F.max("ts").alias("until"))
+    return spans.join(_series(output).read(fresh.sparkSession), SERIES_KEY, "left").withColumns(
+        {
+            "is_late": (F.col("since") <= F.col("newest")).eqNullSafe(True),
+            "newest": F.greatest("newest", "until"),
+            "version": F.coalesce("version", F.lit(0)) + 1,
+        }
     )
+
+
+def _revise(fresh: DataFrame, touched: DataFrame, output: str) -> None:
+    in_order = touched.where("NOT is_late")
+    # One score, the peak so far, stands for all those that an open alert has seen.
+    stand_ins = in_order.where("open IS NOT NULL").selectExpr(
+        *SERIES_KEY, "open.raised_at AS ts", "open.peak AS zscore_price"
+    )
+    scores = skew_join(fresh, in_order, SERIES_KEY, "left_semi").unionByName(stand_ins)
+    doubted = _doubted_alerts(touched.where("is_late"), output)
+    if doubted is not None:
+        scores = scores.unionByName(_replayed_scores(touched.where("is_late"), doubted, output))
+
+    goes_on = ~F.col("is_late") & (F.col("raised_at") == F.col("open.raised_at"))
+    count = F.col("scores") + F.when(goes_on, F.col("open.scores") - 1).otherwise(0)
+    alerts = skew_join(find_alerts(scores), touched, SERIES_KEY)
+    with cached(alerts.withColumns({"scores": count, "withdrawn": F.lit(False)})) as found:
+        changes = found.where("cleared_at IS NOT NULL")
+        if doubted is not None:
+            gone = doubted.join(
+                found, _CLEARED_KEY, "left_anti"
+            ).withColumn("withdrawn", F.lit(True))
+            changes = changes.unionByName(gone)
+        _cleared(output).add(changes)
+        is_open = found.where("cleared_at IS NULL")
+        now_open = is_open.select(
+            *SERIES_KEY, F.struct("raised_at", "scores", "peak").alias("open")
+        )
+        _series(output).add(touched.drop("open").join(now_open, SERIES_KEY, "left"))
+
+
+def _doubted_alerts(late: DataFrame, output: str) -> DataFrame | None:
+    """The alerts cleared at or after a late score of their series; None if no score is late."""
+    if (oldest := _oldest(late)) is None:
+        return None
+    recent = _cleared(output).read(late.sparkSession, _from_then_on("cleared_at", oldest))
+    standing = recent.where("NOT withdrawn").drop("version")
+    return skew_join(standing, late, SERIES_KEY).where("cleared_at >= since")
+
+
+def _replayed_scores(late: DataFrame, doubted: DataFrame, output: str) -> DataFrame:
+    moments = late.select(*SERIES_KEY, F.least("since", "open.raised_at").alias("since"))
+    moments = moments.union(doubted.select(*_ALERT_KEY))
+    starts = moments.groupBy(*SERIES_KEY).agg(F.min("since").alias("since"))
+    scores = _history(output).read(late.sparkSession, _from_then_on("ts", _oldest(starts)))
+    return skew_join(scores, starts, SERIES_KEY).where("ts >= since").drop("since")
+
+
+def _oldest(series: DataFrame) -> Column | None:
+    micros = series.agg(F.min(F.unix_micros("since"))).first()[0]
+    return None if micros is None else F.timestamp_micros(F.lit(micros))
+
+
+def _from_then_on(time_column: str, moment: Column) -> Column:
+    return (F.col("utc_date") >= utc_date(moment)) & (F.col(time_column) >= moment)
