@@ -7,7 +7,7 @@ that runs, gaps and windows cross the blocks that the operators cut them into.
 import json
 import random
 
-from tests.support import INF, NAN, at, message
+from tests.support import INF, NAN, at, log_rows, message, tick_rows
 
 SYMBOLS = {"AAA": 60_000.0, "aaa": 1.0, "AAA ": 35.0, "": 0.00004, "Ａ/Ｂ": 900.0}
 LABELS = ["30s"] * 4 + ["1m"] * 3 + ["5m"] * 3 + ["15m", "30m", "1h", "4h", "5m ", ""]
@@ -55,6 +55,19 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     )
 
 
+def tables_around_the_epoch() -> dict[str, list[tuple]]:
+    """Ticks and statistics at time 0, shortly before and after it, and in 1900."""
+    epoch = -at(0).timestamp()
+    moments = [epoch + s for s in (-2_208_988_800, -300, -35, -30, -7.5, -5, 0, 0, 5, 10, 200)]
+    windows = [{"window": "30s", "avg_price": 1.0, "std_price": 2.0}]
+    return dict(
+        price_ticks=tick_rows([(moment, float(n * n)) for n, moment in enumerate(moments)]),
+        tick_messages=log_rows([message(m, "A", price=n * n) for n, m in enumerate(moments)]),
+        stats_messages=log_rows([message(m, "A", windows=windows) for m in moments[::2]]),
+        score_routes=[(1, "30s", "fast"), (2, "1h", "slow")],
+    )
+
+
 def _or_null(draw: random.Random, value):
     return None if draw.random() < 0.03 else value
 

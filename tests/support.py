@@ -1,5 +1,6 @@
 """Building small input tables, stopping jobs halfway, and comparing results."""
 
+import itertools
 import json
 import math
 from contextlib import contextmanager
@@ -99,11 +100,13 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
 
 
 @contextmanager
-def stopped_at(owner: type, method: str, after: bool = False):
-    """Kill the job in the block when it first calls the method, or just `after` that call."""
-    original = getattr(owner, method)
+def stopped_at(owner: type, method: str, call: int = 1, after: bool = False):
+    """Kill the job in the block at that `call` of the method, or just `after` it."""
+    original, calls = getattr(owner, method), itertools.count(1)
 
     def stop(*arguments, **options):
+        if next(calls) < call:
+            return original(*arguments, **options)
         if after:
             original(*arguments, **options)
         raise RuntimeError("stopped by the test")

@@ -15,9 +15,10 @@ from tests.support import (
 )
 from tickladder.ladder import Rung
 from tickladder.operators.messages import stats_entries
+from tickladder.operators.moving_stats import moving_stats
 from tickladder.sources.tables import ParquetSource
 from tickladder.sources.topics import FolderTopic
-from tickladder.streaming import runner, scoring, stats
+from tickladder.streaming import progress, runner, scoring, stats
 from tickladder.streaming.runner import StreamSettings
 
 LADDER = [Rung("10s", 10, 10), Rung("1m", 60, 60)]
@@ -51,17 +52,27 @@ def state_rows(spark, checkpoint):
 
 
 def test_a_late_tick_misses_closed_windows_and_enters_open_ones(spark, tmp_path, settings, deliver):
-    drops = []
+    drops, ledger = [], f"{tmp_path}/late-drops"
     for prices in ([(1, 1.0), (25, 2.0)], [(2, 6.0)], [(70, 9.0)]):
         source = FolderTopic(deliver("tick_messages", tick_records(*prices)))
-        job = stats.start_final_stats_table(spark, source, str(tmp_path), settings, LADDER).drain()
-        drops.append(job.late_drops())
+        with progress.logged_progress(spark, ledger):
+            stats.start_final_stats_table(spark, source, str(tmp_path), settings, LADDER).drain()
+        drops.append(progress.late_drops(spark, ledger))
     closed = stats.final_stats_table(str(tmp_path)).read(spark).drop("symbol", "std_price")
-    assert drops == [0, 1, 0]
+    assert drops == [0, 1, 1]
     expected = [(at(10), "10s", 1, 1.0), (at(30), "10s", 1, 2.0), (at(60), "1m", 3, 3.0)]
     assert_same_rows(closed, expected)
 
 
+def test_a_slide_that_does_not_divide_a_day_keeps_its_place(spark, tmp_path, settings, deliver):
+    ladder, rows = [Rung("odd", 22, 11)], tick_rows([(seconds, 1.0) for seconds in (0, 9, 30, 99)])
+    source = ParquetSource(deliver("price_ticks", rows), "price_ticks")
+    stats.start_final_stats_table(spark, source, str(tmp_path), settings, ladder).drain()
+    in_batch = moving_stats(source.read(spark), ladder)
+    closed = stats.final_stats_table(str(tmp_path)).read(spark)
+    assert_same_rows(closed, in_batch.where(in_batch.ts <= at(89)))
+
+
 def test_a_revision_repeats_the_unchanged_windows_of_its_end(spark, tmp_path, settings, deliver):
     published = FolderTopic(f"{tmp_path}/stats")
     for records in (tick_records((55, 1.0)), tick_records((48, 3.0)) + log_rows([b"{}"], 7)):

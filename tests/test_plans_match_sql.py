@@ -4,7 +4,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.odd_tables import tables_around_the_epoch
+from tests.support import assert_matches_sql, write_tables
 from tickladder.plans import (
     anomalies,
     anomalies_sql,
@@ -108,6 +109,15 @@ WITH_A_WAY_FOR_HOT_GROUPS = [
     market.max_drawdown,
     streams.stream_score_alerts,
 ]
+WITH_A_WATERMARK = [
+    streams.zscore_job,
+    streams.stream_chain_job,
+    streams.stream_closed_windows,
+    streams.stream_late_drops,
+    streams.stream_zscore_from_ticks,
+    streams.stream_unmatched_ticks,
+    streams.stream_feed_sessions,
+]
 
 
 def each(plans):
@@ -129,3 +139,9 @@ def test_on_sample_odd_and_empty_tables(spark, medium_dir, odd_dir, empty_dir, p
 @each(WITH_A_WAY_FOR_HOT_GROUPS)
 def test_with_hot_groups(spark, odd_dir, tiny_groups, plan):
     assert assert_matches_sql(plan(spark, odd_dir), STATEMENTS[plan], odd_dir) > 0
+
+
+@each(WITH_A_WATERMARK)
+def test_at_and_before_the_epoch(spark, tmp_path, plan):
+    folder = write_tables(tmp_path, **tables_around_the_epoch())
+    assert assert_matches_sql(plan(spark, folder), STATEMENTS[plan], folder) > 0

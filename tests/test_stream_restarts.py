@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import (
     assert_matches_sql,
+    at,
     log_rows,
     message,
     rows_of,
@@ -18,9 +19,10 @@ from tests.support import (
     write_file,
 )
 from tickladder.plans import inputs, streams, streams_sql
-from tickladder.sinks.tables import Table
+from tickladder.sinks.tables import ChangeTable, Table
 from tickladder.sinks.targets import FolderTargets
 from tickladder.sources.topics import FolderTopic
+from tickladder.streaming.alerts import read_alerts, start_alerts
 from tickladder.streaming.chain import start_chain
 from tickladder.streaming.loading import start_loading
 from tickladder.streaming.runner import StreamSettings
@@ -32,10 +34,10 @@ PARTS = 3
 REVISING = [
     (streams.moving_stats_job, streams_sql.LIVE_WINDOW_STATS, (FolderTopic, "append")),
     (streams.load_zscores_job, streams_sql.LOADED_SCORES, (FolderTargets, "append")),
-    (streams.load_zscores_upsert, streams_sql.CURRENT_SCORES, (Table, "upsert")),
+    (streams.load_zscores_upsert, streams_sql.CURRENT_SCORES, (ChangeTable, "add")),
     (streams.stream_price_bars, streams_sql.MINUTE_BARS, (Table, "upsert")),
     (streams.stream_latest_scores, streams_sql.LATEST_SCORES, (Table, "upsert")),
-    (streams.stream_score_alerts, streams_sql.SCORE_ALERTS, (Table, "upsert")),
+    (streams.stream_score_alerts, streams_sql.SCORE_ALERTS, (ChangeTable, "add", 2)),
 ]
 FINAL = [
     (streams.stream_extract_ticks, streams_sql.DISTINCT_POLL_STAMPS),
@@ -98,6 +100,23 @@ def test_a_backlog_in_small_batches_survives_a_failure(spark, odd_dir, inbox, pl
     assert_matches_sql(plan(spark, inbox.data_dir), statement, odd_dir)
 
 
+def test_an_open_alert_goes_on_across_batches_and_a_replay(spark, tmp_path):
+    source, output = FolderTopic(f"{tmp_path}/scores"), str(tmp_path)
+    settings = StreamSettings(f"{tmp_path}/checkpoint", backlog=True, batch_limit=1)
+
+    def run(first_second, scores):
+        entries = ([{"window": "1m", "zscore_price": score}] for score in scores)
+        payloads = [message(s, "A", zscores=own) for s, own in enumerate(entries, first_second)]
+        write_file(tmp_path / "scores" / f"{first_second}", "zscore_messages", log_rows(payloads))
+        start_alerts(spark, source, output, settings).wait()
+
+    with stopped_at(ChangeTable, "add", 3, after=True):
+        run(0, [0, 3, -7, 2])
+    run(4, [1.5, 0.5, 4, 2])
+    expected = [("A", "1m", at(1), at(5), 4, 7.0), ("A", "1m", at(6), None, 2, 4.0)]
+    assert rows_of(read_alerts(spark, output)) == expected
+
+
 def test_deduplication_remembers_across_restarts(spark, odd_dir, inbox):
     inbox.deliver(0)
     with stopped_at(Table, "insert_missing", after=True):

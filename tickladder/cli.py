@@ -21,11 +21,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         settings = Settings.load(given.settings, given.overrides)
         spark = build_session(f"tickladder-{given.command}", settings.get("spark"))
-        with logged_progress(spark):
+        run = Run(given.command, spark, settings)
+        is_stream = given.command.startswith("stream-")
+        with logged_progress(spark, f"{run.stream.checkpoint}-late-drops" if is_stream else None):
             if given.command == "report":
                 _report(spark, given.name, given.data, given.output)
             else:
-                COMMANDS[given.command](Run(given.command, spark, settings))
+                COMMANDS[given.command](run)
     except SettingsError as problem:
         parser.exit(2, f"{parser.prog}: {problem}\n")
 

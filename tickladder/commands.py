@@ -214,7 +214,8 @@ def stream_chain(run: Run) -> None:
     topics = map(run.topic, ("ticks", "stats", "scores"))
     sink = run.routes, run.settings.targets(), run.output
     chosen = run.settings.get("stages", chain.CHAIN_STAGES)
-    chain.start_chain(run.spark, *topics, *sink, run.stream, run.ladder, chosen).wait()
+    console = run.settings.get("console", False)
+    chain.start_chain(run.spark, *topics, *sink, run.stream, run.ladder, chosen, console).wait()
 
 
 @_command

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickladder.functions.columns import struct_of
 from tickladder.functions.numbers import is_finite, zscore
 from tickladder.ladder import STANDARD_LADDER, Ladder
 from tickladder.operators.moving_stats import WINDOW_KEY, quoted_windows
@@ -49,10 +50,32 @@ def score_against(ticks: DataFrame, entries: DataFrame) -> DataFrame:
     Every entry counts, also one that was revised later. Both sides are reduced before the join,
     so repeats on either side don't multiply. Takes tables or watermarked streams.
     """
+    windows = _matched_versions(ticks, entries).groupBy(*WINDOW_KEY)
+    return windows.agg(F.max(range_zscore()).alias("zscore_price"))
+
+
+def nested_scores_against(ticks: DataFrame, entries: DataFrame) -> DataFrame:
+    """The labelled scores of `score_against` as each instant's `zscores`, sorted by label.
+
+    The join has brought an instant's distinct versions together already, so a stream saves a
+    stateful step by choosing the greatest of each label within the row.
+    """
+    label = F.col("window_label")
+    entry = F.when(label.isNotNull(), struct_of(window=label, zscore_price=range_zscore()))
+    instants = _matched_versions(ticks, entries).groupBy("ts", "symbol")
+    ordered = instants.agg(F.sort_array(F.collect_list(entry)).alias("zscores"))
+
+    def ends_its_label(own: Column, place: Column) -> Column:
+        return ~own["window"].eqNullSafe(F.get("zscores", place + 1)["window"])
+
+    scored = ordered.where(F.size("zscores") > 0)
+    return scored.withColumn("zscores", F.filter("zscores", ends_its_label))
+
+
+def _matched_versions(ticks: DataFrame, entries: DataFrame) -> DataFrame:
     versions = entries.groupBy(*WINDOW_KEY, "avg_price", "std_price").count()
     # Ticks go on the right, where a stream join looks finished rows up without storing them.
-    matched = versions.join(price_ranges(ticks), ["ts", "symbol"])
-    return matched.groupBy(*WINDOW_KEY).agg(F.max(range_zscore()).alias("zscore_price"))
+    return versions.join(price_ranges(ticks), ["ts", "symbol"])
 
 
 def greatest_scores(scores: DataFrame) -> DataFrame:

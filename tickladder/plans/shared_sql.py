@@ -51,7 +51,7 @@ DEVIATION = """
 def memberships(ticks: str, rungs: str = STANDARD_RUNGS) -> str:
     """Each tick once per window that contains it, with that window's `end_us`."""
     return f"""(
-        SELECT *, unnest(range(us // slide * slide + length, us, -slide)) AS end_us
+        SELECT *, unnest(range(us - (us % slide + slide) % slide + length, us, -slide)) AS end_us
         FROM {ticks}, {rungs})"""
 
 

@@ -16,14 +16,14 @@ from tickladder.operators.messages import (
     stats_entries,
 )
 from tickladder.operators.moving_stats import SERIES_KEY, WINDOW_KEY
-from tickladder.operators.ticks import last_per_key
+from tickladder.operators.ticks import last_per_key, timed
 from tickladder.plans import inputs
 from tickladder.plans.inputs import DEFAULT_CUTOFF
 from tickladder.sinks.targets import FolderTargets
 from tickladder.sources.tables import ParquetSource
 from tickladder.sources.topics import FolderTopic
 from tickladder.storage import new_workspace
-from tickladder.streaming import alerts, loading, replay, scoring, stats, ticks
+from tickladder.streaming import alerts, loading, progress, replay, scoring, stats, ticks
 from tickladder.streaming.chain import start_chain
 from tickladder.streaming.extraction import start_extraction
 from tickladder.streaming.runner import StreamSettings
@@ -73,13 +73,14 @@ def load_zscores_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_chain_job(spark: SparkSession, data_dir: str, settled_after_s: int = 30) -> DataFrame:
-    """The settled scores that the three streams, running side by side, load from the tick topic."""
-    output = new_workspace(spark, "chain")
+    """The settled scores that the three chained streams load from the tick topic."""
+    output, settings = _backlog_run(spark, "chain")
     source, targets = inputs.topic(data_dir, "tick_messages"), FolderTargets(f"{output}/targets")
     between = FolderTopic(f"{output}/stats"), FolderTopic(f"{output}/zscores")
-    routes, settings = inputs.routes(spark, data_dir), StreamSettings(f"{output}/checkpoint")
-    job = start_chain(spark, source, *between, routes, targets, output, settings).drain()
-    is_settled = plus_seconds("ts", settled_after_s) <= F.lit(job.newest_event()).cast("timestamp")
+    routes = inputs.routes(spark, data_dir)
+    start_chain(spark, source, *between, routes, targets, output, settings).wait()
+    newest = timed(decode_ticks(source.read(spark))).agg(F.max(F.unix_micros("ts"))).first()[0]
+    is_settled = F.unix_micros(plus_seconds("ts", settled_after_s)) <= F.lit(newest)
     return targets.read(spark).where(is_settled).select(*WINDOW_KEY, "target_name", "zscore_price")
 
 
@@ -139,8 +140,11 @@ def stream_late_drops(
     """The closed windows when the archive arrives in four deliveries and late ticks are dropped."""
     output, settings = _backlog_run(spark, "late-drops")
     for number, inbox in _deliver_archive(spark, data_dir, output, cutoff):
-        job = stats.start_final_stats_table(spark, inbox, output, settings).wait()
-        logger.info("Delivery %d: %d closed windows turned ticks away", number, job.late_drops())
+        ledger = f"{output}/late_drops/{number}"
+        with progress.logged_progress(spark, ledger):
+            stats.start_final_stats_table(spark, inbox, output, settings).wait()
+        drops = progress.late_drops(spark, ledger)
+        logger.info("Delivery %d: %d closed windows turned ticks away", number, drops)
     return stats.final_stats_table(output).read(spark).drop("std_price")
 
 

@@ -1,15 +1,16 @@
 """The statistics, scoring and loading streams, each fed by the messages of the one before."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tickladder.ladder import STANDARD_LADDER, Ladder, common_pane_s
+from tickladder.ladder import STANDARD_LADDER, Ladder
+from tickladder.operators.messages import decode_scores, decode_stats
 from tickladder.operators.routing import Routes
 from tickladder.sinks.targets import Targets
-from tickladder.sources.topics import Topic
+from tickladder.sources.topics import FolderTopic, Topic
 from tickladder.streaming.loading import start_loading
-from tickladder.streaming.runner import RunningJob, StreamSettings, start_stages
+from tickladder.streaming.runner import Feed, RunningJob, StreamSettings, start, start_stages
 from tickladder.streaming.scoring import start_scoring
 from tickladder.streaming.stats import start_closed_windows
 
@@ -27,20 +28,45 @@ def start_chain(
     settings: StreamSettings,
     ladder: Ladder = STANDARD_LADDER,
     stages: Sequence[str] = CHAIN_STAGES,
+    console: bool | int = False,
 ) -> RunningJob:
     """Start the chosen stages, each with its own checkpoint.
 
-    Only final statistics are published, and scoring waits for the slower of its two inputs, so
-    the stages' relative speed doesn't matter and any one of them can be stopped and resumed. On
-    live input they run side by side; on a backlog, each starts when the one before has ended.
+    Only final statistics are published, and scoring waits for the slower of its two inputs. The
+    batch limit paces the ticks, while a batch of statistics is always read whole. So the stages'
+    relative speed doesn't matter, and any one of them can be stopped and resumed. On live input
+    they run side by side; on a backlog, each starts when the one before has ended.
+
+    A broker shows a batch while it is half written, and may get it twice. The stages therefore hand
+    their messages on through a folder in `output`, from which a relay sends them to the broker.
     """
-    grid_s = common_pane_s(ladder)
+    if unknown := set(stages) - set(CHAIN_STAGES):
+        raise ValueError(f"unknown stages {sorted(unknown)}; choose from {CHAIN_STAGES}")
+    windows, scored = _handover(stats, f"{output}/stats"), _handover(scores, f"{output}/scores")
     starters = {
-        "stats": lambda own: start_closed_windows(spark, ticks, stats, own, ladder),
-        "score": lambda own: start_scoring(spark, ticks, stats, scores, own, grid_s=grid_s),
-        "load": lambda own: start_loading(spark, scores, routes, targets, output, own, ladder),
+        "stats": lambda own: start_closed_windows(spark, ticks, windows, own, ladder),
+        "score": lambda own: start_scoring(spark, ticks, windows, scored, own, console, ladder),
+        "load": lambda own: start_loading(spark, scored, routes, targets, output, own, ladder),
     }
-    if unknown := set(stages) - set(starters):
-        raise ValueError(f"unknown stages {sorted(unknown)}; choose from {CHAIN_STAGES}")
-    chosen = {name: starter for name, starter in starters.items() if name in stages}
+    if windows != stats:
+        starters["stats-relay"] = lambda own: _start_relay(spark, windows, decode_stats, stats, own)
+    if scored != scores:
+        starters["score-relay"] = lambda own: _start_relay(
+            spark, scored, decode_scores, scores, own
+        )
+    chosen = {name: starter for name, starter in starters.items() if name.split("-")[0] in stages}
     return start_stages(chosen, settings, chained=True)
+
+
+def _handover(topic: Topic, folder: str) -> FolderTopic:
+    return topic if isinstance(topic, FolderTopic) else FolderTopic(folder)
+
+
+def _start_relay(
+    spark: SparkSession,
+    source: FolderTopic,
+    decode: Callable[[DataFrame], DataFrame],
+    topic: Topic,
+    settings: StreamSettings,
+) -> RunningJob:
+    return start(spark, topic.stream_writer(Feed(source, decode).stream(spark, settings)), settings)

@@ -1,5 +1,8 @@
 """Live extraction: from the answers that collectors store to tick messages."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +13,8 @@ from tickladder.sources.topics import Topic
 from tickladder.streaming import runner
 from tickladder.streaming.runner import Feed, RunningJob, StreamSettings
 
+_STAMP = ["collector_id", "symbol", "ts"]
+
 
 def start_extraction(
     spark: SparkSession,
@@ -26,12 +31,11 @@ def start_extraction(
     """
 
     def valid(polls: DataFrame) -> DataFrame:
-        checked = check_polls(polls).where(F.col("reason").isNull())
-        return checked.select("collector_id", "poll_id", "symbol", "price", "ts")
+        return thinned(check_polls(polls).where(F.col("reason").isNull()))
 
     def start_ticks(own: StreamSettings) -> RunningJob:
-        polls = runner.revisable_events(spark, Feed(responses, valid), own)
-        fresh = polls.dropDuplicates(["collector_id", "symbol", "ts"])
+        feed = Feed(responses, valid)
+        fresh = runner.revisions(spark, feed, lambda polls: polls.dropDuplicates(_STAMP), own)
         return runner.start(spark, ticks.stream_writer(tick_messages(fresh)), own)
 
     def start_quarantine(own: StreamSettings) -> RunningJob:
@@ -40,3 +44,17 @@ def start_extraction(
         return runner.start(spark, writer, own)
 
     return runner.start_stages({"ticks": start_ticks, "quarantine": start_quarantine}, settings)
+
+
+def thinned(polls: DataFrame) -> DataFrame:
+    """The first poll of each stamp in each Arrow batch: the map side that streams lack."""
+    keys = _STAMP
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            stamps = pa.table(batch).group_by(keys, use_threads=False)
+            kept = stamps.aggregate([("poll_id", "first"), ("price", "first")])
+            yield from kept.rename_columns(batch.column_names).to_batches()
+
+    narrow = polls.select(*keys, "poll_id", "price")
+    return narrow.mapInArrow(firsts, narrow.schema)

@@ -1,20 +1,25 @@
-"""A log line for every micro-batch, so that lag and dropped rows don't go unseen."""
+"""A log line for every micro-batch and a ledger of late drops, so that neither goes unseen."""
 
 import logging
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
+from posixpath import basename
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import listener
 
+from tickladder import storage
+from tickladder.streaming.clock import real_text
+
 logger = logging.getLogger(__name__)
 
 _LAST_EVENTS_TIMEOUT_S = 10
 
 
 class ProgressLog(listener.StreamingQueryListener):
-    def __init__(self) -> None:
+    def __init__(self, spark: SparkSession, ledger: str | None) -> None:
+        self._session, self._ledger = spark, ledger
         self._running = set()
         self._changed = threading.Condition()
 
@@ -26,6 +31,11 @@ class ProgressLog(listener.StreamingQueryListener):
     def onQueryProgress(self, event: listener.QueryProgressEvent) -> None:
         batch = event.progress
         dropped = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+        if dropped and self._ledger:
+            storage.make_folder(
+                self._session, f"{self._ledger}/{batch.id}-{batch.batchId}={dropped}"
+            )
+        watermark = batch.eventTime.get("watermark")
         logger.log(
             logging.WARNING if dropped else logging.INFO,
             "Stream %s, batch %d: %d rows in %d ms, watermark %s, %d late drops",
@@ -33,7 +43,7 @@ class ProgressLog(listener.StreamingQueryListener):
             batch.batchId,
             batch.numInputRows,
             batch.batchDuration,
-            batch.eventTime.get("watermark", "none"),
+            real_text(watermark) if watermark else "none",
             dropped,
         )
 
@@ -50,12 +60,18 @@ class ProgressLog(listener.StreamingQueryListener):
 
 
 @contextmanager
-def logged_progress(spark: SparkSession) -> Iterator[None]:
-    """Log the progress of the session's streams for the length of the block."""
-    log = ProgressLog()
+def logged_progress(spark: SparkSession, ledger: str | None = None) -> Iterator[None]:
+    """Log the progress of the session's streams, and note late drops in the folder `ledger`."""
+    log = ProgressLog(spark, ledger)
     spark.streams.addListener(log)
     try:
         yield
     finally:
         log.catch_up()
         spark.streams.removeListener(log)
+
+
+def late_drops(spark: SparkSession, ledger: str) -> int:
+    """How often a closed window or instant turned rows away. A replayed micro-batch counts once."""
+    batches = dict(basename(entry).split("=") for entry in storage.subfolders(spark, ledger))
+    return sum(map(int, batches.values()))

@@ -2,12 +2,10 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tickladder import storage
 from tickladder.functions.times import DAY_S
@@ -15,6 +13,7 @@ from tickladder.ladder import DEFAULT_LATENESS_S
 from tickladder.session import session_defaults
 from tickladder.sources.tables import ParquetSource
 from tickladder.sources.topics import Topic
+from tickladder.streaming.clock import to_real_time, to_stream_time
 
 Source = ParquetSource | Topic
 
@@ -36,7 +35,7 @@ _LOCAL_FILE_DEFAULTS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 # A lateness bound so long that the watermark never moves.
-_NEVER_LATE_S = 10_000 * 365 * DAY_S
+_NEVER_LATE_S = 100_000 * 365 * DAY_S
 
 
 @dataclass(frozen=True)
@@ -62,13 +61,19 @@ class StreamSettings:
 
 @dataclass(frozen=True)
 class Feed:
-    """A source, and the stateless step that turns its rows into events with a time `ts`."""
+    """A source, and the stateless step that turns its rows into events with a time `ts`.
+
+    The output of another stream must not be `paced` by the batch limit: the files of one of its
+    batches span the same times, so the first would move the watermark past the others.
+    """
 
     source: Source
     events: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    paced: bool = True
 
     def stream(self, spark: SparkSession, settings: StreamSettings) -> DataFrame:
-        return self.events(self.source.stream(spark, settings.checkpoint, settings.batch_limit))
+        limit = settings.batch_limit if self.paced or settings.backlog else None
+        return self.events(self.source.stream(spark, settings.checkpoint, limit))
 
 
 @dataclass(frozen=True)
@@ -103,19 +108,6 @@ class RunningJob:
         for query in self.queries:
             query.stop()
 
-    def late_drops(self) -> int:
-        """How often in its recent micro-batches a closed window or instant turned rows away."""
-        states = (state for batch in self._recent_batches() for state in batch.stateOperators)
-        return sum(state.numRowsDroppedByWatermark for state in states)
-
-    def newest_event(self) -> datetime | None:
-        """The latest event time in its recent micro-batches, to the millisecond."""
-        times = (batch.eventTime.get("max") for batch in self._recent_batches())
-        return max((datetime.fromisoformat(time) for time in times if time), default=None)
-
-    def _recent_batches(self) -> list[StreamingQueryProgress]:
-        return [batch for query in self.queries for batch in query.recentProgress]
-
 
 def start(spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings) -> RunningJob:
     if settings.backlog:
@@ -163,33 +155,43 @@ def start_stages(
     return job
 
 
-def revisable_events(spark: SparkSession, feed: Feed, settings: StreamSettings) -> DataFrame:
-    """Events for a job that revises its output, and needs a watermark only to bound live state."""
-    events = feed.stream(spark, settings)
-    if settings.backlog:
-        return events
-    return events.withWatermark("ts", f"{settings.lateness_s} seconds")
+def revisions(
+    spark: SparkSession,
+    feed: Feed,
+    compute: Callable[[DataFrame], DataFrame],
+    settings: StreamSettings,
+) -> DataFrame:
+    """The output of a job that revises it, and needs a watermark only to bound live state.
+
+    `compute` works in stream time.
+    """
+    events = to_stream_time(feed.stream(spark, settings))
+    if not settings.backlog:
+        events = events.withWatermark("ts", f"{settings.lateness_s} seconds")
+    return to_real_time(compute(events))
 
 
 def start_final(
     spark: SparkSession,
     feeds: Sequence[Feed],
-    build: Callable[..., DataStreamWriter],
+    compute: Callable[..., DataFrame],
+    write: Callable[[DataFrame], DataStreamWriter],
     settings: StreamSettings,
 ) -> RunningJob:
     """Start a job that writes each result once, when event time has passed it.
 
-    `build` gets one watermarked stream per feed. Spark moves the watermark only between
-    micro-batches, so a backlog that is read at once loses no row. One that is read in limited
-    batches is first taken in with the watermark held; then a heartbeat, a marked copy of each
-    feed's newest event, moves the watermark to where a single batch would have put it.
+    `compute` gets one watermarked stream per feed, in stream time, and `write` gets its result in
+    real time. Spark moves the watermark only between micro-batches, so a backlog that is read at
+    once loses no row. One that is read in limited batches is first taken in with the watermark
+    held; then a heartbeat, a marked copy of each feed's newest event, moves the watermark to where
+    a single batch would have put it.
     """
     heartbeats = [f"{settings.checkpoint}/heartbeats/{number}" for number in range(len(feeds))]
 
     def launch(lateness_s: int) -> RunningJob:
         streams = (feed.stream(spark, settings) for feed in feeds)
         watermarked = (_watermarked(*pair, lateness_s) for pair in zip(streams, heartbeats))
-        return start(spark, build(*watermarked), settings)
+        return start(spark, write(to_real_time(compute(*watermarked))), settings)
 
     if settings.backlog and settings.batch_limit:
         launch(_NEVER_LATE_S).wait()
@@ -217,4 +219,5 @@ def _watermarked(events: DataFrame, heartbeats: str, lateness_s: int) -> DataFra
     both = events.unionByName(beats.withColumn("beat_ts", F.col("ts")), allowMissingColumns=True)
     # The test involves the event time, which keeps Spark from applying it before the watermark.
     is_event = ~F.col("ts").eqNullSafe(F.col("beat_ts"))
-    return both.withWatermark("ts", f"{lateness_s} seconds").where(is_event).drop("beat_ts")
+    watermarked = to_stream_time(both).withWatermark("ts", f"{lateness_s} seconds")
+    return watermarked.where(is_event).drop("beat_ts")

@@ -1,21 +1,26 @@
 """Streams that score ticks, or report those that can't be scored."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickladder.functions.times import floor_time
 from tickladder.ladder import STANDARD_LADDER, Ladder, common_pane_s
-from tickladder.operators.messages import encode_scores, nest_scores
-from tickladder.operators.scores import SCORE_COLUMNS, score_against, score_ticks
+from tickladder.operators.messages import encode_scores
+from tickladder.operators.scores import SCORE_COLUMNS, nested_scores_against, score_ticks
 from tickladder.operators.ticks import each_once, priced, timed
 from tickladder.sinks.tables import Table
 from tickladder.sources.tables import ParquetSource
 from tickladder.sources.topics import Topic
 from tickladder.streaming import runner
+from tickladder.streaming.clock import stream_ladder
 from tickladder.streaming.feeds import stats_feed, tick_feed
 from tickladder.streaming.runner import Feed, RunningJob, Source, StreamSettings
 
+_ALL_ROWS = 2**31 - 1
+
 
 def start_scoring(
     spark: SparkSession,
@@ -23,32 +28,38 @@ def start_scoring(
     stats: Topic,
     scores: Topic,
     settings: StreamSettings,
-    console: bool = False,
-    grid_s: int | None = None,
+    console: bool | int = False,
+    final_ladder: Ladder | None = None,
 ) -> RunningJob:
     """Join ticks to the statistics published for their instant, and publish their z-scores.
 
     An instant's one message goes out when both streams have passed it by the lateness bound. With
-    `console`, a second stream prints the published messages, so the join doesn't run twice. If
-    all windows are known to end on multiples of `grid_s`, other ticks need not be kept in state.
+    `console`, a second stream prints the published messages, all or so many per micro-batch, so the
+    join doesn't run twice. If `stats` holds the closed windows of a `final_ladder`, it is read in
+    whole batches, and ticks at which no window can end are not kept in state.
     """
 
-    def build(tick_events: DataFrame, entries: DataFrame) -> DataStreamWriter:
-        if grid_s:
+    def compute(tick_events: DataFrame, entries: DataFrame) -> DataFrame:
+        if final_ladder:
+            grid_s = common_pane_s(stream_ladder(final_ladder))
             tick_events = tick_events.where(F.col("ts") == floor_time("ts", grid_s))
-        return scores.stream_writer(encode_scores(nest_scores(score_against(tick_events, entries))))
+        return nested_scores_against(tick_events, entries)
+
+    def write(nested: DataFrame) -> DataStreamWriter:
+        return scores.stream_writer(encode_scores(nested))
 
-    feeds = [tick_feed(ticks, timed), stats_feed(stats)]
-    starters = {"join": lambda own: runner.start_final(spark, feeds, build, own)}
+    feeds = [tick_feed(ticks, timed), replace(stats_feed(stats), paced=final_ladder is None)]
+    starters = {"join": lambda own: runner.start_final(spark, feeds, compute, write, own)}
     if console:
-        starters["console"] = lambda own: start_console(spark, scores, own)
+        shown = _ALL_ROWS if console is True else console
+        starters["console"] = lambda own: start_console(spark, scores, own, shown)
     return runner.start_stages(starters, settings, chained=True)
 
 
 def start_console(
-    spark: SparkSession, topic: Topic, settings: StreamSettings, rows_per_batch: int = 20
+    spark: SparkSession, topic: Topic, settings: StreamSettings, rows_per_batch: int = _ALL_ROWS
 ) -> RunningJob:
-    """Print the first messages of each of a topic's micro-batches, uncut."""
+    """Print a topic's messages, uncut."""
     records = Feed(topic).stream(spark, settings)
     texts = records.select(F.col("payload").cast("string").alias("message"))
     writer = texts.writeStream.format("console").options(truncate=False, numRows=rows_per_batch)
@@ -68,13 +79,14 @@ def start_direct_scoring(
 ) -> RunningJob:
     """Score a growing tick archive in one stream, against final statistics, each tick once."""
 
-    def build(events: DataFrame) -> DataStreamWriter:
+    def compute(events: DataFrame) -> DataFrame:
         # Deduplication scatters a symbol's ticks. Gathered again, in groups that their distinct ids
         # keep small, they are merged per window before the next shuffle.
         gathered = each_once(events).repartition("symbol", F.shiftright("tick_id", 18))
-        return streamed_scores_table(output).stream_writer(score_ticks(gathered, ladder))
+        return score_ticks(gathered, stream_ladder(ladder))
 
-    return runner.start_final(spark, [tick_feed(ticks, priced)], build, settings)
+    write = streamed_scores_table(output).stream_writer
+    return runner.start_final(spark, [tick_feed(ticks, priced)], compute, write, settings)
 
 
 def unmatched_table(output: str) -> Table:
@@ -95,10 +107,11 @@ def start_unmatched_ticks(
 
     The ticks of one instant are spread over `salts` keys of the join, in case they are very many.
     """
+    grid_s = common_pane_s(stream_ladder(ladder))
 
-    def build(tick_events: DataFrame, entries: DataFrame) -> DataStreamWriter:
+    def compute(tick_events: DataFrame, entries: DataFrame) -> DataFrame:
         instant = F.timestamp_micros(F.unix_micros("ts") + 1)
-        due = tick_events.where(instant == floor_time(instant, common_pane_s(ladder)))
+        due = tick_events.where(instant == floor_time(instant, grid_s))
         due = due.withColumn("salt", F.pmod(F.hash("shard_id", "msg_offset"), salts))
         published = (
             entries.groupBy("symbol", "ts")
@@ -107,11 +120,12 @@ def start_unmatched_ticks(
             .withColumn("salt", F.explode(F.lit(list(range(salts)))))
         )
         joined = due.join(published, ["symbol", "ts", "salt"], "left")
-        unmatched = joined.where(F.col("labels").isNull()).withColumn("ts", instant)
-        return unmatched_table(output).stream_writer(unmatched)
+        return joined.where(F.col("labels").isNull()).withColumn("ts", instant)
 
     feeds = [_strictly(feed) for feed in (tick_feed(ticks, timed), stats_feed(stats))]
-    return runner.start_final(spark, feeds, build, settings)
+    return runner.start_final(
+        spark, feeds, compute, unmatched_table(output).stream_writer, settings
+    )
 
 
 def _strictly(feed: Feed) -> Feed:

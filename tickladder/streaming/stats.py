@@ -1,6 +1,7 @@
 """Streams of moving statistics: revised as ticks arrive, or final once a window has closed."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,6 +14,7 @@ from tickladder.sinks.quarantine import record_quarantine
 from tickladder.sinks.tables import Table
 from tickladder.sources.topics import Topic
 from tickladder.streaming import runner
+from tickladder.streaming.clock import stream_ladder
 from tickladder.streaming.feeds import tick_feed
 from tickladder.streaming.runner import Feed, RunningJob, Source, StreamSettings
 
@@ -40,8 +42,9 @@ def start_moving_stats(
         stats.append(messages.encode_stats(messages.nest_stats(revised)))
 
     def start_windows(own: StreamSettings) -> RunningJob:
-        events = runner.revisable_events(spark, tick_feed(ticks, timed), own)
-        return runner.start_batches(revised_stats(events, ladder), publish, own, "update")
+        compute = partial(revised_stats, ladder=stream_ladder(ladder))
+        revised = runner.revisions(spark, tick_feed(ticks, timed), compute, own)
+        return runner.start_batches(revised, publish, own, "update")
 
     def start_quarantine(own: StreamSettings) -> RunningJob:
         unusable = Feed(ticks, messages.decode_ticks).stream(spark, own).where(~is_timed())
@@ -61,11 +64,13 @@ def start_closed_windows(
 ) -> RunningJob:
     """Publish one final message per symbol and window end, once event time has passed that end."""
 
-    def build(events: DataFrame) -> DataStreamWriter:
-        nested = messages.nest_stats(moving_stats(events, ladder), figures)
+    def compute(events: DataFrame) -> DataFrame:
+        return messages.nest_stats(moving_stats(events, stream_ladder(ladder)), figures)
+
+    def write(nested: DataFrame) -> DataStreamWriter:
         return stats.stream_writer(messages.encode_stats(nested))
 
-    return runner.start_final(spark, [tick_feed(ticks, timed)], build, settings)
+    return runner.start_final(spark, [tick_feed(ticks, timed)], compute, write, settings)
 
 
 def final_stats_table(output: str) -> Table:
@@ -80,11 +85,9 @@ def start_final_stats_table(
     ladder: Ladder = STANDARD_LADDER,
 ) -> RunningJob:
     """Append each window of finite prices to a table when it closes; it is never reopened."""
-
-    def build(events: DataFrame) -> DataStreamWriter:
-        return final_stats_table(output).stream_writer(moving_stats(events, ladder))
-
-    return runner.start_final(spark, [tick_feed(ticks, priced)], build, settings)
+    compute = partial(moving_stats, ladder=stream_ladder(ladder))
+    write = final_stats_table(output).stream_writer
+    return runner.start_final(spark, [tick_feed(ticks, priced)], compute, write, settings)
 
 
 def provisional_log(output: str) -> Table:
@@ -107,6 +110,6 @@ def start_provisional_log(
         folder = f"{provisional_log(output).path}/delivery={number + 1}"
         Table(folder, _STATS_COLUMNS).replace(updates)
 
-    events = runner.revisable_events(spark, tick_feed(ticks, priced), settings)
-    writer = moving_stats(events, ladder).writeStream.outputMode("update").foreachBatch(log)
-    return runner.start(spark, writer, settings)
+    compute = partial(moving_stats, ladder=stream_ladder(ladder))
+    running = runner.revisions(spark, tick_feed(ticks, priced), compute, settings)
+    return runner.start(spark, running.writeStream.outputMode("update").foreachBatch(log), settings)

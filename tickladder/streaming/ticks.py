@@ -1,8 +1,9 @@
 """Streams that tidy and describe the ticks themselves: deduplication, bars and sessions."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tickladder import storage
 from tickladder.functions.times import MICROS, floor_time
@@ -13,6 +14,7 @@ from tickladder.session import session_defaults
 from tickladder.sinks.tables import BY_HOUR, Table, replace_by_key
 from tickladder.sources.topics import Topic
 from tickladder.streaming import runner
+from tickladder.streaming.clock import to_real_time
 from tickladder.streaming.feeds import tick_feed
 from tickladder.streaming.runner import RunningJob, Source, StreamSettings
 
@@ -36,7 +38,7 @@ def start_deduplication(
 ) -> RunningJob:
     """Append one tick per symbol and step of the grid, however far apart its copies arrive.
 
-    The table is its own memory: each micro-batch is checked against the hours that it touches, so
+    The table is its own memory: each micro-batch is checked against the times that it spans, so
     there is no state that grows and no bound on lateness.
     """
     keys = ["symbol", "grid_ts"]
@@ -68,8 +70,8 @@ def start_price_bars(
     def upsert(bars: DataFrame, _: str) -> None:
         bars_table(output).upsert(bars, replace_by_key(["symbol", "minute_start"]))
 
-    events = runner.revisable_events(spark, tick_feed(ticks, priced), settings)
-    revised = minute_bars(events, ["ts", *RECORD_ORDER])
+    compute = partial(minute_bars, order=["ts", *RECORD_ORDER])
+    revised = runner.revisions(spark, tick_feed(ticks, priced), compute, settings)
     return runner.start_batches(revised, upsert, settings, "update")
 
 
@@ -78,14 +80,14 @@ def start_sessions(
 ) -> RunningJob:
     """Follow each symbol's stretches of ticks at most `gap_s` apart; append those that are over."""
 
-    def build(events: DataFrame) -> DataStreamWriter:
-        sessions = events.groupBy("symbol", F.session_window("ts", f"{gap_s} seconds")).agg(
+    def compute(events: DataFrame) -> DataFrame:
+        return events.groupBy("symbol", F.session_window("ts", f"{gap_s} seconds")).agg(
             F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("ticks")
         )
-        return _ended_sessions(output).stream_writer(sessions)
 
+    write = _ended_sessions(output).stream_writer
     with session_defaults(spark, _LOCAL_SESSION_MERGE):
-        return runner.start_final(spark, [tick_feed(ticks, timed)], build, settings)
+        return runner.start_final(spark, [tick_feed(ticks, timed)], compute, write, settings)
 
 
 def read_sessions(spark: SparkSession, output: str, checkpoint: str, gap_s: int = 60) -> DataFrame:
@@ -97,7 +99,7 @@ def read_sessions(spark: SparkSession, output: str, checkpoint: str, gap_s: int
     if storage.exists(spark, f"{checkpoint}/state"):
         state = spark.read.format("statestore").load(checkpoint)
         still_open = state.select("key.symbol", "value.min", "value.max", "value.count")
-        sessions = sessions.union(still_open)
+        sessions = sessions.union(to_real_time(still_open))
     newest = sessions.agg(F.max(F.unix_micros("last_ts"))).first()[0]
     return sessions.withColumn("silent", F.lit(newest) - F.unix_micros("last_ts") > gap_s * MICROS)
 
