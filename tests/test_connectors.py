@@ -19,11 +19,12 @@ from tests.support import (
     write_file,
 )
 from tickladder.ladder import Rung
-from tickladder.operators.messages import encode_ticks, stats_entries
+from tickladder.operators.messages import decode_scores, encode_ticks, stats_entries
 from tickladder.plans import connectors, connectors_sql
 from tickladder.session import session_defaults
-from tickladder.sinks.targets import CollectionTargets, DocumentFiles
+from tickladder.sinks.targets import CollectionTargets, DocumentFiles, FolderTargets
 from tickladder.sources.topics import FolderTopic, KafkaTopic
+from tickladder.streaming.chain import start_chain
 from tickladder.streaming.loading import start_loading
 from tickladder.streaming.runner import StreamSettings
 from tickladder.streaming.stats import start_closed_windows
@@ -47,6 +48,11 @@ def load_into(spark, tmp_path):
     return lambda targets: start(targets, str(tmp_path), settings).wait()
 
 
+def document_id(folder, offset, entry):
+    source = FolderTopic(str(folder / "log.parquet")).name
+    return f"{source}:0:{offset}:{at(offset).timestamp() * 1000:.0f}:{entry}"
+
+
 def test_a_stream_between_broker_topics_passes_its_settings_on(spark, tmp_path):
     options = {"max.poll.records": 500}
     ticks = KafkaTopic(str(tmp_path), "ticks", "earliest", True, options, stand_ins.Broker.name())
@@ -90,8 +96,47 @@ def test_a_stop_between_two_collections_doubles_no_document(tmp_path, load_into)
     assert not (tmp_path / "prices" / "slow").exists()
     load_into(targets)
     fast, slow = (stand_ins.load(tmp_path / "prices" / name) for name in ("fast", "slow"))
-    assert (sorted(fast), sorted(slow)) == (["0:0:1", "0:1:1"], ["0:0:2"])
-    assert list(slow["0:0:2"]) == ["_id", "timestamp", "symbol", "window", "zscore_price"]
+    assert sorted(fast) == [document_id(tmp_path, offset, 1) for offset in (0, 1)]
+    assert list(slow) == [document_id(tmp_path, 0, 2)]
+    assert list(*slow.values()) == ["_id", "timestamp", "symbol", "window", "zscore_price"]
+
+
+def test_a_second_or_recreated_topic_overwrites_nothing(spark, tmp_path):
+    options = {"connection.uri": str(tmp_path)}
+    targets = CollectionTargets("prices", options, stand_ins.DocumentStore.name())
+    payload = message(5, "A", zscores=[{"window": "30s"}])
+    for run, (name, appended) in enumerate([("one", at(0)), ("other", at(0)), ("one", at(60))]):
+        log = write_file(
+            tmp_path / name / "0.parquet", "zscore_messages", [(0, 0, appended, payload)]
+        )
+        settings = StreamSettings(f"{tmp_path}/checkpoint-{run}", backlog=True)
+        start_loading(spark, FolderTopic(log), ROUTES, targets, str(tmp_path), settings).wait()
+    assert len(stand_ins.load(tmp_path / "prices" / "fast")) == 3
+
+
+def test_a_score_that_the_broker_gets_twice_is_loaded_once_by_the_chain(spark, tmp_path):
+    ticks = KafkaTopic(str(tmp_path), "ticks", connector=stand_ins.Broker.name())
+    stats, scores = replace(ticks, name="stats"), replace(ticks, name="scores")
+    ticks.append(encode_ticks(tick_frame(spark, [(1, 1.0), (30, 3.0), (99, 5.0)])).coalesce(1))
+    output, targets = f"{tmp_path}/output", FolderTargets(f"{tmp_path}/targets")
+    sink = ROUTES, targets, output, StreamSettings(f"{output}/checkpoint"), [Rung("30s", 30, 30)]
+    for _ in range(2):
+        start_chain(spark, ticks, stats, scores, *sink).drain()
+        scores.append(decode_scores(scores.read(spark)))
+    assert (stats.read(spark).count(), scores.read(spark).count()) == (2, 4)
+    assert_same_rows(targets.read(spark), [("fast", at(30), "A", "30s", 0.0)])
+
+
+def test_start_position_and_client_options_come_from_the_session(spark):
+    settings = {
+        connectors.BROKERS_SETTING: "broker",
+        connectors.START_SETTING: "latest",
+        f"{connectors.CLIENT_PREFIX}max.poll.records": "7",
+    }
+    with session_defaults(spark, settings):
+        topic = connectors.broker_topic(spark, "ticks")
+    options = {"max.poll.records": "7", "session.timeout.ms": 30_000}
+    assert topic == KafkaTopic("broker", "ticks", "latest", client_options=options)
 
 
 def test_exported_documents_are_extended_json(tmp_path, load_into):
@@ -104,8 +149,9 @@ def test_exported_documents_are_extended_json(tmp_path, load_into):
 
     shared = {"timestamp": {"$date": "2025-03-01T00:00:05.000Z"}, "symbol": "A"}
     score = {"window": "30s", "zscore_price": {"$numberDouble": "NaN"}}
-    assert documents("fast") == [{"_id": f"0:{offset}:1", **shared, **score} for offset in (0, 1)]
-    assert documents("slow") == [{"_id": "0:0:2", **shared, "window": "1m"}]
+    ids = [document_id(tmp_path, offset, 1) for offset in (0, 1)]
+    assert documents("fast") == [{"_id": own, **shared, **score} for own in ids]
+    assert documents("slow") == [{"_id": document_id(tmp_path, 0, 2), **shared, "window": "1m"}]
 
 
 def test_credentials_are_not_printed():

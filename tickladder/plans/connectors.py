@@ -26,19 +26,21 @@ logger = logging.getLogger(__name__)
 
 BROKERS_SETTING = "spark.tickladder.kafka.servers"
 DATABASE_SETTING = "spark.mongodb.write.database"
+START_SETTING = "spark.tickladder.kafka.startAt"
+BATCH_LIMIT_SETTING = "spark.tickladder.kafka.batchLimit"
+# Settings with this prefix go to the Kafka client.
+CLIENT_PREFIX = "spark.tickladder.kafka.client."
 
-# The Kafka consumer's records per poll and its session timeout.
+# The Kafka consumer's records per poll and its session timeout, unless they are set.
 _CONSUMER_OPTIONS = {"max.poll.records": 500, "session.timeout.ms": 30_000}
 
 
-def broker_topic_jobs(
-    spark: SparkSession, data_dir: str, batch_limit: int = 1_000_000
-) -> DataFrame:
+def broker_topic_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per job and label, what the statistics, scoring and loading streams make of their topics.
 
     With brokers, the recorded messages are first sent to new topics that are named after this run.
-    All streams start at the earliest record and take at most `batch_limit` per micro-batch; only
-    the readers of ticks go on if records are lost.
+    Unless the settings say otherwise, all streams start at the earliest record and take at most a
+    million per micro-batch. Only the readers of ticks go on if records are lost.
     """
     output = new_workspace(spark, "broker")
     servers = spark.conf.get(BROKERS_SETTING, None)
@@ -48,8 +50,7 @@ def broker_topic_jobs(
     def fresh(name: str, tolerate_loss: bool = False) -> Topic:
         if not servers:
             return FolderTopic(f"{output}/{name}")
-        own_name = f"{basename(output)}-{name}"
-        return KafkaTopic(servers, own_name, "earliest", tolerate_loss, _CONSUMER_OPTIONS)
+        return broker_topic(spark, f"{basename(output)}-{name}", tolerate_loss)
 
     def recorded(name: str, tolerate_loss: bool = False) -> Topic:
         recording = inputs.topic(data_dir, name, tolerate_loss)
@@ -69,6 +70,7 @@ def broker_topic_jobs(
         "score": lambda own: start_scoring(spark, ticks, stats, new_scores, own),
         "load": lambda own: start_loading(spark, scores, routes, targets, f"{output}/load", own),
     }
+    batch_limit = int(spark.conf.get(BATCH_LIMIT_SETTING, "1000000"))
     settings = StreamSettings(f"{output}/checkpoint", backlog=True, batch_limit=batch_limit)
     start_stages(starters, settings).wait()
     return _count_per_label(
@@ -78,6 +80,17 @@ def broker_topic_jobs(
     )
 
 
+def broker_topic(spark: SparkSession, name: str, tolerate_loss: bool = False) -> KafkaTopic:
+    """A topic with the session's brokers, start position and client options."""
+    given = {
+        key.removeprefix(CLIENT_PREFIX): value
+        for key, value in spark.conf.getAll.items()
+        if key.startswith(CLIENT_PREFIX)
+    }
+    servers, start_at = spark.conf.get(BROKERS_SETTING), spark.conf.get(START_SETTING, "earliest")
+    return KafkaTopic(servers, name, start_at, tolerate_loss, _CONSUMER_OPTIONS | given)
+
+
 def document_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shard, the records consumed and the documents loaded into one collection per target.
 
