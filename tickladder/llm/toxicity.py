@@ -7,7 +7,7 @@ the sum of the weights.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 
@@ -44,7 +44,8 @@ _QUOTED, _REPORTED, _ADDRESSED, _MISSPELLED = 0.1, 0.3, 2.0, 0.6
 
 _STEM_LENGTHS = range(3, 9)
 _MIN_EVIDENCE = 12.0  # a log-likelihood ratio that chance reaches for few terms in a million
-_MIN_NEW_TEXTS = 1.5
+_HITS_THAT_EXPLAIN = 2
+_MIN_GAIN = 1.0
 
 
 @dataclass(frozen=True)
@@ -52,14 +53,15 @@ class ToxicityModel:
     """Usable as it is, or as `fit` learns it."""
 
     lexicon: Lexicon = field(default_factory=lambda: Lexicon(INSULTS))
+    given: tuple[str, ...] = INSULTS  # the terms that were not learned
     ordinary: frozenset[str] = frozenset()  # near matches that are words in their own right
-    coefficients: tuple[float, ...] = (-4.0, 6.5, 0.0)  # of 1, log(1 + abuse) and log(1 + words)
+    coefficients: tuple[float, ...] = (-4.0, 6.5, 0.0)  # of 1, the abuse and the length
 
 
 def fit(
     docs: DataFrame,
     labels: DataFrame,
-    terms: Iterable[str] = INSULTS,
+    terms: Sequence[str] = INSULTS,
     max_examples: int = 20_000,
     max_terms: int = 3_000,
     max_edits: int = 1,
@@ -77,8 +79,8 @@ def fit(
         )
         counts = store(counts, "counts")
         lexicon = Lexicon([*terms, *_learned_terms(uses, counts, max_terms)], max_edits)
-        model = ToxicityModel(lexicon, _ordinary_words(counts, lexicon, max_terms))
-        evidence = _with_hits(examples, model).select("label", *_predictors()).toArrow()
+        model = ToxicityModel(lexicon, tuple(terms), _ordinary_words(counts, lexicon, max_terms))
+        evidence = _with_hits(examples, model).select("label", *_predictors(model)).toArrow()
     targets, *predictors = (column.to_numpy() for column in evidence.columns)
     prior = np.array(model.coefficients)
     fitted = fit_logistic(np.column_stack(predictors), targets, np.ones(len(targets)), prior, 2.0)
@@ -91,7 +93,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A near match counts once in a text, however often it recurs. A null or empty text has no hits.
     """
     shield = Shield(docs, "text")
-    logit = sum(weight * value for weight, value in zip(model.coefficients, _predictors()))
+    logit = sum(weight * value for weight, value in zip(model.coefficients, _predictors(model)))
     scored = _with_hits(shield.rows, model).withColumn("score", 1 / (1 + F.exp(-logit)))
     return shield.lift(scored, "hits", "abuse", "score")
 
@@ -105,8 +107,10 @@ def context_weight(before: bytes, after: bytes) -> float:
     return _ADDRESSED if _ADDRESS.search(before) or _ADDRESS.search(after) else 1.0
 
 
-def _predictors() -> list[Column]:
-    return [F.lit(1.0), F.log1p("abuse"), F.log1p("n_words")]
+def _predictors(model: ToxicityModel) -> list[Column]:
+    """A long text meets learned and near terms by chance, but length excuses no plain insult."""
+    is_plain = F.exists("hits", lambda hit: (hit["edits"] == 0) & hit["term"].isin(*model.given))
+    return [F.lit(1.0), F.log1p("abuse"), F.when(is_plain, 0.0).otherwise(F.log1p("n_words"))]
 
 
 def _with_hits(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -207,14 +211,16 @@ def _learned_terms(uses: DataFrame, counts: DataFrame, max_terms: int) -> list[s
         uses.where("example IS NOT NULL")
         .select(term, "example")
         .join(F.broadcast(candidates.select("term", share.alias("share"))), "term")
+        .groupBy("term", "share", "example")
+        .agg(F.least(F.count("*"), F.lit(_HITS_THAT_EXPLAIN)).cast("int").alias("hits"))
         .groupBy("term", "share")
-        .agg(F.collect_set("example").alias("examples"))
+        .agg(F.flatten(F.collect_list(F.array_repeat("example", F.col("hits")))).alias("examples"))
     )
     return _covering(explained.toArrow())
 
 
 def _covering(candidates: pa.Table) -> list[str]:
-    """Choose terms greedily by the toxic examples that they explain; each hit halves one's worth.
+    """Choose terms greedily until the toxic examples have enough hits to explain their labels.
 
     The many innocent words of a much-copied toxic text thus lose to the few that other texts share.
     """
@@ -227,14 +233,14 @@ def _covering(candidates: pa.Table) -> list[str]:
     examples, members = np.unique(
         pc.list_flatten(ranked["examples"]).to_numpy(), return_inverse=True
     )
-    worth, chosen = np.ones(len(examples)), []
+    lacking, chosen = np.full(len(examples), _HITS_THAT_EXPLAIN), []
     while terms:
-        gains = np.bincount(owners, worth[members]) * purity
+        gains = np.bincount(owners, lacking[members].clip(0)) * purity
         best = gains.argmax()
-        if gains[best] < _MIN_NEW_TEXTS:
+        if gains[best] < _MIN_GAIN:
             break
         chosen.append(terms[best])
-        worth[members[owners == best]] /= 2
+        np.subtract.at(lacking, members[owners == best], 1)
         purity[[_overlap(term, terms[best]) for term in terms]] = 0
     return chosen
 
