@@ -1,17 +1,18 @@
-"""Every query against brute force, on sample, odd and empty tables."""
+"""Every query against brute force, and two also against SQL, on sample, odd and empty tables."""
 
 import html
 import re
 import struct
 from collections import Counter
 
+import duckdb
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm import brute_force
 from tests.llm.brute_force import sha256, words
 from tests.llm.corpus import read_rows
-from tickladder.llm import pieces, queries
+from tickladder.llm import pieces, queries, queries_sql
 
 
 @pytest.fixture
@@ -23,6 +24,13 @@ def assert_rows(result, expected):
     assert Counter(map(tuple, result.collect())) == Counter(expected)
 
 
+def sql_rows(statement, folder):
+    with duckdb.connect() as database:
+        for name in ("documents", "benchmark"):
+            database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        return Counter(database.sql(statement).fetchall())
+
+
 def test_page_texts(spark, corpus_dir):
     def article(page):
         body = (page or "").rpartition("<article>")[2].partition("</article>")[0]
@@ -63,6 +71,7 @@ def test_repeated_span_removal(spark, corpus_dir, docs):
         for (doc_id, text), kept in zip(docs, remaining)
     ]
     assert_rows(queries.repeated_span_removal(spark, corpus_dir), expected)
+    assert sql_rows(queries_sql.WORDS_OUTSIDE_REPEATS, corpus_dir) == Counter(expected)
 
 
 def test_simhash_groups(spark, corpus_dir, docs):
@@ -80,6 +89,7 @@ def test_benchmark_overlap(spark, corpus_dir, docs):
     items = read_rows(corpus_dir, "benchmark", "item_id", "text")
     expected = [(doc_id, *brute_force.benchmark_overlap(text, items)) for doc_id, text in docs]
     assert_rows(queries.benchmark_overlap(spark, corpus_dir), expected)
+    assert sql_rows(queries_sql.BENCHMARK_HITS, corpus_dir) == Counter(expected)
 
 
 def test_piece_round_trip(spark, corpus_dir, docs):
