@@ -72,7 +72,7 @@ class Feed:
     paced: bool = True
 
     def stream(self, spark: SparkSession, settings: StreamSettings) -> DataFrame:
-        limit = settings.batch_limit if self.paced or settings.backlog else None
+        limit = settings.batch_limit if self.paced else None
         return self.events(self.source.stream(spark, settings.checkpoint, limit))
 
 
