@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import MIDNIGHT, assert_same_rows, at, frame, read_rows, rows_of
+from tests.support import MIDNIGHT, assert_same_rows, at, frame, read_rows, rows_of, tick_frame
 from tickladder.models.bad_ticks import rate_ticks
 from tickladder.models.outliers import unusual_combinations
-from tickladder.models.volatility import forecast_volatility
+from tickladder.models.volatility import cluster_regimes, forecast_volatility
 from tickladder.plans import inputs, models
 
 
@@ -94,6 +94,19 @@ def test_forecast_uses_no_tick_of_its_own_window_or_later(spark, medium_dir):
     assert {key: altered[key] for key in honest} == pytest.approx(honest)
 
 
+def test_three_windows_are_enough_to_fit_and_a_lack_is_reported(spark, caplog):
+    prices = [(s, 100 + s % 3 * 3.0 ** (s // 300)) for s in range(-600, 300, 10)]
+    ticks = tick_frame(spark, prices)
+    [forecast] = forecast_volatility(ticks, MIDNIGHT).collect()
+    assert forecast.predicted == pytest.approx(forecast.actual, abs=0.05)
+    assert [
+        row.regime for row in cluster_regimes(ticks).sort("window_start").collect()
+    ] == [0, 1, 2]
+    assert "Only 3 windows" in caplog.text
+    forecast_volatility(ticks, at(-600))
+    assert "No window to learn from" in caplog.text
+
+
 def test_regimes_are_compact_and_ordered_by_volatility(spark, medium_dir):
     windows = models.market_regimes(spark, medium_dir).toPandas()
     features = windows[["log_volatility", "trend"]]

@@ -40,7 +40,7 @@ def broker_topic_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     With brokers, the recorded messages are first sent to new topics that are named after this run.
     Unless the settings say otherwise, all streams start at the earliest record and take at most a
-    million per micro-batch. Only the readers of ticks go on if records are lost.
+    million ticks or scores per micro-batch. Only the readers of ticks go on if records are lost.
     """
     output = new_workspace(spark, "broker")
     servers = spark.conf.get(BROKERS_SETTING, None)

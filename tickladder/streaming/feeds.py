@@ -24,4 +24,4 @@ def stats_feed(source: Topic) -> Feed:
     def entries(records: DataFrame) -> DataFrame:
         return timed(stats_entries(records, keep_empty=True)).select(*WINDOW_KEY, *STATS_FIGURES)
 
-    return Feed(source, entries)
+    return Feed(source, entries, paced=False)

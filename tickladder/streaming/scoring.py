@@ -1,7 +1,5 @@
 """Streams that score ticks, or report those that can't be scored."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -29,26 +27,26 @@ def start_scoring(
     scores: Topic,
     settings: StreamSettings,
     console: bool | int = False,
-    final_ladder: Ladder | None = None,
+    ladder: Ladder | None = None,
 ) -> RunningJob:
     """Join ticks to the statistics published for their instant, and publish their z-scores.
 
     An instant's one message goes out when both streams have passed it by the lateness bound. With
     `console`, a second stream prints the published messages, all or so many per micro-batch, so the
-    join doesn't run twice. If `stats` holds the closed windows of a `final_ladder`, it is read in
-    whole batches, and ticks at which no window can end are not kept in state.
+    join doesn't run twice. The batch limit paces only the ticks. If `stats` is known to hold the
+    windows of a `ladder`, ticks at which none can end are not kept in state.
     """
 
     def compute(tick_events: DataFrame, entries: DataFrame) -> DataFrame:
-        if final_ladder:
-            grid_s = common_pane_s(stream_ladder(final_ladder))
+        if ladder:
+            grid_s = common_pane_s(stream_ladder(ladder))
             tick_events = tick_events.where(F.col("ts") == floor_time("ts", grid_s))
         return nested_scores_against(tick_events, entries)
 
     def write(nested: DataFrame) -> DataStreamWriter:
         return scores.stream_writer(encode_scores(nested))
 
-    feeds = [tick_feed(ticks, timed), replace(stats_feed(stats), paced=final_ladder is None)]
+    feeds = [tick_feed(ticks, timed), stats_feed(stats)]
     starters = {"join": lambda own: runner.start_final(spark, feeds, compute, write, own)}
     if console:
         shown = _ALL_ROWS if console is True else console
