@@ -134,7 +134,7 @@ def test_start_position_and_client_options_come_from_the_session(spark):
         f"{connectors.CLIENT_PREFIX}max.poll.records": "7",
     }
     with session_defaults(spark, settings):
-        topic = connectors.broker_topic(spark, "ticks")
+        topic = connectors._broker_topic(spark, "ticks")
     options = {"max.poll.records": "7", "session.timeout.ms": 30_000}
     assert topic == KafkaTopic("broker", "ticks", "latest", client_options=options)
 

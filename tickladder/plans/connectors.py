@@ -50,7 +50,7 @@ def broker_topic_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     def fresh(name: str, tolerate_loss: bool = False) -> Topic:
         if not servers:
             return FolderTopic(f"{output}/{name}")
-        return broker_topic(spark, f"{basename(output)}-{name}", tolerate_loss)
+        return _broker_topic(spark, f"{basename(output)}-{name}", tolerate_loss)
 
     def recorded(name: str, tolerate_loss: bool = False) -> Topic:
         recording = inputs.topic(data_dir, name, tolerate_loss)
@@ -80,17 +80,6 @@ def broker_topic_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def broker_topic(spark: SparkSession, name: str, tolerate_loss: bool = False) -> KafkaTopic:
-    """A topic with the session's brokers, start position and client options."""
-    given = {
-        key.removeprefix(CLIENT_PREFIX): value
-        for key, value in spark.conf.getAll.items()
-        if key.startswith(CLIENT_PREFIX)
-    }
-    servers, start_at = spark.conf.get(BROKERS_SETTING), spark.conf.get(START_SETTING, "earliest")
-    return KafkaTopic(servers, name, start_at, tolerate_loss, _CONSUMER_OPTIONS | given)
-
-
 def document_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shard, the records consumed and the documents loaded into one collection per target.
 
@@ -108,6 +97,17 @@ def document_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return shard_totals(spark, output)
 
 
+def _broker_topic(spark: SparkSession, name: str, tolerate_loss: bool = False) -> KafkaTopic:
+    """A topic with the session's brokers, start position and client options."""
+    given = {
+        key.removeprefix(CLIENT_PREFIX): value
+        for key, value in spark.conf.getAll.items()
+        if key.startswith(CLIENT_PREFIX)
+    }
+    servers, start_at = spark.conf.get(BROKERS_SETTING), spark.conf.get(START_SETTING, "earliest")
+    return KafkaTopic(servers, name, start_at, tolerate_loss, _CONSUMER_OPTIONS | given)
+
+
 def _count_per_label(**results: DataFrame) -> DataFrame:
     named = (rows.withColumn("job", F.lit(job)) for job, rows in results.items())
     labels = reduce(DataFrame.unionByName, named).groupBy("job", "window_label")
