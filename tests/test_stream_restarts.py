@@ -100,21 +100,32 @@ def test_a_backlog_in_small_batches_survives_a_failure(spark, odd_dir, inbox, pl
     assert_matches_sql(plan(spark, inbox.data_dir), statement, odd_dir)
 
 
-def test_an_open_alert_goes_on_across_batches_and_a_replay(spark, tmp_path):
-    source, output = FolderTopic(f"{tmp_path}/scores"), str(tmp_path)
+@pytest.fixture
+def follow_scores(spark, tmp_path):
+    """Delivers one series' scores, a second apart, and runs the alert stream over them."""
+    source = FolderTopic(f"{tmp_path}/scores")
     settings = StreamSettings(f"{tmp_path}/checkpoint", backlog=True, batch_limit=1)
 
-    def run(first_second, scores):
+    def follow(first_second, scores):
         entries = ([{"window": "1m", "zscore_price": score}] for score in scores)
         payloads = [message(s, "A", zscores=own) for s, own in enumerate(entries, first_second)]
         write_file(tmp_path / "scores" / f"{first_second}", "zscore_messages", log_rows(payloads))
-        start_alerts(spark, source, output, settings).wait()
+        start_alerts(spark, source, str(tmp_path), settings).wait()
+        return rows_of(read_alerts(spark, str(tmp_path)))
+
+    return follow
+
 
+def test_an_open_alert_goes_on_across_batches_and_a_replay(follow_scores):
     with stopped_at(ChangeTable, "add", 3, after=True):
-        run(0, [0, 3, -7, 2])
-    run(4, [1.5, 0.5, 4, 2])
+        follow_scores(0, [0, 3, -7, 2])
     expected = [("A", "1m", at(1), at(5), 4, 7.0), ("A", "1m", at(6), None, 2, 4.0)]
-    assert rows_of(read_alerts(spark, output)) == expected
+    assert follow_scores(4, [1.5, 0.5, 4, 2]) == expected
+
+
+def test_an_alert_reopens_when_its_calm_score_is_revised(follow_scores):
+    assert follow_scores(0, [3, 2, 0]) == [("A", "1m", at(0), at(2), 2, 3.0)]
+    assert follow_scores(2, [2]) == [("A", "1m", at(0), None, 3, 3.0)]
 
 
 def test_deduplication_remembers_across_restarts(spark, odd_dir, inbox):

@@ -133,12 +133,16 @@ def _revise(fresh: DataFrame, touched: DataFrame, output: str) -> None:
 
 
 def _doubted_alerts(late: DataFrame, output: str) -> DataFrame | None:
-    """The alerts cleared at or after a late score of their series; None if no score is late."""
+    """The alerts cleared at or after a late score of their series; None if no score is late.
+
+    One that this very batch has withdrawn still counts, since its series may not have it yet.
+    """
     if (oldest := _oldest(late)) is None:
         return None
     recent = _cleared(output).read(late.sparkSession, _from_then_on("cleared_at", oldest))
-    standing = recent.where("NOT withdrawn").drop("version")
-    return skew_join(standing, late, SERIES_KEY).where("cleared_at >= since")
+    alerts = skew_join(recent.withColumnRenamed("version", "written_in"), late, SERIES_KEY)
+    doubted = alerts.where("cleared_at >= since AND (NOT withdrawn OR written_in = version)")
+    return doubted.drop("written_in")
 
 
 def _replayed_scores(late: DataFrame, doubted: DataFrame, output: str) -> DataFrame:
