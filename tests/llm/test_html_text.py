@@ -34,6 +34,11 @@ MENU = "".join(f'<li><a href="/{number}">Section {number}</a>' for number in ran
         f"<div>Hello</div><div>{ARTICLE.replace('\n', '<br>')}</div><div>Imprint</div>",
         f"<div>{BODY.replace('<p>', '<section><p>').replace('</p>', '</p></section>')}</div>",
         f'<script src="a.js"/>{BODY}',
+        f'<div class="content-sidebar-wrap"><main>{BODY}</main><div id=sidebar>{FIRST}</div></div>',
+        f'<article class="post comments-open">{BODY}<div id=comments>{FIRST}</div></article>',
+        f"<p>Welcome</p><form><article>{BODY}</article><nav>{FIRST}</nav></form>",
+        f"<div class=related><article><h1>Other</h1><p>{FIRST * 9}</p></article></div>{BODY}",
+        f"<div><h3>Comments</h3><p>{FIRST}</p></div><div>{BODY}</div>",
         BODY.replace("</p>", "").replace("<p>", '<P title="a > b">'),
     ],
 )
@@ -47,6 +52,12 @@ def test_text_between_two_surges_is_kept():
     assert main_text(page) == "\n\n".join(parts)
 
 
+@pytest.mark.parametrize(("mark", "other"), [("class=related", "Short."), ("hidden", SECOND * 9)])
+def test_a_titled_teaser_does_not_replace_an_article_without_a_title(mark, other):
+    teaser = f"<div {mark}><article><h1>Other</h1><p>{other}</p></article></div>"
+    assert main_text(f"<div><p>{FIRST}</p></div>{teaser}") == FIRST
+
+
 def test_references_and_white_space():
     page = "<p> a&amp;b &lt;i&gt;\n\t&#233;&#x1F600;&nbsp;x<b>y</b><br>z, 1 < 2 &amp;amp; </p>"
     assert main_text(page) == "a&b <i> é😀 xy z, 1 < 2 &amp;"

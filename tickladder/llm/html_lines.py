@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from enum import IntEnum
+from itertools import count
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -32,6 +33,7 @@ _BLOCKS = _CONTAINERS.union(
 _FURNITURE = frozenset(
     "aside audio button canvas dialog footer form menu nav object select svg video".split()
 )
+_WHOLE_PAGE = frozenset("body html main".split())
 _ENDED_BY_ITS_LIKE = frozenset("a dd dt li td th tr".split())
 # Words by which a class, id or role says that its element is no part of the article.
 _FURNITURE_NAMES = frozenset(
@@ -64,13 +66,28 @@ class Line:
 
 
 def strip_markup(page: str, gap: int, keep_forms: bool = False) -> list[Line]:
-    """The page's blocks without furniture, and `gap` blank lines at each edge of a container."""
-    return _LineReader(gap, _FURNITURE - {"form"} if keep_forms else _FURNITURE).read(page)
+    """The page's blocks without furniture, and `gap` blank lines at each edge of a container.
+
+    A name such as "content-sidebar-wrap" or "comments-open" can mislead. Containers are therefore
+    no furniture if they hold most of the text and a marked article with the page's only title.
+    """
+    furniture = _FURNITURE - {"form"} if keep_forms else _FURNITURE
+    reader = _LineReader(gap, furniture)
+    lines = reader.read(page)
+    if not reader.around_title or any(line.heading == 1 and line.length for line in lines):
+        return lines
+    unwrapped = _LineReader(gap, furniture, reader.around_title).read(page)
+    return unwrapped if text_length(unwrapped) > 2 * text_length(lines) else lines
+
+
+def text_length(lines: list[Line]) -> int:
+    return sum(line.length for line in lines)
 
 
 @dataclass
 class _Element:
     tag: str
+    number: int = 0  # its place among the page's elements
     region: Region = Region.PAGE
     is_furniture: bool = False
     in_link: bool = False
@@ -81,7 +98,10 @@ class _Element:
 class _LineReader:
     """Reads a page in one pass, and tolerates tags that are never closed."""
 
-    def __init__(self, gap: int, furniture: frozenset[str]):
+    def __init__(self, gap: int, furniture: frozenset[str], wrappers: frozenset[int] = frozenset()):
+        self.around_title: frozenset[int] = frozenset()  # the containers of a stripped title
+        self._wrappers = wrappers
+        self._numbers = count(1)
         self._gap = [Line()] * gap
         self._furniture = furniture
         self._lines: list[Line] = []
@@ -122,8 +142,10 @@ class _LineReader:
         if tag in _VOID or (rest.endswith("/") and tag not in _BLOCKS and tag != "a"):
             return
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(rest)}
-        self._open.append(self._child(tag, attributes))
+        self._open.append(element := self._child(tag, attributes))
         self._open_tags[tag] += 1
+        if tag == "h1" and element.is_furniture and element.region and not self.around_title:
+            self.around_title = frozenset(e.number for e in self._open if e.tag in _CONTAINERS)
 
     def _begin_block(self) -> None:
         if self._open_tags["p"]:
@@ -145,17 +167,19 @@ class _LineReader:
         self._after_break = True
 
     def _child(self, tag: str, attributes: dict[str, str]) -> _Element:
-        parent = self._open[-1]
+        parent, number = self._open[-1], next(self._numbers)
         in_article = parent.region == Region.ARTICLE
         region = _REGIONS.get(tag) or _REGIONS.get(attributes.get("role"), Region.PAGE)
+        seems_furniture = tag in self._furniture or _is_named_furniture(tag, attributes, in_article)
         is_furniture = (
             parent.is_furniture
-            or tag in self._furniture
-            or _is_marked_as_furniture(tag, attributes, in_article)
+            or _is_hidden(tag, attributes)
+            or (seems_furniture and number not in self._wrappers)
         )
         is_container = tag in _CONTAINERS and (tag != "section" or bool(attributes))
         return _Element(
             tag,
+            number,
             max(region, parent.region),
             is_furniture,
             in_link=parent.in_link or (tag == "a" and "href" in attributes),
@@ -185,13 +209,17 @@ class _LineReader:
         self._pieces, self._linked = [], 0
 
 
-def _is_marked_as_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
+def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
+    if not attributes or tag in _WHOLE_PAGE:
+        return False
+    return "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
+
+
+def _is_named_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
     if tag == "header" and not in_article:
         return True
-    if not attributes or tag in ("html", "body", "main"):
+    if not attributes or tag in _WHOLE_PAGE:
         return False
-    if "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", "")):
-        return True
     for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
         parts = {part.lower() for part in _NAME_PART.findall(name)}
         is_page_header = not in_article and parts - {"page", "site", "top"} == {"header"}

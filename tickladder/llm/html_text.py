@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickladder.llm.batches import annotate
-from tickladder.llm.html_lines import Line, Region, strip_markup
+from tickladder.llm.html_lines import Line, Region, strip_markup, text_length
 
 _COMMENTS_HEADING = re.compile(
     r"\d* ?(?:reader )?(?:comments?|comentarios|commentaires|kommentare|leave a reply)[ :(\d)]*",
@@ -65,7 +65,7 @@ def _texts(settings: LineBlocks, pages: pa.Array) -> list:
 
 
 def _between_surge_and_dive(lines: list[Line], settings: LineBlocks) -> str:
-    lines = list(takewhile(lambda line: not _opens_comments(line), lines))
+    lines = _before_comments(lines)
     region = _trusted_region(lines)
     weights = [line.length * (line.region >= region) for line in lines]
     sums = [sum(weights[start : start + settings.window]) for start in range(len(lines))]
@@ -101,10 +101,10 @@ def _hills(sums: list[int], weights: list[int]) -> Iterator[slice]:
 
 def _trusted_region(lines: list[Line]) -> Region:
     """The narrowest region that has the title or a fifth of the text, and so is no mere teaser."""
-    total = sum(line.length for line in lines)
+    total = text_length(lines)
     for region in (Region.ARTICLE, Region.MAIN):
         inside = [line for line in lines if line.region >= region and line.length]
-        if any(line.heading == 1 for line in inside) or 5 * sum(x.length for x in inside) > total:
+        if any(line.heading == 1 for line in inside) or 5 * text_length(inside) > total:
             return region
     return Region.PAGE
 
@@ -113,5 +113,11 @@ def _opens_with_title(lines: list[Line]) -> bool:
     return lines[0].heading == 1 and any(line.length and not line.heading for line in lines)
 
 
+def _before_comments(lines: list[Line]) -> list[Line]:
+    """The lines up to the heading of the comments. One above the title heads only a side box."""
+    title = next((at for at, line in enumerate(lines) if line.heading == 1 and line.length), 0)
+    return [*lines[:title], *takewhile(lambda line: not _opens_comments(line), lines[title:])]
+
+
 def _opens_comments(line: Line) -> bool:
     return line.heading > 1 and bool(_COMMENTS_HEADING.fullmatch(line.text))
