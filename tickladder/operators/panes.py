@@ -11,13 +11,13 @@ ones to be scored against the window that ends there.
 from collections.abc import Iterator
 from itertools import batched
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickladder.functions import moments
-from tickladder.functions.times import HOUR_S, MICROS, floor_seconds, floor_to
+from tickladder.functions.pane_arrays import PANE_SCHEMA, summarize_panes
+from tickladder.functions.times import HOUR_S, floor_seconds, floor_to
 from tickladder.functions.windows import MEASURES, each_rung, first_end, last_end, rung_columns
 from tickladder.ladder import Ladder, common_pane_s
 from tickladder.operators.reach import with_reach
@@ -110,31 +110,18 @@ def _partial_panes(ticks: DataFrame, ladder: Ladder, with_quotes: bool) -> DataF
     windows around it are still open.
     """
     widths = [rung.pane_s for rung in ladder]
-    keys = ["symbol", "rung", "pane", "opens"]
-    figures = [("price", name) for name in ("count", "mean", "variance", "min", "max")]
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batched(batches, _BATCHES_PER_CHUNK):
-            symbols, micros, prices = pa.Table.from_batches(chunk).columns
-            for rung, width in enumerate(widths):
-                index, rest = np.divmod(micros.to_numpy(), width * MICROS)
-                placed = [np.full_like(index, rung), index * width, with_quotes & (rest == 0)]
-                rows = pa.table([symbols, *placed, prices], [*keys, "price"])
-                groups = rows.group_by(keys, use_threads=False)
-                yield from groups.aggregate([([], "count_all"), *figures]).to_batches()
-
-    parts = ticks.select("symbol", F.unix_micros("ts").alias("micros"), "price").mapInArrow(
-        summarize,
-        "symbol string, rung bigint, pane bigint, opens boolean, "
-        "ticks bigint, weight bigint, mean double, variance double, low double, high double",
-    )
-    # Arrow's maximum passes over NaN, which Spark orders above all numbers.
+            yield from summarize_panes(pa.Table.from_batches(chunk), widths, with_quotes)
+
+    narrow = ticks.select("symbol", F.unix_micros("ts").alias("micros"), "price")
+    parts = narrow.mapInArrow(summarize, PANE_SCHEMA)
+    # That maximum passes over NaN, which Spark orders above all numbers.
     high = F.when(F.isnan("mean"), F.col("mean")).otherwise(F.col("high"))
     quotes = {"quotes": F.col("ticks"), "low_price": F.col("low"), "high_price": high}
     return parts.withColumns(
         {
-            "rung": F.col("rung").cast("int"),
-            "m2": F.col("variance") * F.col("weight"),
             "high": high,
             **{name: F.when(F.col("opens"), value) for name, value in quotes.items()},
             **dict.fromkeys(("marked", "marked_quote"), F.lit(False)),
