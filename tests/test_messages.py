@@ -178,3 +178,17 @@ def test_polls_are_stamped_on_their_grid_and_sent_once_in_a_row(spark):
         sent.select("poll_id", "ts", "price"),
         [(1, at(0.9), 2.5), (4, at(1), 2.5), (5, at(0.9), 2.5), (6, at(7), 2.5)],
     )
+
+
+def test_only_records_with_a_symbol_and_a_time_are_spared_decoding(spark):
+    days = [f"2023-{month:02}-{day:02}T00:00:00Z" for month in range(14) for day in range(33)]
+    times = [f"2024-02-28T{time}Z" for time in ("23:59:59.999999", "24:00:00", "00:60:00")]
+    payloads = [payload for payload, _ in TICKS] + [None, tick().replace(b"A", b"\xff")]
+    payloads += [tick(stamp=f'"{stamp}"') for stamp in (*days, *times, "2024-02-29T00:00:00Z")]
+    records = frame(spark, "tick_messages", log_rows(payloads))
+    doubtful, is_untimed = messages.doubtful_ticks(records), "symbol IS NULL OR ts IS NULL"
+    assert_same_rows(
+        doubtful.where(is_untimed).select("msg_offset", "reason"),
+        messages.decode_ticks(records).where(is_untimed).select("msg_offset", "reason"),
+    )
+    assert doubtful.count() < len(payloads) - 365

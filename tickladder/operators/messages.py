@@ -23,6 +23,15 @@ RECORD_ORDER = ("appended_at", "shard_id", "msg_offset")
 ENTRY_ORDER = (*RECORD_ORDER, "entry_no")
 STATS_FIGURES = ("avg_price", "std_price")
 
+# The usual tick message, with a symbol in ASCII and a day that every year has.
+_TIMED_TICK = (
+    r'\A\{"symbol": ?"[\x20\x21\x23-\x5b\x5d-\x7e]*+", ?'
+    rf'"price": ?{PLAIN_NUMBER}, ?"timestamp": ?"[12]\d\d\d-'
+    r"(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])"
+    r"|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+    r'T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6}+)?+Z"\}\z'
+)
+
 
 def decode_ticks(records: DataFrame) -> DataFrame:
     """Add `symbol`, `price` and `ts` to log records, and a `reason` to those not fit for use."""
@@ -44,6 +53,12 @@ def rejected_records(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull()).select(*RECORD_ORDER, "payload", "reason")
 
 
+def doubtful_ticks(records: DataFrame) -> DataFrame:
+    """Decode only the records that may lack a symbol or a time; one pattern clears the others."""
+    is_cleared = F.col("payload").cast("string").rlike(_TIMED_TICK)
+    return decode_ticks(records.where(~is_cleared.eqNullSafe(True)))
+
+
 def with_rejected_payloads(decoded: DataFrame) -> DataFrame:
     """Keep payloads only in the rows that have a `reason`, which makes the rest cheap to cache."""
     return decoded.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))

@@ -47,7 +47,7 @@ def start_moving_stats(
         return runner.start_batches(revised, publish, own, "update")
 
     def start_quarantine(own: StreamSettings) -> RunningJob:
-        unusable = Feed(ticks, messages.decode_ticks).stream(spark, own).where(~is_timed())
+        unusable = Feed(ticks, messages.doubtful_ticks).stream(spark, own).where(~is_timed())
         writer = record_quarantine(output).stream_writer(messages.rejected_records(unusable))
         return runner.start(spark, writer, own)
 
