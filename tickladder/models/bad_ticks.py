@@ -33,9 +33,11 @@ _NOISE_FLOOR = 1e-4
 def rate_ticks(ticks: DataFrame, reviews: DataFrame, train_until: datetime) -> DataFrame:
     """The `bad_probability` of every tick from `train_until` on, learned from earlier ticks."""
     assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
-    described = checkpointed(_describe(positive(ticks)))
-    judged = checkpointed(_with_labels(described, reviews))
+    ticks, verdicts = positive(ticks), checkpointed(last_verdicts(reviews))
     is_earlier = F.col("ts") < F.lit(train_until)
+    examples = ticks.where(is_earlier).join(verdicts, "tick_id", "left_semi")
+    described = checkpointed(_describe(ticks.where(~is_earlier).unionByName(examples), ticks))
+    judged = checkpointed(_with_labels(described, verdicts))
     training, held_out = judged.where(is_earlier), judged.where(~is_earlier)
     later = described.where(~is_earlier)
 
@@ -57,13 +59,12 @@ def _has_both_classes(judged: DataFrame) -> bool:
     return bool(judged.agg(F.min("label") < F.max("label")).first()[0])
 
 
-def _with_labels(ticks: DataFrame, reviews: DataFrame) -> DataFrame:
-    judged = ticks.join(last_verdicts(reviews), "tick_id")
-    return judged.withColumn("label", F.col("is_bad").cast("double"))
+def _with_labels(ticks: DataFrame, verdicts: DataFrame) -> DataFrame:
+    return ticks.join(verdicts, "tick_id").withColumn("label", F.col("is_bad").cast("double"))
 
 
-def _describe(ticks: DataFrame) -> DataFrame:
-    """How far each tick's log price lies from those of the seconds around its own."""
+def _describe(wanted: DataFrame, ticks: DataFrame) -> DataFrame:
+    """How far each `wanted` tick's log price lies from those of all `ticks` in nearby seconds."""
     placed = {"second": floor_time("ts", 1), "level": F.log("price")}
     level, around = F.col("level"), F.col("around")
     others = [F.get(around, index) for index in range(2 * _NEIGHBOURS_PER_SIDE)]
@@ -80,7 +81,7 @@ def _describe(ticks: DataFrame) -> DataFrame:
     )
     context = _surrounding_levels(ticks.withColumns(placed))
     return (
-        each_once(ticks)
+        each_once(wanted)
         .withColumns(placed)
         .join(context, ["second", "symbol"])
         .select("tick_id", "symbol", "ts", *(f.alias(name) for name, f in zip(_FEATURES, features)))
