@@ -6,7 +6,7 @@ The resulting probabilities train a logistic span classifier, which also sees a
 can judge spans on which all labelers abstain.
 
 All work on texts is done by Spark's own functions, within the row. Learning reads only the counts
-of the combinations of kind, votes and shape, of which there are at most 52,488 in any corpus.
+of the combinations of kind, votes and shape, of which there are at most 61,236 in any corpus.
 """
 
 import operator

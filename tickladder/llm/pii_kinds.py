@@ -59,6 +59,11 @@ def _is_iban(value: Column) -> Column:
     return F.aggregate(F.split(rotated, ""), F.lit(0), append) == 1
 
 
+_CARD_CUES = "amex|card|carte|karte|mastercard|tarjeta|visa"
+_PHONE_CUES = "call|cell|fax|mobile|phone|tel|telefon|teléfono|téléphone"
+# What follows the first digit of a card, unbroken or in the groups printed on it.
+_CARD_REST = "[0-9]{3}(?:[0-9]{11,12}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5})(?![0-9])"
+
 KINDS = (
     Kind(
         "email",
@@ -84,7 +89,7 @@ KINDS = (
         "card",
         "digit",
         r"[0-9](?:[\x20-]?[0-9]){11,}+",
-        cues="amex|card|carte|karte|mastercard|tarjeta|visa",
+        cues=_CARD_CUES,
         is_valid=_is_card,
         is_base=True,
         usual_form=r"[0-9]{4}(?:[ -]?[0-9]{4}){3}|[0-9]{4}[ -]?[0-9]{6}[ -]?[0-9]{5}",
@@ -95,17 +100,34 @@ KINDS = (
         "phone",
         "digit",
         r"\+[0-9][\x20().0-9-]+[0-9]",
-        cues="call|cell|fax|mobile|phone|tel|telefon|teléfono|téléphone",
+        cues=_PHONE_CUES,
         is_valid=_is_phone,
         is_base=True,
         usual_form=r"\+[1-9][0-9]{0,2}(?: ?\([0-9]{1,4}\))?(?:[ .-]?[0-9]){6,14}",
     ),
+    # Beside another number, such as an expiry date, the two patterns above take too many digits.
+    Kind(
+        "card_number",
+        "digit",
+        rf"[3-6](?<![0-9].)(?:(?<=[0-9][ -].){_CARD_REST}|{_CARD_REST}(?=[ -][0-9]))",
+        cues=_CARD_CUES,
+        is_valid=_is_card,
+        usual_form=r"(?:3[47]|4|5[1-5]|6[0245]).+",
+    ),
+    Kind(
+        "phone_number",
+        "digit",
+        r"\+[1-9][0-9]{0,2}[ .-]?(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{4}"
+        r"(?=[ ().-]++[0-9])",
+        cues=_PHONE_CUES,
+        is_valid=_is_phone,
+    ),
     Kind(
         "local_phone",
         "digit",
         r"(?=[0-9(])(?<![0-9+][ .-]?)(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}"
         r"(?![ .-]?[0-9])",
-        cues="call|cell|fax|mobile|phone|tel|telefon|teléfono|téléphone",
+        cues=_PHONE_CUES,
         usual_form=r"(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[.-])[0-9]{3}[.-][0-9]{4}",
         needs_cue=True,
     ),
