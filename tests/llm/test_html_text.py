@@ -58,6 +58,14 @@ def test_a_titled_teaser_does_not_replace_an_article_without_a_title(mark, other
     assert main_text(f"<div><p>{FIRST}</p></div>{teaser}") == FIRST
 
 
+@pytest.mark.parametrize(
+    "heading", ["<h2 id=side-effects>Side effects</h2>", "<h2><i id=Side_effects>Side effects</h2>"]
+)
+def test_the_anchor_of_a_heading_does_not_make_it_furniture(heading):
+    page = f"<article>{BODY}{heading}<p>None.</p><h2 id=comments>Comments</h2><p>Nice!</article>"
+    assert main_text(page) == f"{ARTICLE}\n\nSide effects\n\nNone."
+
+
 def test_references_and_white_space():
     page = "<p> a&amp;b &lt;i&gt;\n\t&#233;&#x1F600;&nbsp;x<b>y</b><br>z, 1 < 2 &amp;amp; </p>"
     assert main_text(page) == "a&b <i> é😀 xy z, 1 < 2 &amp;"

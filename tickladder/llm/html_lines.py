@@ -37,10 +37,12 @@ _WHOLE_PAGE = frozenset("body html main".split())
 _ENDED_BY_ITS_LIKE = frozenset("a dd dt li td th tr".split())
 # Words by which a class, id or role says that its element is no part of the article.
 _FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright disqus foot footer masthead
-    menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply
-    share side sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb
+    breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies
+    copyright disqus foot footer gdpr masthead menu modal nav navbar navigation newsletter notice
+    pagination popup promo promotion related replies reply respond share sharing side sidebar
+    sidenav signup social sponsor sponsored submenu subscribe toolbar topbar trending
+    widget""".split()
 )
 # Words by which a class describes a wrapper, as in "has-sidebar", and does not name its element.
 _LAYOUT_NAMES = frozenset("category has layout no tag with without".split())
@@ -142,6 +144,9 @@ class _LineReader:
         if tag in _VOID or (rest.endswith("/") and tag not in _BLOCKS and tag != "a"):
             return
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(rest)}
+        if tag in _HEADINGS or self._open[-1].tag in _HEADINGS:
+            # A heading's id repeats its words, as in "side-effects", and names no part of the page.
+            attributes.pop("id", None)
         self._open.append(element := self._child(tag, attributes))
         self._open_tags[tag] += 1
         if tag == "h1" and element.is_furniture and element.region and not self.around_title:
