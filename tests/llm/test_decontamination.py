@@ -1,17 +1,32 @@
+import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from tickladder.llm import decontamination, tables
+from tickladder.llm import bloom, decontamination, tables
 
 
-def test_a_benchmark_too_large_for_one_broadcast_gives_the_same(spark, small_dir):
-    docs, benchmark = (tables.read(spark, small_dir, name) for name in ("documents", "benchmark"))
+# Eight bytes make a filter so full that nearly every window passes it.
+@pytest.mark.parametrize(("corpus", "n_bytes"), [("small_dir", 50_000), ("odd_corpus_dir", 8)])
+def test_a_benchmark_too_large_for_one_broadcast_gives_the_same(spark, request, corpus, n_bytes):
+    folder = request.getfixturevalue(corpus)
+    docs, benchmark = (tables.read(spark, folder, name) for name in ("documents", "benchmark"))
+    docs = docs.withColumns({"digest": F.lit("own"), "hit_words": F.lit("replaced")})
     at_once = decontamination.find_contamination(docs, benchmark).collect()
-    in_shares = decontamination.find_contamination(docs, benchmark, max_broadcast_bytes=50_000)
-    assert sorted(in_shares.collect()) == sorted(at_once)
+    joined = decontamination.find_contamination(docs, benchmark, max_broadcast_bytes=n_bytes)
+    assert sorted(joined.collect(), key=repr) == sorted(at_once, key=repr)
     assert any(row.contaminated for row in at_once)
 
 
+def test_the_filter_passes_all_its_hashes_and_few_others(spark):
+    own, foreign = np.random.default_rng(0).integers(2**64, size=(2, 20_000), dtype=np.uint64)
+    rows = spark.createDataFrame(pa.table({"hash": own.view(np.int64)}))
+    slots = bloom.build(rows, n_bytes=2 * len(own))
+    assert slots.nbytes == 2 * len(own)
+    assert len(bloom.passing(slots, own)) == len(own)
+    assert len(bloom.passing(slots, foreign)) < len(foreign) / 125
+
+
 def test_spans_or_documents_are_removed(spark, as_docs):
     benchmark = spark.createDataFrame([(1, "What is the café's name?")], "item_id int, text string")
     texts = [

@@ -2,21 +2,25 @@
 
 The benchmark's normalised n-grams are broadcast with a set of their hashes. Every token window of a
 document is looked up in that set, and each hit is verified against the n-gram's own words. The
-documents are never shuffled.
+documents are not shuffled.
+
+A benchmark that is too large for this is broadcast as a Bloom filter of fixed size instead. The
+windows that pass it are verified by a join with the n-grams, and their hits are joined back to the
+documents, which are thus read twice whatever the size of the benchmark.
 """
 
-import math
+from collections.abc import Callable, Iterable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickladder.llm import bloom
 from tickladder.llm.batches import annotate, distinct, flat_map, lists_by_row, offsets_of, ranges
-from tickladder.llm.frames import Shield, scratch_tables, stored
+from tickladder.llm.frames import Shield, Store, scratch_tables, stored
 from tickladder.llm.words import Words, look_up, pack, runs, split_words, window_hashes
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -40,26 +44,24 @@ def find_contamination(
     an n-gram is hit. A document is contaminated if some words, and at least `min_percent` of them,
     are hit. A repeated item id is listed once; an item with a null id hits words but is not listed.
 
-    N-grams of more than `max_broadcast_bytes` are dealt into shares of about that size, and the
-    documents are scanned once for each share, with the same result.
+    Nothing larger than `max_broadcast_bytes` of n-grams is broadcast. The bound changes only the
+    plan, never the result.
     """
     if window < 1:
         raise ValueError("window must be positive")
-    spark = docs.sparkSession
     shield = Shield(docs, "text")
-    rows = shield.rows.withColumns(
-        {"hit_words": F.array().cast("array<int>"), "item_ids": F.array().cast("array<bigint>")}
-    )
-    with scratch_tables(spark, "benchmark") as store:
+    with scratch_tables(docs.sparkSession, "benchmark") as store:
         items = benchmark.select("text", F.col("item_id").cast("bigint"))
         schema = "ngram binary, length int, hash bigint, item_id bigint"
         ngrams = store(flat_map(items, schema, partial(_ngrams, window)).distinct(), "ngrams")
-        size = ngrams.agg(F.sum(F.length("ngram") + _BYTES_BESIDE_AN_NGRAM)).first()[0] or 1
-        shares = math.ceil(size / max_broadcast_bytes)
-        share_of = F.pmod(F.xxhash64("ngram", "item_id"), F.lit(shares))
-        for share in range(shares):
-            index = spark.sparkContext.broadcast(_index(ngrams.where(share_of == share)))
-            rows = _with_more_hits(stored(rows, "benchmark-hits") if share else rows, index)
+        size = ngrams.agg(F.sum(F.length("ngram") + _BYTES_BESIDE_AN_NGRAM)).first()[0] or 0
+        if size <= max_broadcast_bytes:
+            rows = _verified_in_place(shield.rows, ngrams)
+        else:
+            rows = _verified_by_join(shield.rows, ngrams, max_broadcast_bytes, store)
+    rows = rows.withColumns(
+        {name: F.sort_array(F.array_distinct(name)) for name in ("hit_words", "item_ids")}
+    )
     n_hit = F.size("hit_words").cast("bigint")
     contaminated = (n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words"))
     rows = rows.withColumns({"n_hit": n_hit, "contaminated": contaminated})
@@ -83,8 +85,12 @@ def cut_benchmark_spans(docs: DataFrame, benchmark: DataFrame, **options) -> Dat
     return annotate(found, "clean_text string", _without_hits, ("text", "hit_words"))
 
 
+def _words(texts: pa.Array) -> Words:
+    return split_words(texts, _SEPARATORS, lower=True)
+
+
 def _ngrams(window: int, texts: pa.Array, item_ids: pa.Array) -> list:
-    words = split_words(texts, _SEPARATORS, lower=True)
+    words = _words(texts)
     item_lengths = np.minimum(words.counts, window)
     starts = ranges(words.bounds[:-1], np.where(item_lengths, words.counts - item_lengths + 1, 0))
     owners = words.owners[starts]
@@ -113,19 +119,47 @@ def _index(ngrams: DataFrame) -> dict:
     }
 
 
-def _with_more_hits(rows: DataFrame, index: Broadcast) -> DataFrame:
-    schema = "n_words bigint, new_words array<int>, new_items array<bigint>"
-    scanned = annotate(rows, schema, lambda texts: _scan(index.value, texts))
-    merged = {
-        "hit_words": F.sort_array(F.array_union("hit_words", "new_words")),
-        "item_ids": F.sort_array(F.array_union("item_ids", "new_items")),
-    }
-    return scanned.withColumns(merged).drop("new_words", "new_items")
+def _verified_in_place(rows: DataFrame, ngrams: DataFrame) -> DataFrame:
+    index = rows.sparkSession.sparkContext.broadcast(_index(ngrams))
+    schema = "n_words bigint, hit_words array<int>, item_ids array<bigint>"
+    return annotate(rows, schema, lambda texts: _scan(index.value, texts))
+
+
+def _verified_by_join(rows: DataFrame, ngrams: DataFrame, n_bytes: int, store: Store) -> DataFrame:
+    """Copies of a text, and the repeats of an n-gram within one, enter the join as a single row."""
+    sieve = rows.sparkSession.sparkContext.broadcast(bloom.build(ngrams, n_bytes))
+    ngram_lengths = ngrams.agg(F.collect_set("length")).first()[0]
+
+    def suspect_windows(texts: pa.Array, digests: pa.Array) -> list:
+        words = _words(texts)
+        starts, lengths = _hash_hits(words, ngram_lengths, partial(bloom.passing, sieve.value))
+        owners = words.owners[starts]
+        return [digests.take(owners), words.phrases(starts, lengths), starts - words.bounds[owners]]
+
+    keyed = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    schema = "digest binary, ngram binary, start int"
+    suspects = (
+        flat_map(keyed.select("text", "digest"), schema, suspect_windows)
+        .groupBy("digest", "ngram")
+        .agg(F.collect_set("start").alias("starts"))
+    )
+    covered = F.flatten(F.transform("starts", lambda at: F.sequence(at, at + F.col("length") - 1)))
+    found = {"hit_words": F.flatten(F.collect_set(covered)), "item_ids": F.collect_set("item_id")}
+    hits = (
+        store(suspects, "suspects")
+        .join(ngrams, "ngram")
+        .groupBy("digest")
+        .agg(*(values.alias(name) for name, values in found.items()))
+    )
+    joined = keyed.join(stored(hits, "benchmark-hits"), "digest", "left").withColumns(
+        {name: F.coalesce(name, F.array()) for name in found}
+    )
+    return annotate(joined, "n_words bigint", lambda texts: [_words(texts).counts])
 
 
 def _scan(index: dict, texts: pa.Array) -> list:
-    words = split_words(texts, _SEPARATORS, lower=True)
-    starts, lengths = _hash_hits(index, words)
+    words = _words(texts)
+    starts, lengths = _hash_hits(words, index["lengths"], partial(_in_set, index))
     numbers = look_up(words.phrases(starts, lengths), index["ngrams"])
     starts, lengths, numbers = (part[numbers >= 0] for part in (starts, lengths, numbers))
 
@@ -139,16 +173,22 @@ def _scan(index: dict, texts: pa.Array) -> list:
     return [words.counts, hit_words, lists_by_row(items.flatten(), owners, len(texts))]
 
 
-def _hash_hits(index: dict, words: Words) -> np.ndarray:
-    """The starts and the lengths of the windows whose hash is in the set."""
-    word_hashes, known = words.hashes(), index["hashes"]
+def _in_set(index: dict, hashes: np.ndarray) -> np.ndarray:
+    """The places of the `hashes` that an n-gram has."""
+    places, known = np.flatnonzero(index["occupied"][hashes >> _FILTER_SHIFT]), index["hashes"]
+    nearest = known.take(np.searchsorted(known, hashes[places]), mode="clip")
+    return places[nearest == hashes[places]]
+
+
+def _hash_hits(
+    words: Words, lengths: Iterable[int], pick: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """The starts and the lengths of the windows that `pick` chooses by their hashes."""
+    word_hashes = words.hashes()
     hits = [np.zeros((2, 0), np.int64)]
-    for length in index["lengths"]:
-        hashes = window_hashes(word_hashes, length)
-        starts = np.flatnonzero(index["occupied"][hashes >> _FILTER_SHIFT])
-        nearest = known.take(np.searchsorted(known, hashes[starts]), mode="clip")
-        in_one_text = words.owners[starts] == words.owners[starts + length - 1]
-        starts = starts[(nearest == hashes[starts]) & in_one_text]
+    for length in lengths:
+        starts = pick(window_hashes(word_hashes, length))
+        starts = starts[words.owners[starts] == words.owners[starts + length - 1]]
         hits.append([starts, np.full_like(starts, length)])
     return np.hstack(hits)
 
