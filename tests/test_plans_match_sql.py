@@ -105,6 +105,7 @@ WITH_A_WAY_FOR_HOT_GROUPS = [
     anomalies.robust_zscore,
     anomalies.zscore_wide,
     anomalies.anomaly_episodes,
+    anomalies.alert_threshold_sweep,
     market.time_weighted_stats,
     market.max_drawdown,
     streams.stream_score_alerts,

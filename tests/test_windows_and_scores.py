@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import grouped
 from tests.support import INF, NAN, assert_same_rows, at, frame, rows_of, tick_frame
-from tickladder.analytics.tick_scores import trailing_zscores
+from tickladder.analytics.tick_scores import asof_zscores, trailing_zscores
 from tickladder.ladder import STANDARD_LADDER, Rung, common_pane_s, stretch
 from tickladder.operators.moving_stats import moving_stats, read_ladder
-from tickladder.operators.scores import score_against, score_ticks
+from tickladder.operators.scores import nested_scores_against, score_against, score_ticks
 from tickladder.operators.ticks import priced
 from tickladder.plans import inputs
 
@@ -116,3 +116,31 @@ def test_the_guard_against_flat_prices(spark):
     )
     scores = score_against(tick_frame(spark, [(0, 2.0)]), entries).drop("symbol", "ts")
     assert_same_rows(scores, [(label, score) for label, (*_, score) in cases.items()])
+
+
+def test_nested_scores_need_a_tick_and_a_label_and_keep_the_greatest(spark):
+    ticks = tick_frame(spark, [(0, 2.0), (0, 3.0), (5, None), (10, 1.0), (20, 1.0)])
+    published = [
+        *[(0, "1m", 1.0, 1.0)] * 2,
+        (0, "1m", 1.0, 0.5),
+        (0, "1m", None, 1.0),
+        (0, "5m", 1.0, NAN),
+        (0, "5m", 1.0, 1.0),
+        (5, "1m", 1.0, 1.0),
+        (5, "5m", 1.0, None),
+        (10, None, 1.0, 1.0),
+        (15, "1m", 1.0, 0.0),
+    ]
+    entries = spark.createDataFrame(
+        [("A", at(seconds), *figures) for seconds, *figures in published],
+        "symbol string, ts timestamp, window_label string, avg_price double, std_price double",
+    )
+    scores = nested_scores_against(ticks, entries).select("ts", F.inline_outer("zscores"))
+    expected = [(at(0), "1m", 4.0), (at(0), "5m", NAN), (at(5), "1m", None), (at(5), "5m", 0.0)]
+    assert_same_rows(scores, expected)
+
+
+def test_unwanted_ticks_are_history_but_get_no_score(spark):
+    ticks = tick_frame(spark, [(0, 1.0), (5, 3.0), (11, 4.0), (12, 9.0)])
+    scored = asof_zscores(ticks, TEN_SECONDS, wanted=F.col("price") == 4)
+    assert_same_rows(scored.select("ts", "z_10s"), [(at(11), 2 / 2**0.5)])

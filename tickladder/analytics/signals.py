@@ -64,7 +64,9 @@ def threshold_sweep(
         )
 
     outcomes = [outcome(rung.label, threshold) for rung in ladder for threshold in thresholds]
-    judged = asof_zscores(ticks, ladder).join(last_verdicts(reviews), "tick_id")
+    verdicts = last_verdicts(reviews)
+    marked = ticks.join(verdicts, "tick_id", "left")
+    judged = asof_zscores(marked, ladder, wanted=is_bad.isNotNull()).join(verdicts, "tick_id")
     hits = F.col("hits")
     return (
         judged.agg(F.array(*outcomes).alias("outcomes"))

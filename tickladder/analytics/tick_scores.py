@@ -16,9 +16,11 @@ from tickladder.storage import checkpointed
 _MAD_TO_DEVIATION = 1.4826
 
 
-def asof_zscores(ticks: DataFrame, ladder: Ladder = STANDARD_LADDER) -> DataFrame:
-    """Score each tick against the most recently ended window of each rung; null if it is empty."""
-    return _score_per_rung(with_last_windows(ticks, ladder), ladder)
+def asof_zscores(
+    ticks: DataFrame, ladder: Ladder = STANDARD_LADDER, wanted: Column | bool = True
+) -> DataFrame:
+    """Score each `wanted` tick against each rung's most recently ended window; null if empty."""
+    return _score_per_rung(with_last_windows(ticks, ladder, wanted), ladder)
 
 
 def trailing_zscores(ticks: DataFrame, ladder: Ladder = STANDARD_LADDER) -> DataFrame:

@@ -36,8 +36,11 @@ _PANE_BLOCK = [*_PANE, "block"]
 HistoryEnds = Callable[[np.ndarray], np.ndarray]
 
 
-def with_last_windows(ticks: DataFrame, ladder: Ladder) -> DataFrame:
-    """A tick's history is the window with the latest end at or before it."""
+def with_last_windows(ticks: DataFrame, ladder: Ladder, wanted: Column | bool = True) -> DataFrame:
+    """A tick's history is the window with the latest end at or before it.
+
+    Ticks that are not `wanted` only serve as history.
+    """
     slides = _micros_per_rung([rung.slide_s for rung in ladder])
     phases = _micros_per_rung([rung.offset_s + rung.length_s for rung in ladder])
 
@@ -45,7 +48,7 @@ def with_last_windows(ticks: DataFrame, ladder: Ladder) -> DataFrame:
         return micros - (micros - phases) % slides
 
     reach_s = max(rung.length_s + rung.slide_s for rung in ladder)
-    return _with_histories(ticks, ladder, reach_s, latest_ends, _join_last_windows)
+    return _with_histories(ticks, ladder, reach_s, latest_ends, _join_last_windows, wanted)
 
 
 def with_trailing_windows(ticks: DataFrame, ladder: Ladder) -> DataFrame:
@@ -60,9 +63,12 @@ def _with_histories(
     reach_s: int,
     history_ends: HistoryEnds,
     join_histories: Callable[[DataFrame, Ladder], DataFrame],
+    wanted: Column | bool = True,
 ) -> DataFrame:
     keys = ["symbol", "block"]
-    blocks = with_reach(priced(ticks).select(*TICK_COLUMNS), reach_s, _REACHES_PER_BLOCK * reach_s)
+    blocks = with_reach(priced(ticks), reach_s, _REACHES_PER_BLOCK * reach_s).select(
+        *TICK_COLUMNS, "block", (F.col("at_home") & wanted).alias("at_home")
+    )
     ordinary, hot = split_hot_groups(blocks, keys)
     found = _histories_in_blocks(ordinary, ladder, history_ends)
     if hot is None:

@@ -3,12 +3,12 @@
 A window's end is exclusive, so a tick is never part of the statistics that it is scored against.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickladder.functions.columns import struct_of
+from tickladder.functions.columns import computed_once, struct_of
 from tickladder.functions.numbers import is_finite, zscore
 from tickladder.ladder import STANDARD_LADDER, Ladder
 from tickladder.operators.moving_stats import WINDOW_KEY, quoted_windows
@@ -23,14 +23,17 @@ def price_ranges(ticks: DataFrame) -> DataFrame:
     The greatest score of an instant belongs to one of those two prices, so joining this to the
     statistics gives the same scores as pairing every tick with every entry.
     """
-    instants = ticks.groupBy("ts", "symbol")
-    return instants.agg(F.min("price").alias("low_price"), F.max("price").alias("high_price"))
+    return ticks.groupBy("ts", "symbol").agg(*_price_range())
 
 
-def range_zscore() -> Column:
+def _price_range() -> list[Column]:
+    return [F.min("price").alias("low_price"), F.max("price").alias("high_price")]
+
+
+def range_zscore(figure: Callable[[str], Column] = F.col) -> Column:
     """The greatest score of a row of `price_ranges` against `avg_price` and `std_price`."""
     ends = (F.col("low_price"), F.col("high_price"))
-    return F.greatest(*(zscore(price, F.col("avg_price"), F.col("std_price")) for price in ends))
+    return F.greatest(*(zscore(price, figure("avg_price"), figure("std_price")) for price in ends))
 
 
 def score_ticks(ticks: DataFrame, ladder: Ladder = STANDARD_LADDER) -> DataFrame:
@@ -50,32 +53,42 @@ def score_against(ticks: DataFrame, entries: DataFrame) -> DataFrame:
     Every entry counts, also one that was revised later. Both sides are reduced before the join,
     so repeats on either side don't multiply. Takes tables or watermarked streams.
     """
-    windows = _matched_versions(ticks, entries).groupBy(*WINDOW_KEY)
+    versions = entries.groupBy(*WINDOW_KEY, "avg_price", "std_price").count()
+    # Ticks go on the right, where a stream join looks finished rows up without storing them.
+    windows = versions.join(price_ranges(ticks), ["ts", "symbol"]).groupBy(*WINDOW_KEY)
     return windows.agg(F.max(range_zscore()).alias("zscore_price"))
 
 
 def nested_scores_against(ticks: DataFrame, entries: DataFrame) -> DataFrame:
     """The labelled scores of `score_against` as each instant's `zscores`, sorted by label.
 
-    The join has brought an instant's distinct versions together already, so a stream saves a
-    stateful step by choosing the greatest of each label within the row.
+    The result has one row per key of the join, so both sides meet in a single aggregation, which
+    combines on the map side. A stream then needs one shuffle and one state store, not seven.
     """
     label = F.col("window_label")
-    entry = F.when(label.isNotNull(), struct_of(window=label, zscore_price=range_zscore()))
-    instants = _matched_versions(ticks, entries).groupBy("ts", "symbol")
-    ordered = instants.agg(F.sort_array(F.collect_list(entry)).alias("zscores"))
+    version = F.when(label.isNotNull(), F.struct(label, "avg_price", "std_price"))
+    sides = ticks.select("ts", "symbol", "price", F.lit(True).alias("is_tick")).unionByName(
+        entries.select("ts", "symbol", version.alias("version")), allowMissingColumns=True
+    )
+    instants = sides.groupBy("ts", "symbol").agg(
+        *_price_range(),
+        F.bool_or("is_tick").alias("has_tick"),
+        F.collect_set("version").alias("versions"),
+    )
 
-    def ends_its_label(own: Column, place: Column) -> Column:
-        return ~own["window"].eqNullSafe(F.get("zscores", place + 1)["window"])
+    def scored(own: Column) -> Column:
+        return struct_of(window=own["window_label"], zscore_price=range_zscore(own.getField))
 
-    scored = ordered.where(F.size("zscores") > 0)
-    return scored.withColumn("zscores", F.filter("zscores", ends_its_label))
+    zscores = computed_once(F.sort_array(F.transform("versions", scored)), _last_of_each_label)
+    matched = instants.where(F.col("has_tick") & (F.size("versions") > 0))
+    return matched.select("ts", "symbol", zscores.alias("zscores"))
 
 
-def _matched_versions(ticks: DataFrame, entries: DataFrame) -> DataFrame:
-    versions = entries.groupBy(*WINDOW_KEY, "avg_price", "std_price").count()
-    # Ticks go on the right, where a stream join looks finished rows up without storing them.
-    return versions.join(price_ranges(ticks), ["ts", "symbol"])
+def _last_of_each_label(ordered: Column) -> Column:
+    def ends_its_label(own: Column, place: Column) -> Column:
+        return ~own["window"].eqNullSafe(F.get(ordered, place + 1)["window"])
+
+    return F.filter(ordered, ends_its_label)
 
 
 def greatest_scores(scores: DataFrame) -> DataFrame:
