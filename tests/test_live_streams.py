@@ -133,6 +133,22 @@ def test_the_console_gets_the_published_messages(spark, tmp_path, settings, deli
     assert sum(batch.numInputRows for batch in console.recentProgress) == 1
 
 
+def test_a_resumed_backlog_scores_what_the_slower_input_completes(spark, tmp_path, deliver):
+    settings = StreamSettings(f"{tmp_path}/checkpoint", backlog=True)
+    windows = [{"window": "30s", "avg_price": 1.0, "std_price": 0.5}]
+    prices = [(seconds, 2.0) for seconds in range(0, 105, 5)]
+    ticks = FolderTopic(deliver("tick_messages", tick_records(*prices)))
+    scores, published = FolderTopic(f"{tmp_path}/z"), []
+    for instants in (range(0, 25, 5), range(25, 105, 5)):
+        figures = log_rows([message(seconds, "A", windows=windows) for seconds in instants])
+        topic = FolderTopic(deliver("stats_messages", figures))
+        (query,) = scoring.start_scoring(spark, ticks, topic, scores, settings).wait().queries
+        published.append(scores.read(spark).count())
+    assert published == [3, 19]
+    assert len(query.lastProgress.stateOperators) == 1
+    assert state_rows(spark, f"{settings.checkpoint}/join") == 2
+
+
 def test_a_failing_stream_stops_its_siblings(spark, settings, deliver):
     source = runner.Feed(FolderTopic(deliver("tick_messages", tick_records((0, 1.0)))))
 

@@ -185,6 +185,9 @@ def start_final(
     once loses no row. One that is read in limited batches is first taken in with the watermark
     held; then a heartbeat, a marked copy of each feed's newest event, moves the watermark to where
     a single batch would have put it.
+
+    Of several feeds' watermarks Spark stores only the least. A backlog run that resumes therefore
+    sends heartbeats too, or a feed without new rows would hold back what the others complete.
     """
     heartbeats = [f"{settings.checkpoint}/heartbeats/{number}" for number in range(len(feeds))]
 
@@ -193,8 +196,10 @@ def start_final(
         watermarked = (_watermarked(*pair, lateness_s) for pair in zip(streams, heartbeats))
         return start(spark, write(to_real_time(compute(*watermarked))), settings)
 
+    resumes_several = len(feeds) > 1 and storage.exists(spark, heartbeats[0])
     if settings.backlog and settings.batch_limit:
         launch(_NEVER_LATE_S).wait()
+    if settings.backlog and (settings.batch_limit or resumes_several):
         for feed, folder in zip(feeds, heartbeats):
             newest = feed.events(feed.source.read(spark)).orderBy(F.desc("ts")).limit(1)
             newest.write.mode("append").parquet(folder)
