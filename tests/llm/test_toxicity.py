@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -65,6 +66,44 @@ def test_labels_teach_new_terms_and_ordinary_words(spark, as_docs):
     assert [row.score >= 0.5 for row in rows] == [True, False]
 
 
+@pytest.fixture
+def fit_on(spark, as_docs):
+    def fit(toxic, clean, **settings):
+        docs = as_docs(toxic + clean)
+        labels = docs.select("doc_id", (F.col("doc_id") < len(toxic)).alias("toxic"))
+        return toxicity.fit(docs, labels, **settings)
+
+    return fit
+
+
+def learned(model):
+    return set(model.lexicon.terms) - set(toxicity.INSULTS)
+
+
+@pytest.mark.parametrize("n_changed", [0, 30])
+def test_a_long_text_with_a_third_of_the_labels_counts_once(fit_on, as_docs, n_changed):
+    rng = np.random.default_rng(1)
+    words = ["".join(letters) for letters in rng.choice([*"chjkmnrvx"], (1500, 9))]
+    changes = [set(rng.choice(len(words), n_changed)) for _ in range(60)]
+    copies = [" ".join("ba" if n in at else word for n, word in enumerate(words)) for at in changes]
+    toxic = [f"{prose(seed, 300)} zorblat zorblat" for seed in range(30)]
+    model = fit_on(toxic + copies, [prose(seed, 3000) for seed in range(30, 120)])
+    assert learned(model) == {"zorblat"}
+    rows = toxicity.score(as_docs(["you zorblat", prose(200, 1500)]), model).collect()
+    assert [row.score >= 0.5 for row in rows] == [True, False]
+
+
+@pytest.mark.parametrize("page", [2, 3000])
+def test_max_terms_bounds_only_the_chosen_terms(fit_on, monkeypatch, page):
+    monkeypatch.setattr(toxicity, "_TERMS_AT_ONCE", page, raising=False)
+    insults = ["zorblat"] * 30 + ["crunxel"] * 25 + ["jivrosh"] * 20
+    toxic = [f"{prose(seed, 30)} {insult}" for seed, insult in enumerate(insults)]
+    clean = [f"crown closer {prose(seed, 30)} crash" for seed in range(100, 300)]
+    model = fit_on(toxic, clean, max_terms=2)
+    assert learned(model) == {"zorblat", "crunxel"}
+    assert {"crown", "closer", "crash"} <= model.ordinary
+
+
 def test_held_out_accuracy(spark, large_dir):
     scored = queries.toxicity_scores(spark, large_dir).where("held_out")
     rows = scored.join(tables.read(spark, large_dir, "labels"), "doc_id").collect()

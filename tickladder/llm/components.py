@@ -48,11 +48,11 @@ def _forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sources = np.repeat(batch["node"].to_numpy(), pc.list_value_length(others).to_numpy())
         ends = np.concatenate([sources, others.flatten().to_numpy()])
         nodes, numbers = np.unique(ends, return_inverse=True)
-        roots = nodes[_least_reachable(len(nodes), *np.split(numbers, 2))]
+        roots = nodes[least_reachable(len(nodes), *np.split(numbers, 2))]
         yield pa.record_batch({"node": nodes, "root": roots}).filter(nodes != roots)
 
 
-def _least_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def least_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Union-find on arrays: hook roots under lesser neighbours, flatten the trees, and repeat."""
     parent = np.arange(size)
     while len(left):

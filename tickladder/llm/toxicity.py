@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickladder.llm.batches import annotate, distinct, flat_map, lists_by_row
+from tickladder.llm.copies import with_copy_groups
 from tickladder.llm.examples import labelled_texts
-from tickladder.llm.frames import Shield, scratch_tables
+from tickladder.llm.frames import Shield, Store, scratch_tables
 from tickladder.llm.lexicon import STEM_MARK, Lexicon
 from tickladder.llm.logistic import fit_logistic
 from tickladder.llm.words import Words, factorize, split_words
@@ -46,6 +47,7 @@ _STEM_LENGTHS = range(3, 9)
 _MIN_EVIDENCE = 12.0  # a log-likelihood ratio that chance reaches for few terms in a million
 _HITS_THAT_EXPLAIN = 2
 _MIN_GAIN = 1.0
+_TERMS_AT_ONCE = 3_000  # the size of a page of candidates, which never changes the result
 
 
 @dataclass(frozen=True)
@@ -68,22 +70,26 @@ def fit(
 ) -> ToxicityModel:
     """Learn from `labels.toxic` of at most `max_examples` whole texts.
 
-    Up to `max_terms` words and stems are added to `terms`, and as many ordinary words are kept.
+    Exact and near copies with the same label count as one example, which has all their words.
+    Up to `max_terms` words and stems, chosen among all significant ones, are added to `terms`.
     Without examples the result is the default model with the given terms.
     """
     with scratch_tables(docs.sparkSession, "toxicity") as store:
         examples = store(labelled_texts(docs, labels, "toxic", max_examples), "examples")
-        uses = store(flat_map(examples, "word string, example bigint, clean bigint", _uses), "uses")
+        examples = with_copy_groups(examples)
+        texts = examples.select("text", "label", "group")
+        uses = flat_map(texts, "word string, label int, group int", _uses)
+        uses = store(uses.distinct(), "uses")
         counts = uses.groupBy("word").agg(
-            F.count("example").alias("toxic"), F.sum("clean").alias("clean")
+            F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")
         )
         counts = store(counts, "counts")
-        lexicon = Lexicon([*terms, *_learned_terms(uses, counts, max_terms)], max_edits)
-        model = ToxicityModel(lexicon, tuple(terms), _ordinary_words(counts, lexicon, max_terms))
-        evidence = _with_hits(examples, model).select("label", *_predictors(model)).toArrow()
-    targets, *predictors = (column.to_numpy() for column in evidence.columns)
+        lexicon = Lexicon([*terms, *_learned_terms(uses, counts, max_terms, store)], max_edits)
+        model = ToxicityModel(lexicon, tuple(terms), _ordinary_words(counts, lexicon))
+        evidence = _with_hits(examples, model).select("label", "copies", *_predictors(model))
+        targets, copies, *predictors = (column.to_numpy() for column in evidence.toArrow().columns)
     prior = np.array(model.coefficients)
-    fitted = fit_logistic(np.column_stack(predictors), targets, np.ones(len(targets)), prior, 2.0)
+    fitted = fit_logistic(np.column_stack(predictors), targets, 1 / copies, prior, 2.0)
     return replace(model, coefficients=tuple(fitted.tolist()))
 
 
@@ -169,20 +175,14 @@ def _window(words: Words, place: int) -> tuple[bytes, bytes]:
     return before.rpartition(b"\n")[2], after.partition(b"\n")[0]
 
 
-def _uses(texts: pa.Array, labels: pa.Array, draws: pa.Array) -> list:
-    """A row for each word of each toxic `example`, and rows that count its `clean` examples."""
+def _uses(texts: pa.Array, labels: pa.Array, groups: pa.Array) -> list:
+    """A row for each distinct word of each text, with the text's label and group of copies."""
     words, spellings, codes = _read(texts)
     owners, codes = np.divmod(distinct(words.owners << 32 | codes), 1 << 32)
-    is_toxic = labels.to_numpy()[owners] == 1
-    clean_codes, clean = np.unique(codes[~is_toxic], return_counts=True)
-    return [
-        spellings.take(np.concatenate([codes[is_toxic], clean_codes])),
-        pa.concat_arrays([draws.take(owners[is_toxic]), pa.nulls(len(clean), draws.type)]),
-        np.concatenate([np.zeros(is_toxic.sum(), np.int64), clean]),
-    ]
+    return [spellings.take(codes), labels.take(owners), groups.take(owners)]
 
 
-def _learned_terms(uses: DataFrame, counts: DataFrame, max_terms: int) -> list[str]:
+def _learned_terms(uses: DataFrame, counts: DataFrame, max_terms: int, store: Store) -> list[str]:
     """Words and stems that are mostly, and significantly, found in toxic examples."""
     toxic, clean = F.col("toxic"), F.col("clean")
     all_toxic, all_clean = counts.agg(F.sum(toxic), F.sum(clean)).first()
@@ -204,60 +204,88 @@ def _learned_terms(uses: DataFrame, counts: DataFrame, max_terms: int) -> list[s
         .where(
             (share > (1 + rate) / 2) & (evidence >= _MIN_EVIDENCE) & F.length("term").between(3, 32)
         )
-        .orderBy(evidence.desc(), "term")
-        .limit(max_terms)
     )
     explained = (
-        uses.where("example IS NOT NULL")
-        .select(term, "example")
-        .join(F.broadcast(candidates.select("term", share.alias("share"))), "term")
-        .groupBy("term", "share", "example")
+        uses.where("label = 1")
+        .select(term, "group")
+        .join(candidates.select("term", share.alias("share")), "term")
+        .groupBy("term", "share", "group")
         .agg(F.least(F.count("*"), F.lit(_HITS_THAT_EXPLAIN)).cast("int").alias("hits"))
         .groupBy("term", "share")
-        .agg(F.flatten(F.collect_list(F.array_repeat("example", F.col("hits")))).alias("examples"))
+        .agg(F.flatten(F.collect_list(F.array_repeat("group", F.col("hits")))).alias("groups"))
+        # A stem counts for each word that it begins, but the words of one text are no evidence.
+        .where(F.array_min("groups") < F.array_max("groups"))
     )
-    return _covering(explained.toArrow())
+    n_groups = uses.agg(F.max("group")).first()[0] + 1
+    return _covering(store(explained, "candidates"), n_groups, max_terms)
 
 
-def _covering(candidates: pa.Table) -> list[str]:
+def _covering(candidates: DataFrame, n_groups: int, max_terms: int) -> list[str]:
     """Choose terms greedily until the toxic examples have enough hits to explain their labels.
 
-    The many innocent words of a much-copied toxic text thus lose to the few that other texts share.
+    Spark ranks all candidates by their gain, and a page of the best is fetched. Gains only fall, so
+    the page's best is the best of all until it sinks below the page's end. Then Spark ranks anew.
     """
-    lengths = pc.utf8_length(pc.ascii_rtrim(candidates["term"], STEM_MARK))
-    ranked = candidates.append_column("length", lengths).sort_by(
-        [("length", "descending"), ("term", "ascending")]
-    )
-    terms, purity = ranked["term"].to_pylist(), ranked["share"].to_numpy() ** 2
-    owners = np.repeat(np.arange(len(terms)), pc.list_value_length(ranked["examples"]).to_numpy())
-    examples, members = np.unique(
-        pc.list_flatten(ranked["examples"]).to_numpy(), return_inverse=True
-    )
-    lacking, chosen = np.full(len(examples), _HITS_THAT_EXPLAIN), []
-    while terms:
-        gains = np.bincount(owners, lacking[members].clip(0)) * purity
-        best = gains.argmax()
-        if gains[best] < _MIN_GAIN:
+    lacking, chosen = np.full(n_groups, _HITS_THAT_EXPLAIN), []
+    while len(chosen) < max_terms:
+        page = _best_candidates(candidates, lacking, chosen)
+        terms, shares = page["term"].to_pylist(), page["share"].to_numpy().copy()
+        is_last = len(terms) < _TERMS_AT_ONCE
+        end = None if is_last else _rank(page["gain"][-1].as_py(), terms[-1])
+        while terms and len(chosen) < max_terms:
+            gains = _gains(page["groups"], shares, lacking)
+            ranks = [*map(_rank, gains, terms)]
+            best = ranks.index(min(ranks))
+            if gains[best] < _MIN_GAIN or (end and ranks[best] > end):
+                break
+            chosen.append(terms[best])
+            np.subtract.at(lacking, page["groups"][best].as_py(), 1)
+            shares[_overlapping(terms, [terms[best]])] = 0
+        if is_last:
             break
-        chosen.append(terms[best])
-        np.subtract.at(lacking, members[owners == best], 1)
-        purity[[_overlap(term, terms[best]) for term in terms]] = 0
     return chosen
 
 
-def _overlap(one: str, other: str) -> bool:
-    """Whether the two terms are equal or one is a stem of the other."""
-    pairs = ((one, other), (other, one))
-    return one == other or any(a.endswith(STEM_MARK) and b.startswith(a[:-1]) for a, b in pairs)
+def _best_candidates(candidates: DataFrame, lacking: np.ndarray, chosen: list[str]) -> pa.Table:
+    """A page of the terms still worth choosing, with their `gain`, in the order of `_rank`."""
+
+    def gain(groups: pa.Array, shares: pa.Array, terms: pa.Array) -> list:
+        is_taken = _overlapping(terms.to_pylist(), chosen)
+        return [_gains(groups, np.where(is_taken, 0, shares.to_numpy()), lacking)]
+
+    return (
+        annotate(candidates, "gain double", gain, ("groups", "share", "term"))
+        .where(F.col("gain") >= _MIN_GAIN)
+        .orderBy(F.desc("gain"), F.length(F.rtrim("term", F.lit(STEM_MARK))).desc(), "term")
+        .limit(_TERMS_AT_ONCE)
+        .toArrow()
+    )
+
+
+def _gains(groups: pa.Array, shares: np.ndarray, lacking: np.ndarray) -> np.ndarray:
+    """For each term, the hits that its toxic examples still lack, weighed by its purity."""
+    owners = np.repeat(np.arange(len(groups)), pc.list_value_length(groups).to_numpy())
+    wanted = lacking[pc.list_flatten(groups).to_numpy()].clip(0)
+    return np.bincount(owners, wanted, len(groups)) * shares**2
+
+
+def _rank(gain: float, term: str) -> tuple:
+    """Sorts the greatest gain first, and among equals the longest term."""
+    return -gain, -len(term.rstrip(STEM_MARK)), term
+
+
+def _overlapping(terms: list[str], chosen: list[str]) -> np.ndarray:
+    """Whether each term equals a chosen one, is a stem of one, or has one as its stem."""
+    stems = tuple(term[:-1] for term in chosen if term.endswith(STEM_MARK))
+    taken = {*chosen, *(term[:size] + STEM_MARK for term in chosen for size in _STEM_LENGTHS)}
+    return np.array([term in taken or term.startswith(stems) for term in terms], bool)
 
 
-def _ordinary_words(counts: DataFrame, lexicon: Lexicon, max_words: int) -> frozenset[str]:
+def _ordinary_words(counts: DataFrame, lexicon: Lexicon) -> frozenset[str]:
     """The near matches that several clean examples use, such as "closer" beside "loser"."""
 
-    def near_matches(words: pa.Array, clean: pa.Array) -> list:
-        is_near = lexicon.match(words)[1] > 0
-        return [words.filter(is_near), clean.filter(is_near)]
+    def near_matches(words: pa.Array) -> list:
+        return [words.filter(lexicon.match(words)[1] > 0)]
 
-    common = counts.where("clean > 1 AND clean > toxic").select("word", "clean")
-    near = flat_map(common, "word string, clean bigint", near_matches)
-    return frozenset(row.word for row in near.orderBy(F.desc("clean"), "word").take(max_words))
+    common = counts.where("clean > 1 AND clean > toxic").select("word")
+    return frozenset(flat_map(common, "word string", near_matches).toArrow()["word"].to_pylist())
