@@ -24,11 +24,32 @@ def test_automata_find_what_edit_distance_finds(terms, words):
         assert min(close, default=None) == (None if number < 0 else (edits, lexicon.terms[number]))
 
 
-def test_stems_match_any_ending_but_no_misspelling():
+def test_short_stems_match_any_ending_but_no_misspelling():
     numbers, _ = Lexicon(["grob-"]).match(pa.array(["grob", "grobian", "gro", "grabian"]))
     assert numbers.tolist() == [0, 0, -1, -1]
 
 
+def test_stems_of_five_letters_allow_an_edit():
+    words = ["réeuxment", "réauxment", "réuexment", "réeuux", "réuxment", "raauxment"]
+    numbers, edits = Lexicon(["réeux-"]).match(pa.array(words))
+    assert (numbers.tolist(), edits.tolist()) == ([0, 0, 0, 0, 0, -1], [0, 1, 1, 1, 1, 0])
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("abé", max_size=10), max_size=6), st.lists(st.text("abé😀", max_size=12)))
+def test_stems_find_what_edit_distance_finds_in_beginnings(stems, words):
+    def distance(word, term):
+        ends = range(len(word) + 1) if term.endswith("-") else [len(word)]
+        return min(edit_distance(word[:end], term.rstrip("-")) for end in ends)
+
+    words += [stem[1:] for stem in stems] + [f"{stem[:2]}b{stem[3:]}ab" for stem in stems]
+    lexicon = Lexicon([*stems[::2], *(f"{stem}-" for stem in stems)], max_edits=2)
+    for word, number, edits in zip(words, *lexicon.match(pa.array(words, pa.string()))):
+        distances = [(distance(word, term), term) for term in lexicon.terms]
+        close = [(d, term) for d, term in distances if d <= (len(term.rstrip("-")) - 1) // 4]
+        assert min(close, default=None) == (None if number < 0 else (edits, lexicon.terms[number]))
+
+
 def test_context_separates_abuse_from_quotation(as_docs):
     abusive = [
         "You are an idiot.",
@@ -104,6 +125,15 @@ def test_max_terms_bounds_only_the_chosen_terms(fit_on, monkeypatch, page):
     assert {"crown", "closer", "crash"} <= model.ordinary
 
 
+def test_a_learned_stem_finds_misspellings_but_no_ordinary_words(fit_on, as_docs):
+    endings = [f"{one}{other}" for one in "chjkmn" for other in "aeiou"]
+    toxic = [f"{prose(seed, 30)} zorblat{end} zorblat{end}s" for seed, end in enumerate(endings)]
+    model = fit_on(toxic, [f"{prose(seed, 30)} sorblaten" for seed in range(30, 120)])
+    assert learned(model) == {"zorblat-"}
+    rows = toxicity.score(as_docs(["you zorplaten", "you sorblaten"]), model).collect()
+    assert [row.score >= 0.5 for row in rows] == [True, False]
+
+
 def test_held_out_accuracy(spark, large_dir):
     scored = queries.toxicity_scores(spark, large_dir).where("held_out")
     rows = scored.join(tables.read(spark, large_dir, "labels"), "doc_id").collect()

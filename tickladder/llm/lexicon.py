@@ -21,10 +21,10 @@ _DEAD, _ROOT = 0, 1
 
 
 class Lexicon:
-    """A trie of terms. One that ends in `STEM_MARK` matches every word that begins exactly so.
+    """A trie of terms. One that ends in `STEM_MARK` matches beginnings, the others whole words.
 
-    Other terms match whole words. They allow an edit from five letters on and another for every
-    four more, up to `max_edits`. An edit inserts, deletes or replaces a letter, or swaps two.
+    Both kinds allow an edit from five letters on and another for every four more, up to
+    `max_edits`. An edit inserts, deletes or replaces a letter, or swaps two.
     """
 
     def __init__(self, terms: Iterable[str], max_edits: int = 1):
@@ -47,10 +47,10 @@ class Lexicon:
         self._word_at, self._stem_at = np.full((2, len(self._step)), -1)
         self._allowed_at, self._allowed_below = np.full((2, len(self._step)), -1)
         for number, (term, spelling) in enumerate(zip(self.terms, spellings)):
-            node, allowed = nodes[spelling], 0
+            node, allowed = nodes[spelling], min(max_edits, (len(spelling) - 1) // 4)
+            self._allowed_at[node] = allowed
             if term == spelling:
-                allowed = min(max_edits, (len(term) - 1) // 4)
-                self._word_at[node], self._allowed_at[node] = number, allowed
+                self._word_at[node] = number
             else:
                 self._stem_at[node] = number
             path = [nodes[spelling[:end]] for end in range(len(spelling) + 1)]
@@ -75,9 +75,9 @@ class Lexicon:
         while states.size:
             word, at, node, edits = states
             left = offsets[1:][word] - at
-            whole = (left == 0) & (edits <= self._allowed_at[node])
-            term = np.where(whole, self._word_at[node], np.where(edits, -1, self._stem_at[node]))
-            found = np.flatnonzero(term >= 0)
+            whole = (left == 0) & (self._word_at[node] >= 0)
+            term = np.where(whole, self._word_at[node], self._stem_at[node])
+            found = np.flatnonzero((term >= 0) & (edits <= self._allowed_at[node]))
             np.minimum.at(best, word[found], edits[found] * (len(self.terms) + 1) + term[found])
             states = self._advance(states, left, letters)
 

@@ -57,7 +57,8 @@ class ToxicityModel:
     lexicon: Lexicon = field(default_factory=lambda: Lexicon(INSULTS))
     given: tuple[str, ...] = INSULTS  # the terms that were not learned
     ordinary: frozenset[str] = frozenset()  # near matches that are words in their own right
-    coefficients: tuple[float, ...] = (-4.0, 6.5, 0.0)  # of 1, the abuse and the length
+    # Of 1, the abuse without near matches of stems, the length, and what those matches add.
+    coefficients: tuple[float, ...] = (-4.0, 6.5, 0.0, 6.5)
 
 
 def fit(
@@ -114,9 +115,15 @@ def context_weight(before: bytes, after: bytes) -> float:
 
 
 def _predictors(model: ToxicityModel) -> list[Column]:
-    """A long text meets learned and near terms by chance, but length excuses no plain insult."""
+    """A long text meets learned and near terms by chance, but length excuses no plain insult.
+
+    Many rare, ordinary words begin almost like a stem, so the labels weigh such matches apart.
+    """
     is_plain = F.exists("hits", lambda hit: (hit["edits"] == 0) & hit["term"].isin(*model.given))
-    return [F.lit(1.0), F.log1p("abuse"), F.when(is_plain, 0.0).otherwise(F.log1p("n_words"))]
+    length = F.when(is_plain, 0.0).otherwise(F.log1p("n_words"))
+    firm = F.filter("hits", lambda hit: (hit["edits"] == 0) | ~hit["term"].endswith(STEM_MARK))
+    firm_abuse = F.log1p(F.aggregate(firm, F.lit(0.0), lambda total, hit: total + hit["weight"]))
+    return [F.lit(1.0), firm_abuse, length, F.log1p("abuse") - firm_abuse]
 
 
 def _with_hits(docs: DataFrame, model: ToxicityModel) -> DataFrame:
