@@ -66,6 +66,33 @@ def test_the_anchor_of_a_heading_does_not_make_it_furniture(heading):
     assert main_text(page) == f"{ARTICLE}\n\nSide effects\n\nNone."
 
 
+@pytest.mark.parametrize("ending", [prose(4, 250), "End."])
+def test_an_article_goes_on_after_a_list_of_links(ending):
+    links = "".join(f'<li><a href="/{name}">{name}</a>' for name in "ABC")
+    article = f"<h1>Title</h1><p>{prose(3, 850)}</p><ul>{links}</ul><p>{ending}</p>"
+    page = f"<article>{article}</article><article><p>{SECOND}</p></article>"
+    assert main_text(page) == "\n\n".join(["Title", prose(3, 850), *"ABC", ending])
+
+
+def test_an_article_begins_before_its_table_of_contents():
+    links = "".join(f'<li><a href="#{name}">{name}</a>' for name in "ABC")
+    page = f"<article><h1>Title</h1><ul>{links}</ul><p>{FIRST}</p></article>"
+    assert main_text(page) == "\n\n".join(["Title", *"ABC", FIRST])
+
+
+@pytest.mark.parametrize(
+    ("rest", "kept"),
+    [
+        (f"<h2>Comment</h2><p>{SECOND}</p>", ["Comment", SECOND]),
+        ("<h2>Comments</h2><p>Use #.<h2>Loops</h2><p>So.", ["Comments", "Use #.", "Loops", "So."]),
+        (f"<h2>Comment</h2><p>{SECOND}<h3>2 Comments</h3><p>{FIRST}", ["Comment", SECOND]),
+        (f"<h3>2 Comments</h3><p>{FIRST}<h2>Loops</h2><p>So.", ["Loops", "So."]),
+    ],
+)
+def test_a_subheading_on_comments_does_not_end_the_article(rest, kept):
+    assert main_text(f"<article>{BODY}{rest}</article>") == "\n\n".join([ARTICLE, *kept])
+
+
 def test_references_and_white_space():
     page = "<p> a&amp;b &lt;i&gt;\n\t&#233;&#x1F600;&nbsp;x<b>y</b><br>z, 1 < 2 &amp;amp; </p>"
     assert main_text(page) == "a&b <i> é😀 xy z, 1 < 2 &amp;"

@@ -7,13 +7,14 @@ kept.
 
 Markup helps only in weighing the lines. Links weigh nothing, nor does text outside the article
 where a page marks one, and parts that call themselves menus, adverts or comments are stripped.
+A marked article that surges anywhere is kept through all its dives, such as lists of links.
 """
 
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, takewhile
+from itertools import accumulate, groupby, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +26,7 @@ _COMMENTS_HEADING = re.compile(
     r"\d* ?(?:reader )?(?:comments?|comentarios|commentaires|kommentare|leave a reply)[ :(\d)]*",
     re.IGNORECASE,
 )
+_BY_READERS = re.compile(r"\d|reader|reply", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,7 @@ def _texts(settings: LineBlocks, pages: pa.Array) -> list:
 
 
 def _between_surge_and_dive(lines: list[Line], settings: LineBlocks) -> str:
-    lines = _before_comments(lines)
+    lines = _without_comments(lines, settings)
     region = _trusted_region(lines)
     weights = [line.length * (line.region >= region) for line in lines]
     sums = [sum(weights[start : start + settings.window]) for start in range(len(lines))]
@@ -82,6 +84,8 @@ def _between_surge_and_dive(lines: list[Line], settings: LineBlocks) -> str:
 
     if not (surging := [*filter(surges, hills)]):
         return ""
+    if region == Region.ARTICLE:
+        surging = _in_same_articles(lines, hills, surging)
     start = surging[0].start
     while start and not titled and (lines[start - 1].heading or not lines[start - 1].text):
         start -= 1
@@ -99,6 +103,13 @@ def _hills(sums: list[int], weights: list[int]) -> Iterator[slice]:
         start = stop
 
 
+def _in_same_articles(lines: list[Line], hills: list[slice], surging: list[slice]) -> list[slice]:
+    """The hills, however low, that share an article with a surge. Blank lines part the articles."""
+    articles = list(accumulate(line.region != Region.ARTICLE for line in lines))
+    wanted = {articles[hill.start] for hill in surging}
+    return [hill for hill in hills if articles[hill.start] in wanted]
+
+
 def _trusted_region(lines: list[Line]) -> Region:
     """The narrowest region that has the title or a fifth of the text, and so is no mere teaser."""
     total = text_length(lines)
@@ -113,10 +124,42 @@ def _opens_with_title(lines: list[Line]) -> bool:
     return lines[0].heading == 1 and any(line.length and not line.heading for line in lines)
 
 
-def _before_comments(lines: list[Line]) -> list[Line]:
-    """The lines up to the heading of the comments. One above the title heads only a side box."""
+def _without_comments(lines: list[Line], settings: LineBlocks) -> list[Line]:
+    """The lines without the readers' comments. A heading above the title heads only a side box.
+
+    Comments take the rest of the page, unless the text around them goes on under a heading of the
+    same rank or higher. A bare "Comments" amid the text heads a section of the article itself if
+    the text goes on so, or if a marked article has a surge's worth of text under it.
+    """
     title = next((at for at, line in enumerate(lines) if line.heading == 1 and line.length), 0)
-    return [*lines[:title], *takewhile(lambda line: not _opens_comments(line), lines[title:])]
+    kept, place = lines[:title], title
+    while place < len(lines):
+        line, section = lines[place], []
+        if _opens_comments(line):
+            if not (place and lines[place - 1].text):
+                break
+            section = _section(lines, place)
+            end = place + 1 + len(section)
+            goes_on = end < len(lines) and lines[end].heading and not _opens_comments(lines[end])
+            is_long = line.region == Region.ARTICLE and text_length(section) >= settings.min_surge
+            if (goes_on or is_long) and not _BY_READERS.search(line.text):
+                kept += [line, *section]
+            elif not goes_on:
+                break
+        else:
+            kept.append(line)
+        place += 1 + len(section)
+    return kept
+
+
+def _section(lines: list[Line], place: int) -> list[Line]:
+    """The lines under a heading, up to a container's edge, a peer or a heading of comments."""
+
+    def belongs(line: Line) -> bool:
+        is_peer = 0 < line.heading <= lines[place].heading
+        return bool(line.text) and not is_peer and not _opens_comments(line)
+
+    return [*takewhile(belongs, (lines[at] for at in range(place + 1, len(lines))))]
 
 
 def _opens_comments(line: Line) -> bool:
