@@ -71,6 +71,25 @@ def test_a_stopped_or_repeated_repair_counts_no_tick_twice(spark, odd_dir, odd_r
     assert_same_rows(spark.read.parquet(f"{tmp_path}/stats").select(*whole.columns), whole)
 
 
+def test_a_repair_takes_in_ticks_archived_after_later_receipts(spark, tmp_path):
+    # Each tick is (price, second, second of receipt). The second file has no later receipt.
+    deliveries = [
+        [(1.0, 0, 1), (2.0, 1, 90_000), (3.0, 3000, 3001), (4.0, 6000, 6100)],
+        [(5.0, 2, 90_000), (6.0, 3, 60), (7.0, 4, 5), (8.0, 40_000, 41_000)],
+    ]
+    archive, output = tmp_path / "tick archive", tmp_path / "output"
+    for number, ticks in enumerate(deliveries):
+        rows = [(0, "A", price, at(second), at(receipt)) for price, second, receipt in ticks]
+        write_file(archive / f"{number}.parquet", "price_ticks", rows)
+        repaired = repair_stats(spark, str(archive), str(output))
+    assert max(rows_of(repaired.where("window_label = '30s'").select("late_ticks"))) == (3,)
+    whole = moving_stats(spark.read.parquet(str(archive)))
+    assert_same_rows(spark.read.parquet(f"{output}/stats").select(*whole.columns), whole)
+    written = sorted(output.rglob("*"))
+    repair_stats(spark, str(archive), str(output))
+    assert sorted(output.rglob("*")) == written
+
+
 def test_stages_run_one_by_one_and_twice(spark, odd_dir, odd_rows, tmp_path):
     responses, routes = inputs.path(odd_dir, "poll_responses"), inputs.routes(spark, odd_dir)
 

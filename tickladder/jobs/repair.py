@@ -1,18 +1,24 @@
 """A statistics table of punctual ticks, and its repair with the ticks that came too late."""
 
-from functools import partial
+from functools import reduce
+from itertools import batched, chain, pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickladder.functions import moments
-from tickladder.functions.times import plus_seconds
+from tickladder.functions.times import HOUR_S, MICROS, plus_seconds
 from tickladder.ladder import DEFAULT_LATENESS_S, STANDARD_LADDER, Ladder
 from tickladder.operators.moving_stats import WINDOW_KEY, window_summaries
 from tickladder.operators.ticks import priced
 from tickladder.sinks.tables import BY_HOUR, Table
 from tickladder.sources.tables import read_table
 
+_FILE_KEY = ["file_path", "file_size", "file_modification_time"]
+# More stretches of time are joined across their shortest gaps, which only reads more ticks.
+_MAX_STRETCHES = 32
+
 
 def repair_stats(
     spark: SparkSession,
@@ -23,47 +29,45 @@ def repair_stats(
 ) -> DataFrame:
     """Merge the archive's late ticks into `stats`, and return the windows that they correct.
 
-    The first run builds the table from the punctual ticks. Each repair then takes only the late
-    ticks received since the one before, and rewrites only the hours that they touch. Its reach goes
-    to `repairs` before it starts, and a window remembers the last reach that it took in, so a
-    repair that is stopped or repeated counts no tick twice.
+    The first run builds the table from the punctual ticks. The table remembers which files of the
+    archive it has taken in. A later run finds the windows that the ticks of new or changed files
+    fall into, whenever those were received, and summarises them afresh from the archive. So a
+    repair that is stopped or repeated, or that meets a rewritten file, counts no tick twice.
     """
     table = Table(
         f"{output}/stats",
         "symbol string, ts timestamp, window_label string, ticks bigint, avg_price double, "
-        f"std_price double, punctual {moments.SCHEMA}, late {moments.SCHEMA}, reach bigint",
+        f"std_price double, punctual {moments.SCHEMA}, late {moments.SCHEMA}",
         BY_HOUR,
     )
-    # A reach is the latest time of receipt, in epoch microseconds.
-    repairs = Table(f"{output}/repairs", "reach bigint, is_done boolean")
-    rows = priced(read_table(spark, ticks, "price_ticks"))
-    received = F.col("received_at")
-    is_late = received > plus_seconds("ts", lateness_s)
+    taken_in = Table(
+        f"{table.path}/_archive/files",
+        "file_path string, file_size bigint, file_modification_time timestamp",
+    )
+    # Files are listed before ticks are read, so one that arrives in between is still new next time.
+    files = spark.read.format("binaryFile").load(ticks).select("_metadata.*").select(*_FILE_KEY)
+    archive = read_table(spark, ticks, "price_ticks")
+    is_late = F.col("received_at") > plus_seconds("ts", lateness_s)
 
     def summaries(name: str, condition: Column) -> DataFrame:
-        windows = window_summaries(rows.where(condition), ladder)
+        windows = window_summaries(priced(archive).where(condition), ladder)
         return windows.select(*WINDOW_KEY, F.struct(*moments.FIELDS).alias(name))
 
-    def is_beyond(reach: int | None) -> Column:
-        return F.lit(True) if reach is None else received > F.timestamp_micros(F.lit(reach))
-
-    def note(reach: int, is_done: bool) -> None:
-        entry = {"reach": F.lit(reach).cast("long"), "is_done": F.lit(is_done)}
-        repairs.append(spark.range(1, numPartitions=1).withColumns(entry))
-
     if not table.is_complete(spark):
-        unrepaired = {"late": F.lit(None).cast(moments.SCHEMA), "reach": F.lit(None).cast("long")}
-        table.replace(_with_figures(summaries("punctual", ~is_late).withColumns(unrepaired)))
-    done_reach = F.max(F.when(F.col("is_done"), F.col("reach")))
-    done, begun = repairs.read(spark).agg(done_reach, F.max("reach")).first()
-    newest = rows.where(is_late & is_beyond(begun)).agg(F.max(F.unix_micros(received))).first()[0]
-    for reach in (begun, newest):
-        if reach not in (None, done):
-            note(reach, is_done=False)
-            new = summaries("new", is_late & is_beyond(done) & ~is_beyond(reach))
-            table.upsert(new, partial(_taken_in, reach))
-            note(reach, is_done=True)
-            done = reach
+        no_late = F.lit(None).cast(moments.SCHEMA)
+        table.replace(_with_figures(summaries("punctual", ~is_late).withColumn("late", no_late)))
+        table.upsert(summaries("late", is_late), _with_parts)
+        taken_in.append(files)
+    elif new_files := files.join(taken_in.read(spark), _FILE_KEY, "left_anti").toArrow():
+        is_new = F.col("_metadata.file_path").isin(new_files["file_path"].to_pylist())
+        new_ticks = priced(archive.where(is_new))
+        is_near = _is_near(new_ticks, max((rung.length_s for rung in ladder), default=0))
+        parts = summaries("punctual", is_near & ~is_late).join(
+            summaries("late", is_near & is_late), WINDOW_KEY, "full"
+        )
+        touched = window_summaries(new_ticks, ladder).select(*WINDOW_KEY)
+        table.upsert(parts.join(touched, WINDOW_KEY, "left_semi"), _with_parts)
+        taken_in.append(spark.createDataFrame(new_files))
     return table.read(spark, F.col("late").isNotNull()).select(
         *WINDOW_KEY,
         F.col("late.ticks").alias("late_ticks"),
@@ -74,14 +78,28 @@ def repair_stats(
     )
 
 
-def _taken_in(reach: int, stored: DataFrame, new: DataFrame) -> DataFrame:
-    is_due = F.col("new").isNotNull() & ~F.col("reach").eqNullSafe(reach)
-    merged = {"late": moments.join_parts(F.col("late"), F.col("new")), "reach": F.lit(reach)}
-    updates = {name: F.when(is_due, value).otherwise(F.col(name)) for name, value in merged.items()}
-    return _with_figures(stored.join(new, WINDOW_KEY, "full").withColumns(updates))
+def _is_near(ticks: DataFrame, length_s: int) -> Column:
+    """A filter on `ts` that passes all that can share a window of this length with the `ticks`."""
+    micros, reach = F.unix_micros("ts"), length_s * MICROS
+    hours = ticks.groupBy(F.floor(micros / (HOUR_S * MICROS))).agg(F.min(micros), F.max(micros))
+    if not (spans := sorted((low - reach, high + reach) for _, low, high in hours.collect())):
+        return F.lit(False)
+    gaps = [(end, start) for (_, end), (start, _) in pairwise(spans) if end < start]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_STRETCHES - 1]
+    edges = sorted([spans[0][0], *chain(*widest), spans[-1][1]])
+    stretches = batched((F.timestamp_micros(F.lit(edge)) for edge in edges), 2)
+    return reduce(or_, ((F.col("ts") > start) & (F.col("ts") < end) for start, end in stretches))
+
+
+def _with_parts(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The stored and the new windows. A new summary, `punctual` or `late`, replaces the old."""
+    stored = stored.select(*WINDOW_KEY, "punctual", "late")
+    names = {part: f"new_{part}" for part in new.columns if part not in WINDOW_KEY}
+    both = stored.join(new.withColumnsRenamed(names), WINDOW_KEY, "full")
+    return _with_figures(both.withColumns({part: F.coalesce(names[part], part) for part in names}))
 
 
 def _with_figures(windows: DataFrame) -> DataFrame:
     both = windows.withColumn("both", moments.join_parts(F.col("punctual"), F.col("late")))
     figures = moments.price_stats(F.col("both").getField)
-    return both.select(*WINDOW_KEY, "both.ticks", *figures, "punctual", "late", "reach")
+    return both.select(*WINDOW_KEY, "both.ticks", *figures, "punctual", "late")
