@@ -1,4 +1,4 @@
-"""From raw documents to token ids: filter, deduplicate, decontaminate, mask and encode.
+"""From raw documents to token ids: filter, deduplicate, decontaminate, mask, encode and decode.
 
 Each stage takes (spark, docs, data_dir), where the folder holds the `labels` and the `benchmark`.
 All but the last return the columns of `documents`, and drop any others. No rows give no rows.
@@ -43,10 +43,16 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every row's `ids`, between a begin and an end id, and `n_tokens`, in place of its text."""
-    return pieces.encode(docs, pieces.read_model()).select(
+    """Every row's `ids`, between a begin and an end id, and `n_tokens`, in place of its text.
+
+    The ids are decoded again, and `decoded_sha256` is the digest of the text that they give.
+    """
+    model = pieces.read_model()
+    encoded = pieces.encode(docs, model).select(
         "doc_id", "lang", "source", F.size("ids").cast("bigint").alias("n_tokens"), "ids"
     )
+    decoded = pieces.decode(encoded, model)
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [

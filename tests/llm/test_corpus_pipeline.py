@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
+from tests.llm.brute_force import sha256
 from tests.llm.corpus import document, prose, write_corpus
 from tickladder.llm import pieces, tables
 from tickladder.llm.frames import stored
@@ -33,6 +34,15 @@ def test_each_stage_does_its_part(spark, tmp_path):
     assert decoded == texts | {53: f"{prose(53, 90)} [EMAIL]"}
 
 
+def test_the_last_stage_decodes_every_row(spark, tmp_path):
+    texts = [prose(1, 300), "  two   words ", "ﬁ 😀 日本語", "", None]
+    folder = write_corpus(tmp_path, documents=[document(*entry) for entry in enumerate(texts)])
+    rows = corpus_pipeline.encode_texts(spark, tables.read(spark, folder, "documents"), folder)
+    library = SentencePieceProcessor(model_proto=pieces.read_model(), add_bos=True, add_eos=True)
+    expected = [sha256(library.decode(library.encode(text or ""))) for text in texts]
+    assert [row.decoded_sha256 for row in sorted(rows.collect())] == expected
+
+
 def test_odd_rows_leave_once_each(spark, odd_corpus_dir):
     rows = corpus_pipeline.run(spark, odd_corpus_dir).collect()
     doc_ids = [row.doc_id for row in rows]
