@@ -50,3 +50,11 @@ def test_exactly_one_row_of_a_group_stays(spark):
     kept = simhash.drop_near_duplicates(docs.withColumn("row", F.create_map(F.lit(1), F.lit(2))))
     assert kept.columns == [*docs.columns, "row"]
     assert sorted(row.fingerprint for row in kept.collect()) == ["a", "e", "h"]
+
+
+def test_neither_probes_nor_winners_are_collected_for_a_broadcast(spark, capsys):
+    nodes = stored(spark.range(100).select(F.xxhash64("id").alias("node")), "n")
+    docs = spark.createDataFrame([(1, prose(1, 50))], "doc_id bigint, text string")
+    simhash.hamming_neighbours(nodes, 3, 256, stored).explain()
+    simhash.drop_near_duplicates(docs).explain()
+    assert "Broadcast" not in capsys.readouterr().out

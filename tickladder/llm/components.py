@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickladder.llm.frames import Store
+from tickladder.llm.frames import Store, shuffled
 
 
 def connected_components(neighbours: DataFrame, store: Store) -> DataFrame:
@@ -24,10 +24,10 @@ def connected_components(neighbours: DataFrame, store: Store) -> DataFrame:
         nodes = store(_least_neighbours(both_ways), "nodes")
         if nodes.where("least < node AND degree > 1").isEmpty():
             return links
-        larger = both_ways.where("root > node").join(nodes, "node")
+        larger = both_ways.where("root > node").join(shuffled(nodes), "node")
         links = store(_linked(larger, "root", "least"), "large-stars")
         nodes = store(_least_neighbours(links), "nodes")
-        smaller = links.join(nodes, "node").select("root", "least")
+        smaller = links.join(shuffled(nodes), "node").select("root", "least")
         links = store(
             _linked(smaller.union(nodes.select("node", "least")), "root", "least"), "links"
         )

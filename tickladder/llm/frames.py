@@ -58,6 +58,15 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return with_fields(rows, F.struct(*(value.alias(name) for name, value in columns.items())))
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Make the next join of `rows` go through a shuffle, so that neither side is broadcast.
+
+    Spark judges a side by the compressed files that it comes from, whatever is exploded from them
+    afterwards, and would collect on the driver what is many times as large.
+    """
+    return rows.hint("merge")
+
+
 def stored(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     """Write `rows` to a new table in the shared folder, and read that.
 

@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 
 from tickladder.llm.batches import annotate, ranges
 from tickladder.llm.components import connected_components
-from tickladder.llm.frames import ROW_KEY, Shield, Store, scratch_tables, stored, with_row_key
+from tickladder.llm.frames import (
+    ROW_KEY,
+    Shield,
+    Store,
+    scratch_tables,
+    shuffled,
+    stored,
+    with_row_key,
+)
 from tickladder.llm.words import hash_each, split_words
 from tickladder.operators.skew import skew_join
 
@@ -70,7 +78,7 @@ def drop_near_duplicates(
         .groupBy(*ROW_KEY)
         .agg(F.min_by(F.struct(*columns), tie_break).alias("row"))
     )
-    return shield.lift(once.join(winners, ROW_KEY, "left_semi").select("row.*"))
+    return shield.lift(once.join(shuffled(winners), ROW_KEY, "left_semi").select("row.*"))
 
 
 def hamming_neighbours(
@@ -97,7 +105,8 @@ def hamming_neighbours(
         crowded = store(sizes.where(F.col("count") > max_bucket), "crowded")
         roomy = skew_join(entries, crowded, _BUCKET, "left_anti")
         table = store(roomy.groupBy(*_BUCKET).agg(F.collect_list(node).alias("others")), "table")
-        matches = probes.join(table, _BUCKET).withColumn("others", F.filter("others", is_close))
+        candidates = probes.join(shuffled(table), _BUCKET)
+        matches = candidates.withColumn("others", F.filter("others", is_close))
         found.append(matches.where(F.size("others") > 0).select("node", "others"))
         if crowded.isEmpty():
             break
@@ -146,10 +155,10 @@ def _leaders(
         firsts = prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min(rank).alias("first"))
         nodes = store(firsts, "distinct")
         neighbours = hamming_neighbours(nodes, max_distance, max_bucket, store)
-        rooted = nodes.join(connected_components(neighbours, store), "node", "left")
+        rooted = nodes.join(shuffled(connected_components(neighbours, store)), "node", "left")
         members = store(rooted.withColumn("root", F.coalesce("root", "node")), "members")
         groups = store(members.groupBy("root").agg(F.min("first").alias("leader")), "groups")
-        leaders = members.join(groups, "root").selectExpr(
+        leaders = members.join(shuffled(groups), "root").selectExpr(
             "node AS fingerprint", "leader", "first <=> leader AS leads"
         )
         return prints, stored(leaders, "simhash-leaders")
