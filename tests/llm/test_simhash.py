@@ -58,3 +58,12 @@ def test_neither_probes_nor_winners_are_collected_for_a_broadcast(spark, capsys)
     simhash.hamming_neighbours(nodes, 3, 256, stored).explain()
     simhash.drop_near_duplicates(docs).explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_groups_reach_their_documents_without_a_broadcast(spark, capsys):
+    rows = [(1, prose(1, 50)), (2, prose(1, 50)), (3, prose(2, 50))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    groups = simhash.near_duplicate_groups(docs)
+    groups.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert sorted(groups.select("doc_id", "component_id").collect()) == [(1, 1), (2, 1), (3, 3)]

@@ -57,7 +57,7 @@ def near_duplicate_groups(
     """
     prints, leaders = _leaders(docs, shingle, max_distance, max_bucket)
     component = F.col("leader.doc_id").alias("component_id")
-    return prints.join(leaders, "fingerprint").select("doc_id", "fingerprint", component)
+    return prints.join(shuffled(leaders), "fingerprint").select("doc_id", "fingerprint", component)
 
 
 def drop_near_duplicates(
