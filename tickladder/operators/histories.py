@@ -8,7 +8,7 @@ shuffle; a sliding window frame would go over an hour of ticks again for every t
 hot blocks get the same figures from summaries of panes, which spreads the work over many tasks.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from math import gcd
 
 import numpy as np
@@ -23,12 +23,14 @@ from tickladder.functions.windows import slide_of
 from tickladder.ladder import Ladder, Rung, common_pane_s
 from tickladder.operators.moving_stats import moving_stats, window_summaries
 from tickladder.operators.reach import with_reach
-from tickladder.operators.skew import ordered_blocks, skew_join, split_hot_groups
+from tickladder.operators.skew import measure_groups, ordered_blocks, skew_join, spread_by_count
 from tickladder.operators.ticks import TICK_COLUMNS, priced
 from tickladder.storage import checkpointed
 
 # A block is this many times as long as the history that is copied into it from the one before.
 _REACHES_PER_BLOCK = 4
+# A block's figures are worked out, and handed back, for this many ticks at a time.
+_TICKS_PER_SLICE = 65_536
 _PANE = ["symbol", "pane"]
 _PANE_BLOCK = [*_PANE, "block"]
 
@@ -69,7 +71,9 @@ def _with_histories(
     blocks = with_reach(priced(ticks), reach_s, _REACHES_PER_BLOCK * reach_s).select(
         *TICK_COLUMNS, "block", (F.col("at_home") & wanted).alias("at_home")
     )
-    ordinary, hot = split_hot_groups(blocks, keys)
+    sizes = measure_groups(blocks, keys)
+    ordinary, hot = sizes.split(blocks)
+    ordinary = spread_by_count(ordinary, sizes.total, *keys)
     found = _histories_in_blocks(ordinary, ladder, history_ends)
     if hot is None:
         return found
@@ -81,14 +85,31 @@ def _histories_in_blocks(blocks: DataFrame, ladder: Ladder, history_ends: Histor
     lengths = _micros_per_rung([rung.length_s for rung in ladder])
     figures = [f"{name}_{i}" for name in ("avg_price", "std_price") for i in range(len(ladder))]
 
-    def describe(block: pa.Table) -> pa.Table:
-        block = block.take(np.unique(block["tick_id"], return_index=True)[1]).sort_by("ts")
-        own = block.filter(block["at_home"]).select(TICK_COLUMNS)
-        times, ends = block["ts"].to_numpy(), history_ends(own["ts"].to_numpy())
-        bounds = (np.searchsorted(times, edge) for edge in (ends - lengths, ends))
-        means, deviations = range_statistics(block["price"].to_numpy(), *bounds)
-        found = [pa.array(values, mask=np.isnan(values)) for values in (*means, *deviations)]
-        return pa.table(own.columns + found, own.column_names + figures)
+    def distinct_in_time_order(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+        names = ["tick_id", "ts", "price", "at_home"]
+        block = pa.Table.from_batches(batch.select(names) for batch in batches)
+        once = np.unique(block["tick_id"], return_index=True)[1]
+        order = once[np.argsort(block["ts"].to_numpy()[once], kind="stable")]
+        return [column.to_numpy()[order] for column in block.columns]
+
+    def statistics(prices: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple:
+        oldest, newest = starts[0], ends[-1]
+        return range_statistics(prices[oldest:newest], starts - oldest, ends - oldest)
+
+    def describe(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        ids, times, prices, at_home = distinct_in_time_order(batches)
+        places = np.flatnonzero(at_home)
+        for first in range(0, len(places), _TICKS_PER_SLICE):
+            own = places[first : first + _TICKS_PER_SLICE]
+            ends = history_ends(times[own])
+            bounds = (np.searchsorted(times, edge) for edge in (ends - lengths, ends))
+            rungs = zip(*np.broadcast_arrays(*bounds))
+            means, deviations = zip(*(statistics(prices, *rung) for rung in rungs))
+            found = [pa.array(values, mask=np.isnan(values)) for values in (*means, *deviations)]
+            ticks = [ids[own], pa.repeat(key[0], len(own)), times[own], prices[own]]
+            yield pa.record_batch(ticks + found, [*TICK_COLUMNS, *figures])
 
     schema = "tick_id bigint, symbol string, ts bigint, price double"
     return (

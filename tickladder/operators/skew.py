@@ -10,13 +10,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickladder.storage import checkpointed
 
 MAX_GROUP_ROWS_SETTING = "spark.tickladder.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 2_000_000
+TASK_ROWS_SETTING = "spark.tickladder.taskRows"
+_DEFAULT_TASK_ROWS = 300_000
 # Splitting a group smaller than this costs more than it saves.
 _HARMLESS_GROUP_ROWS = 100_000
 _MAX_BROADCAST_KEYS = 100_000
@@ -122,6 +124,21 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(tasks, _shuffle_partitions(rows)), *keys)
 
 
+def spread_by_count(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """Partition `count` rows so that more rows make more tasks, and not larger ones.
+
+    Spark goes by shuffled bytes, which are a fraction of what rows take once hashed and sorted.
+    """
+    spark = rows.sparkSession
+    tasks = max(tasks_for(spark, count), spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys)
+
+
+def tasks_for(spark: SparkSession, count: int) -> int:
+    """How many tasks hold `count` rows, at `spark.tickladder.taskRows` each."""
+    return ceil(count / int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS))))
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     conf = rows.sparkSession.conf
     initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
