@@ -37,3 +37,7 @@ def assert_means(found, end_of):
 def test_last_windows_of_a_large_block(busy_block):
     found = histories.with_last_windows(busy_block, LADDER)
     assert_means(found, lambda tick, rung: tick - tick % (10 * rung.slide_s))
+
+
+def test_trailing_windows_of_a_large_block(busy_block):
+    assert_means(histories.with_trailing_windows(busy_block, LADDER), lambda tick, _: tick)
