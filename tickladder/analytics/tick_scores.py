@@ -8,7 +8,7 @@ from tickladder.functions.times import floor_time, plus_seconds
 from tickladder.ladder import STANDARD_LADDER, Ladder
 from tickladder.operators.histories import with_last_windows, with_trailing_windows
 from tickladder.operators.medians import medians_across_cluster, medians_in_memory
-from tickladder.operators.skew import split_hot_groups
+from tickladder.operators.skew import measure_groups, spread_by_count
 from tickladder.operators.ticks import TICK_COLUMNS, priced
 from tickladder.storage import checkpointed
 
@@ -32,8 +32,9 @@ def robust_zscores(ticks: DataFrame, window_s: int = 300) -> DataFrame:
     """Score each tick by the median, and the median distance from it, of the window before."""
     keys = ["symbol", "window_start"]
     rows = priced(ticks).select(*TICK_COLUMNS, floor_time("ts", window_s).alias("window_start"))
-    ordinary, hot = split_hot_groups(rows, keys)
-    ticks = ordinary.repartition(*keys).distinct()
+    sizes = measure_groups(rows, keys)
+    ordinary, hot = sizes.split(rows)
+    ticks = spread_by_count(ordinary, sizes.total, *keys).distinct()
     history = medians_in_memory(ticks, keys, "price", with_mad=True)
     if hot is not None:
         hot = checkpointed(hot.distinct())
