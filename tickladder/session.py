@@ -32,6 +32,22 @@ def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+@contextmanager
+def session_overrides(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings for the length of the block, then put back the session's own."""
+    own = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in own.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def _set_missing(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     missing = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in missing:

@@ -45,6 +45,9 @@ class ParquetSource:
         rows = spark.read.schema(SCHEMAS[self.kind]).parquet(self.path)
         return _spread(rows, storage.file_size(spark, self.path)) if spread else rows
 
+    def stored_bytes(self, spark: SparkSession) -> int:
+        return storage.total_size(spark, self.path)
+
     def stream(self, spark: SparkSession, checkpoint: str, batch_limit: int | None) -> DataFrame:
         """Its rows as they appear, at most `batch_limit` files per micro-batch."""
         reader = spark.readStream.schema(SCHEMAS[self.kind])

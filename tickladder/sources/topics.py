@@ -43,6 +43,9 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return _with_file_positions(self._files().read(spark, spread=True))
 
+    def stored_bytes(self, spark: SparkSession) -> int:
+        return self._files().stored_bytes(spark)
+
     def stream(self, spark: SparkSession, checkpoint: str, batch_limit: int | None) -> DataFrame:
         """Its records as they appear, at most `batch_limit` files per micro-batch."""
         records = _with_file_positions(self._files().stream(spark, checkpoint, batch_limit))
@@ -101,6 +104,10 @@ class KafkaTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return _from_kafka(spark.read.format(self.connector).load(**self._read_options()))
 
+    def stored_bytes(self, spark: SparkSession) -> int:
+        """The connector doesn't tell a topic's size, so it counts as none."""
+        return 0
+
     def stream(self, spark: SparkSession, checkpoint: str, batch_limit: int | None) -> DataFrame:
         """Its records as they appear, at most `batch_limit` per micro-batch."""
         reader = spark.readStream.format(self.connector).option("startingOffsets", self.start_at)

@@ -66,6 +66,13 @@ def file_size(spark: SparkSession, path: str) -> int | None:
     return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
 
 
+def total_size(spark: SparkSession, pattern: str) -> int:
+    """The bytes of all files in and under the paths that match `pattern`."""
+    file_system, location = hadoop_path(spark, pattern)
+    found = file_system.globStatus(location) or []
+    return sum(file_system.getContentSummary(entry.getPath()).getLength() for entry in found)
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     file_system, location = hadoop_path(spark, path)
     found = file_system.listStatus(location) if file_system.exists(location) else []

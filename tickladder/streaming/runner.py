@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +11,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tickladder import storage
 from tickladder.functions.times import DAY_S
 from tickladder.ladder import DEFAULT_LATENESS_S
-from tickladder.session import session_defaults
+from tickladder.session import session_defaults, session_overrides
 from tickladder.sources.tables import ParquetSource
 from tickladder.sources.topics import Topic
 from tickladder.streaming.clock import to_real_time, to_stream_time
 
 Source = ParquetSource | Topic
 
+STORE_BYTES_SETTING = "spark.tickladder.backlogBytesPerStore"
+_DEFAULT_STORE_BYTES = 6 << 20
+_STATE_STORES = "spark.sql.shuffle.partitions"
+
 # State lives on the executors' disks rather than their heaps, and only changes are checkpointed.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,6 +30,11 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Open stores keep their write buffers, so many are written out and closed as their tasks end.
+_MANY_STORES_DEFAULTS = {
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 # Hadoop's local file system renames atomically and keeps checksums itself. Spark's default way of
 # writing checkpoints would add nothing there, but start a shell command for each of its checks.
 _LOCAL_FILE_DEFAULTS = {
@@ -109,12 +119,25 @@ class RunningJob:
             query.stop()
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings) -> RunningJob:
+def start(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    settings: StreamSettings,
+    state_from: Sequence[Source] = (),
+) -> RunningJob:
+    """Start a stream. On a backlog, its stores are sized by the sources it keeps `state_from`."""
     if settings.backlog:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{settings.trigger_s} seconds")
-    with session_defaults(spark, _stream_defaults(spark, settings)):
+    defaults, overrides = _stream_defaults(spark, settings), {}
+    if settings.backlog and state_from:
+        with session_defaults(spark, defaults):
+            usual = int(spark.conf.get(_STATE_STORES))
+        if (needed := _stores_for_backlog(spark, state_from)) > usual:
+            defaults |= _MANY_STORES_DEFAULTS
+            overrides[_STATE_STORES] = str(needed)
+    with session_defaults(spark, defaults), session_overrides(spark, overrides):
         return RunningJob((writer.start(checkpointLocation=settings.checkpoint),))
 
 
@@ -123,6 +146,7 @@ def start_batches(
     handle: Callable[[DataFrame, str], None],
     settings: StreamSettings,
     output_mode: str = "append",
+    state_from: Sequence[Source] = (),
 ) -> RunningJob:
     """Pass each micro-batch to `handle`, with a step name that recurs only if it is replayed."""
     spark = rows.sparkSession
@@ -131,7 +155,8 @@ def start_batches(
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, f"{stream_id}-{number:09d}")
 
-    return start(spark, rows.writeStream.outputMode(output_mode).foreachBatch(on_batch), settings)
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(on_batch)
+    return start(spark, writer, settings, state_from)
 
 
 def start_stages(
@@ -194,7 +219,8 @@ def start_final(
     def launch(lateness_s: int) -> RunningJob:
         streams = (feed.stream(spark, settings) for feed in feeds)
         watermarked = (_watermarked(*pair, lateness_s) for pair in zip(streams, heartbeats))
-        return start(spark, write(to_real_time(compute(*watermarked))), settings)
+        writer = write(to_real_time(compute(*watermarked)))
+        return start(spark, writer, settings, [feed.source for feed in feeds])
 
     resumes_several = len(feeds) > 1 and storage.exists(spark, heartbeats[0])
     if settings.backlog and settings.batch_limit:
@@ -217,6 +243,12 @@ def _stream_defaults(spark: SparkSession, settings: StreamSettings) -> dict[str,
     return defaults
 
 
+def _stores_for_backlog(spark: SparkSession, sources: Sequence[Source]) -> int:
+    """A whole backlog is in state before the watermark moves, and a task takes one whole store."""
+    per_store = int(spark.conf.get(STORE_BYTES_SETTING, str(_DEFAULT_STORE_BYTES)))
+    return ceil(sum(source.stored_bytes(spark) for source in sources) / per_store)
+
+
 def _watermarked(events: DataFrame, heartbeats: str, lateness_s: int) -> DataFrame:
     spark = events.sparkSession
     storage.make_folder(spark, heartbeats)
