@@ -3,9 +3,12 @@
 import pytest
 
 from tests.support import assert_matches_sql, tick_rows, write_file, write_tables
+from tickladder.operators.messages import STATS_FIGURES, stats_entries
+from tickladder.operators.moving_stats import WINDOW_KEY
 from tickladder.plans import streams_sql
 from tickladder.sources.tables import ParquetSource
-from tickladder.streaming import runner, scoring
+from tickladder.sources.topics import FolderTopic
+from tickladder.streaming import runner, scoring, stats
 
 STORE_BYTES = "spark.tickladder.backlogBytesPerStore"
 PRICES = [(second, 100.0 + second % 7) for second in range(200)]
@@ -37,3 +40,13 @@ def test_scores_of_a_large_backlog(spark, tmp_path, run_in_two_halves):
     )
     scores = scoring.streamed_scores_table(output).read(spark)
     assert assert_matches_sql(scores, streams_sql.CLOSED_SCORES, data) > 0
+
+
+def test_closed_windows_of_a_large_backlog(spark, tmp_path, run_in_two_halves):
+    topic, figures = FolderTopic(f"{tmp_path}/stats"), ("ticks", *STATS_FIGURES)
+    data = run_in_two_halves(
+        lambda source, own: stats.start_closed_windows(spark, source, topic, own, figures=figures)
+    )
+    entries = stats_entries(topic.read(spark), figures=figures)
+    windows = entries.selectExpr(*WINDOW_KEY, "bigint(ticks) AS ticks", *STATS_FIGURES)
+    assert assert_matches_sql(windows, streams_sql.CLOSED_WINDOW_STATS, data) > 0

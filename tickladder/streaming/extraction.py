@@ -36,7 +36,7 @@ def start_extraction(
     def start_ticks(own: StreamSettings) -> RunningJob:
         feed = Feed(responses, valid)
         fresh = runner.revisions(spark, feed, lambda polls: polls.dropDuplicates(_STAMP), own)
-        return runner.start(spark, ticks.stream_writer(tick_messages(fresh)), own)
+        return runner.start(spark, ticks.stream_writer(tick_messages(fresh)), own, [responses])
 
     def start_quarantine(own: StreamSettings) -> RunningJob:
         checked = Feed(responses, check_polls).stream(spark, own)

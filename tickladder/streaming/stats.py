@@ -44,7 +44,7 @@ def start_moving_stats(
     def start_windows(own: StreamSettings) -> RunningJob:
         compute = partial(revised_stats, ladder=stream_ladder(ladder))
         revised = runner.revisions(spark, tick_feed(ticks, timed), compute, own)
-        return runner.start_batches(revised, publish, own, "update")
+        return runner.start_batches(revised, publish, own, "update", [ticks])
 
     def start_quarantine(own: StreamSettings) -> RunningJob:
         unusable = Feed(ticks, messages.doubtful_ticks).stream(spark, own).where(~is_timed())
@@ -112,4 +112,5 @@ def start_provisional_log(
 
     compute = partial(moving_stats, ladder=stream_ladder(ladder))
     running = runner.revisions(spark, tick_feed(ticks, priced), compute, settings)
-    return runner.start(spark, running.writeStream.outputMode("update").foreachBatch(log), settings)
+    writer = running.writeStream.outputMode("update").foreachBatch(log)
+    return runner.start(spark, writer, settings, [ticks])

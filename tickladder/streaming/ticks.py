@@ -72,7 +72,7 @@ def start_price_bars(
 
     compute = partial(minute_bars, order=["ts", *RECORD_ORDER])
     revised = runner.revisions(spark, tick_feed(ticks, priced), compute, settings)
-    return runner.start_batches(revised, upsert, settings, "update")
+    return runner.start_batches(revised, upsert, settings, "update", [ticks])
 
 
 def start_sessions(
