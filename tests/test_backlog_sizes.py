@@ -8,7 +8,7 @@ from tickladder.operators.moving_stats import WINDOW_KEY
 from tickladder.plans import streams_sql
 from tickladder.sources.tables import ParquetSource
 from tickladder.sources.topics import FolderTopic
-from tickladder.streaming import runner, scoring, stats
+from tickladder.streaming import runner, scoring, stats, ticks
 
 STORE_BYTES = "spark.tickladder.backlogBytesPerStore"
 PRICES = [(second, 100.0 + second % 7) for second in range(200)]
@@ -50,3 +50,22 @@ def test_closed_windows_of_a_large_backlog(spark, tmp_path, run_in_two_halves):
     entries = stats_entries(topic.read(spark), figures=figures)
     windows = entries.selectExpr(*WINDOW_KEY, "bigint(ticks) AS ticks", *STATS_FIGURES)
     assert assert_matches_sql(windows, streams_sql.CLOSED_WINDOW_STATS, data) > 0
+
+
+@pytest.mark.parametrize("path", ["inbox", "inbox/all.parquet"])
+def test_every_stage_after_the_scan_of_a_large_backlog_has_small_tasks(spark, tmp_path, path):
+    file = tmp_path / "inbox/all.parquet"
+    write_file(file, "price_ticks", tick_rows([*PRICES, (400, 1.0)]))
+    source, output = ParquetSource(f"{tmp_path}/{path}", "price_ticks"), str(tmp_path)
+    settings = runner.StreamSettings(f"{tmp_path}/checkpoint", backlog=True)
+    spark.conf.set(STORE_BYTES, file.stat().st_size // 4 + 1)
+    try:
+        (query,) = ticks.start_sessions(spark, source, output, settings).wait().queries
+    finally:
+        spark.conf.unset(STORE_BYTES)
+
+    tracker = spark.sparkContext.statusTracker()
+    stages = sorted(tracker.getJobInfo(min(tracker.getJobIdsForGroup(query.runId))).stageIds)
+    assert [tracker.getStageInfo(stage).numTasks for stage in stages[-2:]] == [4, 4]
+    sessions = ticks.read_sessions(spark, output, settings.checkpoint)
+    assert sorted(sessions.select("ticks", "silent").collect()) == [(1, False), (200, True)]

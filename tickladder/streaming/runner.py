@@ -21,6 +21,8 @@ Source = ParquetSource | Topic
 STORE_BYTES_SETTING = "spark.tickladder.backlogBytesPerStore"
 _DEFAULT_STORE_BYTES = 6 << 20
 _STATE_STORES = "spark.sql.shuffle.partitions"
+# A backlog is dealt out in stretches of 2^17 neighbours, which share most of their windows.
+_STRETCH_BITS = 17
 
 # State lives on the executors' disks rather than their heaps, and only changes are checkpointed.
 _STATE_DEFAULTS = {
@@ -81,9 +83,15 @@ class Feed:
     events: Callable[[DataFrame], DataFrame] = lambda rows: rows
     paced: bool = True
 
-    def stream(self, spark: SparkSession, settings: StreamSettings) -> DataFrame:
+    def stream(
+        self, spark: SparkSession, settings: StreamSettings, into_state: bool = False
+    ) -> DataFrame:
+        """The events. A large backlog that goes `into_state` at once is dealt over small tasks."""
         limit = settings.batch_limit if self.paced else None
-        return self.events(self.source.stream(spark, settings.checkpoint, limit))
+        rows = self.source.stream(spark, settings.checkpoint, limit)
+        if into_state and settings.backlog and not limit:
+            rows = _dealt_out(rows, self.source)
+        return self.events(rows)
 
 
 @dataclass(frozen=True)
@@ -190,7 +198,7 @@ def revisions(
 
     `compute` works in stream time.
     """
-    events = to_stream_time(feed.stream(spark, settings))
+    events = to_stream_time(feed.stream(spark, settings, into_state=True))
     if not settings.backlog:
         events = events.withWatermark("ts", f"{settings.lateness_s} seconds")
     return to_real_time(compute(events))
@@ -217,7 +225,7 @@ def start_final(
     heartbeats = [f"{settings.checkpoint}/heartbeats/{number}" for number in range(len(feeds))]
 
     def launch(lateness_s: int) -> RunningJob:
-        streams = (feed.stream(spark, settings) for feed in feeds)
+        streams = (feed.stream(spark, settings, into_state=True) for feed in feeds)
         watermarked = (_watermarked(*pair, lateness_s) for pair in zip(streams, heartbeats))
         writer = write(to_real_time(compute(*watermarked)))
         return start(spark, writer, settings, [feed.source for feed in feeds])
@@ -249,6 +257,18 @@ def _stores_for_backlog(spark: SparkSession, sources: Sequence[Source]) -> int:
     return ceil(sum(source.stored_bytes(spark) for source in sources) / per_store)
 
 
+def _dealt_out(rows: DataFrame, source: Source) -> DataFrame:
+    """A task that scans files takes many millions of rows, too many to aggregate or sort there."""
+    spark = rows.sparkSession
+    tasks = _stores_for_backlog(spark, [source])
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return rows
+    in_log, in_file = ("shard_id", "msg_offset"), ("_metadata.file_path", "_metadata.row_index")
+    part, place = in_log if isinstance(source, Topic) else in_file
+    stretch = F.xxhash64(part, F.shiftright(place, _STRETCH_BITS))
+    return rows.withColumn("stretch", stretch).repartition(tasks, "stretch").drop("stretch")
+
+
 def _watermarked(events: DataFrame, heartbeats: str, lateness_s: int) -> DataFrame:
     spark = events.sparkSession
     storage.make_folder(spark, heartbeats)
