@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import tick_frame
 from tickladder.analytics.tick_scores import robust_zscores
+from tickladder.models.ewma import ewma_zscores
 
 TASK_ROWS = 100
 
@@ -25,3 +26,8 @@ def assert_evenly_spread(rows, count):
 def test_robust_scores(spark):
     ticks = tick_frame(spark, [(100 * n, float(n)) for n in range(800)])
     assert_evenly_spread(robust_zscores(ticks), 797)
+
+
+def test_weighted_scores(spark):
+    ticks = tick_frame(spark, [(3600 * n, float(n)) for n in range(800)])
+    assert_evenly_spread(ewma_zscores(ticks), 800)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickladder.functions.numbers import zscore
 from tickladder.functions.recurrences import smooth
 from tickladder.functions.times import HOUR_S, floor_seconds
-from tickladder.operators.skew import ordered_blocks, spread
+from tickladder.operators.skew import ordered_blocks, spread, spread_by_count
 from tickladder.operators.ticks import EVENT_ORDER, priced
 
 _BLOCK = ["symbol", "block"]
@@ -23,7 +23,7 @@ def ewma_zscores(ticks: DataFrame, weight: float = 0.05) -> DataFrame:
     """Each tick's score against the state before it, and the smoothed price after it."""
     rows = priced(ticks).select("symbol", *EVENT_ORDER, "price")
     blocks = ordered_blocks(rows, ["symbol"], EVENT_ORDER, floor_seconds("ts", _BLOCK_S))
-    blocks = blocks.drop("copies").repartition(*_BLOCK).distinct()
+    blocks = spread_by_count(blocks.drop("copies"), rows.count(), *_BLOCK).distinct()
 
     def follow(block: pa.Table) -> pa.Table:
         block = block.sort_by([(name, "ascending") for name in EVENT_ORDER])
@@ -35,7 +35,7 @@ def ewma_zscores(ticks: DataFrame, weight: float = 0.05) -> DataFrame:
         return pa.table(kept | {"mean": means[:-1], "variance": variances[:-1], "after": means[1:]})
 
     followed = (
-        blocks.join(_starting_states(blocks, weight), _BLOCK)
+        blocks.join(_starting_states(blocks, weight).hint("shuffle_hash"), _BLOCK)
         .withColumn("ts", F.unix_micros("ts"))
         .groupBy(*_BLOCK)
         .applyInArrow(
