@@ -3,12 +3,13 @@
 import random
 import statistics
 from collections import defaultdict
+from itertools import islice
 
 import pyarrow as pa
 import pytest
 
 from tests.support import INF, NAN
-from tickladder.functions.pane_arrays import summarize_panes
+from tickladder.functions.pane_arrays import chunks, summarize_panes
 from tickladder.functions.times import MICROS
 
 TICKS = pa.schema({"symbol": pa.string(), "micros": pa.int64(), "price": pa.float64()})
@@ -61,3 +62,14 @@ def test_extreme_prices_reach_the_wider_pane(prices, mean):
 
 def test_no_ticks_or_no_rungs_give_no_panes():
     assert summaries([], [5]) == summaries([("A", 0, 1.0)], []) == {}
+
+
+@pytest.mark.parametrize(
+    ("batches", "expected"), [([25], [10, 10, 5]), ([3, 0, 4, 13], [10, 10]), ([0], []), ([], [])]
+)
+def test_chunks_have_a_fixed_size_whatever_the_batches(batches, expected):
+    numbers = iter(range(sum(batches)))
+    given = (pa.record_batch({"n": pa.array(islice(numbers, n), pa.int64())}) for n in batches)
+    found = [chunk["n"].to_pylist() for chunk in chunks(given, 10)]
+    assert list(map(len, found)) == expected
+    assert sum(found, []) == list(range(sum(batches)))

@@ -1,6 +1,6 @@
 """Pane summaries of the ticks that one task holds in memory."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from math import gcd
 
 import numpy as np
@@ -14,6 +14,19 @@ PANE_SCHEMA = (
 )
 
 
+def chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The rows in tables of `size`, and the rest, however large or small the batches are."""
+    held, room = [], size
+    for batch in batches:
+        while len(batch) >= room:
+            yield pa.Table.from_batches([*held, batch.slice(0, room)])
+            batch, held, room = batch.slice(room), [], size
+        held.append(batch)
+        room -= len(batch)
+    if room < size:
+        yield pa.Table.from_batches(held)
+
+
 def summarize_panes(
     ticks: pa.Table, widths_s: Sequence[int], with_quotes: bool
 ) -> Iterator[pa.RecordBatch]:

@@ -9,14 +9,13 @@ ones to be scored against the window that ends there.
 """
 
 from collections.abc import Iterator
-from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickladder.functions import moments
-from tickladder.functions.pane_arrays import PANE_SCHEMA, summarize_panes
+from tickladder.functions.pane_arrays import PANE_SCHEMA, chunks, summarize_panes
 from tickladder.functions.times import HOUR_S, floor_seconds, floor_to
 from tickladder.functions.windows import MEASURES, each_rung, first_end, last_end, rung_columns
 from tickladder.ladder import Ladder, common_pane_s
@@ -24,8 +23,8 @@ from tickladder.operators.reach import with_reach
 from tickladder.operators.skew import spread
 from tickladder.operators.ticks import timed
 
-# A stream's tasks summarise this many Arrow batches at a time: by default half a million ticks.
-_BATCHES_PER_CHUNK = 50
+# A stream's tasks summarise this many ticks at a time.
+_TICKS_PER_CHUNK = 100_000
 # A table's panes are gathered in blocks this many times as long as the longest window.
 _WINDOWS_PER_BLOCK = 6
 
@@ -112,8 +111,8 @@ def _partial_panes(ticks: DataFrame, ladder: Ladder, with_quotes: bool) -> DataF
     widths = [rung.pane_s for rung in ladder]
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in batched(batches, _BATCHES_PER_CHUNK):
-            yield from summarize_panes(pa.Table.from_batches(chunk), widths, with_quotes)
+        for chunk in chunks(batches, _TICKS_PER_CHUNK):
+            yield from summarize_panes(chunk, widths, with_quotes)
 
     narrow = ticks.select("symbol", F.unix_micros("ts").alias("micros"), "price")
     parts = narrow.mapInArrow(summarize, PANE_SCHEMA)
