@@ -1,11 +1,13 @@
 """More rows make more tasks, however few bytes they take in a shuffle."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import tick_frame
 from tickladder.analytics.tick_scores import robust_zscores
 from tickladder.models.ewma import ewma_zscores
+from tickladder.sinks.targets import FolderTargets
 
 TASK_ROWS = 100
 
@@ -31,3 +33,16 @@ def test_robust_scores(spark):
 def test_weighted_scores(spark):
     ticks = tick_frame(spark, [(3600 * n, float(n)) for n in range(800)])
     assert_evenly_spread(ewma_zscores(ticks), 800)
+
+
+def test_a_busy_target_is_written_by_many_tasks_and_only_once(spark, tmp_path):
+    entries = spark.range(800).selectExpr(
+        "'fast' target_name", "'30s' window_label", "'A' symbol", "double(id) zscore_price",
+        "timestamp_seconds(0) ts", "ts appended_at", "0L shard_id", "id msg_offset", "1 entry_no",
+    )
+    targets = FolderTargets(str(tmp_path))
+    for _ in range(2):
+        targets.append(entries, ["fast"], "first")
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")]
+    assert max(sizes) <= 2 * TASK_ROWS
+    assert sorted(row.zscore_price for row in targets.read(spark).collect()) == list(range(800))

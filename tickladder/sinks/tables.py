@@ -42,7 +42,8 @@ class Table:
 
     `partition_by` may name `utc_date` and `utc_hour`, which are derived from `time_column`, and
     `label` and `target`, the folder names of `window_label` and `target_name`. Partition columns
-    are never null, and a table has one writer at a time.
+    are never null, and a table has one writer at a time. Unless it is told not to `gather` them, a
+    write shuffles the rows of each partition together.
     """
 
     path: str
@@ -50,6 +51,7 @@ class Table:
     partition_by: Sequence[str] = ()
     time_column: str = "ts"
     file_format: str = "parquet"
+    gather: bool = True
 
     def exists(self, spark: SparkSession) -> bool:
         return storage.exists(spark, self.path)
@@ -158,7 +160,7 @@ class Table:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = self._with_partitions(rows.select(*self._names()))
-        if self.partition_by:
+        if self.partition_by and self.gather:
             # Gathers small partitions into few files, and splits large ones over many tasks.
             # With each hour's rows together, a filter on time can skip most files of a day.
             hour = [utc_hour(self.time_column)] if "utc_date" in self.partition_by else []

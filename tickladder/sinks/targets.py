@@ -5,12 +5,14 @@ without storing any twice.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickladder.functions.times import floor_time, iso_text
+from tickladder.operators.messages import ENTRY_ORDER
+from tickladder.operators.skew import tasks_for
 from tickladder.sinks.tables import Table
 
 
@@ -22,10 +24,12 @@ class FolderTargets:
 
     def append(self, entries: DataFrame, target_names: Sequence[str], step: str) -> None:
         """Add the entries of one step; a repeated step replaces what it wrote before."""
-        self._table().replace_partitions(entries.withColumn("step", F.lit(step)))
+        table, entries = _in_even_tasks(self._table(), entries)
+        table.replace_partitions(entries.withColumn("step", F.lit(step)))
 
     def replace(self, entries: DataFrame) -> None:
-        self._table().replace(entries.withColumn("step", F.lit("all")))
+        table, entries = _in_even_tasks(self._table(), entries)
+        table.replace(entries.withColumn("step", F.lit("all")))
 
     def read(self, spark: SparkSession) -> DataFrame:
         stored = self._table().read(spark)
@@ -84,6 +88,7 @@ class DocumentFiles:
             ("target_name", "step"),
             file_format="json",
         )
+        table, entries = _in_even_tasks(table, entries)
         typed = {
             "timestamp": iso_text(floor_time("timestamp", 0.001)).alias("$date"),
             "zscore_price": F.col("zscore_price").cast("string").alias("$numberDouble"),
@@ -97,6 +102,19 @@ class DocumentFiles:
 Targets = FolderTargets | CollectionTargets | DocumentFiles
 
 
+def _in_even_tasks(table: Table, entries: DataFrame) -> tuple[Table, DataFrame]:
+    """Cut a large load into stretches of each target's entries, for a table that writes them so.
+
+    A task sorts all that it writes. Entries compress so well that Spark, going by shuffled bytes,
+    would leave millions of one target to a single task.
+    """
+    tasks = tasks_for(entries.sparkSession, entries.count())
+    if tasks <= 1:
+        return table, entries
+    stretches = entries.repartitionByRange(tasks, "target_name", *ENTRY_ORDER)
+    return replace(table, gather=False), stretches
+
+
 def _as_documents(entries: DataFrame) -> DataFrame:
     place = ("shard_id", "msg_offset", F.unix_millis("appended_at"), "entry_no")
     return entries.select(
