@@ -1,11 +1,13 @@
 """A larger backlog makes more tasks and state stores, and the same results."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import assert_matches_sql, tick_rows, write_file, write_tables
 from tickladder.operators.messages import STATS_FIGURES, stats_entries
 from tickladder.operators.moving_stats import WINDOW_KEY
-from tickladder.plans import streams_sql
+from tickladder.plans import streams, streams_sql
 from tickladder.sources.tables import ParquetSource
 from tickladder.sources.topics import FolderTopic
 from tickladder.streaming import runner, scoring, stats, ticks
@@ -69,3 +71,22 @@ def test_every_stage_after_the_scan_of_a_large_backlog_has_small_tasks(spark, tm
     assert [tracker.getStageInfo(stage).numTasks for stage in stages[-2:]] == [4, 4]
     sessions = ticks.read_sessions(spark, output, settings.checkpoint)
     assert sorted(sessions.select("ticks", "silent").collect()) == [(1, False), (200, True)]
+
+
+@pytest.mark.parametrize(
+    ("plan", "statement", "table"),
+    [
+        (streams.stream_unmatched_ticks, streams_sql.UNMATCHED_TICKS, "tick_messages"),
+        (streams.moving_stats_job, streams_sql.LIVE_WINDOW_STATS, "tick_messages"),
+        (streams.stream_price_bars, streams_sql.MINUTE_BARS, "tick_messages"),
+        (streams.stream_extract_ticks, streams_sql.DISTINCT_POLL_STAMPS, "poll_responses"),
+        (streams.stream_provisional_feed, streams_sql.PROVISIONAL_STATS, "price_ticks"),
+    ],
+    ids=["join", "revisions", "upserts", "deduplication", "deliveries"],
+)
+def test_other_kinds_of_state_on_a_large_backlog(spark, odd_dir, plan, statement, table):
+    spark.conf.set(STORE_BYTES, Path(odd_dir, f"{table}.parquet").stat().st_size // 4 + 1)
+    try:
+        assert assert_matches_sql(plan(spark, odd_dir), statement, odd_dir) > 0
+    finally:
+        spark.conf.unset(STORE_BYTES)

@@ -32,10 +32,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# Open stores keep their write buffers, so many are written out and closed as their tasks end.
+# With a changelog, every store keeps its write buffer in memory. Without, a commit writes it out.
 _MANY_STORES_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
-    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 # Hadoop's local file system renames atomically and keeps checksums itself. Spark's default way of
 # writing checkpoints would add nothing there, but start a shell command for each of its checks.
