@@ -28,6 +28,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",
+            # Tests of cost look stages up by number; past this many, Spark forgets recent ones too.
+            "spark.ui.retainedStages": "100000",
             "spark.ui.showConsoleProgress": "false",
         },
     )
