@@ -1,10 +1,14 @@
 """A large block's histories are worked out a slice at a time, and stay exact across the cuts."""
 
+from statistics import mean
+
 import pytest
 
+from tests.support import assert_same_rows, frame, tick_rows
 from tickladder.functions.recurrences import range_statistics
 from tickladder.ladder import Rung
 from tickladder.operators import histories
+from tickladder.session import session_overrides
 
 TICKS = 70_000
 LADDER = [Rung("30s", 30, 5), Rung("1h", 3600, 600)]
@@ -41,3 +45,39 @@ def test_last_windows_of_a_large_block(busy_block):
 
 def test_trailing_windows_of_a_large_block(busy_block):
     assert_means(histories.with_trailing_windows(busy_block, LADDER), lambda tick, _: tick)
+
+
+@pytest.mark.parametrize("windows", [histories.with_trailing_windows, histories.with_last_windows])
+def test_only_the_prices_in_reach_are_kept(spark, monkeypatch, windows):
+    """Four hours of a tick a second make one block. Keeping half of it is an error."""
+    count = 4 * 3600
+
+    def from_few_prices(prices, starts, ends):
+        kept = prices if prices.base is None else prices.base
+        if kept.size >= count // 2:
+            raise MemoryError(f"{kept.size} prices kept")
+        return range_statistics(prices, starts, ends)
+
+    monkeypatch.setattr(histories, "range_statistics", from_few_prices)
+    monkeypatch.setattr(histories, "_TICKS_PER_SLICE", 1000)
+    ticks = spark.range(count).selectExpr(
+        "id tick_id", "'A' symbol", "timestamp_seconds(id) ts", "double(id) price"
+    )
+    assert windows(ticks, [Rung("1h", 3600, 60)]).count() == count
+
+
+def test_copies_and_ticks_of_one_instant_may_straddle_any_cut(spark, monkeypatch):
+    monkeypatch.setattr(histories, "_TICKS_PER_SLICE", 4)
+    prices = [(7 * n % 50, float(n * n)) for n in range(150)]
+    rows = tick_rows(prices, "A") + tick_rows(prices[:80], "a", first_id=150)
+
+    def mean_before(symbol, ts):
+        earlier = (row for row in rows if 0 < (ts - row[3]).total_seconds() <= 5)
+        history = [row[2] for row in earlier if row[1] == symbol]
+        return mean(history) if history else None
+
+    expected = [(tick_id, mean_before(symbol, ts)) for tick_id, symbol, _, ts, _ in rows]
+    ticks = frame(spark, "price_ticks", rows + 6 * rows[::4])
+    with session_overrides(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        found = histories.with_trailing_windows(ticks, [Rung("5s", 5, 1)])
+        assert_same_rows(found.select("tick_id", "avg_price_0"), expected)

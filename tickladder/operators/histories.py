@@ -4,11 +4,12 @@ Rung number i adds the columns `avg_price_<i>` and `std_price_<i>`; the mean of
 null. Ticks count once each, and only if their price is finite.
 
 A few hours of one symbol, if their size allows it, are worked through in one task after a single
-shuffle; a sliding window frame would go over an hour of ticks again for every tick. The ticks of
+shuffle; a sliding window frame would go over an hour of ticks again for every tick. Spark sorts
+them, so that Python need only keep the times and prices that are still in reach. The ticks of
 hot blocks get the same figures from summaries of panes, which spreads the work over many tasks.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from math import gcd
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tickladder.functions import moments
 from tickladder.functions.recurrences import range_statistics
+from tickladder.functions.sorted_batches import Batches, in_groups, in_slices, without_repeats
 from tickladder.functions.times import MICROS, floor_seconds, floor_time, plus_seconds
 from tickladder.functions.windows import slide_of
 from tickladder.ladder import Ladder, Rung, common_pane_s
@@ -29,8 +31,9 @@ from tickladder.storage import checkpointed
 
 # A block is this many times as long as the history that is copied into it from the one before.
 _REACHES_PER_BLOCK = 4
-# A block's figures are worked out, and handed back, for this many ticks at a time.
+# A block is read, and its figures are handed back, for this many ticks at a time.
 _TICKS_PER_SLICE = 65_536
+_BLOCK = ["symbol", "block"]
 _PANE = ["symbol", "pane"]
 _PANE_BLOCK = [*_PANE, "block"]
 
@@ -67,55 +70,53 @@ def _with_histories(
     join_histories: Callable[[DataFrame, Ladder], DataFrame],
     wanted: Column | bool = True,
 ) -> DataFrame:
-    keys = ["symbol", "block"]
     blocks = with_reach(priced(ticks), reach_s, _REACHES_PER_BLOCK * reach_s).select(
         *TICK_COLUMNS, "block", (F.col("at_home") & wanted).alias("at_home")
     )
-    sizes = measure_groups(blocks, keys)
+    sizes = measure_groups(blocks, _BLOCK)
     ordinary, hot = sizes.split(blocks)
-    ordinary = spread_by_count(ordinary, sizes.total, *keys)
-    found = _histories_in_blocks(ordinary, ladder, history_ends)
+    ordinary = spread_by_count(ordinary, sizes.total, *_BLOCK)
+    found = _histories_in_blocks(ordinary, ladder, reach_s, history_ends)
     if hot is None:
         return found
     needed = checkpointed(hot.groupBy(*TICK_COLUMNS).agg(F.max("at_home").alias("at_home")))
     return found.unionByName(join_histories(needed, ladder).where("at_home").select(*found.columns))
 
 
-def _histories_in_blocks(blocks: DataFrame, ladder: Ladder, history_ends: HistoryEnds) -> DataFrame:
-    lengths = _micros_per_rung([rung.length_s for rung in ladder])
+def _histories_in_blocks(
+    blocks: DataFrame, ladder: Ladder, reach_s: int, history_ends: HistoryEnds
+) -> DataFrame:
+    lengths, reach = _micros_per_rung([rung.length_s for rung in ladder]), reach_s * MICROS
     figures = [f"{name}_{i}" for name in ("avg_price", "std_price") for i in range(len(ladder))]
 
-    def distinct_in_time_order(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
-        names = ["tick_id", "ts", "price", "at_home"]
-        block = pa.Table.from_batches(batch.select(names) for batch in batches)
-        once = np.unique(block["tick_id"], return_index=True)[1]
-        order = once[np.argsort(block["ts"].to_numpy()[once], kind="stable")]
-        return [column.to_numpy()[order] for column in block.columns]
-
     def statistics(prices: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple:
         oldest, newest = starts[0], ends[-1]
         return range_statistics(prices[oldest:newest], starts - oldest, ends - oldest)
 
-    def describe(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        ids, times, prices, at_home = distinct_in_time_order(batches)
-        places = np.flatnonzero(at_home)
-        for first in range(0, len(places), _TICKS_PER_SLICE):
-            own = places[first : first + _TICKS_PER_SLICE]
-            ends = history_ends(times[own])
-            bounds = (np.searchsorted(times, edge) for edge in (ends - lengths, ends))
-            rungs = zip(*np.broadcast_arrays(*bounds))
-            means, deviations = zip(*(statistics(prices, *rung) for rung in rungs))
-            found = [pa.array(values, mask=np.isnan(values)) for values in (*means, *deviations)]
-            ticks = [ids[own], pa.repeat(key[0], len(own)), times[own], prices[own]]
-            yield pa.record_batch(ticks + found, [*TICK_COLUMNS, *figures])
+    def with_figures(own: pa.RecordBatch, times: np.ndarray, prices: np.ndarray) -> pa.RecordBatch:
+        ends = history_ends(own["ts"].to_numpy())
+        bounds = (np.searchsorted(times, edge) for edge in (ends - lengths, ends))
+        rungs = zip(*np.broadcast_arrays(*bounds))
+        means, deviations = zip(*(statistics(prices, *rung) for rung in rungs))
+        found = [pa.array(values, mask=np.isnan(values)) for values in (*means, *deviations)]
+        return pa.record_batch(own.columns + found, [*TICK_COLUMNS, *figures])
+
+    def describe(batches: Batches) -> Batches:
+        for block in in_groups(batches, _BLOCK):
+            times, prices = np.empty(0, np.int64), np.empty(0)
+            for ticks in in_slices(without_repeats(block, "tick_id"), _TICKS_PER_SLICE):
+                oldest = np.searchsorted(times, ticks["ts"][0].as_py() - reach)
+                times = np.concatenate([times[oldest:], ticks["ts"]])
+                prices = np.concatenate([prices[oldest:], ticks["price"]])
+                own = ticks.select(TICK_COLUMNS).filter(ticks["at_home"])
+                if len(own):
+                    yield with_figures(own, times, prices)
 
     schema = "tick_id bigint, symbol string, ts bigint, price double"
     return (
         blocks.withColumn("ts", F.unix_micros("ts"))
-        .groupBy("symbol", "block")
-        .applyInArrow(describe, ", ".join([schema, *(f"{name} double" for name in figures)]))
+        .sortWithinPartitions(*_BLOCK, "ts", "tick_id")
+        .mapInArrow(describe, ", ".join([schema, *(f"{name} double" for name in figures)]))
         .withColumn("ts", F.timestamp_micros("ts"))
     )
 
